@@ -21,8 +21,9 @@ def parse_timestamp(text: Column) -> Column:
         return F.regexp_replace(F.regexp_extract(text, _ISO_TIME, group), r"^\z", default)
 
     spelled_out = F.concat(F.substring(text, 1, 10), F.lit(" "), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    zoned = F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z"))).when(text.rlike(_ISO_TIME), spelled_out)
-    return F.try_to_timestamp(zoned)
+    # Reading a zone costs more than all the rest, and a UTC session needs none. Spark decides this once.
+    usual = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.try_to_timestamp(F.when(text.rlike(_USUAL_TIME), usual).when(text.rlike(_ISO_TIME), spelled_out))
 
 
 def format_timestamp(instant: Column) -> Column:

@@ -81,4 +81,7 @@ def age_group(age: Column, bands: Sequence[tuple[int, int]] = AGE_BANDS, strict:
 
 def tags(tag_list: Column) -> Column:
     """The different tags in a comma-separated list, without padding and without empty ones."""
-    return F.array_remove(F.array_distinct(F.split(F.trim(tag_list), _PADDED_COMMA)), "")
+    # Splitting at a plain comma needs no regular expression, and most lists have no padding.
+    padded = tag_list.contains(" ,") | tag_list.contains(", ")
+    tight = F.when(padded, F.regexp_replace(tag_list, _PADDED_COMMA, ",")).otherwise(tag_list)
+    return F.array_remove(F.array_distinct(F.split(F.trim(tight), ",")), "")

@@ -10,7 +10,6 @@ from feedloom.functions.times import format_timestamp
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_payload"
-_HEX_DIGEST_LENGTH = 64
 
 
 def payload_text(payload: Column) -> Column:
@@ -52,14 +51,3 @@ def json_type(value: Column) -> Column:
     kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
     named_alike = kind.isin("boolean", "string", "array", "object")
     return F.when(named_alike, kind).when(kind == "void", "null").when(kind.isNotNull(), "number")
-
-
-def digest(*columns: Column | str) -> Column:
-    """A SHA-256 of some columns, to compare wide rows without shuffling or storing their text."""
-    lossless = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), lossless), 256))
-
-
-def shortened(text: Column) -> Column:
-    """Text of bounded length that is equal where `text` is: short text itself, or else its SHA-256."""
-    return F.when(F.octet_length(text) >= _HEX_DIGEST_LENGTH, F.sha2(text, 256)).otherwise(text)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.learning.text import held_out
+from feedloom.learning.text import fit_vocabulary, held_out
 
 
 def with_split(posts: DataFrame) -> DataFrame:
@@ -16,10 +16,11 @@ def with_split(posts: DataFrame) -> DataFrame:
     return posts.withColumn("split", F.when(F.isnull("category"), "unlabelled").when(held_out(), "test").otherwise("train"))
 
 
-def train(posts: DataFrame, features: int = 2**16, smoothing: float = 0.05) -> PipelineModel | None:
+def train(posts: DataFrame, vocabulary_size: int = 2**16, smoothing: float = 0.3) -> PipelineModel | None:
     """Fit naive Bayes to the `train` posts, or return None if there are none.
 
-    Terms are hashed, so the model has a fixed size per category and is fitted by one aggregation.
+    The model has a bounded size per category and is fitted by aggregation, not by iterating. Terms
+    are looked up rather than hashed, since unseen terms would all vote for the rarest categories.
     Keep it with `model.save(path)` and get it back with `PipelineModel.load(path)`.
     """
     examples = posts.where(F.col("split") == "train")
@@ -27,7 +28,7 @@ def train(posts: DataFrame, features: int = 2**16, smoothing: float = 0.05) -> P
     if not indexer.labels:
         return None
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=features),
+        fit_vocabulary(examples, vocabulary_size),
         NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
     ]

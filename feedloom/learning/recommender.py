@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from feedloom.operators.cooccurrence import count_cooccurrence
 from feedloom.operators.graphs import both_directions
 from feedloom.operators.joins import keyed, lookup
 from feedloom.operators.ranking import most_then_smallest, number_rows, top_per_group
+from feedloom.workspace import materialize
 
 _PAIR = ["poster_name", "category"]
 
@@ -26,7 +29,8 @@ def suggest(use: DataFrame, count: int = 3) -> DataFrame:
     with the share of its own category's posters who use that one too. The most popular categories are
     candidates as well, without a vote, so a poster with too few votes still gets a full list.
     """
-    found = count_cooccurrence(use.select(*_PAIR).toDF("group", "item"), set_aside=0)
+    lists = use.select(F.col("poster_name").alias("group"), F.array("category").alias("items"))
+    found = count_cooccurrence(lists, partial(materialize, label="category_pairs"))
     popular = number_rows(found.items, most_then_smallest("groups", "item"), "popularity")
     links = both_directions(found.pairs.toDF("source", "target", "shared")).withColumnRenamed("source", "item")
     shares = lookup(links, popular, "item").selectExpr("item AS category", "target", "shared / groups AS share")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.entities import KEY
 from feedloom.functions.values import tags
 from feedloom.operators.joins import keyed
+from feedloom.operators.ranking import most_then_smallest
 
 # Posts whose key is a multiple of this are kept out of training, to measure a model on.
 HOLD_OUT_EVERY = 5
@@ -36,3 +40,21 @@ def post_terms(pins: DataFrame) -> DataFrame:
         .agg(F.min("category").alias("category"), *map(fullest, ("title", "description", "tag_list")))
         .select(KEY, "category", F.concat(words, marked).alias("terms"))
     )
+
+
+def fit_vocabulary(posts: DataFrame, size: int, min_posts: int = 1, max_posts: float = math.inf) -> CountVectorizerModel:
+    """A counter of the `size` most widespread terms among those on `min_posts` to `max_posts` posts.
+
+    It turns `terms` into `features`. Fitting MLlib's own counter would cache every post's terms.
+    """
+    widespread = (
+        posts.select(F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("posts"))
+        .where(F.col("posts").between(min_posts, max_posts))
+        .orderBy(*most_then_smallest("posts", "term"))
+        .limit(size)
+    )
+    # Models need at least one feature, and the empty term never occurs.
+    vocabulary = [row.term for row in widespread.collect()] or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")

@@ -7,17 +7,16 @@ gathers the vocabulary that several categories have in common.
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.entities import KEY
+from feedloom.learning.text import fit_vocabulary
 from feedloom.workspace import materialize
 
 # A term on a larger share of the posts than this is filler and says nothing about a theme.
 _MAX_TERM_SHARE = 0.1
-_MIN_TERM_POSTS = 2
 # Online learning converges with the number of updates, so each reads a mini-batch of about this size.
 _POSTS_PER_UPDATE = 4_000
 _TERMS_PER_THEME = 8
@@ -31,15 +30,9 @@ def discover_themes(
     A post's shares sum to 1. They are equal if the post has no term of the vocabulary.
     """
     total = posts.count()
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=vocabulary_size,
-        minDF=_MIN_TERM_POSTS,
-        maxDF=max(_MAX_TERM_SHARE * total, _MIN_TERM_POSTS),
-    ).fit(posts)
+    vectorizer = fit_vocabulary(posts, vocabulary_size, min_posts=2, max_posts=_MAX_TERM_SHARE * total)
     vocabulary = vectorizer.vocabulary
-    if not vocabulary:
+    if len(vocabulary) < count:
         return _as_shares(posts.withColumn("mix", F.array_repeat(F.lit(0.0), count)), [""] * count)
 
     counted = materialize(vectorizer.transform(posts).drop("terms"), "term_counts")

@@ -1,28 +1,31 @@
 """Count how many groups each pair of items shares, such as the posts that carry two tags.
 
-The input is a table of distinct `(group, item)` memberships. Pairs are formed from blocks of bounded
-size and counted before they are shuffled. The largest groups are never expanded into pairs at all:
-callers get them back as a per-item bit mask and account for them by arithmetic.
+No task ever holds or expands a group of unbounded size. Groups are measured first. Those that fit a
+block are expanded where they lie, larger ones are cut into tiles that are spread over the cluster,
+and the very largest need not be expanded at all: callers get them back as a bit mask per item and
+account for them by arithmetic. Pairs are counted before they are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import lookup
+from feedloom.session import shuffle_partitions
 
 # Items of one group that a task holds together.
-BLOCK_SIZE = 256
+BLOCK_SIZE = 512
 # Bits in the mask that records membership of the groups set aside.
 _MASK_BITS = 62
 
 
 @dataclass(frozen=True)
 class Cooccurrence:
-    """`pairs` has `item_a < item_b` and the number of groups they share, leaving out those set aside.
+    """`pairs` has `item_a < item_b` and the number of groups they have `shared`, without those set aside.
 
     `items` has every `item`, its number of `groups`, and a `mask` with one bit for each group set
     aside that holds it. `aside_sizes` lists the sizes of those groups in the order of the bits.
@@ -33,49 +36,75 @@ class Cooccurrence:
     aside_sizes: list[int]
 
 
-def count_cooccurrence(memberships: DataFrame, set_aside: int, block_size: int = BLOCK_SIZE) -> Cooccurrence:
-    """Count shared groups, setting aside up to `set_aside` of the groups that exceed one block."""
-    set_aside = min(set_aside, _MASK_BITS)
-    oversized = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > block_size)
-    largest = oversized.orderBy(F.desc("size"), "group").limit(set_aside + 1).collect()
-    aside = largest[:set_aside]
-    bit = F.coalesce(*(F.when(F.col("group") == row.group, 1 << place) for place, row in enumerate(aside)), F.lit(0))
-
-    expanded = memberships.where(bit == 0)
-    blocks = _blocks(expanded, oversized, block_size) if len(largest) > set_aside else _whole_groups(expanded)
-    pairs = (
-        blocks.select(F.explode("rows").alias("item_a"), "columns")
-        .select("item_a", F.explode("columns").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"))
+def count_cooccurrence(
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame], set_aside: int = 0, block_size: int = BLOCK_SIZE
+) -> Cooccurrence:
+    """Count shared groups, setting aside up to `set_aside` of the groups that exceed a block.
+
+    `rows` have a `group` and a list of `items`; a group holds the items of all its rows. `save` stores
+    a DataFrame and returns it as read back.
+    """
+    crowded = save(rows.groupBy("group").agg(F.sum(F.size("items")).alias("listed")).where(f"listed > {block_size}"))
+    if crowded.isEmpty():
+        meetings, aside_sizes = _within_blocks(rows), []
+    else:
+        members = save(lookup(rows, crowded, "group").select("group", F.explode("items").alias("item")).distinct())
+        meetings, aside_sizes = _across_blocks(members, min(set_aside, _MASK_BITS), block_size)
+        meetings = meetings.unionByName(_within_blocks(lookup(rows, crowded, "group", "left_anti")))
+
+    # An item meets itself once in each of its groups, so one aggregation counts pairs and items alike.
+    totals = F.count("*").alias("shared"), F.bit_or("bit").alias("mask")
+    counts = save(meetings.groupBy("item_a", "item_b").agg(*totals))
+    return Cooccurrence(
+        pairs=counts.where("item_a < item_b").drop("mask"),
+        items=counts.where("item_a = item_b").selectExpr("item_a AS item", "shared AS groups", "mask"),
+        aside_sizes=aside_sizes,
     )
-    items = memberships.groupBy("item").agg(F.count("*").alias("groups"), F.bit_or(bit).alias("mask"))
-    return Cooccurrence(pairs, items, [row.size for row in aside])
 
 
-def _whole_groups(memberships: DataFrame) -> DataFrame:
-    """For groups that were all measured to fit one block."""
-    items = F.collect_list("item")
-    return memberships.groupBy("group").agg(items.alias("rows"), items.alias("columns"))
+def _within_blocks(rows: DataFrame) -> DataFrame:
+    """The meetings in groups that were measured to fit one block."""
+    items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items"))))
+    return (
+        rows.groupBy("group")
+        .agg(items.alias("items"))
+        .select("items", F.posexplode("items").alias("place", "item_a"))
+        .selectExpr("item_a", "explode(slice(items, place + 1, size(items))) AS item_b", "0 AS bit")
+    )
 
 
-def _blocks(memberships: DataFrame, oversized: DataFrame, block_size: int) -> DataFrame:
-    """Cut each group's item-by-item square into tiles, each listing the items on its two edges."""
-    cuts = oversized.select("group", F.ceil(F.col("size") / block_size).alias("cuts"))
-    own, other = F.col("own"), F.col("other")
-    tiles = F.array_distinct(
-        F.array(F.struct(own.alias("row"), other.alias("column")), F.struct(other.alias("row"), own.alias("column")))
+def _across_blocks(members: DataFrame, set_aside: int, block_size: int) -> tuple[DataFrame, list[int]]:
+    """The meetings in groups of any size, and the sizes of those whose items meet only themselves."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    aside = sizes.where(F.col("size") > block_size).orderBy(F.desc("size"), "group").limit(set_aside).collect()
+    bits = (F.when(F.col("group") == row.group, 1 << place) for place, row in enumerate(aside))
+    members = members.withColumn("bit", F.coalesce(*bits, F.lit(0)))
+
+    cuts = sizes.select("group", F.ceil(F.col("size") / block_size).alias("cuts"))
+    tiled = (
+        _tiles(lookup(members.where("bit = 0"), cuts, "group"))
+        .select(F.explode("rows").alias("item_a"), "columns")
+        .selectExpr("item_a", "explode(columns) AS item_b", "0 AS bit")
+        .where("item_a <= item_b")
     )
+    alone = members.where("bit > 0").selectExpr("item AS item_a", "item AS item_b", "bit")
+    return tiled.unionByName(alone), [row.size for row in aside]
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Cut each group's item-by-item square `cuts` times both ways; list the items on each tile's edges."""
+    own, other = F.col("own"), F.col("other")
+    along_row = F.struct(own.alias("row"), other.alias("column"))
+    along_column = F.struct(other.alias("row"), own.alias("column"))
     return (
-        lookup(memberships, cuts, "group", "left")
-        .fillna(1, ["cuts"])
-        .withColumn("own", F.pmod(F.xxhash64("item"), F.col("cuts")))
+        members.withColumn("own", F.pmod(F.xxhash64("item"), F.col("cuts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-        .select("group", "item", "own", F.inline(tiles))
+        .select("group", "item", "own", F.inline(F.array_distinct(F.array(along_row, along_column))))
         .groupBy("group", "row", "column")
         .agg(
             F.collect_list(F.when(own == F.col("row"), F.col("item"))).alias("rows"),
             F.collect_list(F.when(own == F.col("column"), F.col("item"))).alias("columns"),
         )
+        # A tile is small but makes much work, so Spark must not pack tiles together by their bytes.
+        .repartition(shuffle_partitions(members.sparkSession), "group", "row", "column")
     )

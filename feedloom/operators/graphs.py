@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,44 +43,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, clique: DataFrame | None = None, iterations: int = 10, damping: float = 0.85
+    edges: DataFrame,
+    save: Callable[[DataFrame], DataFrame],
+    clique: DataFrame | None = None,
+    iterations: int = 10,
+    damping: float = 0.85,
 ) -> DataFrame:
     """The weighted PageRank `score` of every `node` of an undirected graph.
 
     `edges` lists each `source`, `target` and `weight` in both directions. `clique` lists nodes that
-    are also all linked to each other with weight 1. Those links are never spelled out: each member
-    receives what all members give, less its own part.
+    are also all linked to each other with weight 1. `save` stores a DataFrame and returns it as read
+    back, which cuts the lineage.
     """
-    weights = edges.select(F.col("source").alias("node"), "weight")
-    if clique is not None:
-        weights = weights.unionByName(clique.select("node", F.lit(clique.count() - 1).alias("weight")))
-
-    with Scratch(edges.sparkSession) as scratch:
-        nodes = scratch.save(weights.groupBy("node").agg(F.sum("weight").alias("total")))
-        even_score = 1 / max(nodes.count(), 1)
-        shares = scratch.save(
-            lookup(edges.withColumnRenamed("source", "node"), nodes, "node").select(
-                "node", "target", (F.col("weight") / F.col("total")).alias("share")
-            )
-        )
-        passed_on = [F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("inflow")]
-        new_score = ((1 - damping) * even_score + damping * F.sum("inflow")).alias("score")
-
-        scores = nodes.select("node", F.lit(even_score).alias("score"))
-        for done in range(iterations):
-            if done and (clique is not None or done % _ITERATIONS_PER_SAVE == 0):
-                scores = scratch.save(scores)
-            inflows = lookup(shares, scores, "node").select(*passed_on)
-            if clique is not None:
-                inflows = inflows.unionByName(_clique_inflows(clique.join(nodes, "node").join(scores, "node")))
-            scores = inflows.groupBy("node").agg(new_score)
-        return materialize(scores, "page_rank")
-
-
-def _clique_inflows(members: DataFrame) -> DataFrame:
-    given = F.col("score") / F.col("total")
-    pooled = members.agg(F.sum(given)).first()[0]
-    return members.select("node", (pooled - given).alias("inflow"))
+    clique_links = 0 if clique is None else clique.count() - 1
+
+    def received(given: DataFrame | None) -> DataFrame:
+        """Each node's `inflow` and `total` link weight, when sources give `unit` per unit of weight."""
+        links = edges.withColumn("unit", F.lit(0.0)) if given is None else lookup(edges, given, "source")
+        parts = links.selectExpr("target AS node", "weight * unit AS inflow", "weight")
+        if clique is not None:
+            parts = parts.union(_within_clique(clique, given).withColumn("weight", F.lit(clique_links)))
+        return parts.groupBy("node").agg(F.sum("inflow").alias("inflow"), F.sum("weight").alias("total"))
+
+    nodes = save(received(None))
+    even_score = 1 / max(nodes.count(), 1)
+    new_score = (1 - damping) * even_score + damping * F.col("inflow")
+
+    scores = nodes.withColumn("score", F.lit(even_score))
+    for done in range(iterations):
+        # The clique reads the scores a second time, so with one they are saved at every step.
+        if done and (clique is not None or done % _ITERATIONS_PER_SAVE == 0):
+            scores = save(scores)
+        scores = received(scores.selectExpr("node AS source", "score / total AS unit")).withColumn("score", new_score)
+    return scores.select("node", "score")
+
+
+def _within_clique(clique: DataFrame, given: DataFrame | None) -> DataFrame:
+    """Each member receives what all members give, less its own part."""
+    if given is None:
+        return clique.select("node", F.lit(0.0))
+    members = given.join(clique.withColumnRenamed("node", "source"), "source")
+    return members.select("source", members.agg(F.sum("unit")).first()[0] - F.col("unit"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

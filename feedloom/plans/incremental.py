@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.entities import DEFAULT_FEED, GEO, KEY, PIN
@@ -84,20 +84,23 @@ class CategoryCountsReport:
         return self._report.latest()
 
     def update(self, messages: DataFrame, days_per_load: int = 1) -> None:
-        """Apply the messages that arrived after the last one applied."""
+        """Apply the messages that come after the last one applied, in the order of arrival time and id."""
         self._catch_up()
-        number = self._tallies.next_number()
-        through = self._tallies.note(number - 1)["through"]
-        if through is not None:
-            messages = messages.where(F.col("arrived_at") > F.timestamp_micros(F.lit(through)))
-        pins = topic_records(messages, PIN, ["arrived_at"], [PIN.key, "category"], self._feed)
-        places = topic_records(messages, GEO, ["arrived_at"], [GEO.key, "country"], self._feed)
-        arrivals = _labels(pins, places, "arrived_at").withColumn("day", utc_date(F.col("arrived_at")))
+        first = self._tallies.next_number()
+        messages = messages.withColumn("position", F.array(F.unix_micros("arrived_at"), "message_id"))
+        if through := self._tallies.note(first - 1)["through"]:
+            # The first condition adds nothing to the second, but a scan can skip old files by it.
+            recent = F.col("arrived_at") >= F.timestamp_micros(F.lit(through[0]))
+            messages = messages.where(recent & (F.col("position") > F.lit(through)))
+        keep = ["arrived_at", "position"]
+        pins = topic_records(messages, PIN, keep, [PIN.key, "category"], self._feed)
+        places = topic_records(messages, GEO, keep, [GEO.key, "country"], self._feed)
+        arrivals = _labels(pins, places, utc_date(F.col("arrived_at")).alias("day"), "position")
 
         with Scratch(self._spark) as scratch:
-            last_arrival = F.unix_micros(F.max("arrived_at")).alias("through")
-            loads = _loads(scratch.save(arrivals.sortWithinPartitions("day")), days_per_load, last_arrival)
-            for number, (load, days) in enumerate(loads, start=number):
+            arrivals = scratch.save(arrivals.sortWithinPartitions("day"))
+            loads = _loads(arrivals, days_per_load, F.max("position").alias("through"))
+            for number, (load, days) in enumerate(loads, start=first):
                 self._apply(number, load, {"through": days[-1].through, "rows": _rows(days)})
 
     def _apply(self, number: int, labels: DataFrame, note: dict) -> None:
@@ -122,7 +125,7 @@ class CategoryCountsReport:
         return _pairs(load, load.unionByName(earlier)).unionByName(_pairs(earlier, load))
 
 
-def _loads(arrivals: DataFrame, days_per_load: int, summary) -> Iterator[tuple[DataFrame, tuple[Row, ...]]]:
+def _loads(arrivals: DataFrame, days_per_load: int, summary: Column) -> Iterator[tuple[DataFrame, tuple[Row, ...]]]:
     """Cut rows into loads by their `day`. Each load comes with its days' row counts and `summary`."""
     calendar = sorted(arrivals.groupBy("day").agg(F.count("*").alias("rows"), summary).collect())
     for days in batched(calendar, days_per_load):
@@ -133,7 +136,7 @@ def _rows(days: tuple[Row, ...]) -> int:
     return sum(day.rows for day in days)
 
 
-def _labels(pins: DataFrame, places: DataFrame, *keep: str) -> DataFrame:
+def _labels(pins: DataFrame, places: DataFrame, *keep: Column | str) -> DataFrame:
     """Pins and locations in one table, with the category or the country as `label`."""
     sides = {
         PIN: pins.select(PIN.key, F.col("category").alias("label"), *keep),

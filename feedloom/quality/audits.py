@@ -11,10 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.entities import ENTITIES, KEY, TEXT, Entity
-from feedloom.functions.wire import digest, shortened
+from feedloom.entities import ENTITIES, KEY, Entity
+from feedloom.functions.hashes import checksum
 from feedloom.operators.cleaning import stack_entities, with_common_key
-from feedloom.operators.joins import keyed, tally
+from feedloom.operators.joins import keyed, lookup, tally
+from feedloom.workspace import materialize
 
 Tables = Mapping[Entity, DataFrame]
 
@@ -34,8 +35,19 @@ def join_fanout(raw: Tables) -> DataFrame:
 
 
 def conflicting_keys(raw: Tables) -> DataFrame:
-    """The keys whose copies disagree, which removing exact repeats will not mend, and where they differ."""
-    return stack_entities({entity: _conflicts(with_common_key(frame, entity)) for entity, frame in raw.items()})
+    """The keys whose copies disagree, which removing exact repeats will not mend, and where they differ.
+
+    Row checksums find those few keys, and only their rows are compared column by column.
+    """
+    tables = {entity: keyed(with_common_key(frame, entity)) for entity, frame in raw.items()}
+    sums = {entity: frame.select(KEY, checksum(*frame.columns).alias("sum")) for entity, frame in tables.items()}
+    disagree = (F.min("sum") != F.max("sum")).alias("disagree")
+    suspects = materialize(stack_entities(sums).groupBy("entity", KEY).agg(disagree).where("disagree"), "conflicts")
+
+    def their_rows(entity: Entity) -> DataFrame:
+        return lookup(tables[entity], suspects.where(F.col("entity") == entity.name), KEY, "left_semi")
+
+    return stack_entities({entity: _differences(their_rows(entity)) for entity in tables})
 
 
 def reconcile_delivery(source: Tables, landed: Tables) -> DataFrame:
@@ -59,14 +71,13 @@ def reconcile_delivery(source: Tables, landed: Tables) -> DataFrame:
 def route_parity(batch: Tables, stream: Tables) -> DataFrame:
     """For each key that both routes delivered, whether they hold the same set of cleaned rows."""
 
-    def digests(tables: Tables) -> DataFrame:
-        version = {entity: digest(*frame.columns).alias("version") for entity, frame in batch.items()}
-        return stack_entities({entity: keyed(frame).select(KEY, version[entity]) for entity, frame in tables.items()})
+    def versions(tables: Tables) -> DataFrame:
+        return stack_entities({entity: _fingerprints(keyed(rows).to(batch[entity].schema)) for entity, rows in tables.items()})
 
     shared = F.col("in_batch") & F.col("in_stream")
     return (
-        _two_sides(digests(batch), digests(stream))
-        .groupBy("entity", KEY, "version")
+        _two_sides(versions(batch), versions(stream))
+        .groupBy("entity", KEY, "high", "low")
         .agg(F.bool_or("first").alias("in_batch"), F.bool_or(~F.col("first")).alias("in_stream"))
         .groupBy("entity", KEY)
         .agg(
@@ -87,21 +98,23 @@ def _two_sides(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.withColumn("first", F.lit(True)).unionByName(second.withColumn("first", F.lit(False)))
 
 
-def _conflicts(frame: DataFrame) -> DataFrame:
-    fields = sorted((field for field in frame.schema if field.name != KEY), key=lambda field: field.name)
-    compared = [shortened(F.col(f.name)).alias(f.name) if f.dataType == TEXT else f.name for f in fields]
+def _fingerprints(frame: DataFrame) -> DataFrame:
+    """Each row as its key and 128 bits, which keep apart even the versions of the hottest key."""
+    return frame.select(KEY, checksum(*frame.columns).alias("high"), checksum(*frame.columns, seed=1).alias("low"))
+
+
+def _differences(frame: DataFrame) -> DataFrame:
+    names = sorted(set(frame.columns) - {KEY})
 
     def differs(name: str) -> Column:
-        partly_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
-        return partly_null | (F.min(name) != F.max(name))
+        return F.count(name).between(1, F.count("*") - 1) | (F.min(name) != F.max(name))
 
     return (
-        tally(frame, *compared)
+        tally(frame, *names)
         .groupBy(KEY)
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("version_count"),
-            F.concat_ws(",", *(F.when(differs(f.name), f.name) for f in fields)).alias("differing_columns"),
+            F.concat_ws(",", *(F.when(differs(name), name) for name in names)).alias("differing_columns"),
         )
-        .where(F.col("version_count") > 1)
     )

@@ -6,14 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from feedloom.entities import DEFAULT_FEED, ENTITIES, TEXT, Entity
 from feedloom.functions.values import MISSING_MARKERS
-from feedloom.functions.wire import json_type, shortened
+from feedloom.functions.wire import json_type
 from feedloom.operators.cleaning import stack_entities
 from feedloom.sources.topics import record_texts
 
+# Texts of more bytes than this are shuffled as their SHA-256.
+_LONG_TEXT = 256
+
 
 def column_profile(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """Nulls, markers, empty text, exact distinct values and the longest text of every column.
@@ -60,16 +62,14 @@ def schema_drift(messages: DataFrame, feed: str = DEFAULT_FEED) -> DataFrame:
 
 def _cells(frame: DataFrame) -> DataFrame:
     """One row per cell, and a weightless one per column so that an empty table is profiled too."""
-
-    def cell(field: StructField) -> Column:
-        value = F.col(field.name)
-        if field.dataType == TEXT:
-            text, length = shortened(value), F.length(value)
-        else:
-            # Adding zero turns a negative zero into the zero that it equals.
-            text, length = (value + 0).cast("string"), F.lit(None).cast("int")
-        return F.struct(F.lit(field.name).alias("column_name"), text.alias("value"), length.alias("length"))
-
-    cells = frame.select(F.inline(F.array(*map(cell, frame.schema))), F.lit(1).alias("rows"))
+    texts = [field.name for field in frame.schema if field.dataType == TEXT]
+    # Adding zero turns a negative zero into the zero that it equals.
+    numbers = {name: (F.col(name) + 0).cast("string") for name in frame.columns if name not in texts}
+    cells = frame.withColumns(numbers).unpivot([], frame.columns, "column_name", "text").select(
+        "column_name",
+        F.when(F.octet_length("text") > _LONG_TEXT, F.sha2("text", 256)).otherwise(F.col("text")).alias("value"),
+        F.when(F.col("column_name").isin(texts), F.length("text")).alias("length"),
+        F.lit(1).alias("rows"),
+    )
     names = frame.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(frame.columns)).alias("column_name"))
     return cells.unionByName(names.withColumn("rows", F.lit(0)), allowMissingColumns=True)

@@ -57,8 +57,9 @@ def frequent_tags(pins: DataFrame, one_in: int = 1000) -> DataFrame:
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(tag, {counters})").alias("sketch"), F.count("*").alias("uses"))
+        # Without a group, a task that has no rows would emit an empty sketch, which Spark cannot send.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("uses").alias("uses"))
-        .where(F.col("uses") > 0)
     )
     return (
         sketches.select("uses", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))

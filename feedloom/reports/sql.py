@@ -49,6 +49,8 @@ GROUP BY country ORDER BY max_follower_count DESC, country NULLS LAST"""
 
 TOP_COUNTRY_BY_FOLLOWERS = f"{COUNTRIES_BY_MAX_FOLLOWERS} LIMIT 1"
 
+SQL_VIEW = f"{_POSTS} SELECT country, age_group, count(*) AS joined_rows FROM complete GROUP BY ALL"
+
 SQL_VIEW_CATEGORY_RANKS = f"""{_POSTS}
 SELECT age_group, category, count(category) AS category_count, CAST(row_number() OVER (
     PARTITION BY age_group ORDER BY count(category) DESC, category NULLS LAST) AS INTEGER) AS category_rank

@@ -5,6 +5,8 @@ A post's tags are the tags on any of its rows, so replays and repeats within a l
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +37,10 @@ def top_tags_by_category(pins: DataFrame, count: int = 10) -> DataFrame:
 def related_tags(pins: DataFrame, min_shared: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Pairs of tags that share `min_shared` posts, with those posts' share of all that have either tag.
 
-    Two facts spare work without losing a pair. A tag on fewer than `min_shared` posts is in no pair.
-    And fewer than `min_shared` posts cannot make a pair alone, so that many of the largest are only
-    consulted for pairs that other posts propose.
+    Fewer than `min_shared` posts cannot make a pair alone. So that many of the oversized posts, such
+    as a key that very many different rows share, are only consulted for pairs that other posts propose.
     """
-    memberships = materialize(_memberships(pins), "post_tags")
-    common = memberships.groupBy("item").count().where(F.col("count") >= min_shared).select("item")
-    found = count_cooccurrence(lookup(memberships, common, "item"), min_shared - 1, block_size)
-
+    found = count_cooccurrence(_tag_lists(pins), partial(materialize, label="tag_pairs"), min_shared - 1, block_size)
     shared = F.col("shared") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     either = F.col("groups_a") + F.col("groups_b") - shared
     return (
@@ -60,22 +58,19 @@ def related_tags(pins: DataFrame, min_shared: int = 3, block_size: int = BLOCK_S
 def tag_importance(pins: DataFrame, iterations: int = 10, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each linked tag's number of links and its PageRank, where links weigh the posts two tags share.
 
-    An oversized post, such as a key that very many different rows share, links all its tags to each
-    other. The largest one is handled as a clique rather than as pairs.
+    A post links all its tags to each other. The largest oversized one is handled as a clique, and its
+    links are never spelled out.
     """
     with Scratch(pins.sparkSession) as scratch:
-        found = count_cooccurrence(scratch.save(_memberships(pins)), 1, block_size)
-        found = Cooccurrence(scratch.save(found.pairs), found.items, found.aside_sizes)
-        clique = None
-        if found.aside_sizes:
-            clique = scratch.save(found.items.where("mask = 1").select(F.col("item").alias("node")))
-        scores = page_rank(both_directions(found.pairs.toDF("source", "target", "weight")), clique, iterations)
-        ranked = _link_counts(found).join(scores, "node").withColumnRenamed("node", "tag")
-        return materialize(ranked, "tag_importance")
-
-
-def _memberships(pins: DataFrame) -> DataFrame:
-    return tag_uses(keyed(pins), KEY).distinct().toDF("group", "item")
+        found = count_cooccurrence(_tag_lists(pins), scratch.save, 1, block_size)
+        clique = found.items.where("mask = 1").selectExpr("item AS node") if found.aside_sizes else None
+        edges = both_directions(found.pairs.toDF("source", "target", "weight"))
+        scores = page_rank(edges, scratch.save, clique, iterations)
+        return materialize(_link_counts(found).join(scores, "node").withColumnRenamed("node", "tag"), "tag_importance")
+
+
+def _tag_lists(pins: DataFrame) -> DataFrame:
+    return keyed(pins).dropna(subset="tag_list").select(F.col(KEY).alias("group"), tags(F.col("tag_list")).alias("items"))
 
 
 def _with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:

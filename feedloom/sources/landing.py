@@ -33,15 +33,19 @@ class LandingZone:
     def load(self, entity: Entity, infer_schema: bool = False, partitions: str = "*") -> DataFrame:
         """One row per landed line of an entity; an unreadable line is a row of nulls.
 
-        `partitions` is a glob pattern for the partition numbers. Inferring the schema also reveals
-        undeclared fields, at the price of one more pass over the files.
+        `partitions` is a glob pattern for the partition numbers. Inferring the schema takes one more
+        pass over the files; it gives the declared columns the types found, and adds undeclared fields.
         """
         folder = self.topic_folder(entity)
         pattern = f"{folder}/partition={partitions}"
         if files.exists(self.spark, folder) and not files.matching(self.spark, pattern):
             return self._nothing(entity.landed_schema)
-        schema = None if infer_schema else entity.landed_schema
-        return self.spark.read.options(**_ONLY_JSON_FILES).json(pattern, schema)
+        reader = self.spark.read.options(**_ONLY_JSON_FILES)
+        if not infer_schema:
+            return reader.json(pattern, entity.landed_schema)
+        found = {field.name: field for field in reader.json(pattern).schema}
+        declared = [found.pop(field.name, field) for field in entity.landed_schema]
+        return reader.json(pattern, StructType([*declared, *found.values()]))
 
     def lines(self) -> DataFrame:
         """Every landed line as text, with the topic and partition where it lies and its post key."""

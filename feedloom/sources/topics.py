@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from feedloom.entities import DEFAULT_FEED, ENTITIES, Entity
+from feedloom.entities import DEFAULT_FEED, ENTITIES, TEXT, Entity
 from feedloom.functions.wire import decode_object, encode_json, wire_record
 from feedloom.operators.cleaning import decode_records
 from feedloom.session import run_together
 from feedloom.sources.endpoints import Endpoint
 
-_ENVELOPE = StructType([StructField("records", ArrayType(StringType()))])
+_ELEMENT = StructType([StructField("value", TEXT)])
 
 
 def topic_envelopes(rows: DataFrame) -> DataFrame:
@@ -38,17 +38,21 @@ def with_records(messages: DataFrame, feed: str = DEFAULT_FEED) -> DataFrame:
     The list is empty or null for a broken body, and for a topic that is not one of the feed's.
     """
     body = F.when(F.col("topic").isin([entity.topic(feed) for entity in ENTITIES]), F.col("body"))
-    # Text keeps numbers as they were sent but cannot tell an object from a string that holds JSON;
-    # a variant is the other way round. It refuses repeated field names, and then the text decides.
+    # One parse serves a list of objects. A list with anything else in it is read element by element.
+    values = F.coalesce(
+        decode_object(body, _envelope(_ELEMENT))["records"]["value"],
+        F.transform(decode_object(body, _envelope(TEXT))["records"], lambda text: F.from_json(text, _ELEMENT)["value"]),
+    )
+    # As text, an object looks like a string that holds JSON. The few bodies that may have such a
+    # string are parsed once more, as a variant, which keeps the difference.
     shapes = F.try_variant_get(F.try_parse_json(body), "$.records", "array<struct<value: struct<>>>")
+    may_hold_json = body.contains('"{') | body.contains('"\\u007')
 
-    def record(element, position):
-        is_object = F.isnull("_shapes") | F.get("_shapes", position)["value"].isNotNull()
-        return F.when(is_object, F.from_json(element, "value string")["value"])
+    def is_object(text: Column, position: Column) -> Column:
+        return text.startswith("{") & (F.isnull("_shapes") | F.get("_shapes", position)["value"].isNotNull())
 
-    candidates = F.transform(decode_object(body, _ENVELOPE)["records"], record)
-    records = F.filter(candidates, lambda text: text.startswith("{"))
-    return messages.withColumn("_shapes", shapes).withColumn("records", records).drop("_shapes")
+    checked = messages.withColumn("_shapes", F.when(may_hold_json, shapes))
+    return checked.withColumn("records", F.filter(values, is_object)).drop("_shapes")
 
 
 def record_texts(messages: DataFrame, feed: str = DEFAULT_FEED) -> DataFrame:
@@ -68,3 +72,7 @@ def topic_records(
     """The records on one entity's topic as raw columns, with the message columns in `keep`."""
     texts = record_texts(messages.where(F.col("topic") == entity.topic(feed)), feed)
     return decode_records(texts, entity, keep, payload="record", fields=fields)
+
+
+def _envelope(element: DataType) -> StructType:
+    return StructType([StructField("records", ArrayType(element))])

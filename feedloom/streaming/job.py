@@ -48,10 +48,10 @@ class StreamJob:
     state_partitions: int | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str) -> StreamJob:
+    def fresh(cls, spark: SparkSession, label: str, **settings) -> StreamJob:
         """A job with no history, in a new place in the shared folder."""
         warehouse = Warehouse.fresh(spark, label)
-        return cls(spark, warehouse, warehouse.location("checkpoints"))
+        return cls(spark, warehouse, warehouse.location("checkpoints"), **settings)
 
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append a stream to a named table, each row exactly once."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.entities import KEY, PIN
-from feedloom.functions.wire import digest
+from feedloom.functions.hashes import digest
 from feedloom.operators.joins import keyed
 from feedloom.streaming.ingest import cleaned
 from feedloom.streaming.job import StreamJob

@@ -154,3 +154,39 @@ def _message(dice, number, minutes, records):
     broken = [body[:-1], "", "[]", '{"records": {"value": {"ind": 1}}}', body.replace("records", "record", 1)]
     topic = "feed.test" if dice.random() < 0.05 else entity.topic()
     return message(number, minutes, topic, dice.choice(broken) if dice.random() < 0.1 else body)
+
+
+# Seven posts: key, copies, poster, followers, category, country, time, first name, age and sign-up time.
+_WORKED_POSTS = [
+    (1, 1, "ann", "10k", "art", "A", "2018-01-01 00:00:00", "Ann", 18, "2015-01-01 00:00:00"),
+    (2, 1, "bob", "500", "art", "A", "2022-12-31 23:59:59", "Bob", 24, "2015-06-01 00:00:00"),
+    (3, 1, "cy", "10k", "diy", "A", "2017-12-31 23:59:59", "Cy", 25, "2020-12-31 23:59:59"),
+    (4, 1, "dee", "2M", "diy", "B", "2023-01-01 00:00:00", "Dee", 50, "2021-01-01 00:00:00"),
+    (5, 1, MARKER, MARKER, "art", "C", "2020-06-01 12:00:00", MARKER, 17, "2016-03-01 00:00:00"),
+    (6, 2, "eve", "40", "diy", "B", "2020-06-01 12:00:00", "Eve", 51, "2016-03-01 00:00:00"),
+    (7, 1, "fay", "7k", "art", None, None, "Fay", 30, "2017-01-01 00:00:00"),
+]
+# Their standard reports, worked out by hand.
+WORKED_REPORTS = {
+    "category_counts_by_country": [("A", "art", 2), ("A", "diy", 1), ("B", "diy", 5), ("C", "art", 1)],
+    "top_category_by_country": [("A", "art", 2), ("B", "diy", 5), ("C", "art", 1)],
+    "category_counts_by_year": [("art", 2018, 1), ("art", 2020, 1), ("diy", 2020, 4), ("art", 2022, 1)],
+    "top_posters_by_country": [("A", "ann", 10000), ("A", "cy", 10000), ("B", "eve", 40)],
+    "countries_by_max_followers": [("A", 10000), ("B", 40)],
+    "top_country_by_followers": [("A", 10000)],
+    "top_category_by_age_group": [("18-24", "art", 2), ("25-35", "diy", 1), ("36-50", "diy", 1), ("50+", "diy", 8)],
+    "median_followers_by_age_group": [("18-24", 500), ("25-35", 10000), ("36-50", None), ("50+", 40)],
+    "users_joined_by_year": [(2015, 2), (2016, 8), (2020, 1)],
+    "median_followers_by_join_year": [(2015, 500), (2016, 40), (2020, 10000)],
+    "median_followers_by_age_and_year": [("18-24", 2015, 500), ("25-35", 2020, 10000), ("50+", 2016, 40)],
+}
+
+
+def worked_tables():
+    """The raw tables of the seven posts; the last one has no location."""
+    pins, places, users = [], [], []
+    for key, copies, poster, followers, category, country, time, name, age, joined in _WORKED_POSTS:
+        pins += [{"index": key, "poster_name": poster, "follower_count": followers, "category": category}] * copies
+        places += [{"ind": key, "country": country, "timestamp": time}] * (copies if country else 0)
+        users += [{"ind": key, "first_name": name, "last_name": "Ash", "age": age, "date_joined": joined}] * copies
+    return {"raw_pin": pins, "raw_geo": places, "raw_user": users}

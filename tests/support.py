@@ -1,13 +1,23 @@
 """Comparing results with each other and with DuckDB."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.samples import SCHEMAS
 
+# Each example costs a Spark job, so it is a whole table of cases.
+FEW_LARGE_EXAMPLES = settings(
+    max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 
 
@@ -57,6 +67,26 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner, name, call=1, after=False):
+    """Kill the job just before, or just `after`, its `call`-th use of `owner.name`."""
+    original, calls = getattr(owner, name), count(1)
+
+    def failing(*args, **kwargs):
+        is_due = next(calls) == call
+        result = original(*args, **kwargs) if after or not is_due else None
+        if is_due:
+            raise Stop("stopped on purpose")
+        return result
+
+    with patch.object(owner, name, failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
