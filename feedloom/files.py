@@ -27,11 +27,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(located) or ()]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, located = hadoop_path(spark, path)
-    return system.getContentSummary(located).getLength()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new name that is not yet taken, creating the folders on the way."""
     system, old = hadoop_path(spark, source)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_USUAL_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-# The groups are the date, hours with minutes, seconds and the zone.
-_ISO_TIME = r"^(\d{4}-\d\d-\d\d)(?:[ T](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_DATE = r"\d{4}-\d\d-\d\d"
+_CLOCK = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_UNZONED_TIME = rf"^{_DATE}(?:{_CLOCK})?\z"
+_ZONED_TIME = rf"^{_DATE}{_CLOCK}(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+# Spark reads a zone only after the seconds, so shorter text is filled up from this.
+_MIDNIGHT = "yyyy-MM-dd 00:00:00"
+_SECONDS_AT = len("yyyy-MM-dd HH:mm:")
 _SECONDS_PER_DAY = 86_400
 
 
@@ -16,14 +20,12 @@ def parse_timestamp(text: Column) -> Column:
 
     Spark's own cast is too generous: it takes `2020` for New Year and `12:30` for today.
     """
-
-    def part(group: int, default: str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, _ISO_TIME, group), r"^\z", default)
-
-    spelled_out = F.concat(F.substring(text, 1, 10), F.lit(" "), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    in_utc = F.concat(text, F.substring(F.lit(_MIDNIGHT), F.length(text) + 1, len(_MIDNIGHT)), F.lit("Z"))
     # Reading a zone costs more than all the rest, and a UTC session needs none. Spark decides this once.
-    usual = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.try_to_timestamp(F.when(text.rlike(_USUAL_TIME), usual).when(text.rlike(_ISO_TIME), spelled_out))
+    unzoned = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(in_utc)
+    has_seconds = F.substring(text, _SECONDS_AT, 1) == ":"
+    zoned = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), _SECONDS_AT, 0))
+    return F.try_to_timestamp(F.when(text.rlike(_UNZONED_TIME), unzoned).when(text.rlike(_ZONED_TIME), zoned))
 
 
 def format_timestamp(instant: Column) -> Column:

@@ -68,15 +68,20 @@ def full_name(first: Column, last: Column) -> Column:
     return F.concat(first, F.lit(" "), last)
 
 
+def age_labels(bands: Sequence[tuple[int, int]] = AGE_BANDS) -> list[str]:
+    """The names of the age groups, youngest first: `18-24`, `25-35`, `36-50` and `50+`."""
+    return [*(f"{low}-{high}" for low, high in bands), f"{bands[-1][1]}+"]
+
+
 def age_group(age: Column, bands: Sequence[tuple[int, int]] = AGE_BANDS, strict: bool = False) -> Column:
     """The label of the band that holds `age`.
 
     Every other age gets the label of the oldest group, even a minor's or an unknown one. With
     `strict`, those two get null instead.
     """
-    oldest = bands[-1][1]
-    rest = F.when(age > oldest, f"{oldest}+") if strict else F.lit(f"{oldest}+")
-    return F.coalesce(*(F.when(age.between(low, high), f"{low}-{high}") for low, high in bands), rest)
+    *labels, oldest = age_labels(bands)
+    rest = F.when(age > bands[-1][1], oldest) if strict else F.lit(oldest)
+    return F.coalesce(*(F.when(age.between(*band), label) for band, label in zip(bands, labels)), rest)
 
 
 def tags(tag_list: Column) -> Column:

@@ -8,12 +8,32 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.learning.text import fit_vocabulary, held_out
+from feedloom.learning.holdout import held_out, report_score
+from feedloom.learning.text import fit_vocabulary, post_terms
+from feedloom.workspace import Scratch, store
+
+
+def train_and_label(pins: DataFrame, folder: str) -> DataFrame:
+    """Label every post. The new `folder` gets the `model`, its `predictions` and its held-out accuracy."""
+    with Scratch(pins.sparkSession) as scratch:
+        posts = scratch.save(with_split(post_terms(pins)))
+        model = train(posts)
+        if model is not None:
+            model.save(f"{folder}/model")
+        predictions = store(predict(model, posts), f"{folder}/predictions")
+    report_score(accuracy(predictions), folder)
+    return predictions
+
+
+def label(pins: DataFrame, folder: str) -> DataFrame:
+    """Label later pins with the model that `train_and_label` left in `folder`."""
+    return predict(PipelineModel.load(f"{folder}/model"), post_terms(pins))
 
 
 def with_split(posts: DataFrame) -> DataFrame:
     """Mark each post of `post_terms` as `train`, `test` or `unlabelled`."""
-    return posts.withColumn("split", F.when(F.isnull("category"), "unlabelled").when(held_out(), "test").otherwise("train"))
+    split = F.when(F.isnull("category"), "unlabelled").when(held_out(), "test").otherwise("train")
+    return posts.withColumn("split", split)
 
 
 def train(posts: DataFrame, vocabulary_size: int = 2**16, smoothing: float = 0.3) -> PipelineModel | None:
@@ -21,7 +41,6 @@ def train(posts: DataFrame, vocabulary_size: int = 2**16, smoothing: float = 0.3
 
     The model has a bounded size per category and is fitted by aggregation, not by iterating. Terms
     are looked up rather than hashed, since unseen terms would all vote for the rarest categories.
-    Keep it with `model.save(path)` and get it back with `PipelineModel.load(path)`.
     """
     examples = posts.where(F.col("split") == "train")
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(examples)
@@ -45,4 +64,5 @@ def predict(model: PipelineModel | None, posts: DataFrame) -> DataFrame:
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the number of `test` posts and the share of them whose category was predicted."""
     right = (F.col("predicted_category") == F.col("category")).cast("double")
-    return predictions.where(F.col("split") == "test").agg(F.count("*").alias("test_posts"), F.avg(right).alias("accuracy"))
+    tested = predictions.where(F.col("split") == "test")
+    return tested.agg(F.count("*").alias("test_posts"), F.avg(right).alias("accuracy"))

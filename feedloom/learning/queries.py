@@ -2,47 +2,24 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.entities import GEO
-from feedloom.files import write_text
 from feedloom.learning import classifier, clusters, recommender, regression, themes
-from feedloom.learning.text import held_out, post_terms
+from feedloom.learning.text import post_terms
 from feedloom.reports.posts import Posts
 from feedloom.sources.dataset import raw_records
 from feedloom.workspace import materialize, new_folder
 
-log = logging.getLogger(__name__)
-
-
-def _report_score(score: DataFrame, folder: str) -> None:
-    line = score.selectExpr("to_json(struct(*))").first()[0]
-    write_text(score.sparkSession, f"{folder}/score.json", line)
-    log.info("%s: %s", folder, line)
-
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's given and predicted category. The model is saved, with its accuracy on held-out posts."""
-    folder = new_folder(spark, "category_classifier")
-    posts = materialize(classifier.with_split(post_terms(Posts.in_folder(spark, data_dir).pin)), "post_terms")
-    model = classifier.train(posts)
-    if model is not None:
-        model.save(f"{folder}/model")
-    predictions = materialize(classifier.predict(model, posts), "predictions")
-    _report_score(classifier.accuracy(predictions), folder)
-    return predictions
+    return classifier.train_and_label(Posts.in_folder(spark, data_dir).pin, new_folder(spark, "classifier"))
 
 
 def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three unused categories for every poster. The share of held-out first uses that they hit is saved."""
-    pins = Posts.in_folder(spark, data_dir).pin
-    use = materialize(recommender.category_use(pins.where(~held_out())), "category_use")
-    suggestions = materialize(recommender.suggest(use), "suggestions")
-    score = recommender.hit_rate(suggestions, use, recommender.category_use(pins.where(held_out())))
-    _report_score(score, new_folder(spark, "category_recommendations"))
-    return suggestions
+    return recommender.suggest_and_score(Posts.in_folder(spark, data_dir).pin, new_folder(spark, "recommender"))
 
 
 def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

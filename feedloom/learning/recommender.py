@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.entities import KEY
+from feedloom.learning.holdout import held_out, report_score
 from feedloom.operators.cooccurrence import count_cooccurrence
 from feedloom.operators.graphs import both_directions
 from feedloom.operators.joins import keyed, lookup
 from feedloom.operators.ranking import most_then_smallest, number_rows, top_per_group
-from feedloom.workspace import materialize
+from feedloom.workspace import Scratch, store
 
 _PAIR = ["poster_name", "category"]
 
 
+def suggest_and_score(pins: DataFrame, folder: str) -> DataFrame:
+    """Suggest from the training posts. The new `folder` gets the `suggestions` and their held-out hit rate."""
+    with Scratch(pins.sparkSession) as scratch:
+        use = scratch.save(category_use(pins.where(~held_out())))
+        suggestions = store(suggest(use, scratch.save), f"{folder}/suggestions")
+        report_score(hit_rate(suggestions, use, category_use(pins.where(held_out()))), folder)
+    return suggestions
+
+
 def category_use(pins: DataFrame) -> DataFrame:
     """The number of `posts` that each poster has in each category."""
     return keyed(pins).dropna(subset=_PAIR).groupBy(*_PAIR).agg(F.count_distinct(KEY).alias("posts"))
 
 
-def suggest(use: DataFrame, count: int = 3) -> DataFrame:
+def suggest(use: DataFrame, save: Callable[[DataFrame], DataFrame], count: int = 3) -> DataFrame:
     """For every poster in `use`, the `count` best categories that they have not used.
 
     This is item-based collaborative filtering: each of a poster's posts votes for every other category
@@ -30,7 +40,7 @@ def suggest(use: DataFrame, count: int = 3) -> DataFrame:
     candidates as well, without a vote, so a poster with too few votes still gets a full list.
     """
     lists = use.select(F.col("poster_name").alias("group"), F.array("category").alias("items"))
-    found = count_cooccurrence(lists, partial(materialize, label="category_pairs"))
+    found = count_cooccurrence(lists, save)
     popular = number_rows(found.items, most_then_smallest("groups", "item"), "popularity")
     links = both_directions(found.pairs.toDF("source", "target", "shared")).withColumnRenamed("source", "item")
     shares = lookup(links, popular, "item").selectExpr("item AS category", "target", "shared / groups AS share")
@@ -42,7 +52,12 @@ def suggest(use: DataFrame, count: int = 3) -> DataFrame:
         votes.unionByName(reserves, allowMissingColumns=True)
         .unionByName(use, allowMissingColumns=True)
         .groupBy(*_PAIR)
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.min("popularity").alias("popularity"), F.max("posts").alias("posts"))
+        .agg(
+            # Rounded, so that the order in which votes were added cannot decide a tie.
+            F.round(F.sum("score"), 9).alias("score"),
+            F.min("popularity").alias("popularity"),
+            F.max("posts").alias("posts"),
+        )
         .where(F.isnull("posts"))
     )
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), F.asc("category")]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.entities import KEY
 from feedloom.functions.times import utc_year
 from feedloom.operators.joins import lookup, versions
 from feedloom.reports.standard import JOIN_YEARS, Years, in_years
@@ -20,41 +21,49 @@ def fit_followers(pins: DataFrame, users: DataFrame, years: Years = JOIN_YEARS)
     from which the normal equations give the same fit as the examples would. The coefficients are null
     if those combinations lie on one line, since then no single fit is best.
     """
-    people = versions(users.where(F.col("age").between(*PLAUSIBLE_AGES)), "age", utc_year(F.col("date_joined")).alias("year"))
-    examples = lookup(
-        versions(pins.where(F.col("follower_count") >= 0), "follower_count"), people.where(in_years("year", years)), KEY
-    )
-    response = F.log1p("follower_count")
-    cells = examples.groupBy(F.col("age").alias("a"), (F.col("year") - years[0]).alias("b")).agg(
-        F.count("*").alias("n"),
-        F.avg(response).alias("y"),
-        F.var_pop(response).alias("spread"),
+    plausible = users.where(F.col("age").between(*PLAUSIBLE_AGES))
+    people = versions(plausible, "age", utc_year(F.col("date_joined")).alias("joined")).where(in_years("joined", years))
+    examples = lookup(versions(pins.where(F.col("follower_count") >= 0), "follower_count"), people)
+    cells = examples.groupBy("age", (F.col("joined") - years[0]).alias("year")).agg(
+        F.count("*").alias("examples"),
+        F.avg(F.log1p("follower_count")).alias("reach"),
+        F.var_pop(F.log1p("follower_count")).alias("spread"),
         F.min("follower_count").alias("lowest"),
         F.max("follower_count").alias("highest"),
     )
 
-    moments = cells.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("example_count"),
-        F.collect_list(F.struct("a", "b")).alias("points"),
-        F.expr("min(lowest) < max(highest) AS varies"),
-        *(F.expr(f"{_mean(name)} AS {name}") for name in ("a", "b", "y", "spread")),
-        *(F.expr(f"{_mean(f'{u} * {v}')} - {_mean(u)} * {_mean(v)} AS {u}{v}") for u, v in ("aa", "ab", "bb", "ay", "yb", "yy")),
-    )
-    determinant = F.when(_spans_a_plane(F.col("points")), F.expr("aa * bb - ab * ab"))
-    slopes = {"age_slope": F.expr("ay * bb - yb * ab") / determinant, "year_slope": F.expr("yb * aa - ay * ab") / determinant}
-    return moments.withColumns(slopes).selectExpr(
+    determinant = F.when(_spans_a_plane(F.col("points")), F.expr("age_age * year_year - age_year * age_year"))
+    slopes = {
+        "age_slope": F.expr("age_reach * year_year - year_reach * age_year") / determinant,
+        "year_slope": F.expr("year_reach * age_age - age_reach * age_year") / determinant,
+    }
+    explained = "age_slope * age_reach + year_slope * year_reach"
+    return _moments(cells).withColumns(slopes).selectExpr(
         "example_count",
-        "y - age_slope * a - year_slope * b AS intercept",
+        "mean_reach - age_slope * mean_age - year_slope * mean_year AS intercept",
         *slopes,
-        "if(varies, (age_slope * ay + year_slope * yb) / (yy + spread), NULL) AS r_squared",
+        f"if(varies, ({explained}) / (reach_reach + mean_spread), NULL) AS r_squared",
     )
 
 
-def _mean(term: str) -> str:
-    return f"(sum(n * {term}) / sum(n))"
+def _moments(cells: DataFrame) -> DataFrame:
+    """One row of means, such as `mean_age`, and of covariances between the cells, such as `age_year`."""
+
+    def mean(term: str) -> str:
+        return f"(sum(examples * {term}) / sum(examples))"
+
+    variables = ("age", "year", "reach")
+    pairs = combinations_with_replacement(variables, 2)
+    return cells.selectExpr(
+        "coalesce(sum(examples), 0) AS example_count",
+        "collect_list(struct(age AS x, year AS y)) AS points",
+        "min(lowest) < max(highest) AS varies",
+        *(f"{mean(name)} AS mean_{name}" for name in (*variables, "spread")),
+        *(f"{mean(f'{one} * {other}')} - {mean(one)} * {mean(other)} AS {one}_{other}" for one, other in pairs),
+    )
 
 
 def _spans_a_plane(points: Column) -> Column:
     """Whether some of the distinct integer points is off the line through the first two. This is exact."""
     first, second = F.get(points, 0), F.get(points, 1)
-    return F.exists(points, lambda p: (second.a - first.a) * (p.b - first.b) != (second.b - first.b) * (p.a - first.a))
+    return F.exists(points, lambda p: (second.x - first.x) * (p.y - first.y) != (second.y - first.y) * (p.x - first.x))

@@ -13,16 +13,9 @@ from feedloom.functions.values import tags
 from feedloom.operators.joins import keyed
 from feedloom.operators.ranking import most_then_smallest
 
-# Posts whose key is a multiple of this are kept out of training, to measure a model on.
-HOLD_OUT_EVERY = 5
-
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def held_out() -> Column:
-    return F.col(KEY) % HOLD_OUT_EVERY == 0
-
-
 def post_terms(pins: DataFrame) -> DataFrame:
     """One row per post: its smallest `category`, and its words and `#`-marked tags as `terms`.
 
@@ -42,7 +35,9 @@ def post_terms(pins: DataFrame) -> DataFrame:
     )
 
 
-def fit_vocabulary(posts: DataFrame, size: int, min_posts: int = 1, max_posts: float = math.inf) -> CountVectorizerModel:
+def fit_vocabulary(
+    posts: DataFrame, size: int, min_posts: int = 1, max_posts: float = math.inf
+) -> CountVectorizerModel:
     """A counter of the `size` most widespread terms among those on `min_posts` to `max_posts` posts.
 
     It turns `terms` into `features`. Fitting MLlib's own counter would cache every post's terms.

@@ -17,8 +17,8 @@ from feedloom.workspace import materialize
 
 # A term on a larger share of the posts than this is filler and says nothing about a theme.
 _MAX_TERM_SHARE = 0.1
-# Online learning converges with the number of updates, so each reads a mini-batch of about this size.
-_POSTS_PER_UPDATE = 4_000
+# The updates together read as many posts as there are, and more where that would leave too few for each.
+_MIN_POSTS_PER_UPDATE = 3_000
 _TERMS_PER_THEME = 8
 
 
@@ -36,7 +36,7 @@ def discover_themes(
         return _as_shares(posts.withColumn("mix", F.array_repeat(F.lit(0.0), count)), [""] * count)
 
     counted = materialize(vectorizer.transform(posts).drop("terms"), "term_counts")
-    batch_share = min(1.0, _POSTS_PER_UPDATE / total)
+    batch_share = min(1.0, max(1 / updates, _MIN_POSTS_PER_UPDATE / total))
     model = LDA(k=count, maxIter=updates, subsamplingRate=batch_share, learningOffset=4.0, seed=seed).fit(counted)
     described = sorted(model.describeTopics(_TERMS_PER_THEME).collect())
     names = [", ".join(vocabulary[term] for term in theme.termIndices) for theme in described]

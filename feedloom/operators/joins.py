@@ -11,6 +11,7 @@ one tool for each situation:
 
 from __future__ import annotations
 
+import json
 import math
 import operator
 from collections.abc import Collection, Mapping, Sequence
@@ -23,7 +24,7 @@ from feedloom.entities import KEY
 from feedloom.session import shuffle_partitions
 
 # Joined rows that one task is expected to produce for one key.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 100_000
 # The heaviest keys get a grid of their own. Any others are joined the ordinary way, just as exactly.
 MAX_HOT_KEYS = 10_000
 # Most keys that `rows_touching` broadcasts, as 64-bit hashes.
@@ -74,7 +75,7 @@ def rows_touching(table: DataFrame, increment: DataFrame, on: Sequence[str], inc
 def find_hot_keys(frames: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK) -> dict[int, list[int]]:
     """For each key whose join is too large for one task, the number of slices to cut each side into.
 
-    Only the key columns are read.
+    The heaviest key comes first. Only the key columns are read.
     """
     sides = [f"rows_{side}" for side in range(len(frames))]
     labelled = [keyed(frame).select(KEY, F.lit(side).alias("side")) for side, frame in enumerate(frames)]
@@ -83,7 +84,8 @@ def find_hot_keys(frames: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TAS
         .groupBy(KEY)
         .agg(*(F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(sides)))
         .withColumn("joined", reduce(operator.mul, (F.col(name).cast("double") for name in sides)))
-        .where(F.col("joined") > rows_per_task)
+        # A key that one side lacks gives no rows, but the other sides' rows are still shuffled.
+        .where(F.greatest("joined", *sides) > rows_per_task)
         .orderBy(F.desc("joined"))
         .limit(MAX_HOT_KEYS)
     )
@@ -138,12 +140,15 @@ def _slices(counts: Sequence[int], rows_per_task: int, max_cells: int) -> list[i
 
 def _onto_grid(frame: DataFrame, side: int, hot_keys: Mapping[int, Sequence[int]]) -> DataFrame:
     spark = frame.sparkSession
-    axes = spark.createDataFrame(
-        [(key, cuts[side], math.prod(cuts[:side]), math.prod(cuts) // cuts[side]) for key, cuts in hot_keys.items()],
-        f"{KEY} bigint, _slices int, _stride int, _copies int",
-    )
+    grids = [
+        {KEY: key, "_slices": cuts[side], "_stride": math.prod(cuts[:side]), "_copies": math.prod(cuts) // cuts[side]}
+        for key, cuts in hot_keys.items()
+    ]
+    layout = f"array<struct<{KEY}: bigint, _slices: int, _stride: int, _copies: int>>"
+    axes = spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(grids)), layout)))
     # The input partition tells exact copies apart. Unlike a random salt, it is the same on a retry.
-    place = F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), F.col("_slices"))
+    salt = F.xxhash64(F.spark_partition_id(), *frame.columns)
+    place = F.when(F.col("_slices") > 1, F.pmod(salt, F.col("_slices"))).otherwise(0)
     below = F.col("_copy") % F.col("_stride")
     cell = below + F.col("_place") * F.col("_stride") + (F.col("_copy") - below) * F.col("_slices")
     return (

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import utc_date
+from feedloom.operators.joins import lookup
 
 
 def validity_periods(observations: DataFrame, owner: str, time: str, value: str) -> DataFrame:
@@ -36,3 +37,38 @@ def validity_periods(observations: DataFrame, owner: str, time: str, value: str)
         .where(~F.col("continues"))
         .select(owner, "valid_from", "valid_to", value)
     )
+
+
+def with_shared_timeline(
+    observations: DataFrame, sharers: DataFrame, timeline: DataFrame, owner: str, time: str
+) -> DataFrame:
+    """`observations` that give the same periods as if every sharer were also seen at every `timeline` instant.
+
+    `sharers` has one row per owner, with the value to be seen. Repeating a value starts no period, so
+    of all those pairs only a few can matter: the timeline's first instant, and its instants at and
+    directly after each of the owner's other observations.
+    """
+    theirs = lookup(observations.select(owner, time), sharers, owner)
+    nearby = lookup(theirs, _at_and_after(theirs.select(time), timeline, time), time)
+    first = sharers.withColumn(time, timeline.agg(F.min(time)).scalar())
+    added = nearby.withColumn(time, F.explode("nearby")).drop("nearby").unionByName(first)
+    return observations.unionByName(added.dropna(subset=time))
+
+
+def _at_and_after(instants: DataFrame, timeline: DataFrame, time: str) -> DataFrame:
+    """For each instant, `nearby` lists the timeline's instant at it and the next one, or nulls for them."""
+    marks = (
+        instants.unionByName(timeline.withColumn("mark", F.col(time)), allowMissingColumns=True)
+        .groupBy(time)
+        .agg(F.min("mark").alias("mark"))
+        .withColumn("day", utc_date(F.col(time)))
+    )
+
+    def next_mark(later_first: WindowSpec) -> Column:
+        return F.min("mark").over(later_first.rowsBetween(Window.unboundedPreceding, -1))
+
+    # The one window that is not partitioned has a row per calendar day.
+    days = marks.groupBy("day").agg(F.min("mark").alias("mark"))
+    days = days.select("day", next_mark(Window.orderBy(F.desc("day"))).alias("on_a_later_day"))
+    following = F.coalesce(next_mark(Window.partitionBy("day").orderBy(F.desc(time))), "on_a_later_day")
+    return marks.join(days, "day").select(time, F.array("mark", following).alias("nearby"))

@@ -16,7 +16,7 @@ from feedloom.functions import times, values, wire
 from feedloom.operators import cleaning, ranking
 from feedloom.operators.joins import fanout_join
 from feedloom.reports.standard import POST_YEARS, median_followers
-from feedloom.sources.dataset import captured_stream, raw_records, source_rows
+from feedloom.sources.dataset import raw_records, source_rows, stream_records
 
 
 def clean_pin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,18 +138,18 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user stream's payloads as text; null where the bytes are not UTF-8."""
-    records = captured_stream(data_dir, USER).read(spark)
+    records = stream_records(spark, data_dir, USER)
     return records.select("sequence_number", wire.payload_text(F.col("data")).alias("payload"))
 
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pin stream's payloads decoded with the declared schema, before cleaning."""
-    return cleaning.decode_records(captured_stream(data_dir, PIN).read(spark), PIN, ["sequence_number"])
+    return cleaning.decode_records(stream_records(spark, data_dir, PIN), PIN, ["sequence_number"])
 
 
 def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location stream's decoded records spread into one column per field."""
-    return cleaning.decode_records(captured_stream(data_dir, GEO).read(spark), GEO, ["sequence_number"])
+    return cleaning.decode_records(stream_records(spark, data_dir, GEO), GEO, ["sequence_number"])
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,11 +157,6 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_user(spark, data_dir).distinct()
 
 
-def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pin rows per category before any join; as in the reports, the null category counts zero."""
-    return clean_pin(spark, data_dir).groupBy("category").agg(F.count("category").alias("category_count"))
-
-
 def group_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest follower count of each category."""
     return clean_pin(spark, data_dir).groupBy("category").agg(F.max("follower_count").alias("max_follower_count"))
@@ -174,34 +169,39 @@ def group_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned locations by country and time, nulls first."""
-    return clean_geo(spark, data_dir).orderBy("country", "timestamp")
+    return ranking.sort_rows(clean_geo(spark, data_dir), "country", "timestamp")
 
 
 def sort_descending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pins by follower count, highest first and nulls last."""
-    return project_columns(spark, data_dir).orderBy(F.desc("follower_count"))
+    return ranking.sort_rows(project_columns(spark, data_dir), F.desc("follower_count"))
 
 
-def _media_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    kinds = clean_pin(spark, data_dir).groupBy("is_image_or_video", "category")
-    return kinds.agg(F.count("category").alias("category_count"))
+def _category_counts(spark: SparkSession, data_dir: str, *groups: str) -> DataFrame:
+    return clean_pin(spark, data_dir).groupBy(*groups, "category").agg(F.count("category").alias("category_count"))
+
+
+def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pin rows per category before any join; as in the reports, the null category counts zero."""
+    return _category_counts(spark, data_dir)
 
 
 def window_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pin rows per kind of media and category, beside the highest such count for that kind."""
     highest = F.max("category_count").over(Window.partitionBy("is_image_or_video"))
-    return _media_counts(spark, data_dir).withColumn("max_category_count", highest)
+    return _category_counts(spark, data_dir, "is_image_or_video").withColumn("max_category_count", highest)
 
 
 def window_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """All categories ranked within each kind of media."""
     order = ranking.most_then_smallest("category_count", "category")
-    return ranking.rank_in_group(_media_counts(spark, data_dir), ["is_image_or_video"], order, "category_rank")
+    counts = _category_counts(spark, data_dir, "is_image_or_video")
+    return ranking.rank_in_group(counts, ["is_image_or_video"], order, "category_rank")
 
 
 def top_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one category in which each poster has the most pin rows."""
-    counts = clean_pin(spark, data_dir).groupBy("poster_name", "category").agg(F.count("category").alias("category_count"))
+    counts = _category_counts(spark, data_dir, "poster_name")
     return ranking.top_per_group(counts, ["poster_name"], ranking.most_then_smallest("category_count", "category"))
 
 

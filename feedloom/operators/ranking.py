@@ -45,6 +45,11 @@ def most_then_smallest(count: str, name: str) -> list[Column]:
     return [F.desc(count), F.asc_nulls_last(name)]
 
 
+def sort_rows(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """`frame` sorted by `order`. Ties keep their input partition, so a very common value spans many tasks."""
+    return frame.orderBy(*order, F.spark_partition_id())
+
+
 def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """`frame` sorted by `order`, led by a column that numbers all its rows from 1.
 

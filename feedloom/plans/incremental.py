@@ -13,6 +13,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom import files
 from feedloom.entities import DEFAULT_FEED, GEO, KEY, PIN
 from feedloom.functions.times import utc_date
 from feedloom.operators.cleaning import clean_geo, null_markers, stack_entities
@@ -23,7 +24,9 @@ from feedloom.sources.topics import topic_records
 from feedloom.workspace import Scratch
 
 _LOCATION = (KEY, "country", "coordinates", "timestamp")
-_LOCATION_SCHEMA = "ind bigint, country string, coordinates string, timestamp timestamp, post_year int, first_loaded date"
+_LOCATION_SCHEMA = (
+    "ind bigint, country string, coordinates string, timestamp timestamp, post_year int, first_loaded date"
+)
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,15 @@ class LocationTable:
     feed: str = DEFAULT_FEED
 
     def create(self, raw_geo: DataFrame) -> None:
-        """Start the table from the records that have already landed."""
-        rows = with_post_year(keyed(clean_geo(raw_geo)).distinct())
-        rows.withColumn("first_loaded", F.lit(None).cast("date")).write.partitionBy(YEAR_COLUMN).parquet(self.path)
+        """Start the table from the records that have already landed. Like a load, this can be repeated."""
+        rows = with_post_year(keyed(clean_geo(raw_geo)).distinct()).withColumn("first_loaded", F.lit(None).cast("date"))
+        if files.exists(self.spark, self.path):
+            rows = _absent(rows, self.read())
+        rows.write.parquet(self.path, "append", YEAR_COLUMN)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_LOCATION_SCHEMA).parquet(self.path).select(*_LOCATION, YEAR_COLUMN, "first_loaded")
+        stored = self.spark.read.schema(_LOCATION_SCHEMA).parquet(self.path)
+        return stored.select(*_LOCATION, YEAR_COLUMN, "first_loaded")
 
     def merge(self, messages: DataFrame, days_per_load: int = 1) -> None:
         """Add the locations in `messages` that the table lacks, each under the year of its own time.
@@ -58,8 +64,7 @@ class LocationTable:
 
     def _insert_absent(self, load: DataFrame, years: set[int | None], rows: int) -> None:
         in_years = F.col(YEAR_COLUMN).isin(list(years - {None})) | (F.isnull(YEAR_COLUMN) & F.lit(None in years))
-        held = rows_touching(self.read().where(in_years), load, [KEY], rows).select(F.struct(*_LOCATION).alias("held"))
-        absent = load.join(held, F.struct(*_LOCATION) == F.col("held"), "left_anti")
+        absent = _absent(load, rows_touching(self.read().where(in_years), load, [KEY], rows))
         absent.hint("rebalance", YEAR_COLUMN).write.parquet(self.path, "append", YEAR_COLUMN)
 
 
@@ -125,6 +130,12 @@ class CategoryCountsReport:
         return _pairs(load, load.unionByName(earlier)).unionByName(_pairs(earlier, load))
 
 
+def _absent(locations: DataFrame, held: DataFrame) -> DataFrame:
+    """The locations that are not held. They are compared as structs, in which nulls equal each other."""
+    location = F.struct(*_LOCATION)
+    return locations.join(held.select(location.alias("held")), location == F.col("held"), "left_anti")
+
+
 def _loads(arrivals: DataFrame, days_per_load: int, summary: Column) -> Iterator[tuple[DataFrame, tuple[Row, ...]]]:
     """Cut rows into loads by their `day`. Each load comes with its days' row counts and `summary`."""
     calendar = sorted(arrivals.groupBy("day").agg(F.count("*").alias("rows"), summary).collect())

@@ -72,7 +72,9 @@ def route_parity(batch: Tables, stream: Tables) -> DataFrame:
     """For each key that both routes delivered, whether they hold the same set of cleaned rows."""
 
     def versions(tables: Tables) -> DataFrame:
-        return stack_entities({entity: _fingerprints(keyed(rows).to(batch[entity].schema)) for entity, rows in tables.items()})
+        # The routes give an age different widths, and equal numbers hash alike only at the same width.
+        alike = {entity: keyed(rows).to(batch[entity].schema) for entity, rows in tables.items()}
+        return stack_entities({entity: _fingerprints(rows) for entity, rows in alike.items()})
 
     shared = F.col("in_batch") & F.col("in_stream")
     return (

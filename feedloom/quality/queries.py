@@ -8,7 +8,7 @@ from feedloom.entities import ENTITIES
 from feedloom.operators.cleaning import clean, decode_records
 from feedloom.quality import audits, profile
 from feedloom.quality.validation import Screening
-from feedloom.sources.dataset import captured_stream, raw_tables, source_tables, topic_messages
+from feedloom.sources.dataset import raw_tables, source_tables, stream_records, topic_messages
 from feedloom.workspace import new_folder
 
 
@@ -48,7 +48,7 @@ def batch_stream_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether posts that came by both the batch and the streaming route cleaned to the same values."""
     batch = {entity: clean(raw, entity) for entity, raw in raw_tables(spark, data_dir).items()}
     stream = {
-        entity: clean(decode_records(captured_stream(data_dir, entity).read(spark), entity), entity)
+        entity: clean(decode_records(stream_records(spark, data_dir, entity), entity), entity)
         for entity in ENTITIES
     }
     return audits.route_parity(batch, stream)

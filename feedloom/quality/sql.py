@@ -101,7 +101,8 @@ TOPIC_SCHEMA_DRIFT = f"""
 SELECT *, {_DECLARED} AS declared
 FROM (
     SELECT topic, field.key AS field_name,
-           CASE WHEN field.type = 'VARCHAR' THEN 'string' WHEN field.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+           CASE WHEN field.type = 'VARCHAR' THEN 'string'
+                WHEN field.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                 ELSE lower(field.type) END AS json_type,
            count(*) AS record_count, min(arrived_at) AS first_seen
     FROM ({TOPIC_RECORDS}) records, json_each(records.record) field GROUP BY ALL

@@ -68,8 +68,8 @@ class Screening:
 
     def problem_counts(self) -> DataFrame:
         """Quarantined rows per entity, post key and problem."""
-        failing = stack_entities({entity: self.quarantined(entity).select(entity.key, "problems") for entity in ENTITIES})
-        problems = failing.select("entity", KEY, F.explode("problems").alias("problem"))
+        failing = {entity: self.quarantined(entity).select(entity.key, "problems") for entity in ENTITIES}
+        problems = stack_entities(failing).select("entity", KEY, F.explode("problems").alias("problem"))
         return problems.groupBy("entity", KEY, "problem").agg(F.count("*").alias("row_count"))
 
     def _with_verdict(self, entity: Entity, verdict: str) -> DataFrame:

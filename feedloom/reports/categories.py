@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.entities import GEO, KEY, PIN, USER
-from feedloom.functions.values import on_the_globe
-from feedloom.operators.joins import keyed, lookup, versions
+from feedloom.entities import GEO, KEY, USER
+from feedloom.functions.values import age_labels, on_the_globe
+from feedloom.operators.joins import fanout_join, find_hot_keys, keyed, versions
 from feedloom.reports.posts import Posts
 from feedloom.reports.standard import POST_YEARS, Years, in_years
 
-_CUBE_AXES = {"country": GEO, "age_group": USER, "category": PIN}
-
 
 def year_over_year(posts: Posts, years: Years = POST_YEARS) -> DataFrame:
     """Each category's posts in every year of the range, and its growth over the year before."""
@@ -94,30 +92,43 @@ def map_grid(pins: DataFrame, positions: DataFrame) -> DataFrame:
 def counts_cube(posts: Posts) -> DataFrame:
     """Exact posts and posters for every subset of country, age group and category.
 
-    Posts need no distinct count: each axis lists a key once per value and once for the subtotal, so
-    joining the axes yields every key once per cell. Posters are cubed only after their many posts
-    have been merged.
+    A cube with two distinct counts would copy every joined row sixteen times. Here each post and each
+    poster is listed once per cell of country and category, with its age groups as bits of a number.
+    The bits are unfolded only after those rows have been counted.
     """
-    axes = list(_CUBE_AXES)
-    flags = [f"by_{axis}" for axis in axes]
-    countries, ages, categories = (_with_subtotal(posts.facts(entity), axis) for axis, entity in _CUBE_AXES.items())
-    post_counts = countries.join(ages, KEY).join(categories, KEY).select(*flags, *axes, F.lit(1).alias("post"))
-
-    audiences = versions(posts.geo, "country").join(versions(posts.facts(USER), "age_group"), KEY)
-    poster_counts = (
-        lookup(versions(posts.pin.dropna(subset="poster_name"), "poster_name", "category"), audiences)
-        .groupBy("poster_name", *axes)
-        .agg(F.count("*").alias("posts"))
-        .cube(*axes)
-        .agg(
-            *((F.grouping(axis) == 0).alias(flag) for axis, flag in zip(axes, flags)),
-            F.count_distinct("poster_name").alias("posters"),
-        )
+    labels = F.lit([*age_labels(posts.rules.age_bands), None])
+    bit = F.pow(2, F.coalesce(F.array_position(labels, F.col("age_group")), F.size(labels)) - 1).cast("bigint")
+    ages = keyed(posts.facts(USER)).groupBy(KEY).agg(F.bit_or(bit).alias("ages"))
+    cell = ["by_country", "by_category", "country", "category"]
+
+    listed_posts = _with_subtotal(posts.geo, "country").join(_with_subtotal(posts.pin, "category"), KEY).join(ages, KEY)
+    counts = (
+        listed_posts.unionByName(_listed_posters(posts, ages), allowMissingColumns=True)
+        .groupBy(*cell, "ages")
+        .agg(F.count(KEY).alias("posts"), F.count("poster_name").alias("posters"))
     )
+    subtotal = F.col("place") < 0
     return (
-        post_counts.unionByName(poster_counts, allowMissingColumns=True)
-        .groupBy(*flags, *axes)
-        .agg(F.count("post").alias("post_count"), F.coalesce(F.sum("posters"), F.lit(0)).alias("poster_count"))
+        counts.withColumn("place", F.explode(F.sequence(F.lit(-1), F.size(labels) - 1)))
+        .where(subtotal | (F.getbit("ages", F.greatest("place", F.lit(0))) == 1))
+        .withColumns({"by_age_group": ~subtotal, "age_group": F.get(labels, "place")})
+        .groupBy("by_country", "by_age_group", "by_category", "country", "age_group", "category")
+        .agg(F.sum("posts").alias("post_count"), F.sum("posters").alias("poster_count"))
+    )
+
+
+def _listed_posters(posts: Posts, ages: DataFrame) -> DataFrame:
+    """Each poster once per cell and subtotal. A poster's many posts are merged before they are copied."""
+    signed = versions(posts.pin.dropna(subset="poster_name"), "poster_name", "category")
+    audiences = versions(posts.geo, "country").join(ages, KEY)
+    axes = ["country", "category"]
+    all_ages = F.bit_or("ages").alias("ages")
+    return (
+        fanout_join([signed, audiences], find_hot_keys([posts.pin, posts.geo]))
+        .groupBy("poster_name", *axes)
+        .agg(all_ages)
+        .groupingSets([["poster_name", *by] for by in ([], axes[:1], axes[1:], axes)], "poster_name", *axes)
+        .agg(all_ages, *((F.grouping(axis) == 0).alias(f"by_{axis}") for axis in axes))
     )
 
 

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.entities import GEO
-from feedloom.operators.joins import lookup, versions
+from feedloom.entities import GEO, KEY
+from feedloom.operators.joins import find_hot_keys, versions
 from feedloom.reports.posts import Posts
 from feedloom.reports.tags import tag_uses
 
@@ -24,13 +24,17 @@ def distinct_posters(posts: Posts, precision: int = 14) -> DataFrame:
     """
     # The sketch skips empty text, and a hash is also less to shuffle than a name.
     posters = versions(posts.pin.dropna(subset="poster_name"), F.xxhash64("poster_name").alias("poster"))
-    return (
-        lookup(posters, versions(posts.facts(GEO), "country", "year").dropna(subset="year"))
-        .groupBy("country", "year")
-        .agg(F.hll_sketch_agg("poster", precision).alias("sketch"))
-        .groupingSets([["country", "year"], ["country"]], "country", "year")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("poster_estimate"))
-    )
+    places = versions(posts.facts(GEO), "country", "year").dropna(subset="year")
+    sketch = F.hll_sketch_agg("poster", precision).alias("sketch")
+    hot_keys = list(find_hot_keys([posts.pin, posts.geo]))
+    is_hot = F.col(KEY).isin(hot_keys)
+
+    sketches = posters.where(~is_hot).join(places, KEY).groupBy("country", "year").agg(sketch)
+    if hot_keys:
+        # All the posters of a hot key go to each of its places as one sketch.
+        sketches = sketches.unionByName(posters.where(is_hot).groupBy(KEY).agg(sketch).join(places, KEY).drop(KEY))
+    with_all_years = sketches.groupingSets([["country", "year"], ["country"]], "country", "year")
+    return with_all_years.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("poster_estimate"))
 
 
 def follower_quantiles(

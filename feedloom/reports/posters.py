@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from feedloom.entities import KEY
 from feedloom.operators.graphs import connected_components
-from feedloom.operators.joins import fanout_join, find_hot_keys, keyed, lookup, versions
-from feedloom.operators.periods import validity_periods
+from feedloom.operators.joins import ROWS_PER_TASK, fanout_join, find_hot_keys, keyed, lookup, versions
+from feedloom.operators.periods import validity_periods, with_shared_timeline
 from feedloom.operators.ranking import number_rows
-from feedloom.workspace import Scratch
+from feedloom.workspace import Scratch, materialize
 
 
 def profiles(pins: DataFrame, locations: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def profiles(pins: DataFrame, locations: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_post"), F.max("timestamp").alias("last_post")
     )
     travels = (
-        lookup(posts, visits)
+        fanout_join([posts, visits], find_hot_keys([pins, locations]))
         .groupBy("poster_name")
         .agg(
             F.min("first_post").alias("first_post"),
@@ -41,13 +41,15 @@ def profiles(pins: DataFrame, locations: DataFrame) -> DataFrame:
             F.count_distinct("country").alias("country_count"),
         )
     )
-    return reach.join(main_category, "poster_name", "left").join(travels, "poster_name", "left").fillna(0, "country_count")
+    combined = reach.join(main_category, "poster_name", "left").join(travels, "poster_name", "left")
+    return combined.fillna(0, "country_count")
 
 
-def follower_history(pins: DataFrame, locations: DataFrame) -> DataFrame:
+def follower_history(pins: DataFrame, locations: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The periods during which each poster's posts showed the same follower count.
 
-    Where posts of one instant disagree, the highest count holds.
+    Where posts of one instant disagree, the highest count holds. If a key has too many posters and times
+    for one task, the hottest such key's posters are not paired with its times at all.
     """
     counts = (
         keyed(pins)
@@ -57,12 +59,15 @@ def follower_history(pins: DataFrame, locations: DataFrame) -> DataFrame:
         .dropna(subset="follower_count")
     )
     instants = versions(locations, "timestamp").dropna(subset="timestamp")
-    observations = (
-        fanout_join([counts, instants], find_hot_keys([pins, locations]))
-        .groupBy("poster_name", "timestamp")
-        .agg(F.max("follower_count").alias("follower_count"))
-    )
-    return validity_periods(observations, "poster_name", "timestamp", "follower_count")
+    hot_keys = find_hot_keys([pins, locations], rows_per_task)
+    hottest = F.col(KEY).isin(list(hot_keys)[:1])
+
+    seen = fanout_join([counts.where(~hottest), instants], hot_keys).drop(KEY)
+    if hot_keys:
+        sharers, timeline = (side.where(hottest).drop(KEY) for side in (counts, instants))
+        seen = with_shared_timeline(materialize(seen, "observations"), sharers, timeline, "poster_name", "timestamp")
+    highest = seen.groupBy("poster_name", "timestamp").agg(F.max("follower_count").alias("follower_count"))
+    return validity_periods(highest, "poster_name", "timestamp", "follower_count")
 
 
 def by_followers(pins: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ three tables gives eight joined rows, and a key that one table lacks gives none.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -44,7 +44,7 @@ class Posts:
 
     def __init__(self, raw: Callable[[Entity], DataFrame], rules: Rules = STANDARD_RULES):
         self._raw = raw
-        self._rules = rules
+        self.rules = rules
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> Posts:
@@ -52,15 +52,15 @@ class Posts:
 
     @cached_property
     def pin(self) -> DataFrame:
-        return self._counted(clean_pin(self._raw(PIN), markers=self._rules.markers, magnitudes=self._rules.magnitudes))
+        return self._counted(clean_pin(self._raw(PIN), markers=self.rules.markers, magnitudes=self.rules.magnitudes))
 
     @cached_property
     def geo(self) -> DataFrame:
-        return self._counted(clean_geo(self._raw(GEO), markers=self._rules.markers))
+        return self._counted(clean_geo(self._raw(GEO), markers=self.rules.markers))
 
     @cached_property
     def user(self) -> DataFrame:
-        return self._counted(clean_user(self._raw(USER), markers=self._rules.markers))
+        return self._counted(clean_user(self._raw(USER), markers=self.rules.markers))
 
     def located_rows(self) -> DataFrame:
         """One wide row for each pair of a pin and a location."""
@@ -68,13 +68,18 @@ class Posts:
 
     def complete_rows(self) -> DataFrame:
         """One wide row for each triple of a pin, a location and a user, led by its age group."""
-        rows = fanout_join([self.pin, self._geo_with_own_key(), self.user], self._hot_keys(PIN, GEO, USER))
+        rows = fanout_join([self.pin, self._geo_with_own_key(), self.user], self._complete_hot_keys)
         return rows.select(self._age_group(), "*")
 
-    def weighted_rows(self) -> DataFrame:
-        """`complete_rows` with a `weight`: 1, except that a hot key's identical rows come as one."""
-        rows = weighted_join([self.pin, self._geo_with_own_key(), self.user], self._hot_keys(PIN, GEO, USER))
-        return rows.select(self._age_group(), "*")
+    def weighted_rows(self, columns: Collection[str] | None = None) -> DataFrame:
+        """The complete rows, or only some of their `columns`, with the number of rows that each stands for.
+
+        That `weight` is 1, except that a hot key's rows come as one where they agree.
+        """
+        sides = [self.pin, self.geo, self.user.withColumn("age_group", self._age_group())]
+        if columns is not None:
+            sides = [side.select(KEY, *(name for name in side.columns[1:] if name in columns)) for side in sides]
+        return weighted_join(sides, self._complete_hot_keys)
 
     def facts(self, entity: Entity) -> DataFrame:
         """The few columns of an entity that reports group by, beside the post key."""
@@ -86,14 +91,18 @@ class Posts:
         return self.user.select(KEY, self._age_group(), join_year, F.isnotnull("user_name").alias("named"))
 
     def _counted(self, cleaned: DataFrame) -> DataFrame:
-        return cleaned.distinct() if self._rules.dedupe else cleaned
+        return cleaned.distinct() if self.rules.dedupe else cleaned
 
     def _age_group(self) -> Column:
-        return age_group(F.col("age"), self._rules.age_bands, self._rules.strict_ages).alias("age_group")
+        return age_group(F.col("age"), self.rules.age_bands, self.rules.strict_ages).alias("age_group")
 
     def _geo_with_own_key(self) -> DataFrame:
         return self.geo.select(F.col(KEY).alias("ind_geo"), "*")
 
+    @cached_property
+    def _complete_hot_keys(self) -> dict[int, list[int]]:
+        return self._hot_keys(PIN, GEO, USER)
+
     def _hot_keys(self, *entities: Entity) -> dict[int, list[int]]:
         # Raw keys give an upper bound on each key's rows without paying for any deduplication twice.
         return find_hot_keys([with_common_key(self._raw(entity), entity) for entity in entities])

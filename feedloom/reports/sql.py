@@ -150,7 +150,8 @@ people AS (
     FROM people JOIN places USING (ind) WHERE year("timestamp") >= join_year GROUP BY ALL
 )
 SELECT *, active_users / cohort_users AS active_share
-FROM active JOIN (SELECT join_year, count(DISTINCT person) AS cohort_users FROM people GROUP BY ALL) USING (join_year)"""
+FROM active
+JOIN (SELECT join_year, count(DISTINCT person) AS cohort_users FROM people GROUP BY ALL) USING (join_year)"""
 
 ROLLING_POSTS_BY_COUNTRY = f"""{_POSTS},
 daily AS (

@@ -70,7 +70,8 @@ def tag_importance(pins: DataFrame, iterations: int = 10, block_size: int = BLOC
 
 
 def _tag_lists(pins: DataFrame) -> DataFrame:
-    return keyed(pins).dropna(subset="tag_list").select(F.col(KEY).alias("group"), tags(F.col("tag_list")).alias("items"))
+    tagged = keyed(pins).dropna(subset="tag_list")
+    return tagged.select(F.col(KEY).alias("group"), tags(F.col("tag_list")).alias("items"))
 
 
 def _with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The joined posts as a SQL view, for analysts who would rather write SQL."""
+"""The joined posts as SQL views, for analysts who would rather write SQL."""
 
 from __future__ import annotations
 
@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.reports.posts import Posts
 
-POSTS_VIEW = "posts"
-
-CATEGORY_RANKS = f"""
+CATEGORY_RANKS = """
 WITH counts AS (
     SELECT age_group, category, CAST(sum(if(category IS NULL, 0, weight)) AS BIGINT) AS category_count
-    FROM {POSTS_VIEW}
+    FROM post_labels
     GROUP BY age_group, category
 )
 SELECT *, row_number() OVER (
@@ -21,14 +19,16 @@ FROM counts
 """
 
 
-def register_posts_view(posts: Posts, name: str = POSTS_VIEW) -> None:
-    """Offer the joined rows, with all cleaned columns and the age group, as a view of the session.
+def register_views(posts: Posts) -> None:
+    """Offer the cleaned, joined rows as two views of the session. Count rows with `sum(weight)`.
 
-    Count rows with `sum(weight)`: the identical rows of a massively replayed post come as one.
+    `posts` has every column. `post_labels` has the same rows with only their category, country and age
+    group, and stays small even if one key is shared by a great many different records.
     """
-    posts.weighted_rows().createOrReplaceTempView(name)
+    posts.weighted_rows().createOrReplaceTempView("posts")
+    posts.weighted_rows({"category", "country", "age_group"}).createOrReplaceTempView("post_labels")
 
 
 def category_ranks(spark: SparkSession) -> DataFrame:
-    """Rank all categories within each age group, by SQL over the registered view."""
+    """Rank all categories within each age group, by SQL over the registered views."""
     return spark.sql(CATEGORY_RANKS)

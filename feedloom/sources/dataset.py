@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.entities import ENTITIES, Entity
 from feedloom.sources.endpoints import Endpoint
+from feedloom.sources.streams import read_records
 
 MESSAGE_SCHEMA = "message_id bigint, topic string, arrived_at timestamp, body string"
 STREAM_RECORD_SCHEMA = "sequence_number bigint, partition_key string, arrived_at timestamp, data binary"
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def source_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return spark.read.schema(entity.declared_schema).parquet(f"{data_dir}/source_{entity.name}.parquet")
@@ -41,7 +44,19 @@ def raw_tables(spark: SparkSession, data_dir: str) -> dict[Entity, DataFrame]:
     return {entity: raw_records(spark, data_dir, entity) for entity in ENTITIES}
 
 
-def captured_stream(data_dir: str, entity: Entity) -> Endpoint:
-    """A stream's capture, to `read` at once or to replay with `read_stream`."""
+def stream_records(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """A stream's capture, all at once."""
+    return spark.read.schema(STREAM_RECORD_SCHEMA).parquet(f"{data_dir}/stream_{entity.name}.parquet")
+
+
+def replayed_stream(spark: SparkSession, data_dir: str, entity: Entity, at_once: bool = False) -> DataFrame:
+    """A stream's capture as a stream again, in batches that the cluster can hold.
+
+    The files of a capture need not be in arrival order. Jobs with a watermark would take records from a
+    later file for late ones, so they must get the capture `at_once`.
+    """
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {} if at_once else {"maxBytesPerTrigger": str(batch_bytes)}
     # A file stream takes a folder or a pattern but not a single file; the braces make a pattern.
-    return Endpoint("parquet", f"{data_dir}/{{stream_{entity.name}.parquet}}", schema=STREAM_RECORD_SCHEMA)
+    pattern = f"{data_dir}/{{stream_{entity.name}.parquet}}"
+    return read_records(spark, Endpoint("parquet", pattern, options, STREAM_RECORD_SCHEMA))

@@ -37,15 +37,17 @@ class LandingZone:
         pass over the files; it gives the declared columns the types found, and adds undeclared fields.
         """
         folder = self.topic_folder(entity)
-        pattern = f"{folder}/partition={partitions}"
-        if files.exists(self.spark, folder) and not files.matching(self.spark, pattern):
+        if not files.exists(self.spark, folder):
+            raise FileNotFoundError(f"nothing has ever landed in {folder}")
+        chosen = files.matching(self.spark, f"{folder}/partition={partitions}")
+        if not chosen:
             return self._nothing(entity.landed_schema)
         reader = self.spark.read.options(**_ONLY_JSON_FILES)
         if not infer_schema:
-            return reader.json(pattern, entity.landed_schema)
-        found = {field.name: field for field in reader.json(pattern).schema}
+            return reader.json(chosen, entity.landed_schema)
+        found = {field.name: field for field in reader.json(chosen).schema}
         declared = [found.pop(field.name, field) for field in entity.landed_schema]
-        return reader.json(pattern, StructType([*declared, *found.values()]))
+        return reader.json(chosen, StructType([*declared, *found.values()]))
 
     def lines(self) -> DataFrame:
         """Every landed line as text, with the topic and partition where it lies and its post key."""

@@ -67,7 +67,8 @@ def read_records(spark: SparkSession, source: Endpoint, enveloped: bool = False)
     """
     options = {**_FROM_EARLIEST.get(source.format, {}), **source.options}
     records = replace(source, options=options).read_stream(spark)
-    records = records.withColumnsRenamed({old: new for old, new in _RECORD_COLUMNS.items() if new not in records.columns})
+    renamed = {old: new for old, new in _RECORD_COLUMNS.items() if new not in records.columns}
+    records = records.withColumnsRenamed(renamed)
     if enveloped:
         return records.withColumn("data", F.get_json_object(F.col("data").cast("string"), "$.Data").cast("binary"))
     return records

@@ -19,6 +19,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 END_OF_STREAM = datetime(9999, 1, 1, tzinfo=UTC)
 
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 # Used wherever the session does not say otherwise.
 _STATE_SETTINGS = {
     # State lives on disk, not on the heap, and each batch uploads only what it changed.
@@ -53,10 +54,16 @@ class StreamJob:
         warehouse = Warehouse.fresh(spark, label)
         return cls(spark, warehouse, warehouse.location("checkpoints"), **settings)
 
-    def append(self, rows: DataFrame, table: str) -> StreamingQuery:
-        """Append a stream to a named table, each row exactly once."""
-        writer = self._writer(rows, table).options(**self.warehouse.options, path=self.warehouse.location(table))
-        with overridden(self.spark, self._settings()):
+    def append(self, rows: DataFrame, table: str, waits_for_clock: bool = True) -> StreamingQuery:
+        """Append a stream to a named table, each row exactly once.
+
+        If no row `waits_for_clock` to be emitted, the extra batch after each move of the clock is
+        skipped, and old state is dropped along with the next records.
+        """
+        location = self.warehouse.location(table)
+        files.make_folder(self.spark, location)
+        writer = self._writer(rows, table).options(**self.warehouse.options, path=location)
+        with overridden(self.spark, {**self._settings(), _BATCHES_WITHOUT_DATA: str(waits_for_clock).lower()}):
             return writer.toTable(self.warehouse.name(table), self.warehouse.format)
 
     def append_batches(
@@ -70,7 +77,8 @@ class StreamJob:
     def keep_report(self, rows: DataFrame, name: str, combine: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
         """Keep `generations(name).latest()` equal to what `combine` makes of all rows so far."""
         report = self.generations(name)
-        return self.each_batch(rows, name, _once_into(report, lambda batch, number: report.fold(number, batch, combine)))
+        write = _once_into(report, lambda batch, number: report.fold(number, batch, combine))
+        return self.each_batch(rows, name, write)
 
     def each_batch(self, rows: DataFrame, name: str, write: BatchWriter, cache: bool = False) -> StreamingQuery:
         """Hand each batch and its number to `write`, which may get the last one again after a stop.

@@ -23,6 +23,7 @@ from feedloom.streaming.replays import first_copies
 
 CATEGORY_COUNTS, LEADERBOARD = "category_counts", "leaderboard"
 PUNCTUALITY, MISTIMED_LOCATIONS = "punctuality", "mistimed_locations"
+ON_TIME_WITHIN = timedelta(hours=1)
 
 _TIMINGS = ("on_time", "late", "future")
 
@@ -53,14 +54,15 @@ def start_leaderboard(pins: DataFrame, job: StreamJob, size: int = 10) -> Stream
 
     def leaders(rows: DataFrame) -> DataFrame:
         best = rows.groupBy("category", "poster_name").agg(F.max("follower_count").alias("follower_count"))
-        return top_per_group(best, ["category"], most_then_smallest("follower_count", "poster_name"), size, "poster_rank")
+        order = most_then_smallest("follower_count", "poster_name")
+        return top_per_group(best, ["category"], order, size, "poster_rank")
 
     shown = picked(pins, PIN, ["category", "poster_name", "follower_count"])
     counted = shown.withColumn("follower_count", followers(F.col("follower_count"))).dropna()
     return job.keep_report(counted, LEADERBOARD, leaders)
 
 
-def start_punctuality(locations: DataFrame, job: StreamJob, tolerance: timedelta = timedelta(hours=1)) -> StreamingQuery:
+def start_punctuality(locations: DataFrame, job: StreamJob, tolerance: timedelta = ON_TIME_WITHIN) -> StreamingQuery:
     """Count each day's and country's records as on time, late or future, and set the last two aside.
 
     There is deliberately no watermark: it would drop the late records that this job is looking for,

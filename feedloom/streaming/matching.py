@@ -41,7 +41,7 @@ def start_post_join(
 
     def side(records: DataFrame, entity: Entity) -> DataFrame:
         rows = keyed(cleaned(job.clocked(records), entity, _DELIVERY)).select(KEY, *_DELIVERY, *_POST_COLUMNS[entity])
-        return rows.withColumnsRenamed({"sequence_number": f"{entity.name}_sequence", "arrived_at": f"{entity.name}_at"})
+        return rows.toDF(KEY, f"{entity.name}_sequence", f"{entity.name}_at", *_POST_COLUMNS[entity])
 
     posts = side(pins, PIN).withColumn("slot", slot(F.col("pin_at")))
     for records, entity in ((locations, GEO), (users, USER)):
@@ -54,7 +54,7 @@ def start_post_join(
 
     sequences = [f"{entity.name}_sequence" for entity in _POST_COLUMNS]
     details = [name for names in _POST_COLUMNS.values() for name in names]
-    return job.append(posts.select(*sequences, KEY, *details), JOINED_POSTS)
+    return job.append(posts.select(*sequences, KEY, *details), JOINED_POSTS, waits_for_clock=False)
 
 
 def start_unmatched_alerts(

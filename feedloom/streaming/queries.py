@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.entities import ENTITIES, GEO, PIN, USER, Entity
 from feedloom.operators.cleaning import clean_pin
-from feedloom.sources.dataset import captured_stream, raw_records
-from feedloom.sources.streams import read_records
+from feedloom.sources.dataset import raw_records, replayed_stream
 from feedloom.streaming import enrichment, ingest, live, matching, quarantine, replays, windows
 from feedloom.streaming.job import END_OF_STREAM, StreamJob, wait_for
 
 
-def _replay(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return read_records(spark, captured_stream(data_dir, entity))
+def _streams(spark: SparkSession, data_dir: str, *entities: Entity) -> dict[Entity, DataFrame]:
+    return {entity: replayed_stream(spark, data_dir, entity) for entity in entities}
 
 
-def _job_on_ended_streams(spark: SparkSession, label: str) -> StreamJob:
-    """A capture is complete and is read in one batch, so nothing needs to wait for later records."""
-    job = StreamJob.fresh(spark, label)
+def _run_to_the_end(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *entities: Entity
+) -> StreamJob:
+    """Run a job that goes by arrival time. A capture is complete, so nothing waits for later records."""
+    job = StreamJob.fresh(spark, "replay")
     job.heartbeat(END_OF_STREAM)
+    wait_for(start(*(replayed_stream(spark, data_dir, entity, at_once=True) for entity in entities), job))
     return job
 
 
 def _ingested(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     job = StreamJob.fresh(spark, "ingest")
-    wait_for(*ingest.start_ingest({entity: _replay(spark, data_dir, entity)}, job))
+    wait_for(*ingest.start_ingest(_streams(spark, data_dir, entity), job))
     return job.table(entity.name)
 
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the location stream's records from the earliest on, before any decoding."""
     job = StreamJob.fresh(spark, "archive")
-    wait_for(job.append(_replay(spark, data_dir, GEO), "geo_records"))
+    wait_for(job.append(replayed_stream(spark, data_dir, GEO), "geo_records"))
     return job.table("geo_records")
 
 
@@ -55,63 +60,59 @@ def stream_clean_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three named tables, after all three streams have been appended to them side by side."""
     job = StreamJob.fresh(spark, "ingest")
-    wait_for(*ingest.start_ingest({entity: _replay(spark, data_dir, entity) for entity in ENTITIES}, job))
+    wait_for(*ingest.start_ingest(_streams(spark, data_dir, *ENTITIES), job))
     return ingest.ingested_rows(job)
 
 
 def stream_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all three streams that do not fit their schema, with the reason and their size."""
     job = StreamJob.fresh(spark, "screening")
-    wait_for(*quarantine.start_screening({entity: _replay(spark, data_dir, entity) for entity in ENTITIES}, job))
+    wait_for(*quarantine.start_screening(_streams(spark, data_dir, *ENTITIES), job))
     return quarantine.quarantined(job).withColumn("byte_count", F.length("data")).drop("data")
 
 
 def stream_dedupe_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned pins without their replays."""
     job = StreamJob.fresh(spark, "dedupe")
-    wait_for(replays.start_dedupe(_replay(spark, data_dir, PIN), job))
+    wait_for(replays.start_dedupe(replayed_stream(spark, data_dir, PIN), job))
     return job.table(replays.DISTINCT_PINS)
 
 
 def stream_upsert_latest_pin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last record of every pin, and how often the pin was delivered."""
     job = StreamJob.fresh(spark, "upsert")
-    wait_for(replays.start_upsert(_replay(spark, data_dir, PIN), job))
+    wait_for(replays.start_upsert(replayed_stream(spark, data_dir, PIN), job))
     return replays.latest_pins(job)
 
 
 def stream_join_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts whose three records arrived within an hour of the pin."""
-    job = StreamJob.fresh(spark, "post_join")
-    wait_for(matching.start_post_join(*(_replay(spark, data_dir, entity) for entity in (PIN, GEO, USER)), job))
-    return job.table(matching.JOINED_POSTS)
+    return _run_to_the_end(spark, data_dir, matching.start_post_join, PIN, GEO, USER).table(matching.JOINED_POSTS)
 
 
 def stream_unmatched_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pin records whose location did not arrive within an hour."""
-    job = _job_on_ended_streams(spark, "alerts")
-    wait_for(matching.start_unmatched_alerts(_replay(spark, data_dir, PIN), _replay(spark, data_dir, GEO), job))
-    return job.table(matching.UNMATCHED_PINS)
+    return _run_to_the_end(spark, data_dir, matching.start_unmatched_alerts, PIN, GEO).table(matching.UNMATCHED_PINS)
 
 
 def stream_category_counts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count of distinct posts per country and category."""
     job = StreamJob.fresh(spark, "category_counts")
-    wait_for(live.start_category_counts(_replay(spark, data_dir, PIN), _replay(spark, data_dir, GEO), job))
+    wait_for(live.start_category_counts(*_streams(spark, data_dir, PIN, GEO).values(), job))
     return job.generations(live.CATEGORY_COUNTS).latest()
 
 
 def stream_top_posters_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of the ten most followed posters in each category."""
     job = StreamJob.fresh(spark, "leaderboard")
-    wait_for(live.start_leaderboard(_replay(spark, data_dir, PIN), job))
+    wait_for(live.start_leaderboard(replayed_stream(spark, data_dir, PIN), job))
     return job.generations(live.LEADERBOARD).latest()
 
 
 def stream_late_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location records per day of posting and country: on time, late, or dated in the future."""
     job = StreamJob.fresh(spark, "punctuality")
-    wait_for(live.start_punctuality(_replay(spark, data_dir, GEO), job))
+    wait_for(live.start_punctuality(replayed_stream(spark, data_dir, GEO), job))
     return job.generations(live.PUNCTUALITY).latest()
 
 
@@ -119,19 +120,15 @@ def stream_enrich_poster_history(spark: SparkSession, data_dir: str) -> DataFram
     """Every pin record with its poster's landed history."""
     job = StreamJob.fresh(spark, "enrichment")
     landed = clean_pin(raw_records(spark, data_dir, PIN))
-    wait_for(enrichment.start_enrichment(_replay(spark, data_dir, PIN), landed, job))
+    wait_for(enrichment.start_enrichment(replayed_stream(spark, data_dir, PIN), landed, job))
     return job.generations(enrichment.ENRICHED_PINS).all()
 
 
 def stream_trending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest categories of the last hour, every fifteen minutes."""
-    job = _job_on_ended_streams(spark, "trending")
-    wait_for(windows.start_trending(_replay(spark, data_dir, PIN), job))
-    return job.generations(windows.TRENDING).all()
+    return _run_to_the_end(spark, data_dir, windows.start_trending, PIN).generations(windows.TRENDING).all()
 
 
 def stream_poster_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poster's sessions, which end after thirty quiet minutes."""
-    job = _job_on_ended_streams(spark, "sessions")
-    wait_for(windows.start_sessions(_replay(spark, data_dir, PIN), job))
-    return job.table(windows.SESSIONS)
+    return _run_to_the_end(spark, data_dir, windows.start_sessions, PIN).table(windows.SESSIONS)

@@ -93,7 +93,7 @@ FROM windows GROUP BY window_start, category QUALIFY category_rank <= 3"""
 STREAM_POSTER_SESSIONS = f"""{_STREAMS},
 marked AS (
     SELECT poster_name, arrived_at,
-           arrived_at > lag(arrived_at) OVER (PARTITION BY poster_name ORDER BY arrived_at) + INTERVAL 30 MINUTES AS opens
+           arrived_at - to_minutes(30) > lag(arrived_at) OVER (PARTITION BY poster_name ORDER BY arrived_at) AS opens
     FROM pins WHERE poster_name IS NOT NULL
 )
 SELECT poster_name, min(arrived_at) AS session_start, max(arrived_at) AS session_end, count(*) AS record_count

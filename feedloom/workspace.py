@@ -46,9 +46,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Write `frame` to a new Parquet folder and return it as read back from there."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into a Parquet table, which later steps can prune and size exactly."""
-    return _store(frame, new_folder(frame.sparkSession, label))
+    return store(frame, new_folder(frame.sparkSession, label))
 
 
 class Scratch:
@@ -69,9 +75,4 @@ class Scratch:
         system.delete(folder, True)
 
     def save(self, frame: DataFrame) -> DataFrame:
-        return _store(frame, f"{self._folder}/{unique_name('table')}")
-
-
-def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+        return store(frame, f"{self._folder}/{unique_name('table')}")

@@ -60,6 +60,7 @@ _VALUES = {
 }
 _MISFITS = ["12", MARKER, 1.5, 12, True, {"kind": "tablet"}, [1, 4], 2**31, 2**63]
 _BROKEN = [b"", b"ping", b"42", b"null", b"[]", b'[{"ind": 1}]', b"\xfe\x8b\xff", b'{"ind": 1} x', b"{'ind': 1}", b"{}"]
+_NO_RECORDS = [5, None, {}, {"value": None}, {"value": '{"ind": 1}'}, {"value": [{"ind": 1}]}]
 # Pauses between arrivals, in minutes, chosen to land exactly on window and session boundaries.
 _PAUSES = [0, 0, 0, 15, 15, 30, 30, 60]
 
@@ -149,7 +150,7 @@ def _message(dice, number, minutes, records):
     entity = dice.choice([PIN, GEO, USER])
     elements = [{"value": _as_sent(dice, row)} for row in dice.choices(records[entity], k=dice.choice([0, 1, 1, 1, 3]))]
     if dice.random() < 0.2:
-        elements.insert(0, dice.choice([5, None, {}, {"value": None}, {"value": '{"ind": 1}'}, {"value": [{"ind": 1}]}]))
+        elements.insert(0, dice.choice(_NO_RECORDS))
     body = json.dumps({"records": elements}, indent=dice.choice([None, 1]))
     broken = [body[:-1], "", "[]", '{"records": {"value": {"ind": 1}}}', body.replace("records", "record", 1)]
     topic = "feed.test" if dice.random() < 0.05 else entity.topic()

@@ -8,7 +8,7 @@ from feedloom.entities import ENTITIES, PIN
 from feedloom.operators.cleaning import stack_entities
 from feedloom.plans.sql import STREAM_PATH_END_TO_END
 from feedloom.reports.sql import TOP_CATEGORY_BY_COUNTRY
-from feedloom.sources.dataset import captured_stream, source_tables
+from feedloom.sources.dataset import source_tables, stream_records
 from feedloom.sources.generations import Generations
 from feedloom.streaming.sql import STREAM_TOP_POSTERS_BY_CATEGORY
 from feedloom.workspace import unique_name
@@ -50,7 +50,7 @@ def test_extract_publish_and_ingest(spark, data_folders, tables, tmp_path):
 
 def test_land_and_refresh(spark, tables, tmp_path):
     raw = worked_tables()
-    sent = [message(number, 0, entity.topic("site"), raw[f"raw_{entity.name}"]) for number, entity in enumerate(ENTITIES)]
+    sent = [message(n, 0, entity.topic("site"), raw[f"raw_{entity.name}"]) for n, entity in enumerate(ENTITIES)]
     write_folder(tmp_path, {"topic_messages": sent})
     landing = ["--landing", f"{tmp_path}/landing", "--feed", "site"]
 
@@ -60,7 +60,7 @@ def test_land_and_refresh(spark, tables, tmp_path):
 
 
 def test_a_streaming_job_on_captured_records(spark, data_folders, tables, tmp_path):
-    captured_stream(data_folders["small"], PIN).read(spark).write.parquet(f"{tmp_path}/streams/{PIN.stream()}")
+    stream_records(spark, data_folders["small"], PIN).write.parquet(f"{tmp_path}/streams/{PIN.stream()}")
     source = ["--format", "parquet", "--path", f"{tmp_path}/streams"]
     main(["stream", "leaderboard", "--checkpoints", f"{tmp_path}/checkpoints", *source, *tables])
     board = Generations(spark, f"{tmp_path}/tables/leaderboard").latest()

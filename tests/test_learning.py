@@ -1,14 +1,15 @@
 """Models against held-out posts, against NumPy, and on inputs too small to learn from."""
 
+import json
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from feedloom.learning import classifier, clusters, queries, recommender, regression, themes
 from feedloom.learning.text import post_terms
 from feedloom.operators.sql import CLEAN_PIN, CLEAN_USER
+from feedloom.workspace import checkpoint
 from tests.support import assert_same_rows, duckdb_over, rows_of, utc
 
 TEXT_COLUMNS = "ind bigint, category string, title string, description string, tag_list string"
@@ -29,13 +30,12 @@ def test_classifier_labels_every_post(spark, data_folders, folder, least_accurac
 
 def test_a_saved_classifier_labels_later_pins_and_has_not_seen_the_test_posts(spark, tmp_path):
     pins = [(1, "tea", "Green tea", None, "Leaf"), (2, "tea", None, "tea", None), (3, "art", "oil", "paint", "Brush")]
-    posts = post_terms(spark.createDataFrame([*pins, (5, "hidden", "unseen", None, None)], TEXT_COLUMNS))
-    classifier.train(classifier.with_split(posts)).save(f"{tmp_path}/model")
+    pins.append((5, "hidden", "unseen", None, None))
+    classifier.train_and_label(spark.createDataFrame(pins, TEXT_COLUMNS), str(tmp_path))
+    assert json.loads((tmp_path / "score.json").read_text()) == {"test_posts": 1, "accuracy": 0.0}
 
     later = [(11, None, None, "filler " * 20 + "PAINT " * 20, " brush"), (12, None, None, None, None)]
-    predicted = classifier.predict(
-        PipelineModel.load(f"{tmp_path}/model"), post_terms(spark.createDataFrame(later, TEXT_COLUMNS)).union(posts)
-    )
+    predicted = classifier.label(spark.createDataFrame(pins + later, TEXT_COLUMNS), str(tmp_path))
     labels = dict(rows_of(predicted.select("ind", "predicted_category")))
     assert (labels[11], labels[12]) == ("art", "tea") and labels[5] != "hidden"
 
@@ -71,7 +71,7 @@ def test_popular_categories_fill_up_the_votes_and_hits_are_counted(spark):
         return spark.createDataFrame(rows, "poster_name string, category string, posts bigint")
 
     training = use(ann="a", bob="ae", cy="bc", dee="bc", eve="b", fay="d")
-    suggestions = recommender.suggest(training)
+    suggestions = recommender.suggest(training, checkpoint)
     assert [row[2] for row in sorted(rows_of(suggestions.where("poster_name = 'ann'")))] == ["e", "b", "c"]
     assert rows_of(recommender.hit_rate(suggestions, training, use(ann="adez", stranger="a"))) == [(2, 1, 0.5)]
 
@@ -79,8 +79,8 @@ def test_popular_categories_fill_up_the_votes_and_hits_are_counted(spark):
 def test_clusters_are_tight_and_every_point_has_its_nearest_centre(spark, data_folders):
     rows = rows_of(queries.location_clusters(spark, data_folders["medium"]))
     real = "ind IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180"
-    expected = duckdb_over(data_folders["medium"]).sql(f"SELECT DISTINCT ind, latitude, longitude FROM raw_geo WHERE {real}")
-    assert_same_rows([row[:3] for row in rows], expected.fetchall())
+    statement = f"SELECT DISTINCT ind, latitude, longitude FROM raw_geo WHERE {real}"
+    assert_same_rows([row[:3] for row in rows], duckdb_over(data_folders["medium"]).sql(statement).fetchall())
 
     numbered = sorted({row[3:] for row in rows})
     assert [centre[0] for centre in numbered] == list(range(20))
@@ -108,7 +108,8 @@ def test_regression_equals_least_squares_on_the_examples(spark, data_folders, fo
     examples = np.array(duckdb_over(data_folders[folder]).sql(statement).fetchall(), dtype=float)
     coefficients, (residual,), _, _ = np.linalg.lstsq(examples[:, :3], examples[:, 3])
     explained = 1 - residual / (examples[:, 3].var() * len(examples))
-    assert_same_rows(queries.follower_regression(spark, data_folders[folder]), [(len(examples), *coefficients, explained)])
+    fit = queries.follower_regression(spark, data_folders[folder])
+    assert_same_rows(fit, [(len(examples), *coefficients, explained)])
 
 
 @pytest.mark.parametrize(

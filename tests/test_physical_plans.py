@@ -10,7 +10,7 @@ from feedloom.operators.joins import keyed
 from feedloom.reports import queries
 from feedloom.reports.standard import STANDARD_REPORTS
 from feedloom.session import overridden
-from feedloom.sources.dataset import captured_stream
+from feedloom.sources.dataset import stream_records
 from feedloom.streaming.ingest import cleaned
 
 BATCH_QUERIES = queries_of("operators") | queries_of("reports") | queries_of("quality")
@@ -48,5 +48,5 @@ def test_rankings_shuffle_only_each_partitions_finalists(plan_of, query):
 
 
 def test_a_payload_is_parsed_once_even_if_its_fields_are_filtered_on(plan_of):
-    plan = plan_of(lambda spark, data_dir: keyed(cleaned(captured_stream(data_dir, PIN).read(spark), PIN)))
+    plan = plan_of(lambda spark, data_dir: keyed(cleaned(stream_records(spark, data_dir, PIN), PIN)))
     assert plan.count("from_json") == 1

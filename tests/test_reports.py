@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.entities import GEO, PIN, USER
+from feedloom.operators.queries import sort_ascending, sort_descending
 from feedloom.reports import estimates, posters, queries, sql, standard
 from feedloom.reports.facts import Facts
 from feedloom.reports.posts import Posts, Rules
 from feedloom.session import overridden
 from tests.samples import WORKED_REPORTS, worked_tables, write_folder
-from tests.support import assert_same_rows, duckdb_over, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
 FOLDERS = ["medium", "awkward", "empty"]
 
@@ -62,6 +63,8 @@ def test_years_are_a_parameter(spark, worked):
     [
         (queries.category_counts_by_country, lambda row: (row[0] is not None, row[0])),
         (queries.top_category_by_country, lambda row: (row[0] is not None, row[0])),
+        (sort_ascending, lambda row: (row[1] is not None, row[1], row[3] is not None, row[3])),
+        (sort_descending, lambda row: (row[3] is None, -(row[3] or 0))),
         (queries.category_counts_by_year, lambda row: row[1]),
         (queries.countries_by_max_followers, lambda row: -row[1]),
         (queries.median_followers_by_age_group, lambda row: row[0]),
@@ -76,11 +79,36 @@ def test_row_order(spark, data_folders, query, sort_key):
 def test_a_key_replayed_millions_of_times_is_never_multiplied_out(spark):
     """Its 2.7e19 joined rows could not be listed, and do not even fit a 64-bit count."""
     key = "if(id < 3000000, 0, id) AS ind"
-    columns = {PIN: [key, "int(if(id < 1499999, 5, 9)) AS follower_count"], GEO: [key], USER: [key, "'50+' AS age_group"]}
-    facts = Facts(lambda entity: spark.range(3_000_100).selectExpr(*columns[entity]))
+    columns = {PIN: ["if(id < 1499999, 5, 9) AS follower_count"], GEO: [], USER: ["'50+' AS age_group"]}
+    facts = Facts(lambda entity: spark.range(3_000_100).selectExpr(key, *columns[entity]))
     assert rows_of(standard.median_followers_by_age_group(facts)) == [("50+", 9)]
 
 
+@pytest.mark.parametrize("folder", ["medium", "awkward"])
+def test_follower_history_does_not_depend_on_which_keys_count_as_hot(spark, data_folders, folder):
+    posts = Posts.in_folder(spark, data_folders[folder])
+    history = posters.follower_history(posts.pin, posts.geo, rows_per_task=5)
+    assert_matches_sql(history, sql.POSTER_FOLLOWER_HISTORY, data_folders[folder])
+
+
+@pytest.fixture(scope="module")
+def hot_key(tmp_path_factory, data_folders):
+    """A third of all pins and locations, with their own varied content, and three users share one key."""
+    tables = {}
+    for entity, every in ((PIN, 3), (GEO, 3), (USER, 1500)):
+        rows = pq.read_table(f"{data_folders['medium']}/raw_{entity.name}.parquet").to_pylist()
+        tables[f"raw_{entity.name}"] = [row if n % every else row | {entity.key: 0} for n, row in enumerate(rows)]
+    return write_folder(tmp_path_factory.mktemp("hot_key"), tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["post_counts_cube", "poster_follower_history", "poster_profiles", "related_tags", "sql_view_category_ranks"],
+)
+def test_reports_stay_exact_when_one_key_holds_a_third_of_the_rows(spark, hot_key, name):
+    assert_matches_sql(getattr(queries, name)(spark, hot_key), getattr(sql, name.upper()), hot_key)
+
+
 def test_exported_files_keep_the_order_of_the_list(spark, data_folders, tmp_path):
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         posters.export_by_followers(Posts.in_folder(spark, data_folders["medium"]).pin, f"{tmp_path}/list")
@@ -90,10 +118,11 @@ def test_exported_files_keep_the_order_of_the_list(spark, data_folders, tmp_path
     assert positions == list(range(1, len(positions) + 1))
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_poster_estimates_are_close(spark, data_folders, folder):
-    exact = {row[:2]: row[2] for row in duckdb_over(data_folders[folder]).sql(sql.DISTINCT_POSTERS).fetchall()}
-    estimated = rows_of(queries.approx_distinct_posters(spark, data_folders[folder]))
+@pytest.mark.parametrize("folder", [*FOLDERS, "hot key"])
+def test_poster_estimates_are_close(spark, data_folders, hot_key, folder):
+    data_dir = data_folders.get(folder, hot_key)
+    exact = {row[:2]: row[2] for row in duckdb_over(data_dir).sql(sql.DISTINCT_POSTERS).fetchall()}
+    estimated = rows_of(queries.approx_distinct_posters(spark, data_dir))
     assert_same_rows([row[:2] for row in estimated], list(exact))
     assert all(abs(row[2] - exact[row[:2]]) <= max(2, 0.05 * exact[row[:2]]) for row in estimated)
 

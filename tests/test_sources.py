@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedloom import files
@@ -103,7 +102,8 @@ def test_the_destination_sets_format_and_options(spark, data_folders, tmp_path):
 
 
 def test_a_connector_without_a_path_is_named_through_its_options():
-    assert Endpoint("kafka", options={"topic": "{name}"}).named("feed.pin") == Endpoint("kafka", None, {"topic": "feed.pin"})
+    topics = Endpoint("kafka", options={"topic": "{name}"})
+    assert topics.named("feed.pin") == Endpoint("kafka", None, {"topic": "feed.pin"})
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -118,10 +118,11 @@ ANY_JSON = st.recursive(
     max_leaves=6,
 )
 ELEMENTS = ANY_JSON | st.fixed_dictionaries({"value": ANY_JSON})
+BODIES = ANY_JSON | st.fixed_dictionaries({"records": st.lists(ELEMENTS, max_size=4)})
 
 
 @FEW_LARGE_EXAMPLES
-@given(st.lists(ANY_JSON | st.fixed_dictionaries({"records": st.lists(ELEMENTS, max_size=4)}), min_size=50, max_size=50))
+@given(st.lists(BODIES, min_size=50, max_size=50))
 def test_unwrapping_agrees_with_the_standard_library(spark, bodies):
     texts = list(enumerate(map(json.dumps, bodies)))
     messages = spark.createDataFrame([message(number, 0, "feed.geo", text) for number, text in texts], MESSAGE_SCHEMA)
@@ -171,7 +172,7 @@ def test_an_empty_topic_has_no_rows_but_a_missing_one_is_an_error(spark, tmp_pat
     zone = LandingZone(spark, str(tmp_path))
     Path(zone.topic_folder(GEO)).mkdir(parents=True)
     assert (zone.load(GEO).schema, zone.load(GEO).count()) == (GEO.landed_schema, 0)
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="feed.pin"):
         zone.load(PIN)
 
 

@@ -18,7 +18,7 @@ from feedloom.sources.tables import with_post_year
 from feedloom.streaming import compaction, enrichment, ingest, live, matching, quarantine, replays, sql, windows
 from feedloom.streaming.job import END_OF_STREAM, StreamJob, wait_for
 from tests.samples import SCHEMAS, STREAM_START, stream_record
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of, stopped_at
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, stopped_at
 
 INSTALMENTS = 3
 ONE_MILLISECOND = 1 / 60_000
@@ -34,7 +34,8 @@ class Feed:
             (folder / entity.name).mkdir()
 
     def __getitem__(self, entity):
-        return read_records(self.spark, Endpoint("parquet", f"{self.folder}/{entity.name}", schema=STREAM_RECORD_SCHEMA))
+        source = Endpoint("parquet", f"{self.folder}/{entity.name}", schema=STREAM_RECORD_SCHEMA)
+        return read_records(self.spark, source)
 
     @property
     def streams(self):
@@ -164,8 +165,8 @@ def test_a_screened_record_is_in_exactly_one_table_after_a_kill_between_the_two(
     for entity in ENTITIES:
         sent = dict(rows_of(feed.spark.read.parquet(f"{feed.folder}/{entity.name}").select("sequence_number", "data")))
         rejected = quarantine.quarantined(feed.job).where(f"entity = '{entity.name}'").select("sequence_number", "data")
-        accepted = [(number, sent[number]) for (number,) in rows_of(quarantine.accepted(feed.job, entity).select("sequence_number"))]
-        assert_same_rows(accepted + rows_of(rejected), list(sent.items()))
+        accepted = rows_of(quarantine.accepted(feed.job, entity).select("sequence_number"))
+        assert_same_rows([(number, sent[number]) for (number,) in accepted] + rows_of(rejected), list(sent.items()))
 
 
 def test_late_and_future_records_go_to_the_side_table(feed):
@@ -185,9 +186,9 @@ def test_the_hour_around_a_pin_is_inclusive_wherever_slots_begin(feed):
     feed.job.heartbeat(END_OF_STREAM)
     wait_for(APPENDING_JOBS["join"][0](feed), APPENDING_JOBS["unmatched"][0](feed))
 
-    in_time = {(key,) for key, (_, offset) in cases if abs(offset) <= 60}
-    assert_same_rows(feed.job.table(matching.JOINED_POSTS).select("ind"), list(in_time))
-    assert_same_rows(feed.job.table(matching.UNMATCHED_PINS).select("ind"), list({(key,) for key, _ in cases} - in_time))
+    for table, in_time in ((matching.JOINED_POSTS, True), (matching.UNMATCHED_PINS, False)):
+        expected = [(key,) for key, (_, offset) in cases if (abs(offset) <= 60) == in_time]
+        assert_same_rows(feed.job.table(table).select("ind"), expected)
 
 
 def test_a_heartbeat_closes_quiet_sessions_and_the_stream_goes_on(feed):
@@ -204,11 +205,16 @@ def test_a_heartbeat_closes_quiet_sessions_and_the_stream_goes_on(feed):
 
 @pytest.mark.parametrize("name", ["join", "unmatched", "sessions"])
 def test_state_is_released_as_time_passes(feed, name):
+    def state_rows_per_batch():
+        query = APPENDING_JOBS[name][0](feed)
+        wait_for(query)
+        return [sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress]
+
     feed.send_instalment(0, instalments=1)
-    query = APPENDING_JOBS[name][0](feed)
-    wait_for(query)
-    first, last = (sum(state.numRowsTotal for state in query.recentProgress[at].stateOperators) for at in (0, -1))
-    assert last < first / 3
+    first = state_rows_per_batch()[0]
+    # This heartbeat is long past, so it starts a batch without moving the clock.
+    feed.job.heartbeat(STREAM_START)
+    assert state_rows_per_batch()[-1] < first / 3
 
 
 def test_a_failing_query_stops_its_companions(feed):
@@ -244,7 +250,7 @@ def test_compaction_changes_no_row_and_follows_the_file_size(feed, fragmented, t
     large = compaction.compact_by_year(fragmented, target)
     small = compaction.compact_by_year(large, target, file_bytes=8_000)
 
-    years = duckdb_over(feed.data_dir).sql(f'SELECT DISTINCT year("timestamp") FROM ({sql.STREAM_CLEAN_GEO})').fetchall()
+    years = with_post_year(fragmented).select("post_year").distinct().collect()
     assert len(large.inputFiles()) == len(years) < len(small.inputFiles())
     assert all(Path(name).parent.name.startswith("post_year=") for name in small.inputFiles())
     assert_same_rows(large, with_post_year(fragmented))
