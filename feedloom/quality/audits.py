@@ -6,12 +6,12 @@ repeats before the shuffle, and it keeps the keys that only one table has.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.entities import ENTITIES, KEY, Entity
+from feedloom.entities import ENTITIES, GEO, KEY, PIN, USER, Entity
 from feedloom.functions.hashes import checksum
 from feedloom.operators.cleaning import stack_entities, with_common_key
 from feedloom.operators.joins import keyed, lookup, tally
@@ -19,6 +19,10 @@ from feedloom.workspace import materialize
 
 Tables = Mapping[Entity, DataFrame]
 
+# In minutes: one, ten, an hour, six hours, a day and a week.
+GAP_LIMITS = (1, 10, 60, 360, 1440, 10080)
+_MICROS_PER_MINUTE = 60_000_000
+
 
 def join_fanout(raw: Tables) -> DataFrame:
     """How many keys have each combination of row counts, and how many joined rows they turn into."""
@@ -92,6 +96,31 @@ def route_parity(batch: Tables, stream: Tables) -> DataFrame:
     )
 
 
+def arrival_gaps(arrivals: Tables, limits: Sequence[int] = GAP_LIMITS) -> DataFrame:
+    """How long streamed pins wait for their location and their user, to choose a join's tolerance by.
+
+    `arrivals` have a key and `arrived_at`. A post's gap to a `partner` lies between the first arrivals of
+    the two records. Posts are counted under the first of `limits` that their gap is `within_minutes`, or
+    under null if the partner took longer or never came. `joined_share` is the share of all pins that a
+    tolerance of that many minutes would match.
+    """
+    stacked = stack_entities({entity: rows.select(entity.key, "arrived_at") for entity, rows in arrivals.items()})
+    firsts = keyed(stacked).groupBy(KEY).agg(
+        *(F.min(F.when(F.col("entity") == e.name, F.unix_micros("arrived_at"))).alias(e.name) for e in ENTITIES)
+    )
+    minutes = F.abs(F.col("partner_at") - F.col(PIN.name)) / _MICROS_PER_MINUTE
+    within = F.coalesce(*(F.when(minutes <= limit, limit) for limit in limits)).alias("within_minutes")
+    partner = Window.partitionBy("partner")
+    share = F.sum("posts").over(partner.orderBy(F.asc_nulls_last("within_minutes"))) / F.sum("posts").over(partner)
+    return (
+        firsts.dropna(subset=PIN.name)
+        .unpivot(PIN.name, [GEO.name, USER.name], "partner", "partner_at")
+        .groupBy("partner", within)
+        .agg(F.count("*").alias("posts"))
+        .withColumn("joined_share", F.when(F.isnotnull("within_minutes"), share))
+    )
+
+
 def _keys(tables: Tables) -> DataFrame:
     return keyed(stack_entities({entity: frame.select(entity.key) for entity, frame in tables.items()}))
 

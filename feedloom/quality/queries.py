@@ -52,3 +52,12 @@ def batch_stream_parity(spark: SparkSession, data_dir: str) -> DataFrame:
         for entity in ENTITIES
     }
     return audits.route_parity(batch, stream)
+
+
+def stream_arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long streamed pins wait for their location and user, and what share each tolerance would join."""
+    arrivals = {
+        entity: decode_records(stream_records(spark, data_dir, entity), entity, ["arrived_at"], fields=[entity.key])
+        for entity in ENTITIES
+    }
+    return audits.arrival_gaps(arrivals)

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from feedloom.entities import ENTITIES, GEO, KEY, PIN, TEXT, USER, Entity
+from feedloom.entities import ENTITIES, GEO, KEY, PIN, USER, Entity
 from feedloom.functions.times import parse_timestamp
 from feedloom.functions.values import AGE_BANDS, MISSING_MARKERS, followers, on_the_globe
 from feedloom.operators.cleaning import stack_entities
 from feedloom.session import run_together
+from feedloom.sources.generations import Generations
 
 PASSED, QUARANTINED = "passed", "quarantined"
 
@@ -44,19 +44,18 @@ def with_problems(raw: DataFrame, entity: Entity) -> DataFrame:
 
 @dataclass(frozen=True)
 class Screening:
-    """Screened records, under `<root>/<entity>/verdict=passed` and `.../verdict=quarantined`."""
+    """Screened records. Each run adds a generation under `<root>/<entity>`, divided by `verdict`."""
 
     spark: SparkSession
     root: str
 
     def screen(self, raw: Mapping[Entity, DataFrame]) -> None:
         """Sort the rows in one write per entity, so that each ends up under exactly one verdict."""
+        verdict = F.when(F.size("problems") > 0, QUARANTINED).otherwise(PASSED)
 
         def write(entity: Entity) -> None:
-            verdict = F.when(F.size("problems") > 0, QUARANTINED).otherwise(PASSED)
-            judged = with_problems(raw[entity], entity).withColumn("verdict", verdict)
-            writer = judged.write.option("partitionOverwriteMode", "static")
-            writer.parquet(f"{self.root}/{entity.name}", "overwrite", "verdict")
+            runs, judged = self._runs(entity), with_problems(raw[entity], entity).withColumn("verdict", verdict)
+            runs.commit(runs.next_number(), judged, ["verdict"])
 
         run_together(self.spark, write, raw)
 
@@ -73,6 +72,7 @@ class Screening:
         return problems.groupBy("entity", KEY, "problem").agg(F.count("*").alias("row_count"))
 
     def _with_verdict(self, entity: Entity, verdict: str) -> DataFrame:
-        schema = entity.landed_schema.add("problems", ArrayType(TEXT)).add("verdict", TEXT)
-        judged = self.spark.read.schema(schema).parquet(f"{self.root}/{entity.name}")
-        return judged.where(F.col("verdict") == verdict).drop("verdict")
+        return self._runs(entity).latest().where(F.col("verdict") == verdict).drop("verdict")
+
+    def _runs(self, entity: Entity) -> Generations:
+        return Generations(self.spark, f"{self.root}/{entity.name}")

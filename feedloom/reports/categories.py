@@ -33,14 +33,15 @@ def year_over_year(posts: Posts, years: Years = POST_YEARS) -> DataFrame:
     )
 
 
+def distinct_posts_by_country(posts: Posts) -> DataFrame:
+    """The number of different posts in each country and category."""
+    joined = versions(posts.pin, "category").join(versions(posts.geo, "country"), KEY)
+    return joined.groupBy("country", "category").agg(F.count("*").alias("post_count"))
+
+
 def affinity_by_country(posts: Posts) -> DataFrame:
     """Each category's share of a country's posts, and its `lift` over the category's share worldwide."""
-    counts = (
-        versions(posts.pin.dropna(subset="category"), "category")
-        .join(versions(posts.geo.dropna(subset="country"), "country"), KEY)
-        .groupBy("country", "category")
-        .agg(F.count("*").alias("post_count"))
-    )
+    counts = distinct_posts_by_country(posts).where("country IS NOT NULL AND category IS NOT NULL")
     in_country, in_category = (F.sum("post_count").over(Window.partitionBy(by)) for by in ("country", "category"))
     world_share = in_category / counts.agg(F.sum("post_count")).scalar()
     return counts.withColumn("country_share", F.col("post_count") / in_country).withColumn(

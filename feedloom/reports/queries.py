@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.entities import GEO, PIN
-from feedloom.operators.cleaning import clean_pin
+from feedloom.entities import GEO, PIN, Entity
+from feedloom.operators.cleaning import clean_pin, decode_records
 from feedloom.reports import activity, categories, estimates, posters, standard, tags, views
 from feedloom.reports.facts import Facts
 from feedloom.reports.posts import STANDARD_RULES, Posts, Rules
-from feedloom.sources.dataset import raw_records
+from feedloom.sources.dataset import raw_records, stream_records
 from feedloom.workspace import new_folder
 
 
@@ -88,6 +88,16 @@ def median_followers_by_age_and_year(spark: SparkSession, data_dir: str) -> Data
     return standard.median_followers_by_age_and_year(_facts(spark, data_dir))
 
 
+def category_counts_from_both_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per country and category over landed and streamed records; one sent both ways counts once."""
+
+    def delivered(entity: Entity) -> DataFrame:
+        streamed = decode_records(stream_records(spark, data_dir, entity), entity)
+        return raw_records(spark, data_dir, entity).unionByName(streamed)
+
+    return categories.distinct_posts_by_country(Posts(delivered))
+
+
 def top_posters_by_true_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most followed posters of each country, including the accounts whose count reads `2M`."""
     return standard.top_posters_by_country(_facts(spark, data_dir, Rules(magnitudes=True)))

@@ -5,8 +5,9 @@ These statements take the plain road that the reports avoid: they build every jo
 
 from __future__ import annotations
 
+from feedloom.entities import GEO, PIN
 from feedloom.functions import sql as fn
-from feedloom.operators.sql import CLEAN_GEO, CLEAN_PIN, CLEAN_USER, cleaned_pins
+from feedloom.operators.sql import CLEAN_GEO, CLEAN_PIN, CLEAN_USER, cleaned_locations, cleaned_pins, streamed
 
 _POSTS = f"""
 WITH RECURSIVE pins AS ({CLEAN_PIN}), places AS ({CLEAN_GEO}), users AS ({CLEAN_USER}),
@@ -72,6 +73,11 @@ MEDIAN_FOLLOWERS_BY_AGE_AND_YEAR = f"""{_POSTS}
 SELECT age_group, post_year, {_MEDIAN} FROM complete WHERE post_year BETWEEN 2015 AND 2020
 GROUP BY ALL ORDER BY age_group, post_year"""
 
+CATEGORY_COUNTS_FROM_BOTH_ROUTES = f"""
+SELECT country, category, count(DISTINCT ind) AS post_count
+FROM ({CLEAN_PIN} UNION ALL {cleaned_pins(streamed(PIN))})
+JOIN ({CLEAN_GEO} UNION ALL {cleaned_locations(streamed(GEO))}) USING (ind) GROUP BY ALL"""
+
 TOP_POSTERS_BY_TRUE_FOLLOWERS = f"""{_POSTS},
 shown AS (
     SELECT "index" AS ind, {fn.unmarked("poster_name")} AS poster_name,

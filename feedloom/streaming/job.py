@@ -81,9 +81,9 @@ class StreamJob:
         return self.each_batch(rows, name, write)
 
     def each_batch(self, rows: DataFrame, name: str, write: BatchWriter, cache: bool = False) -> StreamingQuery:
-        """Hand each batch and its number to `write`, which may get the last one again after a stop.
+        """Hand each batch and its number to `write`, which fills the table `name`.
 
-        `cache` is for a `write` that reads its batch more than once.
+        After a stop it may get the last batch again. `cache` is for a `write` that reads its batch more than once.
         """
 
         def write_cached(batch: DataFrame, number: int) -> None:
@@ -126,7 +126,9 @@ class StreamJob:
         return f"{self.checkpoints}/heartbeats"
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        writer = rows.writeStream.outputMode("append").option("checkpointLocation", f"{self.checkpoints}/{name}")
+        checkpoint = f"{self.checkpoints}/{name}"
+        _require_together(self.spark, self.warehouse.location(name), checkpoint)
+        writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
     def _settings(self) -> dict[str, str]:
@@ -148,6 +150,15 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _require_together(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Refuse a table without its checkpoint, and the reverse. Either would silently skip records."""
+    has_rows = files.matching(spark, f"{table}/[^_.]*")
+    if has_rows and not files.matching(spark, f"{checkpoint}/offsets/[0-9]*"):
+        raise RuntimeError(f"{table} already has rows, but the checkpoint {checkpoint} knows nothing of them")
+    if not files.matching(spark, f"{table}/*") and files.matching(spark, f"{checkpoint}/commits/[0-9]*"):
+        raise RuntimeError(f"the checkpoint {checkpoint} has seen records, but {table} is empty")
+
+
 def _once_into(table: Generations, write: BatchWriter) -> BatchWriter:
     """Skip the write for a batch that `table` has, but still compute it: that is what saves its state."""
 

@@ -23,6 +23,12 @@ from tests.support import assert_same_rows, final_plan, rows_of, utc
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def lose_shuffle_output(spark):
+    """Make Spark forget all shuffle output, as it does with that of a lost executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def three_sides(spark):
     """Key 0 is hot with few versions, key 1 is hot in one side only, and some keys are null or unmatched."""
     dice = random.Random(3)
@@ -55,6 +61,15 @@ def test_keys_beyond_the_hot_list_are_joined_whole(spark, monkeypatch):
     assert_same_rows(joins.fanout_join(frames, hot_keys), expected)
 
 
+def test_a_spread_join_is_exact_when_an_executor_is_lost_halfway(spark):
+    frames, expected = three_sides(spark)
+    with overridden(spark, NO_BROADCAST):
+        joined = joins.fanout_join(frames, joins.find_hot_keys(frames, rows_per_task=100)).rdd
+    early = spark.sparkContext.runJob(joined, list, list(range(4)))
+    lose_shuffle_output(spark)
+    assert_same_rows(early + spark.sparkContext.runJob(joined, list, list(range(4, 8))), expected)
+
+
 def test_weighted_join_stands_for_the_same_rows(spark):
     frames, expected = three_sides(spark)
     weighted = rows_of(joins.weighted_join(frames, [0]))
@@ -109,6 +124,7 @@ def test_rows_are_numbered_across_many_ranges(spark):
     numbers = random.Random(7).sample(range(100_000), 3000)
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(spark.createDataFrame([(n,) for n in numbers], "n int"), [F.desc("n")], "place")
+    lose_shuffle_output(spark)
     assert numbered.rdd.getNumPartitions() == 8
     assert rows_of(numbered) == list(enumerate(sorted(numbers, reverse=True), start=1))
 

@@ -1,5 +1,6 @@
 """Streaming jobs that get their records in instalments, and are stopped or killed in between."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,12 +11,24 @@ from pyspark.errors import StreamingQueryException
 
 from feedloom.entities import ENTITIES, GEO, PIN, USER
 from feedloom.operators.cleaning import clean_pin
+from feedloom.sources import dataset
 from feedloom.sources.dataset import STREAM_RECORD_SCHEMA, raw_records
 from feedloom.sources.endpoints import Endpoint
 from feedloom.sources.generations import Generations
 from feedloom.sources.streams import read_records
 from feedloom.sources.tables import with_post_year
-from feedloom.streaming import compaction, enrichment, ingest, live, matching, quarantine, replays, sql, windows
+from feedloom.streaming import (
+    compaction,
+    enrichment,
+    ingest,
+    live,
+    matching,
+    quarantine,
+    queries,
+    replays,
+    sql,
+    windows,
+)
 from feedloom.streaming.job import END_OF_STREAM, StreamJob, wait_for
 from tests.samples import SCHEMAS, STREAM_START, stream_record
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, stopped_at
@@ -229,6 +242,17 @@ def test_a_failing_query_stops_its_companions(feed):
     assert not healthy.isActive
 
 
+@pytest.mark.parametrize("start", [replays.start_dedupe, live.start_leaderboard])
+def test_a_table_and_its_checkpoint_must_stay_together(feed, start):
+    feed.send_instalment(0)
+    wait_for(start(feed[PIN], feed.job))
+    elsewhere = StreamJob.fresh(feed.spark, "elsewhere")
+    with pytest.raises(RuntimeError, match="already has rows"):
+        start(feed[PIN], replace(feed.job, checkpoints=elsewhere.checkpoints))
+    with pytest.raises(RuntimeError, match="has seen records"):
+        start(feed[PIN], replace(feed.job, warehouse=elsewhere.warehouse))
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(feed):
     before = feed.spark.conf.getAll
     feed.send_instalment(0)
@@ -236,6 +260,15 @@ def test_starting_a_job_leaves_the_session_settings_alone(feed):
     assert feed.spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("name", ["stream_upsert_latest_pin", "stream_poster_sessions"])
+def test_a_capture_may_be_a_folder_of_files_in_any_order(spark, data_folders, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(dataset, "_BATCH_BYTES_PER_CORE", 1)
+    records = dataset.stream_records(spark, data_folders["awkward"], PIN)
+    records.repartition(3, "sequence_number").write.parquet(f"{tmp_path}/stream_pin.parquet")
+    result = getattr(queries, name)(spark, str(tmp_path))
+    assert_matches_sql(result, getattr(sql, name.upper()), data_folders["awkward"])
+
+
 @pytest.fixture
 def fragmented(feed, data_folders):
     feed.data_dir = data_folders["medium"]
