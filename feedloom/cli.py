@@ -23,7 +23,7 @@ from feedloom.sources.database import Database
 from feedloom.sources.dataset import MESSAGE_SCHEMA, STREAM_RECORD_SCHEMA
 from feedloom.sources.endpoints import Endpoint
 from feedloom.sources.landing import LandingZone
-from feedloom.sources.streams import publish_to_streams, read_records
+from feedloom.sources.streams import DELIVERY_COLUMNS, publish_to_streams, read_records
 from feedloom.sources.tables import Warehouse
 from feedloom.sources.topics import publish_to_topics
 from feedloom.streaming import ingest, live, matching, quarantine, replays, windows
@@ -105,7 +105,10 @@ def _stream(args: Namespace) -> None:
     job = StreamJob(spark, _warehouse(args), args.checkpoints, args.interval)
 
     def records(entity: Entity) -> DataFrame:
-        return read_records(spark, source.named(entity.stream(args.feed)), args.enveloped)
+        stream = read_records(spark, source.named(entity.stream(args.feed)), args.enveloped)
+        if args.job != "ingest" and not set(DELIVERY_COLUMNS) <= set(stream.columns):
+            raise SystemExit(f"feedloom: {args.job} needs a source whose records have {' and '.join(DELIVERY_COLUMNS)}")
+        return stream
 
     if args.job in _SIDE_BY_SIDE_JOBS:
         wait_for(*_SIDE_BY_SIDE_JOBS[args.job]({entity: records(entity) for entity in ENTITIES}, job))

@@ -11,6 +11,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` in full. The catalog would take a relative one to start at its own warehouse folder."""
+    system, located = hadoop_path(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = hadoop_path(spark, path)
     return system.exists(located)

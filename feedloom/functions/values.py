@@ -16,9 +16,9 @@ COORDINATE_SEPARATOR = " , "
 # Inclusive age bands; the ages above the last band form one more group.
 AGE_BANDS = ((18, 24), (25, 35), (36, 50))
 
-_NUMBER = r"^ *([+-]?[0-9]+)(?:\.([0-9]*))?"
+_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]*)?"
 _PLAIN_NUMBER = _NUMBER + r" *\z"
-_SCALED_NUMBER = _NUMBER + r"([kKmM]?) *\z"
+_SCALED_NUMBER = _NUMBER + r"[kKmM]? *\z"
 # Padding is matched from its first space only, which keeps long runs of spaces linear.
 _PADDED_COMMA = "(?:(?<! ) ++)?, *"
 
@@ -43,9 +43,10 @@ def true_followers(text: Column) -> Column:
 
     The decimal point is moved in the text, so the result is exact over the whole 64-bit range.
     """
-    whole, fraction, unit = (F.regexp_extract(text, _SCALED_NUMBER, group) for group in (1, 2, 3))
-    places = F.when(unit.isin("k", "K"), 3).when(unit.isin("m", "M"), 6).otherwise(0)
-    return F.when(whole != "", F.concat(whole, F.rpad(fraction, places, "0")).try_cast("bigint"))
+    number = F.btrim(text, F.lit(" kKmM"))
+    whole, fraction = (F.split_part(number, F.lit("."), F.lit(part)) for part in (1, 2))
+    places = F.when(F.lower(text).contains("k"), 3).when(F.lower(text).contains("m"), 6).otherwise(0)
+    return F.when(text.rlike(_SCALED_NUMBER), F.concat(whole, F.rpad(fraction, places, "0")).try_cast("bigint"))
 
 
 def bare_save_location(text: Column) -> Column:

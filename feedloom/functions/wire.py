@@ -48,6 +48,5 @@ def wire_record(schema: StructType) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: null, boolean, number, string, array or object."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    named_alike = kind.isin("boolean", "string", "array", "object")
-    return F.when(named_alike, kind).when(kind == "void", "null").when(kind.isNotNull(), "number")
+    names = F.str_to_map(F.lit("VOID:null,BOOLEAN:boolean,STRING:string,ARRAY:array,OBJECT:object"))
+    return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))

@@ -15,7 +15,7 @@ from feedloom.workspace import Scratch
 
 _DEGREES = ("latitude", "longitude")
 # Rows over which the weight of all cells is spread, beyond one row per cell.
-_SPREAD_ROWS = 2_000_000
+_SPREAD_ROWS = 200_000
 
 Centre = tuple[float, float]
 
@@ -43,7 +43,7 @@ def fit_centres(points: DataFrame, count: int = 20, cell_degrees: float = 0.25,
 
         # The choice of starting centres ignores weights, so a heavy cell is given as many lighter rows.
         copies = F.ceil(F.col("weight") * min(1.0, _SPREAD_ROWS / total))
-        spread = cells.select(
+        spread = cells.repartition(points.sparkSession.sparkContext.defaultParallelism, *_DEGREES).select(
             array_to_vector(F.array(*_DEGREES)).alias("features"),
             (F.col("weight") / copies).alias("weight"),
             F.explode(F.sequence(F.lit(1), copies)),

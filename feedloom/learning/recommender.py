@@ -13,6 +13,7 @@ from feedloom.operators.cooccurrence import count_cooccurrence
 from feedloom.operators.graphs import both_directions
 from feedloom.operators.joins import keyed, lookup
 from feedloom.operators.ranking import most_then_smallest, number_rows, top_per_group
+from feedloom.session import shuffle_partitions
 from feedloom.workspace import Scratch, store
 
 _PAIR = ["poster_name", "category"]
@@ -43,8 +44,12 @@ def suggest(use: DataFrame, save: Callable[[DataFrame], DataFrame], count: int =
     found = count_cooccurrence(lists, save)
     popular = number_rows(found.items, most_then_smallest("groups", "item"), "popularity")
     links = both_directions(found.pairs.toDF("source", "target", "shared")).withColumnRenamed("source", "item")
-    shares = lookup(links, popular, "item").selectExpr("item AS category", "target", "shared / groups AS share")
+    shares = lookup(links, found.items, "item").selectExpr("item AS category", "target", "shared / groups AS share")
+    # Once stored, Spark knows how small these two are and can broadcast them.
+    shares, popular = save(shares), save(popular)
 
+    # Each row becomes a vote per category, so the rows are spread out first, however few their bytes.
+    use = use.repartition(shuffle_partitions(use.sparkSession), "poster_name")
     votes = lookup(use, shares, "category").selectExpr("poster_name", "target AS category", "posts * share AS score")
     places = use.groupBy("poster_name").agg(F.explode(F.sequence(F.lit(1), F.count("*") + count)).alias("popularity"))
     reserves = lookup(places, popular, "popularity").selectExpr("poster_name", "item AS category", "popularity")

@@ -54,8 +54,8 @@ class Screening:
         verdict = F.when(F.size("problems") > 0, QUARANTINED).otherwise(PASSED)
 
         def write(entity: Entity) -> None:
-            runs, judged = self._runs(entity), with_problems(raw[entity], entity).withColumn("verdict", verdict)
-            runs.commit(runs.next_number(), judged, ["verdict"])
+            runs, sorted_out = self._runs(entity), with_problems(raw[entity], entity).withColumn("verdict", verdict)
+            runs.commit(runs.next_number(), sorted_out, ["verdict"])
 
         run_together(self.spark, write, raw)
 

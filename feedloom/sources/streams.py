@@ -13,16 +13,11 @@ from feedloom.functions.wire import encode_json, wire_record
 from feedloom.session import run_together
 from feedloom.sources.endpoints import Endpoint
 
-# The option that starts each broker connector at the earliest record; file streams always do.
-_FROM_EARLIEST = {"kafka": {"startingOffsets": "earliest"}, "kinesis": {"initialPosition": "earliest"}}
-# What those connectors call the columns of a record.
-_RECORD_COLUMNS = {
-    "value": "data",
-    "offset": "sequence_number",
-    "sequenceNumber": "sequence_number",
-    "timestamp": "arrived_at",
-    "approximateArrivalTimestamp": "arrived_at",
-}
+# What a stream knows about each record besides its payload.
+DELIVERY_COLUMNS = ("sequence_number", "arrived_at")
+
+# What Spark's Kafka and text sources call the columns of a record.
+BUILT_IN_COLUMNS = {"value": "data", "offset": "sequence_number", "timestamp": "arrived_at"}
 
 
 def stream_envelopes(
@@ -59,15 +54,18 @@ def publish_to_streams(
     run_together(next(iter(sources.values())).sparkSession, publish, sources)
 
 
-def read_records(spark: SparkSession, source: Endpoint, enveloped: bool = False) -> DataFrame:
-    """A stream from its earliest record, with the payload in `data`.
+def read_records(
+    spark: SparkSession, source: Endpoint, enveloped: bool = False, columns: Mapping[str, str] = BUILT_IN_COLUMNS
+) -> DataFrame:
+    """A stream with the payload in `data`, and `sequence_number` and `arrived_at` if the source has them.
 
-    `sequence_number` and `arrived_at` are there if the source has them. `enveloped` is for sources
-    that hold whole messages because no gateway has taken the record out of them.
+    File and Kafka streams start at their earliest record. For another connector, say so in its options
+    and give its names for those `columns`. `enveloped` is for sources that hold whole messages because
+    no gateway has taken the record out of them.
     """
-    options = {**_FROM_EARLIEST.get(source.format, {}), **source.options}
-    records = replace(source, options=options).read_stream(spark)
-    renamed = {old: new for old, new in _RECORD_COLUMNS.items() if new not in records.columns}
+    from_earliest = {"startingOffsets": "earliest"} if source.format == "kafka" else {}
+    records = replace(source, options={**from_earliest, **source.options}).read_stream(spark)
+    renamed = {old: new for old, new in columns.items() if new not in records.columns}
     records = records.withColumnsRenamed(renamed)
     if enveloped:
         return records.withColumn("data", F.get_json_object(F.col("data").cast("string"), "$.Data").cast("binary"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom import files
 from feedloom.functions.times import utc_year
 from feedloom.workspace import new_folder
 
@@ -40,7 +41,8 @@ class Warehouse:
 
     def replace(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `frame` the table's whole content. Repeating the call never doubles a row."""
-        writer = frame.write.options(**self.options).option("path", self.location(table))
+        location = files.absolute(frame.sparkSession, self.location(table))
+        writer = frame.write.options(**self.options, path=location, partitionOverwriteMode="static")
         writer.saveAsTable(self.name(table), self.format, "overwrite", list(partition_by) or None)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:

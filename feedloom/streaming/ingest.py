@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.entities import ENTITIES, PIN, Entity
 from feedloom.operators.cleaning import clean, decode_records, null_markers, stack_entities, with_common_key
-from feedloom.streaming.job import StreamJob
+from feedloom.streaming.job import StreamJob, all_or_none
 
 
 def cleaned(records: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +27,7 @@ def start_ingest(streams: Mapping[Entity, DataFrame], job: StreamJob) -> list[St
 
     Every table has a checkpoint of its own. Late, repeated and broken records are all appended.
     """
-    return [job.append(cleaned(records, entity), entity.name) for entity, records in streams.items()]
+    return all_or_none(job.append(cleaned(records, entity), entity.name) for entity, records in streams.items())
 
 
 def ingested_rows(job: StreamJob) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -19,7 +21,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 END_OF_STREAM = datetime(9999, 1, 1, tzinfo=UTC)
 
-_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+_ONE_START_AT_A_TIME = threading.Lock()
 # Used wherever the session does not say otherwise.
 _STATE_SETTINGS = {
     # State lives on disk, not on the heap, and each batch uploads only what it changed.
@@ -60,10 +62,10 @@ class StreamJob:
         If no row `waits_for_clock` to be emitted, the extra batch after each move of the clock is
         skipped, and old state is dropped along with the next records.
         """
-        location = self.warehouse.location(table)
+        location = files.absolute(self.spark, self.warehouse.location(table))
         files.make_folder(self.spark, location)
         writer = self._writer(rows, table).options(**self.warehouse.options, path=location)
-        with overridden(self.spark, {**self._settings(), _BATCHES_WITHOUT_DATA: str(waits_for_clock).lower()}):
+        with self._starting(waits_for_clock):
             return writer.toTable(self.warehouse.name(table), self.warehouse.format)
 
     def append_batches(
@@ -92,7 +94,7 @@ class StreamJob:
             finally:
                 batch.unpersist()
 
-        with overridden(self.spark, self._settings()):
+        with self._starting():
             return self._writer(rows, name).foreachBatch(write_cached if cache else write).start()
 
     def table(self, name: str) -> DataFrame:
@@ -131,12 +133,29 @@ class StreamJob:
         writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
-    def _settings(self) -> dict[str, str]:
-        partitions = shuffle_partitions(self.spark)
-        if is_local(self.spark):
-            partitions = min(partitions, self.spark.sparkContext.defaultParallelism)
-        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        return {**settings, "spark.sql.shuffle.partitions": str(self.state_partitions or partitions)}
+    @contextmanager
+    def _starting(self, waits_for_clock: bool = True) -> Iterator[None]:
+        """A query copies the session's settings as it starts, so they are changed only for that moment."""
+        with _ONE_START_AT_A_TIME:
+            partitions = shuffle_partitions(self.spark)
+            if is_local(self.spark):
+                partitions = min(partitions, self.spark.sparkContext.defaultParallelism)
+            settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions or partitions)
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(waits_for_clock).lower()
+            with overridden(self.spark, settings):
+                yield
+
+
+def all_or_none(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
+    """The queries that a generator starts. If one cannot start, those before it are stopped again."""
+    with ExitStack() as undo:
+        started = []
+        for query in starting:
+            undo.callback(query.stop)
+            started.append(query)
+        undo.pop_all()
+    return started
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -17,6 +17,7 @@ from feedloom.functions.times import utc_date
 from feedloom.functions.values import followers
 from feedloom.operators.joins import keyed
 from feedloom.operators.ranking import most_then_smallest, top_per_group
+from feedloom.sources.streams import DELIVERY_COLUMNS
 from feedloom.streaming.ingest import cleaned, picked
 from feedloom.streaming.job import StreamJob
 from feedloom.streaming.replays import first_copies
@@ -81,5 +82,5 @@ def start_punctuality(locations: DataFrame, job: StreamJob, tolerance: timedelta
         dated = batch.withColumns({"post_date": utc_date(F.col("timestamp")), **counts})
         job.generations(PUNCTUALITY).fold(number, dated.select("post_date", "country", *counts), totals)
 
-    timed = cleaned(locations, GEO, ["sequence_number", "arrived_at"]).dropna(subset="timestamp")
+    timed = cleaned(locations, GEO, DELIVERY_COLUMNS).dropna(subset="timestamp")
     return job.each_batch(timed.withColumn("timing", timing), PUNCTUALITY, write, cache=True)

@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.entities import GEO, KEY, PIN, USER, Entity
 from feedloom.operators.joins import keyed
+from feedloom.sources.streams import DELIVERY_COLUMNS
 from feedloom.streaming.ingest import cleaned, picked
 from feedloom.streaming.job import StreamJob
 
 JOINED_POSTS, UNMATCHED_PINS = "joined_posts", "unmatched_pins"
 TOLERANCE = timedelta(hours=1)
 
-_DELIVERY = ("sequence_number", "arrived_at")
 _POST_COLUMNS = {
     PIN: ("poster_name", "category", "follower_count"),
     GEO: ("country", "timestamp"),
@@ -40,7 +40,8 @@ def start_post_join(
         return F.floor(F.unix_seconds(time) / (tolerance.total_seconds() * _TOLERANCES_PER_SLOT))
 
     def side(records: DataFrame, entity: Entity) -> DataFrame:
-        rows = keyed(cleaned(job.clocked(records), entity, _DELIVERY)).select(KEY, *_DELIVERY, *_POST_COLUMNS[entity])
+        rows = keyed(cleaned(job.clocked(records), entity, DELIVERY_COLUMNS))
+        rows = rows.select(KEY, *DELIVERY_COLUMNS, *_POST_COLUMNS[entity])
         return rows.toDF(KEY, f"{entity.name}_sequence", f"{entity.name}_at", *_POST_COLUMNS[entity])
 
     posts = side(pins, PIN).withColumn("slot", slot(F.col("pin_at")))
@@ -72,7 +73,7 @@ def start_unmatched_alerts(
     at, slot_start = F.col("at"), F.unix_micros("around.start") + width
 
     def arrivals(records: DataFrame, entity: Entity) -> DataFrame:
-        rows = keyed(picked(job.clocked(records), entity, [entity.key], _DELIVERY))
+        rows = keyed(picked(job.clocked(records), entity, [entity.key], DELIVERY_COLUMNS))
         return rows.select(KEY, "sequence_number", F.unix_micros("arrived_at").alias("at"), around)
 
     sightings = (

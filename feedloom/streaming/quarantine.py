@@ -17,12 +17,11 @@ from feedloom.functions.values import MISSING_MARKERS
 from feedloom.functions.wire import decode_object, payload_text
 from feedloom.operators.cleaning import decode_records, stack_entities
 from feedloom.sources.generations import Generations
-from feedloom.streaming.job import StreamJob
+from feedloom.sources.streams import DELIVERY_COLUMNS
+from feedloom.streaming.job import StreamJob, all_or_none
 
-_DELIVERY = ("sequence_number", "arrived_at")
 
-
-def judged(records: DataFrame, entity: Entity) -> DataFrame:
+def with_reason(records: DataFrame, entity: Entity) -> DataFrame:
     """Each record decoded, with the first `reason` to reject it or null if there is none.
 
     `not_object`: the payload is no JSON object in UTF-8. `missing_required`: an identifying field is
@@ -37,7 +36,7 @@ def judged(records: DataFrame, entity: Entity) -> DataFrame:
         .when(reduce(or_, lost), "bad_value")
     )
     return (
-        decode_records(records.withColumn("sent", as_sent), entity, [*_DELIVERY, "data", "sent"])
+        decode_records(records.withColumn("sent", as_sent), entity, [*DELIVERY_COLUMNS, "data", "sent"])
         .withColumns({name: parse_timestamp(F.col(name)) for name in entity.time_columns})
         .withColumn("reason", reason)
         .drop("sent")
@@ -50,13 +49,13 @@ def start_screening(streams: Mapping[Entity, DataFrame], job: StreamJob) -> list
 
     def start(entity: Entity, records: DataFrame) -> StreamingQuery:
         def write(batch: DataFrame, number: int) -> None:
-            _accepted(job, entity).commit(number, batch.where(~rejected).select(*entity.columns, *_DELIVERY))
-            _quarantine(job, entity).commit(number, batch.where(rejected).select(*_DELIVERY, "reason", "data"))
+            _accepted(job, entity).commit(number, batch.where(~rejected).select(*entity.columns, *DELIVERY_COLUMNS))
+            _quarantine(job, entity).commit(number, batch.where(rejected).select(*DELIVERY_COLUMNS, "reason", "data"))
 
-        rows = judged(records, entity).withColumn("data", F.when(rejected, F.col("data")))
+        rows = with_reason(records, entity).withColumn("data", F.when(rejected, F.col("data")))
         return job.each_batch(rows, f"accepted_{entity.name}", write, cache=True)
 
-    return [start(entity, records) for entity, records in streams.items()]
+    return all_or_none(start(entity, records) for entity, records in streams.items())
 
 
 def accepted(job: StreamJob, entity: Entity) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.entities import KEY, PIN
 from feedloom.functions.hashes import digest
 from feedloom.operators.joins import keyed
+from feedloom.sources.streams import DELIVERY_COLUMNS
 from feedloom.streaming.ingest import cleaned
 from feedloom.streaming.job import StreamJob
 
@@ -53,7 +54,7 @@ def start_upsert(pins: DataFrame, job: StreamJob, snapshot_every: int = 100) ->
             merged = deliveries.unionByName(_stored_rows(job)[0]) if number else deliveries
             job.generations(_SNAPSHOTS).commit(number, _last_wins(merged))
 
-    return job.each_batch(keyed(cleaned(pins, PIN, ["sequence_number", "arrived_at"])), "latest_pins", write)
+    return job.each_batch(keyed(cleaned(pins, PIN, DELIVERY_COLUMNS)), "latest_pins", write)
 
 
 def latest_pins(job: StreamJob) -> DataFrame:

@@ -1,5 +1,7 @@
 """The commands, chained as a scheduler would chain them."""
 
+import os
+
 import pytest
 
 from feedloom.catalog import all_queries
@@ -18,7 +20,8 @@ from tests.support import assert_matches_sql, assert_same_rows
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    return ["--warehouse", f"{tmp_path}/tables", "--table-prefix", f"{unique_name('cli')}_"]
+    """The warehouse is given as a relative path, as people type it."""
+    return ["--warehouse", os.path.relpath(tmp_path / "tables"), "--table-prefix", f"{unique_name('cli')}_"]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -46,6 +49,8 @@ def test_extract_publish_and_ingest(spark, data_folders, tables, tmp_path):
 
     ingested = stack_entities({entity: spark.read.parquet(f"{tmp_path}/tables/{entity.name}") for entity in ENTITIES})
     assert_matches_sql(ingested, STREAM_PATH_END_TO_END, data_folders["small"])
+    with pytest.raises(SystemExit, match="arrived_at"):
+        main(["stream", "sessions", "--enveloped", "--checkpoints", f"{tmp_path}/checkpoints", *streams, *tables])
 
 
 def test_land_and_refresh(spark, tables, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom.entities import GEO, PIN, USER
 from feedloom.operators.queries import sort_ascending, sort_descending
-from feedloom.reports import estimates, posters, queries, sql, standard
+from feedloom.reports import estimates, posters, queries, sql, standard, views
 from feedloom.reports.facts import Facts
 from feedloom.reports.posts import Posts, Rules
 from feedloom.session import overridden
@@ -53,6 +53,13 @@ def test_rules(spark, worked, rules, report, expected):
     assert_same_rows(report(Facts(Posts.in_folder(spark, worked, rules).facts)), expected)
 
 
+def test_the_wide_view_has_every_joined_row(spark, data_folders):
+    posts = Posts.in_folder(spark, data_folders["awkward"])
+    views.register_views(posts)
+    view = spark.table("posts")
+    assert_same_rows(view, posts.complete_rows().withColumn("weight", F.lit(1)).select(*view.columns))
+
+
 def test_years_are_a_parameter(spark, worked):
     counts = standard.category_counts_by_year(Facts(Posts.in_folder(spark, worked).facts), (2022, 2023))
     assert rows_of(counts) == [("art", 2022, 1), ("diy", 2023, 1)]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from feedloom.entities import ENTITIES, GEO, PIN, USER
 from feedloom.operators.cleaning import clean_pin
@@ -242,6 +242,13 @@ def test_a_failing_query_stops_its_companions(feed):
     assert not healthy.isActive
 
 
+def test_no_stream_keeps_running_if_another_cannot_start(feed):
+    job = StreamJob.fresh(feed.spark, "endless", interval="1 second")
+    with pytest.raises(AnalysisException):
+        ingest.start_ingest({PIN: feed[PIN], GEO: feed[GEO].drop("data")}, job)
+    assert not feed.spark.streams.active
+
+
 @pytest.mark.parametrize("start", [replays.start_dedupe, live.start_leaderboard])
 def test_a_table_and_its_checkpoint_must_stay_together(feed, start):
     feed.send_instalment(0)
