@@ -15,18 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog import all_queries
 from feedloom.entities import DEFAULT_FEED, ENTITIES, GEO, PIN, USER, Entity
+from feedloom.operators.cleaning import clean_user
 from feedloom.plans.daily import refresh_reports
+from feedloom.plans.incremental import CategoryCountsReport, LocationTable
 from feedloom.plans.routes import extract_source_tables, source_table
+from feedloom.plans.sync import SyncedTable
+from feedloom.quality.validation import Screening
 from feedloom.reports.posts import Rules
 from feedloom.session import build_session
 from feedloom.sources.database import Database
 from feedloom.sources.dataset import MESSAGE_SCHEMA, STREAM_RECORD_SCHEMA
 from feedloom.sources.endpoints import Endpoint
+from feedloom.sources.generations import Generations
 from feedloom.sources.landing import LandingZone
 from feedloom.sources.streams import DELIVERY_COLUMNS, publish_to_streams, read_records
 from feedloom.sources.tables import Warehouse
 from feedloom.sources.topics import publish_to_topics
-from feedloom.streaming import ingest, live, matching, quarantine, replays, windows
+from feedloom.streaming import compaction, ingest, live, matching, quarantine, replays, windows
 from feedloom.streaming.job import StreamJob, wait_for
 
 # Jobs that run one query per stream, and jobs that run one query over the streams listed.
@@ -86,15 +91,53 @@ def _publish(args: Namespace) -> None:
 
 def _land(args: Namespace) -> None:
     """Unwrap a table of topic messages into the landing zone."""
-    spark = _session(args)
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages)
-    LandingZone(spark, args.landing, args.feed).land(messages, args.partitions)
+    _zone(args).land(_messages(args), args.partitions)
+
+
+def _validate(args: Namespace) -> None:
+    """Sort the landed records into passed and quarantined ones."""
+    zone = _zone(args)
+    screening = Screening(zone.spark, args.table)
+    screening.screen({entity: zone.load(entity) for entity in ENTITIES})
+    screening.problem_counts().groupBy("entity", "problem").sum("row_count").show()
 
 
 def _refresh(args: Namespace) -> None:
     """Replace the standard report tables from the landing zone; run this daily."""
     rules = Rules(dedupe=args.dedupe, magnitudes=args.magnitudes, strict_ages=args.strict_ages)
-    refresh_reports(LandingZone(_session(args), args.landing, args.feed), _warehouse(args), rules)
+    refresh_reports(_zone(args), _warehouse(args), rules)
+
+
+def _merge_locations(args: Namespace) -> None:
+    """Merge new topic messages into the stored location table."""
+    table = LocationTable(_session(args), args.table, args.feed)
+    if args.landing:
+        table.create(_zone(args).load(GEO))
+    table.merge(_messages(args), args.days_per_load)
+
+
+def _update_counts(args: Namespace) -> None:
+    """Add new topic messages to the stored counts by country and category."""
+    report = CategoryCountsReport(_session(args), args.table, args.feed)
+    if args.landing:
+        report.create(_zone(args).load(PIN), _zone(args).load(GEO))
+    report.update(_messages(args), args.days_per_load)
+
+
+def _sync_users(args: Namespace) -> None:
+    """Bring the stored users in line with a snapshot of the database, and log the changes."""
+    spark = _session(args)
+    table = SyncedTable(spark, args.table)
+    if args.landing:
+        table.create(clean_user(_zone(args).load(USER)))
+    table.sync(clean_user(spark.read.parquet(args.snapshot))).groupBy("action").count().show()
+
+
+def _compact(args: Namespace) -> None:
+    """Copy the location table that `stream ingest` appends to into few large files."""
+    spark = _session(args)
+    appended = _warehouse(args).read_location(spark, GEO.name)
+    compaction.compact_by_year(appended, Generations(spark, args.table), args.file_bytes)
 
 
 def _stream(args: Namespace) -> None:
@@ -121,6 +164,14 @@ def _session(args: Namespace) -> SparkSession:
     return build_session(f"feedloom {args.command}")
 
 
+def _zone(args: Namespace) -> LandingZone:
+    return LandingZone(_session(args), args.landing, args.feed)
+
+
+def _messages(args: Namespace) -> DataFrame:
+    return _session(args).read.schema(MESSAGE_SCHEMA).parquet(args.messages)
+
+
 def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(args.warehouse, args.table_prefix, args.table_format, dict(args.table_option))
 
@@ -149,6 +200,13 @@ def _parser() -> ArgumentParser:
     tables.add_argument("--table-format", default="parquet")
     tables.add_argument("--table-option", **repeatable)
 
+    messages = ArgumentParser(add_help=False)
+    messages.add_argument("--messages", required=True, help="a Parquet table of topic messages")
+    target = ArgumentParser(add_help=False)
+    target.add_argument("--table", required=True, help="the folder of the table that this job writes")
+    upkeep = ArgumentParser(add_help=False, parents=[feed, target])
+    upkeep.add_argument("--start-from", dest="landing", help="on the first run, the landing zone to start from")
+
     parser = ArgumentParser("feedloom", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -177,18 +235,23 @@ def _parser() -> ArgumentParser:
     publish.add_argument("route", choices=["topics", "streams"])
     publish.add_argument("--partition-by-key", action="store_true", help="spread each stream by post key")
 
-    land = command("land", _land, landing)
-    land.add_argument("--messages", required=True, help="a Parquet table of topic messages")
-    land.add_argument("--partitions", type=int, default=8)
+    command("land", _land, landing, messages).add_argument("--partitions", type=int, default=8)
+    command("validate", _validate, landing, target)
 
     refresh = command("refresh", _refresh, landing, tables)
     refresh.add_argument("--dedupe", action="store_true", help="count a replayed record once")
     refresh.add_argument("--magnitudes", action="store_true", help="read 1.5k and 2M as such")
     refresh.add_argument("--strict-ages", action="store_true", help="keep minors and unknown ages out of 50+")
 
+    for name, run in (("merge-locations", _merge_locations), ("update-counts", _update_counts)):
+        command(name, run, upkeep, messages).add_argument("--days-per-load", type=int, default=1)
+    command("sync-users", _sync_users, upkeep).add_argument("--snapshot", required=True, help="a Parquet table")
+
     stream = command("stream", _stream, tables, connector)
     stream.add_argument("job", choices=[*_SIDE_BY_SIDE_JOBS, *_SINGLE_JOBS])
     stream.add_argument("--checkpoints", required=True, help="the folder for the job's checkpoints")
     stream.add_argument("--interval", help="keep running, with a batch this often, such as '30 seconds'")
     stream.add_argument("--enveloped", action="store_true", help="the source holds whole messages, as publish writes")
+
+    command("compact", _compact, tables, target).add_argument("--file-bytes", type=int, default=compaction.FILE_BYTES)
     return parser

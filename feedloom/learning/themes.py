@@ -23,7 +23,7 @@ _TERMS_PER_THEME = 8
 
 
 def discover_themes(
-    posts: DataFrame, count: int = 8, vocabulary_size: int = 2**16, updates: int = 30, seed: int = 7
+    posts: DataFrame, count: int = 8, vocabulary_size: int = 2**16, updates: int = 20, seed: int = 7
 ) -> DataFrame:
     """One row per post of `post_terms` and theme: the theme's `share` of the post, and its `top_terms`.
 

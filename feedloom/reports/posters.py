@@ -12,8 +12,12 @@ from feedloom.operators.graphs import connected_components
 from feedloom.operators.joins import ROWS_PER_TASK, fanout_join, find_hot_keys, keyed, lookup, versions
 from feedloom.operators.periods import validity_periods, with_shared_timeline
 from feedloom.operators.ranking import number_rows
+from feedloom.session import overridden, shuffle_partitions
 from feedloom.workspace import Scratch, materialize
 
+# Spark pads the number in a file's name to five digits only.
+_MAX_FILES_IN_NAME_ORDER = 100_000
+
 
 def profiles(pins: DataFrame, locations: DataFrame) -> DataFrame:
     """Each poster's posts, reach, main category, active period and number of countries."""
@@ -78,7 +82,9 @@ def by_followers(pins: DataFrame) -> DataFrame:
 
 def export_by_followers(pins: DataFrame, path: str) -> None:
     """Write that list as Parquet files which, read in name order, keep its order."""
-    by_followers(pins).write.parquet(path)
+    ranges = min(shuffle_partitions(pins.sparkSession), _MAX_FILES_IN_NAME_ORDER)
+    with overridden(pins.sparkSession, {"spark.sql.shuffle.partitions": str(ranges)}):
+        by_followers(pins).write.parquet(path)
 
 
 def repost_communities(pins: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from feedloom.entities import GEO, KEY, PIN, USER, Entity
 from feedloom.functions.times import utc_year
 from feedloom.functions.values import AGE_BANDS, MISSING_MARKERS, age_group
 from feedloom.operators.cleaning import clean_geo, clean_pin, clean_user, with_common_key
-from feedloom.operators.joins import fanout_join, find_hot_keys, weighted_join
+from feedloom.operators.joins import fanout_join, find_hot_keys, keyed, weighted_join
 from feedloom.sources.dataset import raw_records
 
 
@@ -52,24 +52,23 @@ class Posts:
 
     @cached_property
     def pin(self) -> DataFrame:
-        return self._counted(clean_pin(self._raw(PIN), markers=self.rules.markers, magnitudes=self.rules.magnitudes))
+        return self._table(PIN)
 
     @cached_property
     def geo(self) -> DataFrame:
-        return self._counted(clean_geo(self._raw(GEO), markers=self.rules.markers))
+        return self._table(GEO)
 
     @cached_property
     def user(self) -> DataFrame:
-        return self._counted(clean_user(self._raw(USER), markers=self.rules.markers))
+        return self._table(USER)
 
     def located_rows(self) -> DataFrame:
         """One wide row for each pair of a pin and a location."""
-        return fanout_join([self.pin, self._geo_with_own_key()], self._hot_keys(PIN, GEO))
+        return self._wide_rows([PIN, GEO], self._hot_keys(PIN, GEO))
 
     def complete_rows(self) -> DataFrame:
         """One wide row for each triple of a pin, a location and a user, led by its age group."""
-        rows = fanout_join([self.pin, self._geo_with_own_key(), self.user], self._complete_hot_keys)
-        return rows.select(self._age_group(), "*")
+        return self._wide_rows([PIN, GEO, USER], self._complete_hot_keys).select(self._age_group(), "*")
 
     def weighted_rows(self, columns: Collection[str] | None = None) -> DataFrame:
         """The complete rows, or only some of their `columns`, with the number of rows that each stands for.
@@ -90,15 +89,25 @@ class Posts:
         join_year = utc_year(F.col("date_joined")).alias("join_year")
         return self.user.select(KEY, self._age_group(), join_year, F.isnotnull("user_name").alias("named"))
 
-    def _counted(self, cleaned: DataFrame) -> DataFrame:
-        return cleaned.distinct() if self.rules.dedupe else cleaned
+    def _table(self, entity: Entity, by_key: bool = False) -> DataFrame:
+        raw, markers = self._raw(entity), self.rules.markers
+        if entity == PIN:
+            cleaned = clean_pin(raw, markers=markers, magnitudes=self.rules.magnitudes)
+        else:
+            cleaned = (clean_geo if entity == GEO else clean_user)(raw, markers=markers)
+        if not self.rules.dedupe:
+            return cleaned
+        return (keyed(cleaned).repartition(KEY) if by_key else cleaned).distinct()
+
+    def _wide_rows(self, entities: Sequence[Entity], hot_keys: dict[int, list[int]]) -> DataFrame:
+        # Where no key is hot, one shuffle by key serves both the deduplication and the join.
+        sides = {entity: self._table(entity, by_key=not hot_keys) for entity in entities}
+        sides[GEO] = sides[GEO].select(F.col(KEY).alias("ind_geo"), "*")
+        return fanout_join(list(sides.values()), hot_keys)
 
     def _age_group(self) -> Column:
         return age_group(F.col("age"), self.rules.age_bands, self.rules.strict_ages).alias("age_group")
 
-    def _geo_with_own_key(self) -> DataFrame:
-        return self.geo.select(F.col(KEY).alias("ind_geo"), "*")
-
     @cached_property
     def _complete_hot_keys(self) -> dict[int, list[int]]:
         return self._hot_keys(PIN, GEO, USER)

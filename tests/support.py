@@ -1,4 +1,4 @@
-"""Comparing results with each other and with DuckDB."""
+"""What the tests share: comparing results with each other and with DuckDB, and killing jobs."""
 
 import math
 from contextlib import contextmanager
@@ -10,7 +10,10 @@ import duckdb
 import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import functions as F
 
+from feedloom.sources.dataset import raw_tables
+from feedloom.sources.landing import LandingZone
 from tests.samples import SCHEMAS
 
 # Each example costs a Spark job, so it is a whole table of cases.
@@ -61,6 +64,15 @@ def assert_matches_sql(frame, statement, data_dir):
     assert_same_rows(frame, expected.fetchall())
 
 
+def landed(spark, data_dir, root):
+    """A landing zone that holds a data folder's raw records."""
+    zone = LandingZone(spark, str(root))
+    for entity, raw in raw_tables(spark, data_dir).items():
+        spread = raw.withColumn("partition", F.pmod(F.hash(*raw.columns), 3))
+        spread.write.partitionBy("partition").json(zone.topic_folder(entity))
+    return zone
+
+
 def final_plan(frame):
     """The physical plan as it stands after the frame has been computed."""
     frame.collect()

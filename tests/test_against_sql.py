@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from feedloom.catalog import PACKAGES, queries_of
+from feedloom.session import run_together
 from tests.support import assert_matches_sql
 
 
@@ -18,7 +19,15 @@ def stated_queries():
                     yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.mark.parametrize("folder", ["medium", "awkward", "empty"])
+@pytest.fixture(scope="module")
+def sessions(spark):
+    """The folders are checked side by side, each in a session with its own views and settings."""
+    return {folder: spark.newSession() for folder in ("medium", "awkward", "empty")}
+
+
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_folders, query, statement, folder):
-    assert_matches_sql(query(spark, data_folders[folder]), statement, data_folders[folder])
+def test_query_matches_its_statement(spark, sessions, data_folders, query, statement):
+    def check(folder):
+        assert_matches_sql(query(sessions[folder], data_folders[folder]), statement, data_folders[folder])
+
+    run_together(spark, check, sessions)

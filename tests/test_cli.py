@@ -8,14 +8,18 @@ from feedloom.catalog import all_queries
 from feedloom.cli import main
 from feedloom.entities import ENTITIES, PIN
 from feedloom.operators.cleaning import stack_entities
-from feedloom.plans.sql import STREAM_PATH_END_TO_END
+from feedloom.plans import sql
+from feedloom.plans.incremental import CategoryCountsReport, LocationTable
+from feedloom.plans.sync import SyncedTable
+from feedloom.quality.sql import RAW_RECORD_VALIDATION
+from feedloom.quality.validation import Screening
 from feedloom.reports.sql import TOP_CATEGORY_BY_COUNTRY
 from feedloom.sources.dataset import source_tables, stream_records
 from feedloom.sources.generations import Generations
 from feedloom.streaming.sql import STREAM_TOP_POSTERS_BY_CATEGORY
 from feedloom.workspace import unique_name
 from tests.samples import message, worked_tables, write_folder
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, landed
 
 
 @pytest.fixture
@@ -48,7 +52,9 @@ def test_extract_publish_and_ingest(spark, data_folders, tables, tmp_path):
     main(["stream", "ingest", "--enveloped", "--checkpoints", f"{tmp_path}/checkpoints", *streams, *tables])
 
     ingested = stack_entities({entity: spark.read.parquet(f"{tmp_path}/tables/{entity.name}") for entity in ENTITIES})
-    assert_matches_sql(ingested, STREAM_PATH_END_TO_END, data_folders["small"])
+    assert_matches_sql(ingested, sql.STREAM_PATH_END_TO_END, data_folders["small"])
+    main(["compact", "--table", f"{tmp_path}/compacted", *tables])
+    assert Generations(spark, f"{tmp_path}/compacted").latest().count() == ingested.where("entity = 'geo'").count()
     with pytest.raises(SystemExit, match="arrived_at"):
         main(["stream", "sessions", "--enveloped", "--checkpoints", f"{tmp_path}/checkpoints", *streams, *tables])
 
@@ -64,6 +70,39 @@ def test_land_and_refresh(spark, tables, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/tables/top_country_by_followers"), [("B", 2_000_000)])
 
 
+@pytest.mark.parametrize(
+    ("command", "result", "statement"),
+    [
+        (
+            "validate --landing {landing}",
+            lambda *place: Screening(*place).problem_counts(),
+            RAW_RECORD_VALIDATION,
+        ),
+        (
+            "merge-locations --start-from {landing} --messages {data}/topic_messages.parquet --days-per-load 5",
+            lambda *place: LocationTable(*place).read(),
+            sql.INCREMENTAL_GEO_MERGE,
+        ),
+        (
+            "update-counts --start-from {landing} --messages {data}/topic_messages.parquet --days-per-load 5",
+            lambda *place: CategoryCountsReport(*place).read(),
+            sql.INCREMENTAL_REPORT_UPDATE,
+        ),
+        (
+            "sync-users --start-from {landing} --snapshot {data}/source_user.parquet",
+            lambda *place: SyncedTable(*place).change_log(),
+            sql.SOURCE_SNAPSHOT_SYNC,
+        ),
+    ],
+    ids=["validate", "merge-locations", "update-counts", "sync-users"],
+)
+def test_jobs_that_keep_a_table(spark, data_folders, tmp_path, command, result, statement):
+    zone = landed(spark, data_folders["small"], tmp_path / "landing")
+    arguments = [word.format(landing=zone.root, data=data_folders["small"]) for word in command.split()]
+    main([*arguments, "--table", f"{tmp_path}/table"])
+    assert_matches_sql(result(spark, f"{tmp_path}/table"), statement, data_folders["small"])
+
+
 def test_a_streaming_job_on_captured_records(spark, data_folders, tables, tmp_path):
     stream_records(spark, data_folders["small"], PIN).write.parquet(f"{tmp_path}/streams/{PIN.stream()}")
     source = ["--format", "parquet", "--path", f"{tmp_path}/streams"]

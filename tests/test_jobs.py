@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedloom.entities import ENTITIES, GEO, PIN, USER
 from feedloom.operators.cleaning import clean_user
@@ -18,11 +17,10 @@ from feedloom.reports.standard import STANDARD_REPORTS
 from feedloom.sources.database import Database
 from feedloom.sources.dataset import MESSAGE_SCHEMA, raw_records, raw_tables, source_rows, source_tables, topic_messages
 from feedloom.sources.generations import Generations
-from feedloom.sources.landing import LandingZone
 from feedloom.sources.tables import Warehouse
 from feedloom.workspace import unique_name
 from tests.samples import WORKED_REPORTS, message, worked_tables, write_folder
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, stopped_at
+from tests.support import assert_matches_sql, assert_same_rows, landed, rows_of, stopped_at
 
 
 @pytest.fixture
@@ -30,14 +28,6 @@ def awkward(data_folders):
     return data_folders["awkward"]
 
 
-def landed(spark, data_dir, root):
-    zone = LandingZone(spark, str(root))
-    for entity, raw in raw_tables(spark, data_dir).items():
-        spread = raw.withColumn("partition", F.pmod(F.hash(*raw.columns), 3))
-        spread.write.partitionBy("partition").json(zone.topic_folder(entity))
-    return zone
-
-
 def test_the_daily_job_stores_the_same_reports_as_the_single_queries(spark, awkward, tmp_path):
     warehouse = Warehouse.fresh(spark, "reports")
     refresh_reports(landed(spark, awkward, tmp_path), warehouse)

@@ -42,6 +42,11 @@ def test_standard_reports_read_no_long_text_and_shuffle_no_raw_row(plan_of, repo
     assert all(steps[place - 1] == "HashAggregate" for place, step in enumerate(steps) if step == "FileScan")
 
 
+@pytest.mark.parametrize("query", [queries.join_pin_geo_user, queries.deduplicated_posts])
+def test_wide_rows_are_shuffled_only_once(plan_of, query):
+    assert plan_of(query).count("Exchange") == 3
+
+
 @pytest.mark.parametrize("query", [queries.top_posters_by_country, queries.top_tags_by_category])
 def test_rankings_shuffle_only_each_partitions_finalists(plan_of, query):
     assert re.search("WindowGroupLimit .*Partial", plan_of(query))
