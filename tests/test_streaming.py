@@ -204,6 +204,20 @@ def test_the_hour_around_a_pin_is_inclusive_wherever_slots_begin(feed):
         assert_same_rows(feed.job.table(table).select("ind"), expected)
 
 
+def test_records_wait_for_partners_that_each_come_after_another_restart(feed):
+    """Each post has its own order of arrival, and heartbeats keep the clock as far on as is allowed."""
+    minutes = {PIN: [60, 60, 0, 120, 0], GEO: [0, 120, 60, 60, 120], USER: [120, 0, 60, 60, 0]}
+    for now in (0, 60, 120, 600):
+        for entity, due in minutes.items():
+            arriving = [key for key, minute in enumerate(due) if minute == now]
+            feed.send(entity, [stream_record(now + key, now, {entity.key: key}) for key in arriving])
+        feed.job.heartbeat(STREAM_START + timedelta(minutes=now + 60))
+        wait_for(APPENDING_JOBS["join"][0](feed), APPENDING_JOBS["unmatched"][0](feed))
+
+    assert_same_rows(feed.job.table(matching.JOINED_POSTS).select("ind"), [(0,), (1,), (2,), (3,)])
+    assert_same_rows(feed.job.table(matching.UNMATCHED_PINS).select("ind"), [(4,)])
+
+
 def test_a_heartbeat_closes_quiet_sessions_and_the_stream_goes_on(feed):
     def sessions_after(*minutes, heartbeat):
         feed.send(PIN, [stream_record(round(minute * 60_000), minute, {"poster_name": "ann"}) for minute in minutes])
