@@ -51,6 +51,19 @@ def sliced(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) ->
             yield batch[part]
 
 
+def whole_groups(batches: Batches, keys: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    """Rows that arrive sorted by `keys`, in batches that never divide a group."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        heads, _ = runs(*(batch[key].to_numpy() for key in keys))
+        if last := int(heads[-1]):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offsets at which they begin and end."""
     texts = texts.cast(pa.large_binary())
@@ -59,6 +72,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of `flat_bytes`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def lists(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
 

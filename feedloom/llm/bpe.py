@@ -177,7 +177,7 @@ class _Codec:
         words, ends = _different_pieces(tokens, self._opens_word.take(tokens, mode="clip"), offsets)
         spelled = _in_portions(self._spell, words.dictionary, pa.binary())
         data, word_offsets = arrays.flat_bytes(spelled.take(words.indices))
-        return _binaries(data, word_offsets[ends])
+        return arrays.binaries(data, word_offsets[ends])
 
     def _forget(self) -> None:
         self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
@@ -229,7 +229,8 @@ class _Codec:
         token = self._byte_ids[data]
         following = np.roll(token, -1)
         following[offsets[1:] - 1] = -1
-        self._connection.register("letters", pa.table({"word": word, "start": start, "token": token, "next": following}))
+        letters = pa.table({"word": word, "start": start, "token": token, "next": following})
+        self._connection.register("letters", letters)
         tokens = self._connection.sql(CONTRACT_PAIRS).to_arrow_table()
         return arrays.lists(np.bincount(tokens["word"].to_numpy()), tokens["token"].combine_chunks())
 
@@ -245,12 +246,7 @@ def _different_pieces(values: np.ndarray, cut_before: np.ndarray, offsets: np.nd
     cuts = np.append(cut_before, True)
     cuts[offsets] = True
     cuts = np.flatnonzero(cuts)
-    return _binaries(values, cuts * values.itemsize).dictionary_encode(), np.searchsorted(cuts, offsets)
-
-
-def _binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return arrays.binaries(values, cuts * values.itemsize).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
 def _regrouped(lists: pa.Array, offsets: np.ndarray | pa.Array) -> pa.Array:

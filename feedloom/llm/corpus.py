@@ -7,9 +7,13 @@ import string
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from feedloom.llm.arrays import Batches
 from feedloom.session import overridden
 from feedloom.workspace import Scratch, materialize, unique_name
 
@@ -63,6 +67,16 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def map_rows(frame: DataFrame, function: Callable[[Batches], Iterator[list[tuple]]], schema: str) -> DataFrame:
+    """`mapInArrow` for a function that yields lists of tuples."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def as_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_struct_array(pa.array(rows, row_type)) for rows in function(batches))
+
+    return frame.mapInArrow(as_batches, schema)
+
+
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Save]:
     """A function that computes a step into the shared folder, where a lost executor cannot take it.

@@ -2,21 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import bpe, decontamination, quality, sharding
+from feedloom.llm import bpe, decontamination, jaccard, lattice, passages, quality, sharding, suffixes
 from feedloom.llm.corpus import read_table, tokenizer_file
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
+SUBWORD_MODEL = "piece_bpe_32k.model"
 SHARDS = 256
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier documents, and a digest of the rest."""
+    return suffixes.remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        _total("spans", lambda span: span["end"] - span["start"]).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by subword lattices and by word counts; a tenth is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    pieces = lattice.load_pieces(tokenizer_file(SUBWORD_MODEL))
+    return lattice.score_documents(_documents(spark, data_dir), pieces, held_out)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or with other numbers, names and units."""
     return decontamination.flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages of 50 words or more that it has, closely, from an earlier one."""
+    return passages.remove_passages(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("passages").cast("bigint").alias("n_spans"),
+        _total("passages", lambda passage: passage["words"]).alias("n_removed_words"),
+        "text",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics, and whether it stays within the limits of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -24,6 +55,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the first document that similar ones link it to."""
+    return jaccard.similar_documents(_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its slot of the lookup table and the shard that owns it."""
     return sharding.assign_shards(_documents(spark, data_dir), sharding.numbered_shards(SHARDS))
@@ -42,3 +78,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
+
+
+def _total(items: str, amount: Callable[[Column], Column]) -> Column:
+    return F.aggregate(items, F.lit(0).cast("bigint"), lambda total, item: total + amount(item))
