@@ -74,7 +74,7 @@ _WINDOW = 256
 
 
 class Vocabulary(NamedTuple):
-    """`tokens` holds each `token` id and its bytes as `hex`; `merges` each `token`, `next` and their `rank`."""
+    """`tokens` holds each `token` id and its `bytes`; `merges` each `token`, `next` and their `rank`."""
 
     tokens: pa.Table
     merges: pa.Table
@@ -92,7 +92,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         if token[:cut] in ranks and token[cut:] in ranks
     ]
     return Vocabulary(
-        pa.table({"token": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]}),
+        pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)}),
         pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), ["token", "next", "rank"]),
         np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
     )
@@ -151,13 +151,13 @@ class _Codec:
     """One task's database, and the words that the task has encoded so far."""
 
     def __init__(self, connection: duckdb.DuckDBPyConnection, vocabulary: Vocabulary):
-        connection.from_arrow(vocabulary.tokens).create("vocabulary")
+        connection.from_arrow(vocabulary.tokens).select("token, hex(bytes) AS hex").create("vocabulary")
         connection.from_arrow(vocabulary.merges).create("merges")
         spelled = dict(zip(*vocabulary.tokens.to_pydict().values()))
         self._connection = connection
-        self._byte_ids = vocabulary.byte_ids
-        self._lengths = {token: len(digits) // 2 for token, digits in spelled.items()}
-        self._opens_word = np.array([spelled.get(token, "").startswith("20") for token in range(max(spelled) + 1)])
+        self._vocabulary = vocabulary
+        self._lengths = {token: len(data) for token, data in spelled.items()}
+        self._opens_word = np.array([spelled.get(token, b"").startswith(b" ") for token in range(max(spelled) + 1)])
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._forget()
 
@@ -180,7 +180,9 @@ class _Codec:
         return arrays.binaries(data, word_offsets[ends])
 
     def _forget(self) -> None:
-        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        """Know only the words that are a token themselves, whether or not merges lead there."""
+        ids, self._known_words = (column.combine_chunks() for column in self._vocabulary.tokens)
+        self._known_ids = arrays.lists(np.ones(len(ids), int), ids)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         if len(self._known_words) > _REMEMBERED_WORDS or self._known_words.nbytes > 2 * _SLICE_BYTES:
@@ -226,7 +228,7 @@ class _Codec:
     def _contract_together(self, words: pa.Array) -> pa.Array:
         data, offsets = arrays.flat_bytes(words)
         word, start = (column.astype(np.int32) for column in arrays.spread(np.diff(offsets)))
-        token = self._byte_ids[data]
+        token = self._vocabulary.byte_ids[data]
         following = np.roll(token, -1)
         following[offsets[1:] - 1] = -1
         letters = pa.table({"word": word, "start": start, "token": token, "next": following})
