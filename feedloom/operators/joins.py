@@ -11,10 +11,9 @@ one tool for each situation:
 
 from __future__ import annotations
 
-import json
-import math
 import operator
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,16 +21,36 @@ from pyspark.sql import functions as F
 
 from feedloom.entities import KEY
 from feedloom.session import shuffle_partitions
+from feedloom.workspace import materialize
 
 # Joined rows that one task is expected to produce for one key.
 ROWS_PER_TASK = 100_000
-# The heaviest keys get a grid of their own. Any others are joined the ordinary way, just as exactly.
-MAX_HOT_KEYS = 10_000
-# Most keys that `rows_touching` broadcasts, as 64-bit hashes.
+# Most keys that are broadcast, each as a few integers. More are joined through a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 # A product of three counts passes 64 bits when each of them is little more than two million.
 WIDE_COUNT = "decimal(38, 0)"
 
+# So many cells of one key per task load all tasks evenly. A finer grid would only copy rows more often.
+_CELLS_PER_TASK = 16
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """A stored `table` of `count` keys, each with the `_slices` to cut every side into. Without keys it is false."""
+
+    table: DataFrame | None = None
+    count: int = 0
+
+    def __bool__(self) -> bool:
+        return self.count > 0
+
+    def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of hot keys, with their `_slices`, and the rows of all other keys."""
+        rows = keyed(frame)
+        if self.count > MAX_BROADCAST_KEYS:
+            return lookup(rows, self.table), lookup(rows, self.table, how="left_anti")
+        return rows.join(F.broadcast(self.table), KEY), rows.join(F.broadcast(self.table), KEY, "left_anti")
+
 
 def keyed(frame: DataFrame) -> DataFrame:
     """The rows that have a post key; the others can match nothing."""
@@ -72,57 +91,43 @@ def rows_touching(table: DataFrame, increment: DataFrame, on: Sequence[str], inc
     return table.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
-def find_hot_keys(frames: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK) -> dict[int, list[int]]:
-    """For each key whose join is too large for one task, the number of slices to cut each side into.
-
-    The heaviest key comes first. Only the key columns are read.
-    """
-    sides = [f"rows_{side}" for side in range(len(frames))]
+def find_hot_keys(frames: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
+    """All keys whose join is too large for one task. Only the key columns are read."""
     labelled = [keyed(frame).select(KEY, F.lit(side).alias("side")) for side, frame in enumerate(frames)]
-    heaviest = (
+    # A key that one side lacks gives no rows, but the other sides' rows are still shuffled.
+    counts = [F.greatest(F.count_if(F.col("side") == side), F.lit(1.0)) for side in range(len(frames))]
+    hot = (
         reduce(DataFrame.unionByName, labelled)
         .groupBy(KEY)
-        .agg(*(F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(sides)))
-        .withColumn("joined", reduce(operator.mul, (F.col(name).cast("double") for name in sides)))
-        # A key that one side lacks gives no rows, but the other sides' rows are still shuffled.
-        .where(F.greatest("joined", *sides) > rows_per_task)
-        .orderBy(F.desc("joined"))
-        .limit(MAX_HOT_KEYS)
+        .agg(F.array(*counts).alias("rows"), reduce(operator.mul, counts).alias("joined"))
+        .where(F.col("joined") > rows_per_task)
     )
-    max_cells = 4 * shuffle_partitions(frames[0].sparkSession)
-    return {row[KEY]: _slices([row[name] for name in sides], rows_per_task, max_cells) for row in heaviest.collect()}
+    if hot.isEmpty():
+        return HotKeys()
+    cells = _CELLS_PER_TASK * shuffle_partitions(hot.sparkSession)
+    edge = _cell_edge(F.col("rows"), len(frames), F.greatest(F.col("joined") / cells, F.lit(rows_per_task)))
+    slices = F.transform("rows", lambda rows: F.ceil(rows / edge).cast("int"))
+    table = materialize(hot.select(KEY, slices.alias("_slices")), "hot_keys")
+    return HotKeys(table, table.count())
 
 
-def fanout_join(frames: Sequence[DataFrame], hot_keys: Mapping[int, Sequence[int]] | None = None) -> DataFrame:
+def fanout_join(frames: Sequence[DataFrame], hot_keys: HotKeys | None = None) -> DataFrame:
     """Inner-join `frames` on the post key, keeping every combination of their rows.
 
     A hot key becomes a grid with one axis per side. Each row takes one place on its own axis and is
     copied along the others, so every combination meets in exactly one cell, and cells are shuffled
-    independently. `hot_keys` defaults to what `find_hot_keys` measures.
+    independently. Exact copies are counted, dealt out over their axis and only multiplied after the
+    join. Nothing depends on chance or on the input's partitions, so a retry gives the same cells.
+    `hot_keys` defaults to what `find_hot_keys` measures.
     """
     hot_keys = find_hot_keys(frames) if hot_keys is None else hot_keys
     if not hot_keys:
         return reduce(lambda left, right: left.join(right, KEY), frames)
     gridded = [_onto_grid(frame, side, hot_keys) for side, frame in enumerate(frames)]
-    return reduce(lambda left, right: left.join(right, [KEY, "_cell"]), gridded).drop("_cell")
-
-
-def weighted_join(frames: Sequence[DataFrame], hot_keys: Collection[int]) -> DataFrame:
-    """`fanout_join` with a `weight` per row, in which the exact copies of `hot_keys` are not multiplied.
-
-    Other keys are not aggregated, so Spark can still prune the columns that a later query leaves out.
-    """
-    if not hot_keys:
-        return fanout_join(frames, {}).withColumn("weight", F.lit(1).cast(WIDE_COUNT))
-    is_hot = F.col(KEY).isin(list(hot_keys))
-    copies = [f"_copies_{side}" for side in range(len(frames))]
-    merged = [
-        frame.where(~is_hot)
-        .withColumn(name, F.lit(1))
-        .unionByName(frame.where(is_hot).groupBy(*frame.columns).agg(F.count("*").alias(name)))
-        for frame, name in zip(frames, copies)
-    ]
-    return fanout_join(merged).withColumn("weight", product_of_counts(copies)).drop(*copies)
+    joined = reduce(lambda left, right: left.join(right, [KEY, "_cell"]), gridded).drop("_cell")
+    for share in (f"_share_{side}" for side in range(len(frames))):
+        joined = joined.withColumn(share, F.explode(F.sequence(F.lit(1), share))).drop(share)
+    return joined
 
 
 def product_of_counts(counts: Sequence[str]) -> Column:
@@ -130,33 +135,32 @@ def product_of_counts(counts: Sequence[str]) -> Column:
     return reduce(operator.mul, map(F.col, counts[1:]), F.col(counts[0]).cast(WIDE_COUNT))
 
 
-def _slices(counts: Sequence[int], rows_per_task: int, max_cells: int) -> list[int]:
-    """Halve the longest side of a cell until the cell fits one task or every task has cells."""
-    slices = [1] * len(counts)
-    while math.prod(counts) > rows_per_task * math.prod(slices) and math.prod(slices) < max_cells:
-        slices[max(range(len(counts)), key=lambda side: counts[side] / slices[side])] *= 2
-    return slices
-
-
-def _onto_grid(frame: DataFrame, side: int, hot_keys: Mapping[int, Sequence[int]]) -> DataFrame:
-    spark = frame.sparkSession
-    grids = [
-        {KEY: key, "_slices": cuts[side], "_stride": math.prod(cuts[:side]), "_copies": math.prod(cuts) // cuts[side]}
-        for key, cuts in hot_keys.items()
-    ]
-    layout = f"array<struct<{KEY}: bigint, _slices: int, _stride: int, _copies: int>>"
-    axes = spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(grids)), layout)))
-    # The input partition tells exact copies apart. Unlike a random salt, it is the same on a retry.
-    salt = F.xxhash64(F.spark_partition_id(), *frame.columns)
-    place = F.when(F.col("_slices") > 1, F.pmod(salt, F.col("_slices"))).otherwise(0)
-    below = F.col("_copy") % F.col("_stride")
-    cell = below + F.col("_place") * F.col("_stride") + (F.col("_copy") - below) * F.col("_slices")
-    return (
-        keyed(frame)
-        .join(F.broadcast(axes), KEY, "left")
-        .fillna(1, ["_slices", "_stride", "_copies"])
-        .withColumn("_place", place)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-        .select(*frame.columns, cell.alias("_cell"))
-        .repartition(shuffle_partitions(spark), KEY, "_cell")
+def _cell_edge(rows: Column, sides: int, volume: Column) -> Column:
+    """The most rows of one side in a cell of `volume` joined rows. Sides with fewer rows stay whole."""
+    ascending, edges = F.sort_array(rows), []
+    for whole in range(sides):
+        edges.append(F.pow(volume, 1 / (sides - whole)))
+        volume = volume / ascending[whole]
+    return F.array_max(F.array(*edges))
+
+
+def _onto_grid(frame: DataFrame, side: int, hot_keys: HotKeys) -> DataFrame:
+    """The rows with their `_cell`, and the number of copies that each stands for there."""
+
+    def product(slices: Column) -> Column:
+        return F.aggregate(slices, F.lit(1), lambda left, right: left * right)
+
+    hot, others = hot_keys.split(frame)
+    copies, turn, along = F.col("_copies"), F.col("_turn"), F.col("_along")
+    slices, stride = F.col("_slices")[side], product(F.slice("_slices", 1, side))
+    place = (F.pmod(F.xxhash64(*frame.columns), slices) + turn) % slices
+    cell = along % stride + place * stride + (along - along % stride) * slices
+    dealt = (
+        hot.groupBy(*frame.columns, "_slices")
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(copies, slices) - 1)))
+        .withColumn("_along", F.explode(F.sequence(F.lit(0), F.floor(product(F.col("_slices")) / slices) - 1)))
+        .select(*frame.columns, cell.alias("_cell"), F.ceil((copies - turn) / slices).alias(f"_share_{side}"))
     )
+    together = dealt.union(others.select(*frame.columns, F.lit(0), F.lit(1)))
+    return together.repartition(shuffle_partitions(frame.sparkSession), KEY, "_cell")

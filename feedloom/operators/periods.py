@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.entities import KEY
 from feedloom.functions.times import utc_date
-from feedloom.operators.joins import lookup
+from feedloom.operators.joins import fanout_join, lookup
+from feedloom.workspace import materialize
 
 
 def validity_periods(observations: DataFrame, owner: str, time: str, value: str) -> DataFrame:
@@ -39,36 +43,62 @@ def validity_periods(observations: DataFrame, owner: str, time: str, value: str)
     )
 
 
-def with_shared_timeline(
-    observations: DataFrame, sharers: DataFrame, timeline: DataFrame, owner: str, time: str
+def with_shared_timelines(
+    observations: DataFrame, sharers: DataFrame, instants: DataFrame, owner: str, time: str, value: str
 ) -> DataFrame:
-    """`observations` that give the same periods as if every sharer were also seen at every `timeline` instant.
+    """`observations` that give the same periods as if every sharer were also seen at all `instants` of its keys.
 
-    `sharers` has one row per owner, with the value to be seen. Repeating a value starts no period, so
-    of all those pairs only a few can matter: the timeline's first instant, and its instants at and
-    directly after each of the owner's other observations.
+    `sharers` has one `value` per post key and owner, and at any instant an owner's highest value holds.
+    Owners who have the same keys, with their values in the same order, follow one *timeline*: the *level*
+    in that order that holds at each instant. Repeating a value starts no period, so an owner needs only
+    the instants where the level changes, and those at and directly after its other observations.
     """
-    theirs = lookup(observations.select(owner, time), sharers, owner)
-    nearby = lookup(theirs, _at_and_after(theirs.select(time), timeline, time), time)
-    first = sharers.withColumn(time, timeline.agg(F.min(time)).scalar())
-    added = nearby.withColumn(time, F.explode("nearby")).drop("nearby").unionByName(first)
-    return observations.unionByName(added.dropna(subset=time))
-
-
-def _at_and_after(instants: DataFrame, timeline: DataFrame, time: str) -> DataFrame:
-    """For each instant, `nearby` lists the timeline's instant at it and the next one, or nulls for them."""
-    marks = (
-        instants.unionByName(timeline.withColumn("mark", F.col(time)), allowMissingColumns=True)
-        .groupBy(time)
-        .agg(F.min("mark").alias("mark"))
-        .withColumn("day", utc_date(F.col(time)))
+    by_owner = Window.partitionBy(owner)
+    ranked = sharers.withColumn("level", F.dense_rank().over(by_owner.orderBy(value)))
+    ranked = materialize(ranked.withColumn("timeline", F.bit_xor(F.xxhash64(KEY, "level")).over(by_owner)), "levels")
+    values = ranked.select(owner, "timeline", "level", value).distinct()
+    merged = fanout_join([ranked.select(KEY, "timeline", "level").distinct(), instants])
+    timelines = materialize(merged.groupBy("timeline", time).agg(F.max("level").alias("level")), "timelines")
+
+    stage = F.xxhash64("timeline", "level").alias(KEY)
+    changes = validity_periods(timelines, "timeline", time, "level").select(stage, F.col("valid_from").alias(time))
+    at_changes = fanout_join([values.select(stage, owner, value), materialize(changes, "changes")]).drop(KEY)
+
+    theirs = lookup(observations.select(owner, time), values.where("level = 1").select(owner, "timeline"), owner)
+    marked = (
+        timelines.unionByName(theirs.drop(owner), allowMissingColumns=True)
+        .groupBy("timeline", time)
+        .agg(F.max("level").alias("level"))
+        .withColumn("mark", F.when(F.isnotnull("level"), F.struct(time, "level")))
     )
+    nearby = lookup(theirs, with_neighbours(marked, "timeline", time, ["mark"]), ["timeline", time])
+    resumed = lookup(nearby.select(owner, F.inline(F.array("mark", "mark_after"))), values, [owner, "level"])
+    return observations.unionByName(at_changes).unionByName(resumed.select(owner, time, value))
 
-    def next_mark(later_first: WindowSpec) -> Column:
-        return F.min("mark").over(later_first.rowsBetween(Window.unboundedPreceding, -1))
 
-    # The one window that is not partitioned has a row per calendar day.
-    days = marks.groupBy("day").agg(F.min("mark").alias("mark"))
-    days = days.select("day", next_mark(Window.orderBy(F.desc("day"))).alias("on_a_later_day"))
-    following = F.coalesce(next_mark(Window.partitionBy("day").orderBy(F.desc(time))), "on_a_later_day")
-    return marks.join(days, "day").select(time, F.array("mark", following).alias("nearby"))
+def with_neighbours(rows: DataFrame, owner: str, time: str, marks: Sequence[str]) -> DataFrame:
+    """Add `<mark>_before` and `<mark>_after`: the nearest non-null value of each mark among the owner's other rows.
+
+    `rows` has one row per owner and instant, and marks are ordered like their instants. Neighbours are
+    sought within the hour and then among one summary per hour, so a busy owner is spread over many tasks.
+    """
+
+    def nearest(group: Sequence[str], order: str, latest: str, earliest: str) -> dict[str, Column]:
+        forwards, backwards = (
+            Window.partitionBy(*group).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, -1)
+            for direction in (F.asc, F.desc)
+        )
+        before = {f"{mark}_before": F.max(latest + mark).over(forwards) for mark in marks}
+        return before | {f"{mark}_after": F.min(earliest + mark).over(backwards) for mark in marks}
+
+    hourly = rows.withColumn("_hour", F.floor(F.unix_seconds(time) / 3600))
+    ends = [end(mark).alias(name + mark) for mark in marks for name, end in (("_last_", F.max), ("_first_", F.min))]
+    across = nearest([owner], "_hour", "_last_", "_first_")
+    outside = F.struct(*(found.alias(name) for name, found in across.items())).alias("_outside")
+    hours = hourly.groupBy(owner, "_hour").agg(*ends).select(owner, "_hour", outside)
+    inside = nearest([owner, "_hour"], time, "", "")
+    return (
+        hourly.join(hours, [owner, "_hour"])
+        .withColumns({name: F.coalesce(found, F.col("_outside")[name]) for name, found in inside.items()})
+        .drop("_hour", "_outside")
+    )

@@ -26,13 +26,13 @@ def distinct_posters(posts: Posts, precision: int = 14) -> DataFrame:
     posters = versions(posts.pin.dropna(subset="poster_name"), F.xxhash64("poster_name").alias("poster"))
     places = versions(posts.facts(GEO), "country", "year").dropna(subset="year")
     sketch = F.hll_sketch_agg("poster", precision).alias("sketch")
-    hot_keys = list(find_hot_keys([posts.pin, posts.geo]))
-    is_hot = F.col(KEY).isin(hot_keys)
+    hot_keys = find_hot_keys([posts.pin, posts.geo])
+    hot, others = hot_keys.split(posters) if hot_keys else (None, posters)
 
-    sketches = posters.where(~is_hot).join(places, KEY).groupBy("country", "year").agg(sketch)
+    sketches = others.join(places, KEY).groupBy("country", "year").agg(sketch)
     if hot_keys:
         # All the posters of a hot key go to each of its places as one sketch.
-        sketches = sketches.unionByName(posters.where(is_hot).groupBy(KEY).agg(sketch).join(places, KEY).drop(KEY))
+        sketches = sketches.unionByName(hot.groupBy(KEY).agg(sketch).join(places, KEY).drop(KEY))
     with_all_years = sketches.groupingSets([["country", "year"], ["country"]], "country", "year")
     return with_all_years.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("poster_estimate"))
 

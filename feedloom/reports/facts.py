@@ -2,20 +2,27 @@
 
 Each side is counted per key before it is shuffled and the counts are multiplied. That gives the same
 answers as the full join, and a key that was replayed a million times costs no more than any other.
+A key whose rows differ too much for that is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.entities import ENTITIES, GEO, KEY, PIN, USER, Entity
-from feedloom.operators.joins import keyed, product_of_counts, tally, versions
+from feedloom.operators.joins import HotKeys, fanout_join, find_hot_keys, keyed, product_of_counts, tally, versions
 from feedloom.operators.ranking import top_with_ties
 from feedloom.session import run_together
 
+# Unlike labels, these can take any number of values under one key, so a tally by them need not shrink it.
+_UNBOUNDED_COLUMNS = {"follower_count", "poster_name"}
+_FEW_PINS = 250
+_TALLIES_PER_TASK = 20_000
+
 
 class Facts:
     """Joins over the columns of `Posts.facts`, which `side` gives for each entity."""
@@ -25,12 +32,12 @@ class Facts:
 
     def located(self, *columns: str) -> DataFrame:
         """Columns of pins joined with locations; each row stands for `weight` joined rows."""
-        joined = self._tally(PIN, columns).join(self._tally(GEO, columns), KEY)
+        joined = self._joined([PIN, GEO], columns)
         return joined.select(*columns, (F.col("pin_rows") * F.col("geo_rows")).alias("weight"))
 
     def complete(self, *columns: str) -> DataFrame:
         """Columns of pins joined with locations and users; each row stands for `weight` joined rows."""
-        joined = self._tally(PIN, columns).join(self._tally(GEO, columns), KEY).join(self._tally(USER, columns), KEY)
+        joined = self._joined([PIN, GEO, USER], columns)
         return joined.select(*columns, product_of_counts(["pin_rows", "geo_rows", "user_rows"]).alias("weight"))
 
     def most_followed(self) -> DataFrame:
@@ -44,6 +51,17 @@ class Facts:
         best = keyed(self._side(PIN)).groupBy(KEY).agg(F.max("follower_count").alias("follower_count"))
         return self._in_countries(best.where(F.isnotnull("follower_count")))
 
+    def _joined(self, entities: Sequence[Entity], columns: Sequence[str]) -> DataFrame:
+        tallies = [self._tally(entity, columns) for entity in entities]
+        if _UNBOUNDED_COLUMNS.intersection(columns) and self._has_crowded_pins:
+            return fanout_join(tallies, find_hot_keys(tallies, _TALLIES_PER_TASK))
+        return fanout_join(tallies, HotKeys())
+
+    @cached_property
+    def _has_crowded_pins(self) -> bool:
+        """Whether some key has more pins than a label has values. That is much cheaper to learn than the tallies."""
+        return not tally(self._side(PIN)).where(F.col("copies") > _FEW_PINS).isEmpty()
+
     def _tally(self, entity: Entity, columns: Sequence[str]) -> DataFrame:
         side = self._side(entity)
         return tally(side, *(name for name in side.columns if name in columns), name=f"{entity.name}_rows")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.entities import KEY
 from feedloom.operators.graphs import connected_components
 from feedloom.operators.joins import ROWS_PER_TASK, fanout_join, find_hot_keys, keyed, lookup, versions
-from feedloom.operators.periods import validity_periods, with_shared_timeline
+from feedloom.operators.periods import validity_periods, with_shared_timelines
 from feedloom.operators.ranking import number_rows
 from feedloom.session import overridden, shuffle_partitions
 from feedloom.workspace import Scratch, materialize
@@ -53,7 +53,7 @@ def follower_history(pins: DataFrame, locations: DataFrame, rows_per_task: int =
     """The periods during which each poster's posts showed the same follower count.
 
     Where posts of one instant disagree, the highest count holds. If a key has too many posters and times
-    for one task, the hottest such key's posters are not paired with its times at all.
+    for one task, its posters are not paired with its times at all.
     """
     counts = (
         keyed(pins)
@@ -64,12 +64,12 @@ def follower_history(pins: DataFrame, locations: DataFrame, rows_per_task: int =
     )
     instants = versions(locations, "timestamp").dropna(subset="timestamp")
     hot_keys = find_hot_keys([pins, locations], rows_per_task)
-    hottest = F.col(KEY).isin(list(hot_keys)[:1])
-
-    seen = fanout_join([counts.where(~hottest), instants], hot_keys).drop(KEY)
     if hot_keys:
-        sharers, timeline = (side.where(hottest).drop(KEY) for side in (counts, instants))
-        seen = with_shared_timeline(materialize(seen, "observations"), sharers, timeline, "poster_name", "timestamp")
+        (sharers, counts), (shared, instants) = hot_keys.split(counts), hot_keys.split(instants)
+    seen = counts.join(instants, KEY).drop(KEY)
+    if hot_keys:
+        sides = materialize(seen, "observations"), sharers.select(*counts.columns), shared.select(*instants.columns)
+        seen = with_shared_timelines(*sides, "poster_name", "timestamp", "follower_count")
     highest = seen.groupBy("poster_name", "timestamp").agg(F.max("follower_count").alias("follower_count"))
     return validity_periods(highest, "poster_name", "timestamp", "follower_count")
 

@@ -6,7 +6,7 @@ three tables gives eight joined rows, and a key that one table lacks gives none.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +17,7 @@ from feedloom.entities import GEO, KEY, PIN, USER, Entity
 from feedloom.functions.times import utc_year
 from feedloom.functions.values import AGE_BANDS, MISSING_MARKERS, age_group
 from feedloom.operators.cleaning import clean_geo, clean_pin, clean_user, with_common_key
-from feedloom.operators.joins import fanout_join, find_hot_keys, keyed, weighted_join
+from feedloom.operators.joins import HotKeys, fanout_join, find_hot_keys, keyed
 from feedloom.sources.dataset import raw_records
 
 
@@ -64,21 +64,11 @@ class Posts:
 
     def located_rows(self) -> DataFrame:
         """One wide row for each pair of a pin and a location."""
-        return self._wide_rows([PIN, GEO], self._hot_keys(PIN, GEO))
+        return self._wide_rows(PIN, GEO)
 
     def complete_rows(self) -> DataFrame:
         """One wide row for each triple of a pin, a location and a user, led by its age group."""
-        return self._wide_rows([PIN, GEO, USER], self._complete_hot_keys).select(self._age_group(), "*")
-
-    def weighted_rows(self, columns: Collection[str] | None = None) -> DataFrame:
-        """The complete rows, or only some of their `columns`, with the number of rows that each stands for.
-
-        That `weight` is 1, except that a hot key's rows come as one where they agree.
-        """
-        sides = [self.pin, self.geo, self.user.withColumn("age_group", self._age_group())]
-        if columns is not None:
-            sides = [side.select(KEY, *(name for name in side.columns[1:] if name in columns)) for side in sides]
-        return weighted_join(sides, self._complete_hot_keys)
+        return self._wide_rows(PIN, GEO, USER).select(self._age_group(), "*")
 
     def facts(self, entity: Entity) -> DataFrame:
         """The few columns of an entity that reports group by, beside the post key."""
@@ -99,7 +89,8 @@ class Posts:
             return cleaned
         return (keyed(cleaned).repartition(KEY) if by_key else cleaned).distinct()
 
-    def _wide_rows(self, entities: Sequence[Entity], hot_keys: dict[int, list[int]]) -> DataFrame:
+    def _wide_rows(self, *entities: Entity) -> DataFrame:
+        hot_keys = self._hot_keys(*entities)
         # Where no key is hot, one shuffle by key serves both the deduplication and the join.
         sides = {entity: self._table(entity, by_key=not hot_keys) for entity in entities}
         sides[GEO] = sides[GEO].select(F.col(KEY).alias("ind_geo"), "*")
@@ -108,10 +99,6 @@ class Posts:
     def _age_group(self) -> Column:
         return age_group(F.col("age"), self.rules.age_bands, self.rules.strict_ages).alias("age_group")
 
-    @cached_property
-    def _complete_hot_keys(self) -> dict[int, list[int]]:
-        return self._hot_keys(PIN, GEO, USER)
-
-    def _hot_keys(self, *entities: Entity) -> dict[int, list[int]]:
+    def _hot_keys(self, *entities: Entity) -> HotKeys:
         # Raw keys give an upper bound on each key's rows without paying for any deduplication twice.
         return find_hot_keys([with_common_key(self._raw(entity), entity) for entity in entities])

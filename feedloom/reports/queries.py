@@ -118,7 +118,7 @@ def distinct_users_joined_by_year(spark: SparkSession, data_dir: str) -> DataFra
 def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined rows of each country and age group, counted by ad hoc SQL over a view of the joined posts."""
     views.register_views(Posts.in_folder(spark, data_dir))
-    return spark.sql("SELECT country, age_group, bigint(sum(weight)) AS joined_rows FROM post_labels GROUP BY ALL")
+    return spark.sql("SELECT country, age_group, count(*) AS joined_rows FROM posts GROUP BY ALL")
 
 
 def sql_view_category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.reports.facts import Facts
 from feedloom.reports.posts import Posts
 
 CATEGORY_RANKS = """
@@ -20,13 +21,14 @@ FROM counts
 
 
 def register_views(posts: Posts) -> None:
-    """Offer the cleaned, joined rows as two views of the session. Count rows with `sum(weight)`.
+    """Offer the cleaned, joined rows as two views of the session.
 
-    `posts` has every column. `post_labels` has the same rows with only their category, country and age
-    group, and stays small even if one key is shared by a great many different records.
+    `posts` is every joined row with every column, to be counted as usual. `post_labels` has only their
+    category, country and age group, and always merges the rows of a post that agree in those: count
+    it with `sum(weight)`. It stays small however often a post was sent.
     """
-    posts.weighted_rows().createOrReplaceTempView("posts")
-    posts.weighted_rows({"category", "country", "age_group"}).createOrReplaceTempView("post_labels")
+    posts.complete_rows().createOrReplaceTempView("posts")
+    Facts(posts.facts).complete("category", "country", "age_group").createOrReplaceTempView("post_labels")
 
 
 def category_ranks(spark: SparkSession) -> DataFrame:

@@ -56,8 +56,15 @@ def test_rules(spark, worked, rules, report, expected):
 def test_the_wide_view_has_every_joined_row(spark, data_folders):
     posts = Posts.in_folder(spark, data_folders["awkward"])
     views.register_views(posts)
-    view = spark.table("posts")
-    assert_same_rows(view, posts.complete_rows().withColumn("weight", F.lit(1)).select(*view.columns))
+    assert_matches_sql(spark.table("posts"), sql.JOIN_PIN_GEO_USER, data_folders["awkward"])
+
+
+@pytest.mark.parametrize("copies", [46, 47])
+def test_the_views_do_not_change_when_a_key_becomes_hot(spark, tmp_path, copies):
+    tables = {f"raw_{entity.name}": [{entity.key: 1}] * copies for entity in (PIN, GEO, USER)}
+    views.register_views(Posts.in_folder(spark, write_folder(tmp_path, tables)))
+    assert rows_of(spark.sql("SELECT count(*) FROM posts")) == [(copies**3,)]
+    assert rows_of(spark.sql("SELECT count(*), bigint(sum(weight)) FROM post_labels")) == [(1, copies**3)]
 
 
 def test_years_are_a_parameter(spark, worked):
@@ -91,6 +98,27 @@ def test_a_key_replayed_millions_of_times_is_never_multiplied_out(spark):
     assert rows_of(standard.median_followers_by_age_group(facts)) == [("50+", 9)]
 
 
+@pytest.mark.parametrize("age_groups", [1, 80])
+def test_a_key_with_very_many_follower_counts_is_spread_over_the_tasks(spark, age_groups):
+    columns = {PIN: ["int(id) AS follower_count"], GEO: [], USER: [f"string(id % {age_groups}) AS age_group"]}
+    facts = Facts(lambda entity: spark.range(300_000).selectExpr("if(id < 100000, 0, id) AS ind", *columns[entity]))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = facts.complete("follower_count", "age_group")
+        _, rows, weights = zip(*rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("weight"))))
+    assert sum(weights) == 100_000**3 + 200_000
+    assert max(rows) < 3 * sum(rows) / 8
+
+
+@pytest.mark.parametrize("keys", [1, 2, 5])
+def test_follower_history_pairs_no_hot_keys_posters_with_its_times(spark, keys):
+    """The 50,000 posters and 50,000 instants would make hundreds of millions of pairs."""
+    rows = spark.range(50_000).withColumn("ind", F.col("id") % keys)
+    pins = rows.selectExpr("ind", "string(id) AS poster_name", "int(id) AS follower_count")
+    history = posters.follower_history(pins, rows.selectExpr("ind", "timestamp_seconds(id * 1000) AS timestamp"))
+    is_right = f"unix_seconds(valid_from) = follower_count % {keys} * 1000 AND valid_to IS NULL"
+    assert rows_of(history.groupBy(F.expr(is_right)).count()) == [(True, 50_000)]
+
+
 @pytest.mark.parametrize("folder", ["medium", "awkward"])
 def test_follower_history_does_not_depend_on_which_keys_count_as_hot(spark, data_folders, folder):
     posts = Posts.in_folder(spark, data_folders[folder])
