@@ -1,9 +1,9 @@
 """Count how many groups each pair of items shares, such as the posts that carry two tags.
 
 No task ever holds or expands a group of unbounded size. Groups are measured first. Those that fit a
-block are expanded where they lie, larger ones are cut into tiles that are spread over the cluster,
-and the very largest need not be expanded at all: callers get them back as a bit mask per item and
-account for them by arithmetic. Pairs are counted before they are shuffled.
+block are expanded where they lie, and pairs are counted before they are shuffled. Larger groups are
+never expanded into pairs of items: items that are in the same large groups are of one *kind*, and
+only pairs of kinds are counted, in tiles that are spread over the cluster.
 """
 
 from __future__ import annotations
@@ -19,47 +19,65 @@ from feedloom.session import shuffle_partitions
 
 # Items of one group that a task holds together.
 BLOCK_SIZE = 512
-# Bits in the mask that records membership of the groups set aside.
-_MASK_BITS = 62
+
+
+@dataclass(frozen=True)
+class LargeGroups:
+    """The groups that exceed a block.
+
+    `members` has each `group` and `item`, and `kinds` each `item` and its `kind`. `kind_pairs` has
+    `kind_a`, `kind_b` and the number of `large` groups that they share, in both orders and for a kind
+    with itself.
+    """
+
+    members: DataFrame
+    kinds: DataFrame
+    kind_pairs: DataFrame
+
+    def count_into(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of `item_a` and `item_b` with the number of `large` groups that they share."""
+        columns = pairs.columns
+        for end in "ab":
+            pairs = lookup(pairs, self.kinds.toDF(f"item_{end}", f"kind_{end}"), f"item_{end}", "left")
+        counted = lookup(pairs, self.kind_pairs, ["kind_a", "kind_b"], "left")
+        return counted.select(*columns, F.coalesce("large", F.lit(0)).alias("large"))
 
 
 @dataclass(frozen=True)
 class Cooccurrence:
-    """`pairs` has `item_a < item_b` and the number of groups they have `shared`, without those set aside.
+    """`pairs` has `item_a < item_b` and the groups that they have `shared`, not counting the `large` ones.
 
-    `items` has every `item`, its number of `groups`, and a `mask` with one bit for each group set
-    aside that holds it. `aside_sizes` lists the sizes of those groups in the order of the bits.
+    `items` has every `item` and its number of `groups` of any size.
     """
 
     pairs: DataFrame
     items: DataFrame
-    aside_sizes: list[int]
+    large: LargeGroups | None
 
 
 def count_cooccurrence(
-    rows: DataFrame, save: Callable[[DataFrame], DataFrame], set_aside: int = 0, block_size: int = BLOCK_SIZE
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame], block_size: int = BLOCK_SIZE
 ) -> Cooccurrence:
-    """Count shared groups, setting aside up to `set_aside` of the groups that exceed a block.
+    """Count shared groups. `rows` have a `group` and a list of `items`; a group holds the items of all its rows.
 
-    `rows` have a `group` and a list of `items`; a group holds the items of all its rows. `save` stores
-    a DataFrame and returns it as read back.
+    `save` stores a DataFrame and returns it as read back.
     """
     crowded = save(rows.groupBy("group").agg(F.sum(F.size("items")).alias("listed")).where(f"listed > {block_size}"))
-    if crowded.isEmpty():
-        meetings, aside_sizes = _within_blocks(rows), []
-    else:
+    large = None
+    if not crowded.isEmpty():
         members = save(lookup(rows, crowded, "group").select("group", F.explode("items").alias("item")).distinct())
-        meetings, aside_sizes = _across_blocks(members, min(set_aside, _MASK_BITS), block_size)
-        meetings = meetings.unionByName(_within_blocks(lookup(rows, crowded, "group", "left_anti")))
+        sized = lookup(members, members.groupBy("group").count(), "group")
+        # A group may have looked crowded only because its rows repeat each other.
+        small = sized.where(f"count <= {block_size}").select("group", F.array("item").alias("items"))
+        rows = lookup(rows, crowded, "group", "left_anti").unionByName(small)
+        large = _large_groups(save(sized.where(f"count > {block_size}").drop("count")), save, block_size)
 
     # An item meets itself once in each of its groups, so one aggregation counts pairs and items alike.
-    totals = F.count("*").alias("shared"), F.bit_or("bit").alias("mask")
-    counts = save(meetings.groupBy("item_a", "item_b").agg(*totals))
-    return Cooccurrence(
-        pairs=counts.where("item_a < item_b").drop("mask"),
-        items=counts.where("item_a = item_b").selectExpr("item_a AS item", "shared AS groups", "mask"),
-        aside_sizes=aside_sizes,
-    )
+    counts = save(_within_blocks(rows).groupBy("item_a", "item_b").agg(F.count("*").alias("shared")))
+    items = counts.where("item_a = item_b").selectExpr("item_a AS item", "shared AS groups")
+    if large:
+        items = items.union(large.members.select("item", F.lit(1))).groupBy("item").agg(F.sum("groups").alias("groups"))
+    return Cooccurrence(counts.where("item_a < item_b"), items, large)
 
 
 def _within_blocks(rows: DataFrame) -> DataFrame:
@@ -69,26 +87,24 @@ def _within_blocks(rows: DataFrame) -> DataFrame:
         rows.groupBy("group")
         .agg(items.alias("items"))
         .select("items", F.posexplode("items").alias("place", "item_a"))
-        .selectExpr("item_a", "explode(slice(items, place + 1, size(items))) AS item_b", "0 AS bit")
+        .selectExpr("item_a", "explode(slice(items, place + 1, size(items))) AS item_b")
     )
 
 
-def _across_blocks(members: DataFrame, set_aside: int, block_size: int) -> tuple[DataFrame, list[int]]:
-    """The meetings in groups of any size, and the sizes of those whose items meet only themselves."""
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    aside = sizes.where(F.col("size") > block_size).orderBy(F.desc("size"), "group").limit(set_aside).collect()
-    bits = (F.when(F.col("group") == row.group, 1 << place) for place, row in enumerate(aside))
-    members = members.withColumn("bit", F.coalesce(*bits, F.lit(0)))
-
-    cuts = sizes.select("group", F.ceil(F.col("size") / block_size).alias("cuts"))
-    tiled = (
-        _tiles(lookup(members.where("bit = 0"), cuts, "group"))
-        .select(F.explode("rows").alias("item_a"), "columns")
-        .selectExpr("item_a", "explode(columns) AS item_b", "0 AS bit")
-        .where("item_a <= item_b")
+def _large_groups(members: DataFrame, save: Callable[[DataFrame], DataFrame], block_size: int) -> LargeGroups | None:
+    if members.isEmpty():
+        return None
+    kinds = save(members.groupBy("item").agg(F.bit_xor(F.xxhash64("group")).alias("kind")))
+    present = save(lookup(members, kinds, "item").selectExpr("group", "kind AS item").distinct())
+    cuts = present.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("cuts"))
+    kind_pairs = (
+        _tiles(lookup(present, cuts, "group"))
+        .select(F.explode("rows").alias("kind_a"), "columns")
+        .selectExpr("kind_a", "explode(columns) AS kind_b")
+        .groupBy("kind_a", "kind_b")
+        .agg(F.count("*").alias("large"))
     )
-    alone = members.where("bit > 0").selectExpr("item AS item_a", "item AS item_b", "bit")
-    return tiled.unionByName(alone), [row.size for row in aside]
+    return LargeGroups(members, kinds, save(kind_pairs))
 
 
 def _tiles(members: DataFrame) -> DataFrame:

@@ -45,24 +45,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(
     edges: DataFrame,
     save: Callable[[DataFrame], DataFrame],
-    clique: DataFrame | None = None,
+    cliques: DataFrame | None = None,
     iterations: int = 10,
     damping: float = 0.85,
 ) -> DataFrame:
     """The weighted PageRank `score` of every `node` of an undirected graph.
 
-    `edges` lists each `source`, `target` and `weight` in both directions. `clique` lists nodes that
-    are also all linked to each other with weight 1. `save` stores a DataFrame and returns it as read
-    back, which cuts the lineage.
+    `edges` lists each `source`, `target` and `weight` in both directions. `cliques` lists each `clique`
+    and `node` of groups whose members are also all linked to each other with weight 1. `save` stores a
+    DataFrame and returns it as read back, which cuts the lineage.
     """
-    clique_links = 0 if clique is None else clique.count() - 1
 
     def received(given: DataFrame | None) -> DataFrame:
         """Each node's `inflow` and `total` link weight, when sources give `unit` per unit of weight."""
         links = edges.withColumn("unit", F.lit(0.0)) if given is None else lookup(edges, given, "source")
         parts = links.selectExpr("target AS node", "weight * unit AS inflow", "weight")
-        if clique is not None:
-            parts = parts.union(_within_clique(clique, given).withColumn("weight", F.lit(clique_links)))
+        if cliques is not None:
+            parts = parts.union(_within_cliques(cliques, given))
         return parts.groupBy("node").agg(F.sum("inflow").alias("inflow"), F.sum("weight").alias("total"))
 
     nodes = save(received(None))
@@ -71,19 +70,19 @@ def page_rank(
 
     scores = nodes.withColumn("score", F.lit(even_score))
     for done in range(iterations):
-        # The clique reads the scores a second time, so with one they are saved at every step.
-        if done and (clique is not None or done % _ITERATIONS_PER_SAVE == 0):
+        # Cliques read the scores again, so with them the scores are saved at every step.
+        if done and (cliques is not None or done % _ITERATIONS_PER_SAVE == 0):
             scores = save(scores)
         scores = received(scores.selectExpr("node AS source", "score / total AS unit")).withColumn("score", new_score)
     return scores.select("node", "score")
 
 
-def _within_clique(clique: DataFrame, given: DataFrame | None) -> DataFrame:
-    """Each member receives what all members give, less its own part."""
-    if given is None:
-        return clique.select("node", F.lit(0.0))
-    members = given.join(clique.withColumnRenamed("node", "source"), "source")
-    return members.select("source", members.agg(F.sum("unit")).first()[0] - F.col("unit"))
+def _within_cliques(cliques: DataFrame, given: DataFrame | None) -> DataFrame:
+    """Each member receives what all members of its clique give, less its own part, over one link to each other."""
+    members = cliques.withColumnRenamed("node", "source")
+    members = members.withColumn("unit", F.lit(0.0)) if given is None else lookup(members, given, "source")
+    totals = members.groupBy("clique").agg(F.sum("unit").alias("units"), F.count("*").alias("size"))
+    return lookup(members, totals, "clique").selectExpr("source", "units - unit", "size - 1")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

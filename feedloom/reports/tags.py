@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from feedloom.entities import KEY
 from feedloom.functions.values import tags
-from feedloom.operators.cooccurrence import BLOCK_SIZE, Cooccurrence, count_cooccurrence
+from feedloom.operators.cooccurrence import BLOCK_SIZE, Cooccurrence, LargeGroups, count_cooccurrence
 from feedloom.operators.graphs import both_directions, page_rank
-from feedloom.operators.joins import keyed, lookup
+from feedloom.operators.joins import fanout_join, keyed, lookup
 from feedloom.operators.ranking import most_then_smallest, top_per_group
 from feedloom.workspace import Scratch, materialize
 
@@ -37,15 +37,18 @@ def top_tags_by_category(pins: DataFrame, count: int = 10) -> DataFrame:
 def related_tags(pins: DataFrame, min_shared: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Pairs of tags that share `min_shared` posts, with those posts' share of all that have either tag.
 
-    Fewer than `min_shared` posts cannot make a pair alone. So that many of the oversized posts, such
-    as a key that very many different rows share, are only consulted for pairs that other posts propose.
+    Oversized posts, such as a key that very many different rows share, are only consulted for the pairs
+    that other posts propose. They propose a pair themselves only if they alone make it qualify.
     """
-    found = count_cooccurrence(_tag_lists(pins), partial(materialize, label="tag_pairs"), min_shared - 1, block_size)
-    shared = F.col("shared") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+    found = count_cooccurrence(_tag_lists(pins), partial(materialize, label="tag_pairs"), block_size)
+    pairs, shared = found.pairs, F.col("shared")
+    if found.large:
+        proposed = pairs.union(_pairs_of_large_posts(found.large, min_shared).withColumn("shared", F.lit(0)))
+        counted = found.large.count_into(proposed.groupBy("item_a", "item_b").agg(F.sum(shared).alias("shared")))
+        pairs = counted.withColumn("shared", shared + F.col("large"))
     either = F.col("groups_a") + F.col("groups_b") - shared
     return (
-        _with_both_items(found.pairs.where(F.col("shared") >= min_shared - len(found.aside_sizes)), found.items)
-        .where(shared >= min_shared)
+        _with_both_items(pairs.where(shared >= min_shared), found.items.where(F.col("groups") >= min_shared))
         .select(
             F.col("item_a").alias("tag_a"),
             F.col("item_b").alias("tag_b"),
@@ -58,14 +61,14 @@ def related_tags(pins: DataFrame, min_shared: int = 3, block_size: int = BLOCK_S
 def tag_importance(pins: DataFrame, iterations: int = 10, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each linked tag's number of links and its PageRank, where links weigh the posts two tags share.
 
-    A post links all its tags to each other. The largest oversized one is handled as a clique, and its
-    links are never spelled out.
+    A post links all its tags to each other. Oversized posts are handled as cliques, and their links are
+    never spelled out.
     """
     with Scratch(pins.sparkSession) as scratch:
-        found = count_cooccurrence(_tag_lists(pins), scratch.save, 1, block_size)
-        clique = found.items.where("mask = 1").selectExpr("item AS node") if found.aside_sizes else None
+        found = count_cooccurrence(_tag_lists(pins), scratch.save, block_size)
+        cliques = found.large and found.large.members.selectExpr("group AS clique", "item AS node")
         edges = both_directions(found.pairs.toDF("source", "target", "weight"))
-        scores = page_rank(edges, scratch.save, clique, iterations)
+        scores = page_rank(edges, scratch.save, cliques, iterations)
         return materialize(_link_counts(found).join(scores, "node").withColumnRenamed("node", "tag"), "tag_importance")
 
 
@@ -80,12 +83,23 @@ def _with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs
 
 
+def _pairs_of_large_posts(large: LargeGroups, min_shared: int) -> DataFrame:
+    qualified = large.kind_pairs.where(F.col("large") >= min_shared).withColumn(KEY, F.struct("kind_a", "kind_b"))
+    ends = [
+        lookup(large.kinds.toDF(f"item_{end}", f"kind_{end}"), qualified, f"kind_{end}").select(KEY, f"item_{end}")
+        for end in "ab"
+    ]
+    return fanout_join(ends).where("item_a < item_b").drop(KEY)
+
+
 def _link_counts(found: Cooccurrence) -> DataFrame:
-    """A member of the clique is linked to all other members, and through pairs to tags outside it."""
-    pairs = found.pairs
-    if found.aside_sizes:
-        pairs = _with_both_items(pairs, found.items).where("mask_a = 0 OR mask_b = 0")
+    """A tag is linked to all tags of the kinds that share a large post with its own, and through pairs to others."""
+    large = found.large
+    pairs = large.count_into(found.pairs).where("large = 0") if large else found.pairs
     links = pairs.select(F.explode(F.array("item_a", "item_b")).alias("node"), F.lit(1).alias("links"))
-    for size in found.aside_sizes:
-        links = links.union(found.items.where("mask = 1").select("item", F.lit(size - 1)))
+    if large:
+        sizes = large.kinds.groupBy(F.col("kind").alias("kind_b")).count()
+        reached = lookup(large.kind_pairs, sizes, "kind_b").groupBy(F.col("kind_a").alias("kind"))
+        others = reached.agg((F.sum("count") - 1).alias("links"))
+        links = links.union(lookup(large.kinds, others, "kind").select("item", "links"))
     return links.groupBy("node").agg(F.sum("links").alias("link_count"))

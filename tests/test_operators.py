@@ -47,18 +47,30 @@ def test_fanout_join_keeps_every_combination_and_spreads_a_hot_key(spark):
     hot_keys = joins.find_hot_keys(frames, rows_per_task=100)
     joined = joins.fanout_join(frames, hot_keys)
 
-    assert 0 in hot_keys and len(hot_keys) <= 2
+    assert_same_rows(hot_keys.table.select("ind"), [(0,), (1,)])
     assert_same_rows(joined, expected)
     per_task = Counter(rows_of(joined.where("ind = 0").select(F.spark_partition_id())))
     assert max(per_task.values()) < per_task.total() / 2
 
 
-def test_keys_beyond_the_hot_list_are_joined_whole(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+def test_too_many_hot_keys_to_broadcast_are_all_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
     frames, expected = three_sides(spark)
     hot_keys = joins.find_hot_keys(frames, rows_per_task=2)
-    assert list(hot_keys) == [0]
-    assert_same_rows(joins.fanout_join(frames, hot_keys), expected)
+    assert hot_keys.count > 5
+    with overridden(spark, NO_BROADCAST):
+        joined = joins.fanout_join(frames, hot_keys)
+        assert "Broadcast" not in final_plan(joined)
+    assert_same_rows(joined, expected)
+
+
+@pytest.mark.parametrize(("sides", "copies"), [(2, 2000), (3, 200)])
+def test_exact_copies_from_one_partition_are_spread_over_all_tasks(spark, sides, copies):
+    frames = [spark.range(0, copies, 1, 1).selectExpr("id * 0 AS ind", f"'same' AS v{side}") for side in range(sides)]
+    with overridden(spark, NO_BROADCAST):
+        per_task = dict(rows_of(joins.fanout_join(frames).groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == copies**sides
+    assert len(per_task) == 8 and max(per_task.values()) < 2 * copies**sides / 8
 
 
 def test_a_spread_join_is_exact_when_an_executor_is_lost_halfway(spark):
@@ -70,13 +82,6 @@ def test_a_spread_join_is_exact_when_an_executor_is_lost_halfway(spark):
     assert_same_rows(early + spark.sparkContext.runJob(joined, list, list(range(4, 8))), expected)
 
 
-def test_weighted_join_stands_for_the_same_rows(spark):
-    frames, expected = three_sides(spark)
-    weighted = rows_of(joins.weighted_join(frames, [0]))
-    assert_same_rows([row[:-1] for row in weighted for _ in range(int(row[-1]))], expected)
-    assert sum(row[0] == 0 for row in weighted) <= 6**3
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, how):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 500) AS ind", "md5(string(id)) AS text")
@@ -173,12 +178,21 @@ def as_pins(spark, tag_lists):
     return spark.createDataFrame([(post, ",".join(tags)) for post, tags in tag_lists], "ind bigint, tag_list string")
 
 
-def test_tiles_count_each_pair_once(spark, tag_lists):
+def test_small_groups_and_tiles_of_kinds_count_each_pair_once(spark, tag_lists):
     pairs, totals = tag_statistics(tag_lists)
     rows = spark.createDataFrame(tag_lists, "group int, items array<string>")
     found = count_cooccurrence(rows, partial(materialize, label="pairs"), block_size=6)
-    assert_same_rows(found.pairs, [(*pair, shared) for pair, shared in pairs.items()])
-    assert_same_rows(found.items, [(tag, posts, 0) for tag, posts in totals.items()])
+    every_pair = spark.createDataFrame(list(combinations(sorted(totals), 2)), "item_a string, item_b string")
+    counted = found.large.count_into(every_pair).union(found.pairs).groupBy("item_a", "item_b").sum()
+    assert_same_rows(counted, [(*pair, pairs[pair]) for pair in combinations(sorted(totals), 2)])
+    assert_same_rows(found.items, list(totals.items()))
+
+
+@pytest.mark.parametrize("large_groups", [1, 2, 5])
+def test_no_large_group_is_expanded_into_pairs(spark, large_groups):
+    rows = spark.range(20_000).selectExpr(f"id % {large_groups} AS group", "array('everywhere', string(id)) AS items")
+    found = count_cooccurrence(rows, partial(materialize, label="pairs"))
+    assert found.pairs.isEmpty() and found.large.kind_pairs.count() <= 3 * large_groups + 1
 
 
 @pytest.mark.parametrize("block_size", [6, 1000])
