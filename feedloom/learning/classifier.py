@@ -1,33 +1,53 @@
-"""Learn categories from a post's text, to place the pins that reports lose for lack of one."""
+"""Learn categories from a post's text, to place the pins that reports lose for lack of one.
+
+The model is multinomial naive Bayes. Its vocabulary grows with the data, so it is a table that is
+fitted by aggregation and applied by a join, and no term is ever left out.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.entities import KEY
 from feedloom.learning.holdout import held_out, report_score
-from feedloom.learning.text import fit_vocabulary, post_terms
+from feedloom.learning.text import post_terms, term_uses
+from feedloom.operators.joins import lookup
 from feedloom.workspace import Scratch, store
 
 
+@dataclass(frozen=True)
+class Model:
+    """`categories` has each `category`, its training `posts` and the log probability of a term `unseen` in it.
+
+    `terms` has each `term` and its `gains`: by category, how much higher its log probability is than that.
+    """
+
+    categories: DataFrame
+    terms: DataFrame
+
+    def save(self, folder: str) -> Model:
+        return Model(store(self.categories, f"{folder}/categories"), store(self.terms, f"{folder}/terms"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Model:
+        return cls(spark.read.parquet(f"{folder}/categories"), spark.read.parquet(f"{folder}/terms"))
+
+
 def train_and_label(pins: DataFrame, folder: str) -> DataFrame:
     """Label every post. The new `folder` gets the `model`, its `predictions` and its held-out accuracy."""
     with Scratch(pins.sparkSession) as scratch:
         posts = scratch.save(with_split(post_terms(pins)))
-        model = train(posts)
-        if model is not None:
-            model.save(f"{folder}/model")
-        predictions = store(predict(model, posts), f"{folder}/predictions")
+        predictions = store(predict(train(posts).save(f"{folder}/model"), posts), f"{folder}/predictions")
     report_score(accuracy(predictions), folder)
     return predictions
 
 
 def label(pins: DataFrame, folder: str) -> DataFrame:
     """Label later pins with the model that `train_and_label` left in `folder`."""
-    return predict(PipelineModel.load(f"{folder}/model"), post_terms(pins))
+    return predict(Model.load(pins.sparkSession, f"{folder}/model"), post_terms(pins))
 
 
 def with_split(posts: DataFrame) -> DataFrame:
@@ -36,29 +56,40 @@ def with_split(posts: DataFrame) -> DataFrame:
     return posts.withColumn("split", split)
 
 
-def train(posts: DataFrame, vocabulary_size: int = 2**16, smoothing: float = 0.3) -> PipelineModel | None:
-    """Fit naive Bayes to the `train` posts, or return None if there are none.
-
-    The model has a bounded size per category and is fitted by aggregation, not by iterating. Terms
-    are looked up rather than hashed, since unseen terms would all vote for the rarest categories.
-    """
+def train(posts: DataFrame, smoothing: float = 0.3) -> Model:
+    """Fit the model to all terms of all `train` posts."""
     examples = posts.where(F.col("split") == "train")
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(examples)
-    if not indexer.labels:
-        return None
-    stages = [
-        fit_vocabulary(examples, vocabulary_size),
-        NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(examples))
+    uses = term_uses(examples, "category")
+    gain = F.struct("category", F.log1p(F.col("uses") / smoothing))
+    terms = uses.groupBy("term").agg(F.map_from_entries(F.collect_list(gain)).alias("gains"))
 
+    vocabulary = F.greatest(uses.agg(F.count_distinct("term")).scalar(), F.lit(1))
+    sizes = examples.groupBy("category").agg(F.count_distinct(KEY).alias("posts"), F.sum(F.size("terms")).alias("uses"))
+    unseen = F.log(smoothing / (F.col("uses") + smoothing * vocabulary))
+    return Model(sizes.select("category", "posts", unseen.alias("unseen")), terms)
 
-def predict(model: PipelineModel | None, posts: DataFrame) -> DataFrame:
-    """`posts` with a `predicted_category` in place of their terms. Without text, it is the commonest one."""
-    if model is None:
-        return posts.drop("terms").withColumn("predicted_category", F.lit(None).cast("string"))
-    return model.transform(posts).drop("terms", "features", "prediction")
+
+def predict(model: Model, posts: DataFrame) -> DataFrame:
+    """One row per post, with a `predicted_category` in place of its terms.
+
+    Terms that no training post has are ignored. Without any others the commonest category is predicted,
+    and null if the model has none. Ties go to the smallest category.
+    """
+    categories = sorted(model.categories.collect())
+    listed = posts.drop("terms").distinct()
+    if not categories:
+        return listed.withColumn("predicted_category", F.lit(None).cast("string"))
+
+    likelihoods = [
+        F.sum(F.col("uses") * (F.coalesce(F.try_element_at("gains", F.lit(row.category)), F.lit(0.0)) + row.unseen))
+        for row in categories
+    ]
+    evidence = lookup(term_uses(posts, KEY), model.terms, "term").groupBy(KEY).agg(F.array(*likelihoods).alias("fit"))
+    priors = F.lit([row.posts for row in categories])
+    scores = F.zip_with(priors, F.coalesce("fit", F.array()), lambda posts, fit: F.log(posts) + F.zeroifnull(fit))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    predicted = F.element_at(F.lit([row.category for row in categories]), best).alias("predicted_category")
+    return listed.join(evidence, KEY, "left").withColumn("scores", scores).select(*listed.columns, predicted)
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

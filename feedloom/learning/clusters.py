@@ -11,11 +11,8 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.values import on_the_globe
 from feedloom.operators.joins import versions
-from feedloom.workspace import Scratch
 
 _DEGREES = ("latitude", "longitude")
-# Rows over which the weight of all cells is spread, beyond one row per cell.
-_SPREAD_ROWS = 200_000
 
 Centre = tuple[float, float]
 
@@ -25,31 +22,22 @@ def post_points(raw_geo: DataFrame) -> DataFrame:
     return versions(raw_geo.where(on_the_globe(*map(F.col, _DEGREES))), *_DEGREES)
 
 
-def fit_centres(points: DataFrame, count: int = 20, cell_degrees: float = 0.25, seed: int = 7) -> list[Centre]:
+def fit_centres(points: DataFrame, count: int = 20, passes: int = 20, seed: int = 7) -> list[Centre]:
     """`count` centres near which the points lie; fewer only if there are fewer different positions.
 
-    The points are read once, into the centroid and weight of each cell of a grid. K-means then
-    iterates over the cells, whose number does not grow with the data.
+    K-means runs over all points at every size, from starting centres that are drawn in parallel.
     """
-    cell = [F.floor(F.col(name) / cell_degrees).alias(f"{name}_cell") for name in _DEGREES]
-    weight = F.count("*").alias("weight")
-    with Scratch(points.sparkSession) as scratch:
-        cells = scratch.save(points.groupBy(*cell).agg(*(F.avg(name).alias(name) for name in _DEGREES), weight))
-        occupied, total = cells.agg(F.count("*"), F.sum("weight")).first()
-        if occupied <= count:
-            cells = scratch.save(points.groupBy(*_DEGREES).agg(weight))
-            if cells.count() <= count:
-                return sorted(map(tuple, cells.select(*_DEGREES).collect()))
-
-        # The choice of starting centres ignores weights, so a heavy cell is given as many lighter rows.
-        copies = F.ceil(F.col("weight") * min(1.0, _SPREAD_ROWS / total))
-        spread = cells.repartition(points.sparkSession.sparkContext.defaultParallelism, *_DEGREES).select(
-            array_to_vector(F.array(*_DEGREES)).alias("features"),
-            (F.col("weight") / copies).alias("weight"),
-            F.explode(F.sequence(F.lit(1), copies)),
-        )
-        model = KMeans(k=count, weightCol="weight", tol=cell_degrees / 5, seed=seed).fit(spread)
-    return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+    if points.isEmpty():
+        return []
+    vectors = points.select(array_to_vector(F.array(*_DEGREES)).alias("features"))
+    model = KMeans(k=count, maxIter=passes, initSteps=4, tol=0.01, seed=seed).fit(vectors)
+    centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+
+    # With few different positions the draw can miss some. The points that lie farthest off become centres too.
+    offset = F.hypot(*(F.col(name) - F.col(f"centre_{name}") for name in _DEGREES))
+    while len(centres) < count and (far := assign(points, centres).where(offset > 1e-12).sort(-offset).first()):
+        centres.append((far.latitude, far.longitude))
+    return centres
 
 
 def assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:

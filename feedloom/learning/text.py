@@ -1,55 +1,30 @@
-"""A post's title, description and tags as the terms that text models read."""
+"""A post's titles, descriptions and tags as the terms that text models read."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.entities import KEY
 from feedloom.functions.values import tags
-from feedloom.operators.joins import keyed
-from feedloom.operators.ranking import most_then_smallest
+from feedloom.operators.joins import keyed, lookup, versions
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def post_terms(pins: DataFrame) -> DataFrame:
-    """One row per post: its smallest `category`, and its words and `#`-marked tags as `terms`.
+    """One row per different text of a post: its words and `#`-marked tags as `terms`.
 
-    Where a post's rows disagree, each text is taken from the row in which it is longest.
+    All rows of a post carry its smallest `category`. They are not merged, as a post can have very many.
     """
-
-    def fullest(name: str) -> Column:
-        return F.max(F.struct(F.length(name), name))[name].alias(name)
-
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(_WORD), 0)
     marked = F.transform(tags(F.lower(F.coalesce("tag_list", F.lit("")))), lambda tag: F.concat(F.lit("#"), tag))
-    return (
-        keyed(pins)
-        .groupBy(KEY)
-        .agg(F.min("category").alias("category"), *map(fullest, ("title", "description", "tag_list")))
-        .select(KEY, "category", F.concat(words, marked).alias("terms"))
-    )
+    categories = keyed(pins).groupBy(KEY).agg(F.min("category").alias("category"))
+    texts = lookup(versions(pins, "title", "description", "tag_list"), categories)
+    return texts.select(KEY, "category", F.concat(words, marked).alias("terms"))
 
 
-def fit_vocabulary(
-    posts: DataFrame, size: int, min_posts: int = 1, max_posts: float = math.inf
-) -> CountVectorizerModel:
-    """A counter of the `size` most widespread terms among those on `min_posts` to `max_posts` posts.
-
-    It turns `terms` into `features`. Fitting MLlib's own counter would cache every post's terms.
-    """
-    widespread = (
-        posts.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("posts"))
-        .where(F.col("posts").between(min_posts, max_posts))
-        .orderBy(*most_then_smallest("posts", "term"))
-        .limit(size)
-    )
-    # Models need at least one feature, and the empty term never occurs.
-    vocabulary = [row.term for row in widespread.collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+def term_uses(posts: DataFrame, *columns: str) -> DataFrame:
+    """How many `uses` each `term` has among the rows of `post_terms` that agree in `columns`."""
+    used = posts.select(*columns, F.explode("terms").alias("term"))
+    return used.groupBy(*columns, "term").agg(F.count("*").alias("uses"))

@@ -1,50 +1,70 @@
 """Discover themes in the posts' text with latent Dirichlet allocation.
 
 The model never sees a category, and there are far fewer themes than categories, so each theme
-gathers the vocabulary that several categories have in common.
+gathers the vocabulary that several categories have in common. Every pass reads every post, and every
+term counts: terms are hashed into a fixed number of features, and filler merely weighs little.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom.entities import KEY
-from feedloom.learning.text import fit_vocabulary
-from feedloom.workspace import materialize
+from feedloom.workspace import Scratch, materialize
 
-# A term on a larger share of the posts than this is filler and says nothing about a theme.
-_MAX_TERM_SHARE = 0.1
-# The updates together read as many posts as there are, and more where that would leave too few for each.
-_MIN_POSTS_PER_UPDATE = 3_000
 _TERMS_PER_THEME = 8
 
 
 def discover_themes(
-    posts: DataFrame, count: int = 8, vocabulary_size: int = 2**16, updates: int = 20, seed: int = 7
+    posts: DataFrame, count: int = 8, features: int = 2**16, passes: int = 8, seed: int = 7
 ) -> DataFrame:
     """One row per post of `post_terms` and theme: the theme's `share` of the post, and its `top_terms`.
 
-    A post's shares sum to 1. They are equal if the post has no term of the vocabulary.
+    A post's shares sum to 1. They are equal if the post has no term.
     """
-    total = posts.count()
-    vectorizer = fit_vocabulary(posts, vocabulary_size, min_posts=2, max_posts=_MAX_TERM_SHARE * total)
-    vocabulary = vectorizer.vocabulary
-    if len(vocabulary) < count:
-        return _as_shares(posts.withColumn("mix", F.array_repeat(F.lit(0.0), count)), [""] * count)
+    listed = posts.select(KEY, "category").distinct()
+    terms = posts.select(KEY, F.explode("terms").alias("term"))
+    terms = terms.withColumn("feature", F.pmod(F.hash("term"), F.lit(features)))
+    with Scratch(posts.sparkSession) as scratch:
+        vectors = scratch.save(_weighted_features(terms, listed.count(), features))
+        if vectors.isEmpty():
+            return _as_shares(listed.withColumn("mix", F.lit(None).cast("array<double>")), [""] * count)
+        # With the whole data in every update, the updates need hardly be damped.
+        whole_passes = {"subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.1}
+        model = LDA(k=count, maxIter=passes, seed=seed, **whole_passes).fit(vectors)
+        mixed = model.transform(vectors).select(KEY, vector_to_array("topicDistribution").alias("mix"))
+        return materialize(_as_shares(listed.join(mixed, KEY, "left"), _names(model, terms)), "themes")
 
-    counted = materialize(vectorizer.transform(posts).drop("terms"), "term_counts")
-    batch_share = min(1.0, max(1 / updates, _MIN_POSTS_PER_UPDATE / total))
-    model = LDA(k=count, maxIter=updates, subsamplingRate=batch_share, learningOffset=4.0, seed=seed).fit(counted)
-    described = sorted(model.describeTopics(_TERMS_PER_THEME).collect())
-    names = [", ".join(vocabulary[term] for term in theme.termIndices) for theme in described]
-    return _as_shares(model.transform(counted).withColumn("mix", vector_to_array("topicDistribution")), names)
+
+def _weighted_features(terms: DataFrame, total_posts: int, size: int) -> DataFrame:
+    """Each post's features, weighted by their rarity. However many rows a post has, it has at most `size`."""
+    present = terms.select(KEY, "feature").distinct()
+    rarity = present.groupBy("feature").agg(F.log((total_posts + 1) / F.count("*")).alias("weight"))
+    entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
+    weighted = present.join(F.broadcast(rarity), "feature")
+    return weighted.groupBy(KEY).agg(_sparse_vector(size, entries["feature"], entries["weight"]).alias("features"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector from columns, but it can read one from JSON."""
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _names(model: LDAModel, terms: DataFrame) -> list[str]:
+    """Each theme's heaviest features, spelled as the most used term of each."""
+    themes = [theme.termIndices for theme in sorted(model.describeTopics(_TERMS_PER_THEME).collect())]
+    uses = terms.where(F.col("feature").isin(sum(themes, []))).groupBy("feature", "term").count()
+    spelling = dict(uses.groupBy("feature").agg(F.max(F.struct("count", "term"))["term"]).collect())
+    return [", ".join(spelling[feature] for feature in theme if feature in spelling) for theme in themes]
 
 
 def _as_shares(mixed: DataFrame, names: list[str]) -> DataFrame:
-    share = F.when(F.array_max("mix") > 0, F.col("weight")).otherwise(1 / len(names))
-    return mixed.select(KEY, "category", "mix", F.posexplode_outer("mix").alias("theme", "weight")).select(
-        KEY, "category", "theme", share.alias("share"), F.get(F.lit(names), "theme").alias("top_terms")
-    )
+    shares = F.coalesce("mix", F.array_repeat(F.lit(1 / len(names)), len(names)))
+    listed = mixed.select(KEY, "category", F.posexplode(shares).alias("theme", "share"))
+    return listed.withColumn("top_terms", F.get(F.lit(names), "theme"))

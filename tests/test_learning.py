@@ -40,6 +40,20 @@ def test_a_saved_classifier_labels_later_pins_and_has_not_seen_the_test_posts(sp
     assert (labels[11], labels[12]) == ("art", "tea") and labels[5] != "hidden"
 
 
+def test_the_terms_of_all_a_posts_different_rows_count(spark):
+    pins = spark.createDataFrame([(1, "tea", None, None, "a,b")] * 2 + [(1, None, None, None, "z")], TEXT_COLUMNS)
+    assert_same_rows(post_terms(pins), [(1, "tea", ["#a", "#b"]), (1, "tea", ["#z"])])
+
+
+def test_the_rarest_terms_of_a_large_vocabulary_count(spark):
+    """Each of 100,000 tags is on one training post, and a thousand of them also on a test post."""
+    labelled = ["string(id % 2) AS category", "'' AS title", "'' AS description", "string(id) AS tag_list"]
+    pins = spark.range(100_000).selectExpr("5 * id + 1 AS ind", *labelled)
+    pins = pins.union(spark.range(0, 100_000, 99).selectExpr("5 * id AS ind", *labelled))
+    posts = classifier.with_split(post_terms(pins))
+    assert classifier.accuracy(classifier.predict(classifier.train(posts), posts)).first().accuracy == 1
+
+
 def test_nothing_is_predicted_without_training_posts(spark):
     posts = classifier.with_split(post_terms(spark.createDataFrame([(5, "tea", "a", "b", "c")], TEXT_COLUMNS)))
     assert rows_of(classifier.predict(classifier.train(posts), posts)) == [(5, "tea", "test", None)]
@@ -92,7 +106,7 @@ def test_clusters_are_tight_and_every_point_has_its_nearest_centre(spark, data_f
 
 @pytest.mark.parametrize("positions", [0, 3, 20, 21, 200])
 def test_there_are_fewer_centres_only_if_there_are_fewer_positions(spark, positions):
-    """All positions lie in one cell of the grid, and the first holds most of the points."""
+    """All positions lie very close together, and the first holds most of the points."""
     rows = [(place * 1e-4, 0.0) for place in range(positions)]
     points = spark.createDataFrame(rows + rows[:1] * 1000, "latitude double, longitude double")
     assigned = clusters.assign(points, clusters.fit_centres(points))
