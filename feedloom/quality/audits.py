@@ -15,6 +15,7 @@ from feedloom.entities import ENTITIES, GEO, KEY, PIN, USER, Entity
 from feedloom.functions.hashes import checksum
 from feedloom.operators.cleaning import stack_entities, with_common_key
 from feedloom.operators.joins import keyed, lookup, tally
+from feedloom.operators.periods import with_neighbours
 from feedloom.workspace import materialize
 
 Tables = Mapping[Entity, DataFrame]
@@ -99,24 +100,28 @@ def route_parity(batch: Tables, stream: Tables) -> DataFrame:
 def arrival_gaps(arrivals: Tables, limits: Sequence[int] = GAP_LIMITS) -> DataFrame:
     """How long streamed pins wait for their location and their user, to choose a join's tolerance by.
 
-    `arrivals` have a key and `arrived_at`. A post's gap to a `partner` lies between the first arrivals of
-    the two records. Posts are counted under the first of `limits` that their gap is `within_minutes`, or
-    under null if the partner took longer or never came. `joined_share` is the share of all pins that a
-    tolerance of that many minutes would match.
+    `arrivals` have a key and `arrived_at`. As in the stream joins, every copy of a pin is judged alone, by
+    its gap to the nearest record of the `partner`. It is counted under the first of `limits` that the gap
+    is `within_minutes`, or under null if the partner took longer or never came. `joined_share` is the share
+    of all keyed pin records that a tolerance of that many minutes would match.
     """
+    partners, at = [GEO.name, USER.name], F.unix_micros("arrived_at")
     stacked = stack_entities({entity: rows.select(entity.key, "arrived_at") for entity, rows in arrivals.items()})
-    firsts = keyed(stacked).groupBy(KEY).agg(
-        *(F.min(F.when(F.col("entity") == e.name, F.unix_micros("arrived_at"))).alias(e.name) for e in ENTITIES)
+    instants = keyed(stacked).groupBy(KEY, "arrived_at").agg(
+        F.count_if(F.col("entity") == PIN.name).alias("pins"),
+        *(F.min(F.when(F.col("entity") == name, at)).alias(name) for name in partners),
     )
-    minutes = F.abs(F.col("partner_at") - F.col(PIN.name)) / _MICROS_PER_MINUTE
-    within = F.coalesce(*(F.when(minutes <= limit, limit) for limit in limits)).alias("within_minutes")
-    partner = Window.partitionBy("partner")
-    share = F.sum("posts").over(partner.orderBy(F.asc_nulls_last("within_minutes"))) / F.sum("posts").over(partner)
+    gaps = [F.least(at - F.col(name), at - F.col(f"{name}_before"), F.col(f"{name}_after") - at) for name in partners]
+    within = F.coalesce(*(F.when(F.col("gap") <= limit * _MICROS_PER_MINUTE, limit) for limit in limits))
+    partner, counted = Window.partitionBy("partner"), F.sum("pin_records")
+    share = counted.over(partner.orderBy(F.asc_nulls_last("within_minutes"))) / counted.over(partner)
     return (
-        firsts.dropna(subset=PIN.name)
-        .unpivot(PIN.name, [GEO.name, USER.name], "partner", "partner_at")
-        .groupBy("partner", within)
-        .agg(F.count("*").alias("posts"))
+        with_neighbours(materialize(instants, "arrivals"), KEY, "arrived_at", partners)
+        .where("pins > 0")
+        .select("pins", *(gap.alias(name) for gap, name in zip(gaps, partners)))
+        .unpivot("pins", partners, "partner", "gap")
+        .groupBy("partner", within.alias("within_minutes"))
+        .agg(F.sum("pins").alias("pin_records"))
         .withColumn("joined_share", F.when(F.isnotnull("within_minutes"), share))
     )
 

@@ -62,9 +62,10 @@ def _gaps(partner: Entity) -> str:
     return f"""SELECT '{partner.name}' AS partner,
             list_min([m FOR m IN [1, 10, 60, 360, 1440, 10080] IF gap <= m * 60000000::BIGINT]) AS within_minutes
         FROM (
-            SELECT abs(epoch_us(min(p.arrived_at)) - epoch_us(min(o.arrived_at))) AS gap
-            FROM {streamed(PIN)} p LEFT JOIN {streamed(partner)} o ON o.ind = p."index"
-            WHERE p."index" IS NOT NULL GROUP BY p."index"
+            SELECT min(abs(epoch_us(p.arrived_at) - epoch_us(o.arrived_at))) AS gap
+            FROM (SELECT *, row_number() OVER () AS pin_row FROM {streamed(PIN)}) p
+            LEFT JOIN {streamed(partner)} o ON o.ind = p."index"
+            WHERE p."index" IS NOT NULL GROUP BY p.pin_row
         )"""
 
 
@@ -75,7 +76,7 @@ BATCH_STREAM_PARITY = _for_each_entity(_parity)
 
 STREAM_ARRIVAL_GAPS = f"""
 WITH gaps AS ({_gaps(GEO)} UNION ALL {_gaps(USER)})
-SELECT partner, within_minutes, count(*) AS posts,
+SELECT partner, within_minutes, count(*) AS pin_records,
        (SELECT nullif(count(*) FILTER (o.within_minutes <= g.within_minutes), 0) / count(*)
         FROM gaps o WHERE o.partner = g.partner) AS joined_share
 FROM gaps g GROUP BY partner, within_minutes"""
