@@ -10,6 +10,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,11 @@ from feedloom.entities import DEFAULT_FEED, ENTITIES, GEO, PIN, USER, Entity
 from feedloom.operators.cleaning import clean_user
 from feedloom.plans.daily import refresh_reports
 from feedloom.plans.incremental import CategoryCountsReport, LocationTable
-from feedloom.plans.routes import extract_source_tables, source_table
+from feedloom.plans.routes import extract_source_tables, run_batch_route, run_stream_route, source_table
 from feedloom.plans.sync import SyncedTable
 from feedloom.quality.validation import Screening
 from feedloom.reports.posts import Rules
+from feedloom.reports.standard import STANDARD_REPORTS
 from feedloom.session import build_session
 from feedloom.sources.database import Database
 from feedloom.sources.dataset import MESSAGE_SCHEMA, STREAM_RECORD_SCHEMA
@@ -30,9 +32,10 @@ from feedloom.sources.generations import Generations
 from feedloom.sources.landing import LandingZone
 from feedloom.sources.streams import DELIVERY_COLUMNS, publish_to_streams, read_records
 from feedloom.sources.tables import Warehouse
-from feedloom.sources.topics import publish_to_topics
+from feedloom.sources.topics import publish_to_topics, published_messages
 from feedloom.streaming import compaction, ingest, live, matching, quarantine, replays, windows
 from feedloom.streaming.job import StreamJob, wait_for
+from feedloom.workspace import temporary_results
 
 # Jobs that run one query per stream, and jobs that run one query over the streams listed.
 _SIDE_BY_SIDE_JOBS = {"ingest": ingest.start_ingest, "screen": quarantine.start_screening}
@@ -47,13 +50,16 @@ _SINGLE_JOBS = {
     "trending": (windows.start_trending, [PIN]),
     "sessions": (windows.start_sessions, [PIN]),
 }
+# Jobs that append to a named table. The others keep numbered Parquet folders.
+_NAMED_TABLE_JOBS = ("ingest", "dedupe", "join", "unmatched", "sessions")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("feedloom").setLevel(logging.INFO)
-    args.run(args)
+    with nullcontext() if args.run is _list else temporary_results(_session(args)):
+        args.run(args)
 
 
 def _list(args: Namespace) -> None:
@@ -80,20 +86,30 @@ def _extract(args: Namespace) -> None:
 
 def _publish(args: Namespace) -> None:
     """Send the extracted source rows to their topics or streams."""
-    spark, destination = _session(args), Endpoint(args.format, args.path, dict(args.option))
-    sources = {entity: _warehouse(args).read_location(spark, source_table(entity)) for entity in ENTITIES}
+    sources, destination = _sources(args, _warehouse(args)), Endpoint(args.format, args.path, dict(args.option))
     if args.route == "topics":
         publish_to_topics(sources, destination, args.feed)
     else:
         keys = {entity: entity.key for entity in ENTITIES} if args.partition_by_key else None
-        publish_to_streams(sources, destination, keys, args.feed)
+        publish_to_streams(sources, destination, keys, args.feed, args.key_column)
 
 
 def _land(args: Namespace) -> None:
-    """Unwrap a table of topic messages into the landing zone."""
+    """Unwrap topic messages into the landing zone."""
     _zone(args).land(_messages(args), args.partitions)
 
 
+def _batch_route(args: Namespace) -> None:
+    """Take the extracted source rows through topics and landed files to one report, in one go."""
+    run_batch_route(_session(args), _sources(args, Warehouse(args.source)), _warehouse(args), args.report)
+
+
+def _stream_route(args: Namespace) -> None:
+    """Publish the extracted source rows to file streams and ingest those, in one go."""
+    job = StreamJob(_session(args), _warehouse(args), args.checkpoints)
+    run_stream_route(_sources(args, Warehouse(args.source)), Endpoint("text", args.path), job, args.feed)
+
+
 def _validate(args: Namespace) -> None:
     """Sort the landed records into passed and quarantined ones."""
     zone = _zone(args)
@@ -142,10 +158,12 @@ def _compact(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Run a streaming job."""
+    if args.job not in _NAMED_TABLE_JOBS and (args.table_format != "parquet" or args.table_option):
+        raise SystemExit(f"feedloom: {args.job} keeps Parquet folders and takes no --table-format or --table-option")
     spark = _session(args)
     schema = STREAM_RECORD_SCHEMA if args.format == "parquet" else None
     source = Endpoint(args.format, args.path, dict(args.option), schema)
-    job = StreamJob(spark, _warehouse(args), args.checkpoints, args.interval)
+    job = StreamJob(spark, _warehouse(args), args.checkpoints, args.interval, args.disorder)
 
     def records(entity: Entity) -> DataFrame:
         stream = read_records(spark, source.named(entity.stream(args.feed)), args.enveloped)
@@ -168,7 +186,13 @@ def _zone(args: Namespace) -> LandingZone:
     return LandingZone(_session(args), args.landing, args.feed)
 
 
+def _sources(args: Namespace, extracted: Warehouse) -> dict[Entity, DataFrame]:
+    return {entity: extracted.read_location(_session(args), source_table(entity)) for entity in ENTITIES}
+
+
 def _messages(args: Namespace) -> DataFrame:
+    if args.published:
+        return published_messages(_session(args), Endpoint("text", args.published), feed=args.feed)
     return _session(args).read.schema(MESSAGE_SCHEMA).parquet(args.messages)
 
 
@@ -201,7 +225,9 @@ def _parser() -> ArgumentParser:
     tables.add_argument("--table-option", **repeatable)
 
     messages = ArgumentParser(add_help=False)
-    messages.add_argument("--messages", required=True, help="a Parquet table of topic messages")
+    origin = messages.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--messages", help="a Parquet table of the messages that a broker received")
+    origin.add_argument("--published", help="the folder that `publish topics` wrote to")
     target = ArgumentParser(add_help=False)
     target.add_argument("--table", required=True, help="the folder of the table that this job writes")
     upkeep = ArgumentParser(add_help=False, parents=[feed, target])
@@ -226,7 +252,7 @@ def _parser() -> ArgumentParser:
     extract = command("extract", _extract, tables)
     extract.add_argument("--url", required=True, help="the database's JDBC URL")
     extract.add_argument("--option", **repeatable, help="a JDBC option, such as user or password")
-    extract.add_argument("--quote", default='"', help="the database's quote character for identifiers")
+    extract.add_argument("--quote", help="the quote character for identifiers, if Spark does not know the database")
     extract.add_argument("--slices", type=int, default=8, help="connections per table")
     for entity in ENTITIES:
         extract.add_argument(f"--{entity.name}-table", default=source_table(entity))
@@ -234,6 +260,15 @@ def _parser() -> ArgumentParser:
     publish = command("publish", _publish, tables, connector)
     publish.add_argument("route", choices=["topics", "streams"])
     publish.add_argument("--partition-by-key", action="store_true", help="spread each stream by post key")
+    publish.add_argument("--key-column", help="the column in which the sink expects the key; Kafka's is known")
+
+    extracted = ArgumentParser(add_help=False, parents=[tables])
+    extracted.add_argument("--source", required=True, help="the folder of Parquet tables that `extract` wrote")
+    batch_route = command("batch-route", _batch_route, extracted)
+    batch_route.add_argument("--report", choices=STANDARD_REPORTS, default="top_posters_by_country")
+    stream_route = command("stream-route", _stream_route, extracted, feed)
+    stream_route.add_argument("--path", required=True, help="the folder of the streams")
+    stream_route.add_argument("--checkpoints", required=True, help="the folder for the job's checkpoints")
 
     command("land", _land, landing, messages).add_argument("--partitions", type=int, default=8)
     command("validate", _validate, landing, target)
@@ -251,6 +286,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=[*_SIDE_BY_SIDE_JOBS, *_SINGLE_JOBS])
     stream.add_argument("--checkpoints", required=True, help="the folder for the job's checkpoints")
     stream.add_argument("--interval", help="keep running, with a batch this often, such as '30 seconds'")
+    stream.add_argument("--disorder", default=StreamJob.disorder, help="how late a record may be before the job fails")
     stream.add_argument("--enveloped", action="store_true", help="the source holds whole messages, as publish writes")
 
     command("compact", _compact, tables, target).add_argument("--file-bytes", type=int, default=compaction.FILE_BYTES)

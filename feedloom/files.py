@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, located = hadoop_path(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, located = hadoop_path(spark, path)
     system.mkdirs(located)

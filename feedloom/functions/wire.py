@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType, TimestampType
@@ -9,7 +11,8 @@ from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType, T
 from feedloom.functions.times import format_timestamp
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_payload"
+# No sender can know this name, and so none can end a payload early with it.
+_END = f"_end_{uuid.uuid4().hex}"
 
 
 def payload_text(payload: Column) -> Column:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom import files
 from feedloom.entities import DEFAULT_FEED, GEO, KEY, PIN
@@ -19,6 +21,7 @@ from feedloom.functions.times import utc_date
 from feedloom.operators.cleaning import clean_geo, null_markers, stack_entities
 from feedloom.operators.joins import keyed, rows_touching, tally
 from feedloom.sources.generations import Generations
+from feedloom.sources.landing import not_among
 from feedloom.sources.tables import YEAR_COLUMN, with_post_year
 from feedloom.sources.topics import topic_records
 from feedloom.workspace import Scratch
@@ -71,44 +74,45 @@ class LocationTable:
 class CategoryCountsReport:
     """Joined rows per country and category, with how many of them topic messages have added.
 
-    Each load is first committed as narrow per-key tallies, which also record how far the messages
-    have been read. The report then catches up with the tallies one load at a time, so a stop at any
-    point neither loses a load nor counts it twice.
+    Each load is first committed as narrow per-key tallies, together with the ids of its messages. The
+    report then catches up with the tallies one load at a time, so a stop at any point neither loses a
+    load nor counts it twice. Every `compact_every` loads, the tallies so far are merged into one table
+    in key order, of which a load reads only its own range of keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: str = DEFAULT_FEED):
-        self._spark, self._feed = spark, feed
+    def __init__(self, spark: SparkSession, root: str, feed: str = DEFAULT_FEED, compact_every: int = 16):
+        self._spark, self._feed, self._compact_every = spark, feed, compact_every
         self._tallies = Generations(spark, f"{root}/tallies")
+        self._compacted = Generations(spark, f"{root}/compacted")
+        self._ledger = Generations(spark, f"{root}/applied_messages")
         self._report = Generations(spark, f"{root}/report")
 
     def create(self, raw_pin: DataFrame, raw_geo: DataFrame) -> None:
         """Start the report from the records that have already landed."""
-        self._apply(0, _labels(raw_pin, raw_geo), {"through": None})
+        self._apply(0, _labels(raw_pin, raw_geo), None)
 
     def read(self) -> DataFrame:
         return self._report.latest()
 
     def update(self, messages: DataFrame, days_per_load: int = 1) -> None:
-        """Apply the messages that come after the last one applied, in the order of arrival time and id."""
+        """Apply the messages whose ids have not been applied yet, however long ago they arrived."""
         self._catch_up()
-        first = self._tallies.next_number()
-        messages = messages.withColumn("position", F.array(F.unix_micros("arrived_at"), "message_id"))
-        if through := self._tallies.note(first - 1)["through"]:
-            # The first condition adds nothing to the second, but a scan can skip old files by it.
-            recent = F.col("arrived_at") >= F.timestamp_micros(F.lit(through[0]))
-            messages = messages.where(recent & (F.col("position") > F.lit(through)))
-        keep = ["arrived_at", "position"]
+        if applied := self._ledger.numbers():
+            messages = not_among(messages, self._ledger.read(*applied))
+        keep = ["arrived_at", "message_id"]
         pins = topic_records(messages, PIN, keep, [PIN.key, "category"], self._feed)
         places = topic_records(messages, GEO, keep, [GEO.key, "country"], self._feed)
-        arrivals = _labels(pins, places, utc_date(F.col("arrived_at")).alias("day"), "position")
+        arrivals = _labels(pins, places, utc_date(F.col("arrived_at")).alias("day"), "message_id")
 
         with Scratch(self._spark) as scratch:
-            arrivals = scratch.save(arrivals.sortWithinPartitions("day"))
-            loads = _loads(arrivals, days_per_load, F.max("position").alias("through"))
-            for number, (load, days) in enumerate(loads, start=first):
-                self._apply(number, load, {"through": days[-1].through, "rows": _rows(days)})
-
-    def _apply(self, number: int, labels: DataFrame, note: dict) -> None:
+            arrivals = scratch.save(keyed(arrivals).sortWithinPartitions("day"))
+            loads = _loads(arrivals, days_per_load, F.array(F.min(KEY), F.max(KEY)).alias("key_range"))
+            for number, (load, days) in enumerate(loads, start=self._tallies.next_number()):
+                keys = [key for day in days for key in day.key_range]
+                self._ledger.stage(number, load.select("message_id").distinct())
+                self._apply(number, load, {"rows": _rows(days), "keys": [min(keys), max(keys)]})
+
+    def _apply(self, number: int, labels: DataFrame, note: dict | None) -> None:
         self._tallies.commit(number, tally(labels, "entity", "label"), ["entity"], note)
         self._catch_up()
 
@@ -118,6 +122,8 @@ class CategoryCountsReport:
             return rows.groupBy("country", "category").agg(*sums)
 
         for number in range(self._report.next_number(), self._tallies.next_number()):
+            if number and not self._ledger.has(number):
+                self._ledger.publish(number, StructType().add("message_id", "long"))
             added = F.col("category_count") if number else F.lit(0)
             self._report.fold(number, self._new_pairs(number).withColumn("added_count", added), totals)
 
@@ -126,9 +132,23 @@ class CategoryCountsReport:
         load = self._tallies.read(number)
         if number == 0:
             return _pairs(load, load)
-        earlier = rows_touching(self._tallies.read(*range(number)), load, [KEY], self._tallies.note(number)["rows"])
+        note = self._tallies.note(number)
+        in_range = self._before(number).where(F.col(KEY).between(*note["keys"]))
+        earlier = rows_touching(in_range, load, [KEY], note["rows"])
         return _pairs(load, load.unionByName(earlier)).unionByName(_pairs(earlier, load))
 
+    def _before(self, number: int) -> DataFrame:
+        """The tallies of all loads before `number`. A compacted table has the number of the first load that it lacks."""
+        newest = self._compacted.numbers()[-1:]
+        loose = range(newest[0] if newest else 0, number)
+        parts = [table.read(*numbers) for table, numbers in ((self._compacted, newest), (self._tallies, loose)) if numbers]
+        tallies = reduce(DataFrame.unionByName, parts)
+        if len(loose) < self._compact_every:
+            return tallies
+        merged = tallies.groupBy(KEY, "entity", "label").agg(F.sum("copies").alias("copies"))
+        self._compacted.commit(number, merged.orderBy(KEY))
+        return self._compacted.read(number)
+
 
 def _absent(locations: DataFrame, held: DataFrame) -> DataFrame:
     """The locations that are not held. They are compared as structs, in which nulls equal each other."""

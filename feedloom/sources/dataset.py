@@ -12,8 +12,16 @@ Each is a file or a folder called `<table>.parquet`.
 
 from __future__ import annotations
 
+import math
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedloom import files
 from feedloom.entities import ENTITIES, Entity
 from feedloom.sources.endpoints import Endpoint
 from feedloom.sources.streams import read_records
@@ -49,14 +57,39 @@ def stream_records(spark: SparkSession, data_dir: str, entity: Entity) -> DataFr
     return spark.read.schema(STREAM_RECORD_SCHEMA).parquet(f"{data_dir}/stream_{entity.name}.parquet")
 
 
-def replayed_stream(spark: SparkSession, data_dir: str, entity: Entity, at_once: bool = False) -> DataFrame:
-    """A stream's capture as a stream again, in batches that the cluster can hold.
-
-    The files of a capture need not be in arrival order. Jobs with a watermark would take records from a
-    later file for late ones, so they must get the capture `at_once`.
-    """
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    options = {} if at_once else {"maxBytesPerTrigger": str(batch_bytes)}
+def replayed_stream(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """A stream's capture as a stream again, in batches that the cluster can hold and in no particular order."""
+    options = {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
     # A file stream takes a folder or a pattern but not a single file; the braces make a pattern.
     pattern = f"{data_dir}/{{stream_{entity.name}.parquet}}"
     return read_records(spark, Endpoint("parquet", pattern, options, STREAM_RECORD_SCHEMA))
+
+
+def replay_in_order(
+    spark: SparkSession, data_dir: str, entities: Sequence[Entity], folder: str
+) -> Iterator[tuple[list[DataFrame], bool]]:
+    """Deliver captures to streams in the new `folder`, in instalments that the cluster can hold.
+
+    The files of a capture need not be in arrival order, and a job with a watermark would take records from
+    a later file for late ones. So all captures are cut at the same arrival times. After each instalment
+    this yields the streams, and whether that was the last.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(files.size(spark, f"{data_dir}/stream_{entity.name}.parquet") for entity in entities)
+    ranges = cores * max(math.ceil(size / (_BATCH_BYTES_PER_CORE * cores)), 1)
+    captures = [stream_records(spark, data_dir, each).withColumn("entity", F.lit(each.name)) for each in entities]
+    in_order = reduce(DataFrame.union, captures).repartitionByRange(ranges, "arrived_at", "sequence_number")
+    in_order.write.parquet(f"{folder}/waiting", partitionBy="entity")
+
+    instalments = defaultdict(list)
+    for path in files.matching(spark, f"{folder}/waiting/entity=*/part-*"):
+        instalments[int(re.findall(r"/part-(\d+)", path)[-1]) // cores].append(path)
+    inboxes = [f"{folder}/entity={entity.name}" for entity in entities]
+    for inbox in inboxes:
+        files.make_folder(spark, inbox)
+    numbers = sorted(instalments) or [0]
+    for number in numbers:
+        for path in instalments[number]:
+            files.move(spark, path, "/".join([folder, *path.split("/")[-2:]]))
+        streams = [read_records(spark, Endpoint("parquet", inbox, schema=STREAM_RECORD_SCHEMA)) for inbox in inboxes]
+        yield streams, number == numbers[-1]

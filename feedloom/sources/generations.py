@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,12 @@ _MARKER = "_COMMITTED"
 
 @dataclass(frozen=True)
 class Generations:
+    """With `kept`, `fold` removes all but that many of the generations that this very object has written."""
+
     spark: SparkSession
     root: str
+    kept: int | None = None
+    _folded: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def path(self, number: int | str) -> str:
         return f"{self.root}/generation={number}"
@@ -58,8 +62,14 @@ class Generations:
 
     def fold(self, number: int, increment: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Commit what `combine` makes of the rows of `increment` and of the generation before `number`."""
+        if self.has(number):
+            return
         rows = increment.unionByName(self.read(number - 1).select(*increment.columns)) if number else increment
         self.commit(number, combine(rows))
+        self._folded.append(number)
+        while self.kept and len(self._folded) > self.kept:
+            system, superseded = files.hadoop_path(self.spark, self.path(self._folded.pop(0)))
+            system.delete(superseded, True)
 
     def note(self, number: int) -> Any:
         return self._description(number)["note"]

@@ -74,10 +74,10 @@ class LandingZone:
         loads = ledger.numbers()
         if loads:
             self._publish(loads[-1])
-            messages = _not_among(messages, ledger.read(*loads))
+            messages = not_among(messages, ledger.read(*loads))
         load = ledger.next_number()
         self._as_lines(messages, partitions).write.partitionBy("folder").mode("overwrite").text(self._staging(load))
-        ledger.commit(load, messages.select("message_id"))
+        ledger.commit(load, messages.select("message_id").distinct())
         self._publish(load)
 
     def _as_lines(self, messages: DataFrame, partitions: int) -> DataFrame:
@@ -119,8 +119,8 @@ class LandingZone:
         return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
-def _not_among(messages: DataFrame, landed: DataFrame) -> DataFrame:
-    """Leave out landed messages. Ids mostly rise, so little of the ledger is read and bodies rarely shuffle."""
+def not_among(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Leave out the messages in `ledger`. Ids mostly rise, so little of it is read and bodies rarely shuffle."""
     low, high = messages.agg(F.min("message_id"), F.max("message_id")).first()
-    overlap = landed.where(F.col("message_id").between(low, high))
+    overlap = ledger.where(F.col("message_id").between(low, high))
     return messages if overlap.isEmpty() else messages.join(overlap, "message_id", "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.entities import DEFAULT_FEED, Entity
@@ -17,13 +17,15 @@ from feedloom.sources.endpoints import Endpoint
 DELIVERY_COLUMNS = ("sequence_number", "arrived_at")
 
 # What Spark's Kafka and text sources call the columns of a record.
-BUILT_IN_COLUMNS = {"value": "data", "offset": "sequence_number", "timestamp": "arrived_at"}
+BUILT_IN_COLUMNS = {"value": "data", "timestamp": "arrived_at"}
+# The column by which a sink chooses a record's shard, for the formats that have one.
+KEY_COLUMNS = {"kafka": "key"}
 
 
 def stream_envelopes(
     rows: DataFrame, entity: Entity, partition_key: str | None = None, feed: str = DEFAULT_FEED
 ) -> DataFrame:
-    """One `value` per row: a message with `StreamName`, the row as `Data`, and `PartitionKey`.
+    """Per row its partition `key`, and as `value` a message with `StreamName`, the row as `Data`, and `PartitionKey`.
 
     By default a stream has one constant key, which keeps its order but sends it all to one shard.
     At volume, name a column such as the post key as `partition_key`; its nulls keep the constant.
@@ -36,7 +38,7 @@ def stream_envelopes(
         wire_record(rows.schema).alias("Data"),
         key.alias("PartitionKey"),
     )
-    return rows.select(encode_json(envelope).alias("value"))
+    return rows.select(key.alias("key"), encode_json(envelope).alias("value"))
 
 
 def publish_to_streams(
@@ -44,12 +46,18 @@ def publish_to_streams(
     destination: Endpoint,
     partition_keys: Mapping[Entity, str] | None = None,
     feed: str = DEFAULT_FEED,
+    key_column: str | None = None,
 ) -> None:
-    """Send every source row, uncleaned, to its entity's stream at `destination`."""
+    """Send every source row, uncleaned, to its entity's stream at `destination`.
+
+    The sink gets the partition key in `key_column`, which defaults to its format's entry in `KEY_COLUMNS`.
+    """
+    key_column = key_column or KEY_COLUMNS.get(destination.format)
+    routing = [F.col("key").alias(key_column)] if key_column else []
 
     def publish(entity: Entity) -> None:
         messages = stream_envelopes(sources[entity], entity, (partition_keys or {}).get(entity), feed)
-        destination.named(entity.stream(feed)).append(messages)
+        destination.named(entity.stream(feed)).append(messages.select(*routing, "value"))
 
     run_together(next(iter(sources.values())).sparkSession, publish, sources)
 
@@ -65,8 +73,16 @@ def read_records(
     """
     from_earliest = {"startingOffsets": "earliest"} if source.format == "kafka" else {}
     records = replace(source, options={**from_earliest, **source.options}).read_stream(spark)
+    if {"partition", "offset", "timestamp"} <= set(records.columns) and "sequence_number" not in records.columns:
+        records = records.withColumn("sequence_number", _across_partitions())
     renamed = {old: new for old, new in columns.items() if new not in records.columns}
     records = records.withColumnsRenamed(renamed)
     if enveloped:
         return records.withColumn("data", F.get_json_object(F.col("data").cast("string"), "$.Data").cast("binary"))
     return records
+
+
+def _across_partitions() -> Column:
+    """An offset is unique and ordered only within its partition. This number is both across a whole topic."""
+    digits = F.format_string("%d%05d%019d", F.unix_millis("timestamp"), "partition", "offset")
+    return digits.cast("decimal(38, 0)")

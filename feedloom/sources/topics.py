@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
@@ -16,6 +18,16 @@ from feedloom.sources.endpoints import Endpoint
 
 _ELEMENT = StructType([StructField("value", TEXT)])
 
+# Spark's parser rewrites what it passes on as text: fractions go through a double, and a string loses its
+# quotes, so that one which holds JSON looks like an object. Both are marked before the parse, with text
+# that no sender can know, and the marks are taken out of the records afterwards.
+_MARK = uuid.uuid4().hex
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_BRACE = r"\{|\\u007[bB]"
+_UP_TO_JSON_STRING = rf'\G((?:[^"]++|"(?!{_BRACE}){_REST_OF_STRING})*+")((?={_BRACE}){_REST_OF_STRING})'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING}|-?\d++(?![.eE]))*+)({_NUMBER})'
+
 
 def topic_envelopes(rows: DataFrame) -> DataFrame:
     """One `value` per row: the message `{"records": [{"value": <row>}]}`."""
@@ -32,27 +44,50 @@ def publish_to_topics(sources: Mapping[Entity, DataFrame], destination: Endpoint
     run_together(next(iter(sources.values())).sparkSession, publish, sources)
 
 
+def published_messages(
+    spark: SparkSession, topics: Endpoint, entities: Iterable[Entity] = ENTITIES, feed: str = DEFAULT_FEED
+) -> DataFrame:
+    """The files that `publish_to_topics` wrote, with what a broker would add: an id, the topic and an arrival time.
+
+    A file is delivered whole, so its messages share one id, which stays the same whenever it is read.
+    """
+
+    def messages(topic: str) -> DataFrame:
+        return topics.named(topic).read(spark).select(
+            F.xxhash64(F.lit(topic), "_metadata.file_name").alias("message_id"),
+            F.lit(topic).alias("topic"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("value").alias("body"),
+        )
+
+    return reduce(DataFrame.union, (messages(entity.topic(feed)) for entity in entities))
+
+
 def with_records(messages: DataFrame, feed: str = DEFAULT_FEED) -> DataFrame:
     """Add `records`: the JSON text of each object at `records[].value` in a message's `body`.
 
-    The list is empty or null for a broken body, and for a topic that is not one of the feed's.
+    Numbers keep their digits. The list is empty or null for a broken body, and for a topic that is not
+    one of the feed's.
     """
     body = F.when(F.col("topic").isin([entity.topic(feed) for entity in ENTITIES]), F.col("body"))
+    marked = F.regexp_replace(body, _UP_TO_FRACTION, f'$1"<{_MARK}$2>{_MARK}"')
+    marked = F.regexp_replace(marked, _UP_TO_JSON_STRING, f"$1={_MARK}$2")
+
+    def value_of(element: Column) -> Column:
+        return F.when(element.startswith("{"), F.from_json(element, _ELEMENT)["value"])
+
+    def unmarked(record: Column) -> Column:
+        for mark in (f'"<{_MARK}', f'>{_MARK}"', f"={_MARK}"):
+            record = F.replace(record, F.lit(mark))
+        return record
+
     # One parse serves a list of objects. A list with anything else in it is read element by element.
     values = F.coalesce(
-        decode_object(body, _envelope(_ELEMENT))["records"]["value"],
-        F.transform(decode_object(body, _envelope(TEXT))["records"], lambda text: F.from_json(text, _ELEMENT)["value"]),
+        decode_object(F.col("_marked"), _envelope(_ELEMENT))["records"]["value"],
+        F.transform(decode_object(F.col("_marked"), _envelope(TEXT))["records"], value_of),
     )
-    # As text, an object looks like a string that holds JSON. The few bodies that may have such a
-    # string are parsed once more, as a variant, which keeps the difference.
-    shapes = F.try_variant_get(F.try_parse_json(body), "$.records", "array<struct<value: struct<>>>")
-    may_hold_json = body.contains('"{') | body.contains('"\\u007')
-
-    def is_object(text: Column, position: Column) -> Column:
-        return text.startswith("{") & (F.isnull("_shapes") | F.get("_shapes", position)["value"].isNotNull())
-
-    checked = messages.withColumn("_shapes", F.when(may_hold_json, shapes))
-    return checked.withColumn("records", F.filter(values, is_object)).drop("_shapes")
+    records = F.transform(F.filter(values, lambda value: value.startswith("{")), unmarked)
+    return messages.withColumn("_marked", marked).withColumn("records", records).drop("_marked")
 
 
 def record_texts(messages: DataFrame, feed: str = DEFAULT_FEED) -> DataFrame:

@@ -16,11 +16,13 @@ from feedloom import files
 from feedloom.session import is_local, overridden, shuffle_partitions
 from feedloom.sources.generations import Generations
 from feedloom.sources.tables import Warehouse
+from feedloom.workspace import unique_name
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 END_OF_STREAM = datetime(9999, 1, 1, tzinfo=UTC)
 
+_ARRIVALS = "arrivals"
 _ONE_START_AT_A_TIME = threading.Lock()
 # Used wherever the session does not say otherwise.
 _STATE_SETTINGS = {
@@ -34,13 +36,18 @@ _STATE_SETTINGS = {
 }
 
 
+class LateRecords(RuntimeError):
+    """A source delivered records after the job had closed the results that they belong to."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Where a job keeps its tables and checkpoints, and how it runs.
 
     With an `interval` such as `"30 seconds"` it runs until stopped; without, it works off what has
     arrived and ends. `disorder` is how far behind the newest arrival time a source may deliver a
-    record. `state_partitions` is fixed by a job's first run and defaults to the shuffle partitions.
+    record; a later one makes `wait_for` fail. `state_partitions` is fixed by a job's first run and
+    defaults to the shuffle partitions. A run keeps the last `kept_versions` of a report that it wrote.
     """
 
     spark: SparkSession
@@ -49,6 +56,7 @@ class StreamJob:
     interval: str | None = None
     disorder: str = "10 minutes"
     state_partitions: int | None = None
+    kept_versions: int = 100
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, **settings) -> StreamJob:
@@ -103,7 +111,9 @@ class StreamJob:
 
     def generations(self, name: str) -> Generations:
         """A table for `each_batch` to write, one generation per batch."""
-        return Generations(self.spark, self.warehouse.location(name))
+        if (self.warehouse.format, dict(self.warehouse.options)) != ("parquet", {}):
+            raise ValueError(f"{name} is kept as numbered Parquet folders, and takes no other format or options")
+        return Generations(self.spark, self.warehouse.location(name), self.kept_versions)
 
     def clocked(self, records: DataFrame) -> DataFrame:
         """`records` with a watermark on their arrival time, which heartbeats move on as well.
@@ -112,7 +122,8 @@ class StreamJob:
         """
         files.make_folder(self.spark, self._heartbeats)
         heartbeats = self.spark.readStream.schema("arrived_at timestamp").parquet(self._heartbeats)
-        return records.unionByName(heartbeats, allowMissingColumns=True).withWatermark("arrived_at", self.disorder)
+        watched = records.observe(unique_name(_ARRIVALS), F.min(F.unix_millis("arrived_at")).alias("earliest"))
+        return watched.unionByName(heartbeats, allowMissingColumns=True).withWatermark("arrived_at", self.disorder)
 
     def heartbeat(self, time: datetime) -> None:
         """Declare that the job's next batch brings the last records that arrived before `time`.
@@ -159,16 +170,30 @@ def all_or_none(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries have ended. If one fails or gets late records, stop them all and raise that."""
     try:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            for query in queries:
+                _refuse_late_records(query)
     finally:
         for query in queries:
             query.stop()
 
 
+def _refuse_late_records(query: StreamingQuery) -> None:
+    """Spark drops a record behind the watermark without a word, which would leave the results short."""
+    for batch in query.recentProgress:
+        earliest = [seen.earliest for name, seen in batch.observedMetrics.items() if name.startswith(_ARRIVALS)]
+        for arrival in (datetime.fromtimestamp(millis / 1000, UTC) for millis in earliest if millis is not None):
+            if arrival <= (closed := datetime.fromisoformat(batch.eventTime["watermark"])):
+                raise LateRecords(
+                    f"batch {batch.batchId} has records from {arrival} on, but results up to {closed} were closed "
+                    f"and may lack them; run the job anew with at least {closed - arrival} more disorder"
+                )
+
+
 def _require_together(spark: SparkSession, table: str, checkpoint: str) -> None:
     """Refuse a table without its checkpoint, and the reverse. Either would silently skip records."""
     has_rows = files.matching(spark, f"{table}/[^_.]*")

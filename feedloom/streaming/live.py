@@ -73,14 +73,15 @@ def start_punctuality(locations: DataFrame, job: StreamJob, tolerance: timedelta
     delay = F.unix_micros("arrived_at") - F.unix_micros("timestamp")
     timing = F.when(delay > allowed, "late").when(delay < -allowed, "future").otherwise("on_time")
     counts = {f"{kind}_count": (F.col("timing") == kind).cast("bigint") for kind in _TIMINGS}
+    report, side_table = job.generations(PUNCTUALITY), job.generations(MISTIMED_LOCATIONS)
 
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("post_date", "country").agg(*(F.sum(name).alias(name) for name in counts))
 
     def write(batch: DataFrame, number: int) -> None:
-        job.generations(MISTIMED_LOCATIONS).commit(number, batch.where(F.col("timing") != "on_time"))
+        side_table.commit(number, batch.where(F.col("timing") != "on_time"))
         dated = batch.withColumns({"post_date": utc_date(F.col("timestamp")), **counts})
-        job.generations(PUNCTUALITY).fold(number, dated.select("post_date", "country", *counts), totals)
+        report.fold(number, dated.select("post_date", "country", *counts), totals)
 
     timed = cleaned(locations, GEO, DELIVERY_COLUMNS).dropna(subset="timestamp")
     return job.each_batch(timed.withColumn("timing", timing), PUNCTUALITY, write, cache=True)

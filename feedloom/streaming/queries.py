@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.entities import ENTITIES, GEO, PIN, USER, Entity
 from feedloom.operators.cleaning import clean_pin
-from feedloom.sources.dataset import raw_records, replayed_stream
+from feedloom.sources.dataset import raw_records, replay_in_order, replayed_stream
 from feedloom.streaming import enrichment, ingest, live, matching, quarantine, replays, windows
 from feedloom.streaming.job import END_OF_STREAM, StreamJob, wait_for
+from feedloom.workspace import Scratch
 
 
 def _streams(spark: SparkSession, data_dir: str, *entities: Entity) -> dict[Entity, DataFrame]:
@@ -22,10 +23,13 @@ def _streams(spark: SparkSession, data_dir: str, *entities: Entity) -> dict[Enti
 def _run_to_the_end(
     spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *entities: Entity
 ) -> StreamJob:
-    """Run a job that goes by arrival time. A capture is complete, so nothing waits for later records."""
+    """Run a job that goes by arrival time. A capture is complete, so after it nothing waits for later records."""
     job = StreamJob.fresh(spark, "replay")
-    job.heartbeat(END_OF_STREAM)
-    wait_for(start(*(replayed_stream(spark, data_dir, entity, at_once=True) for entity in entities), job))
+    with Scratch(spark) as scratch:
+        for streams, is_last in replay_in_order(spark, data_dir, entities, scratch.folder):
+            if is_last:
+                job.heartbeat(END_OF_STREAM)
+            wait_for(start(*streams, job))
     return job
 
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,9 @@ from feedloom.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property, unlike a setting, belongs to one thread and to those that it starts for Spark.
+_RESULTS_FOLDER = "feedloom.results.folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may fall back to a temporary one."""
@@ -54,7 +59,21 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into a Parquet table, which later steps can prune and size exactly."""
-    return store(frame, new_folder(frame.sparkSession, label))
+    folder = frame.sparkSession.sparkContext.getLocalProperty(_RESULTS_FOLDER)
+    return store(frame, f"{folder}/{unique_name(label)}" if folder else new_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove all that `materialize` stores during the block when it ends. Wrap a whole job in this."""
+    context = spark.sparkContext
+    before = context.getLocalProperty(_RESULTS_FOLDER)
+    with Scratch(spark) as scratch:
+        context.setLocalProperty(_RESULTS_FOLDER, scratch.folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_RESULTS_FOLDER, before)
 
 
 class Scratch:
@@ -65,14 +84,14 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self.folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        system, folder = files.hadoop_path(self._spark, self._folder)
+        system, folder = files.hadoop_path(self._spark, self.folder)
         system.delete(folder, True)
 
     def save(self, frame: DataFrame) -> DataFrame:
-        return store(frame, f"{self._folder}/{unique_name('table')}")
+        return store(frame, f"{self.folder}/{unique_name('table')}")

@@ -1,6 +1,7 @@
 """The commands, chained as a scheduler would chain them."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -16,8 +17,9 @@ from feedloom.quality.validation import Screening
 from feedloom.reports.sql import TOP_CATEGORY_BY_COUNTRY
 from feedloom.sources.dataset import source_tables, stream_records
 from feedloom.sources.generations import Generations
+from feedloom.sources.landing import LandingZone
 from feedloom.streaming.sql import STREAM_TOP_POSTERS_BY_CATEGORY
-from feedloom.workspace import unique_name
+from feedloom.workspace import shared_folder, unique_name
 from tests.samples import message, worked_tables, write_folder
 from tests.support import assert_matches_sql, assert_same_rows, landed
 
@@ -59,6 +61,48 @@ def test_extract_publish_and_ingest(spark, data_folders, tables, tmp_path):
         main(["stream", "sessions", "--enveloped", "--checkpoints", f"{tmp_path}/checkpoints", *streams, *tables])
 
 
+@pytest.fixture
+def extracted(spark, data_folders, tmp_path):
+    for entity, rows in source_tables(spark, data_folders["small"]).items():
+        rows.write.parquet(f"{tmp_path}/tables/source_{entity.name}")
+    return f"{tmp_path}/tables"
+
+
+def test_publish_land_and_refresh(spark, data_folders, extracted, tables, tmp_path):
+    landing = ["--landing", f"{tmp_path}/landing"]
+    main(["publish", "topics", "--path", f"{tmp_path}/outbox", *tables])
+    for _ in range(2):
+        main(["land", "--published", f"{tmp_path}/outbox", *landing])
+    main(["refresh", *landing, *tables])
+
+    report = spark.read.parquet(f"{tmp_path}/tables/top_posters_by_country")
+    assert_matches_sql(report, sql.BATCH_PATH_END_TO_END, data_folders["small"])
+    assert LandingZone(spark, landing[1]).load(PIN).count() == spark.read.parquet(f"{extracted}/source_pin").count()
+
+
+def test_each_route_in_one_go(spark, data_folders, extracted, tables, tmp_path):
+    streams = ["--path", f"{tmp_path}/streams", "--checkpoints", f"{tmp_path}/checkpoints"]
+    main(["batch-route", "--source", extracted, *tables])
+    main(["stream-route", "--source", extracted, *streams, *tables])
+
+    report = spark.read.parquet(f"{tmp_path}/tables/top_posters_by_country")
+    assert_matches_sql(report, sql.BATCH_PATH_END_TO_END, data_folders["small"])
+    ingested = stack_entities({entity: spark.read.parquet(f"{tmp_path}/tables/{entity.name}") for entity in ENTITIES})
+    assert_matches_sql(ingested, sql.STREAM_PATH_END_TO_END, data_folders["small"])
+
+
+def test_a_command_leaves_no_intermediate_table_behind(spark, data_folders, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("feedloom/*"))
+    main(["query", "related_tags", "--data", data_folders["small"], "--out", f"{tmp_path}/out"])
+    assert set(shared.glob("feedloom/*")) == before and spark.read.parquet(f"{tmp_path}/out").count()
+
+
+def test_a_table_format_that_a_job_cannot_honour_is_refused(spark, tables, tmp_path):
+    with pytest.raises(SystemExit, match="--table-format"):
+        main(["stream", "upsert", "--table-format", "orc", "--checkpoints", f"{tmp_path}/checkpoints", *tables])
+
+
 def test_land_and_refresh(spark, tables, tmp_path):
     raw = worked_tables()
     sent = [message(n, 0, entity.topic("site"), raw[f"raw_{entity.name}"]) for n, entity in enumerate(ENTITIES)]

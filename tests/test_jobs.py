@@ -80,7 +80,7 @@ def test_a_merge_leaves_years_without_new_rows_untouched(spark, tmp_path):
 
 
 def test_the_updated_report_does_not_depend_on_where_loads_are_cut_or_stopped(spark, awkward, tmp_path):
-    report, messages = CategoryCountsReport(spark, str(tmp_path)), topic_messages(spark, awkward)
+    report, messages = CategoryCountsReport(spark, str(tmp_path), compact_every=2), topic_messages(spark, awkward)
     report.create(raw_records(spark, awkward, PIN), raw_records(spark, awkward, GEO))
     report.update(messages.where("message_id < 30"))
     for before_commit_of in (1, 2):
@@ -91,11 +91,13 @@ def test_the_updated_report_does_not_depend_on_where_loads_are_cut_or_stopped(sp
     assert_matches_sql(report.read(), sql.INCREMENTAL_REPORT_UPDATE, awkward)
 
 
-def test_messages_that_share_an_arrival_time_may_come_in_different_updates(spark, tmp_path):
+@pytest.mark.parametrize(("later_id", "minute"), [(6, 0), (4, -1)], ids=["at the same time", "stamped earlier"])
+def test_a_message_that_comes_in_a_later_update_counts_once(spark, tmp_path, later_id, minute):
     report = CategoryCountsReport(spark, f"{tmp_path}/report")
     empty = raw_tables(spark, write_folder(tmp_path, {}))
     report.create(empty[PIN], empty[GEO])
-    sent = [message(1, 0, "feed.pin", [{"index": 1, "category": "art"}]), message(2, 0, "feed.geo", [{"ind": 1}])]
+    sent = [message(5, 0, "feed.pin", [{"index": 1, "category": "art"}])]
+    sent.append(message(later_id, minute, "feed.geo", [{"ind": 1}]))
     for arrived in (sent[:1], sent, sent):
         report.update(spark.createDataFrame(arrived, MESSAGE_SCHEMA))
     assert rows_of(report.read()) == [(None, "art", 1, 1)]

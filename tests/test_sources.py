@@ -14,13 +14,14 @@ from feedloom import files
 from feedloom.entities import ENTITIES, GEO, PIN, USER
 from feedloom.operators.cleaning import clean_geo
 from feedloom.operators.queries import encode_json
+from feedloom.quality.profile import schema_drift
 from feedloom.sources import queries
 from feedloom.sources.database import Database, read_table
 from feedloom.sources.dataset import MESSAGE_SCHEMA, raw_records, source_rows, topic_messages
 from feedloom.sources.endpoints import Endpoint
 from feedloom.sources.generations import Generations
 from feedloom.sources.landing import LandingZone
-from feedloom.sources.streams import stream_envelopes
+from feedloom.sources.streams import publish_to_streams
 from feedloom.sources.tables import YEAR_COLUMN, Warehouse, with_post_year, years_of
 from feedloom.sources.topics import publish_to_topics, record_texts
 from feedloom.workspace import unique_name
@@ -89,10 +90,11 @@ def test_encoded_records_give_back_the_source_rows(spark, data_folders):
     assert_same_rows(with_canonical_json(encode_json(spark, data_folders["awkward"])), expected)
 
 
-def test_a_column_can_be_the_partition_key(spark):
+def test_a_column_can_be_the_partition_key_and_reaches_the_sink(spark, tmp_path):
     rows = spark.createDataFrame([(1, "Arn"), (2, None)], "ind bigint, country string")
-    sent = rows_of(stream_envelopes(rows, GEO, partition_key="country"))
-    assert [json.loads(text)["PartitionKey"] for (text,) in sent] == ["Arn", "geo-partition"]
+    publish_to_streams({GEO: rows}, Endpoint("parquet", str(tmp_path)), {GEO: "country"}, key_column="shard_key")
+    sent = sorted(rows_of(spark.read.parquet(f"{tmp_path}/{GEO.stream()}").select("shard_key", "value")))
+    assert [(key, json.loads(text)["PartitionKey"]) for key, text in sent] == [("Arn",) * 2, ("geo-partition",) * 2]
 
 
 def test_the_destination_sets_format_and_options(spark, data_folders, tmp_path):
@@ -130,6 +132,29 @@ def test_unwrapping_agrees_with_the_standard_library(spark, bodies):
     assert_same_rows(with_canonical_json(record_texts(messages).select("message_id", "record")), expected)
 
 
+def test_only_objects_land_and_numbers_keep_their_digits(spark):
+    exact = r'{"a":12345678901234567.5,"b":[1e400,-0.10,2],"c":"{1.5, \"x\"","{":" {"}'
+    bodies = {
+        '{"records":[{"value":' + exact + "}]}": [exact],
+        '{"records":[7,{"value":' + exact + "}]}": [exact],
+        r'{"x":1,"x":2,"records":[{"value":"{\"ind\":2}"},{"value":{"ind":3}}]}': ['{"ind":3}'],
+        r'{"x":1,"x":2,"records":[{"value":"{oops\nsecond line"},{"value":"\u007b}"}]}': [],
+        r'{"records":["{\"value\":{}}","\n{\"value\":{}}"]}': [],
+        '{"records":[{"value":{1.5:2}}]}': [],
+        '{"records":[{"value":{"a":01.5}}]}': [],
+        '{"records":[{"value":{}}]},{"_end_of_payload":true}': [],
+        '{"records":[{"value":{"long":"' + r"\"" * 200_000 + '"}}]}': ['{"long":"' + r"\"" * 200_000 + '"}'],
+    }
+    sent = spark.createDataFrame([message(n, 0, "feed.geo", body) for n, body in enumerate(bodies)], MESSAGE_SCHEMA)
+    expected = [(number, record) for number, records in enumerate(bodies.values()) for record in records]
+    assert_same_rows(record_texts(sent).select("message_id", "record"), expected)
+
+
+def test_a_number_beyond_any_double_is_still_a_number(spark):
+    sent = spark.createDataFrame([message(1, 0, "feed.geo", '{"records":[{"value":{"a":1e400}}]}')], MESSAGE_SCHEMA)
+    assert rows_of(schema_drift(sent).select("field_name", "json_type")) == [("a", "number")]
+
+
 def test_landing_again_adds_only_new_messages(spark, data_folders, tmp_path):
     messages, zone = topic_messages(spark, data_folders["awkward"]), LandingZone(spark, str(tmp_path))
     for delivered in ("message_id BETWEEN 100 AND 200", "message_id < 150", "true", "true"):
@@ -200,6 +225,11 @@ def test_tables_with_too_few_keys_to_slice(spark, database, keys):
     assert_same_rows(read_table(spark, database, "few", "ind", slices=4), rows)
 
 
+def test_identifiers_are_quoted_as_the_database_expects(spark):
+    databases = [Database("jdbc:mysql://host/db"), Database("jdbc:postgresql://host/db"), Database("jdbc:x", quote="'")]
+    assert [database.quoted(spark, "index") for database in databases] == ["`index`", '"index"', "'index'"]
+
+
 def test_connection_settings_stay_out_of_logs():
     # These credentials are made up for the test.
     assert "secret" not in repr(Database("jdbc:mysql://host/db?password=secret", {"password": "secret"}))

@@ -3,14 +3,17 @@
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from feedloom import files
 from feedloom.entities import ENTITIES, GEO, PIN, USER
 from feedloom.operators.cleaning import clean_pin
+from feedloom.quality.queries import stream_arrival_gaps
 from feedloom.sources import dataset
 from feedloom.sources.dataset import STREAM_RECORD_SCHEMA, raw_records
 from feedloom.sources.endpoints import Endpoint
@@ -29,7 +32,7 @@ from feedloom.streaming import (
     sql,
     windows,
 )
-from feedloom.streaming.job import END_OF_STREAM, StreamJob, wait_for
+from feedloom.streaming.job import END_OF_STREAM, LateRecords, StreamJob, wait_for
 from tests.samples import SCHEMAS, STREAM_START, stream_record
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, stopped_at
 
@@ -281,13 +284,80 @@ def test_starting_a_job_leaves_the_session_settings_alone(feed):
     assert feed.spark.conf.getAll == before
 
 
-@pytest.mark.parametrize("name", ["stream_upsert_latest_pin", "stream_poster_sessions"])
-def test_a_capture_may_be_a_folder_of_files_in_any_order(spark, data_folders, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(dataset, "_BATCH_BYTES_PER_CORE", 1)
-    records = dataset.stream_records(spark, data_folders["awkward"], PIN)
-    records.repartition(3, "sequence_number").write.parquet(f"{tmp_path}/stream_pin.parquet")
-    result = getattr(queries, name)(spark, str(tmp_path))
-    assert_matches_sql(result, getattr(sql, name.upper()), data_folders["awkward"])
+@pytest.fixture
+def interleaved(spark, data_folders, tmp_path, monkeypatch):
+    """Captures whose files each span the whole time, and batches that hold less than the pins alone."""
+    for entity in ENTITIES:
+        records = dataset.stream_records(spark, data_folders["awkward"], entity)
+        records.repartition(3, "sequence_number").write.parquet(f"{tmp_path}/stream_{entity.name}.parquet")
+    batch_bytes = 0.7 * files.size(spark, f"{tmp_path}/stream_pin.parquet")
+    monkeypatch.setattr(dataset, "_BATCH_BYTES_PER_CORE", int(batch_bytes / spark.sparkContext.defaultParallelism))
+    return str(tmp_path)
+
+
+def test_a_capture_may_be_a_folder_of_files_in_any_order(spark, data_folders, interleaved):
+    result = queries.stream_upsert_latest_pin(spark, interleaved)
+    assert_matches_sql(result, sql.STREAM_UPSERT_LATEST_PIN, data_folders["awkward"])
+
+
+@pytest.mark.parametrize("name", ["join_posts", "unmatched_pins", "trending_categories", "poster_sessions"])
+def test_jobs_with_a_watermark_get_such_a_capture_in_several_ordered_batches(spark, data_folders, interleaved, name):
+    with patch.object(queries, "wait_for", wraps=wait_for) as runs:
+        result = getattr(queries, f"stream_{name}")(spark, interleaved)
+    assert runs.call_count > 1
+    assert_matches_sql(result, getattr(sql, f"STREAM_{name.upper()}"), data_folders["awkward"])
+
+
+@pytest.mark.parametrize("name", ["join", "unmatched", "sessions", "trending"])
+def test_a_record_behind_the_watermark_fails_the_job(feed, name):
+    start = (APPENDING_JOBS | COMMITTING_JOBS)[name][0]
+    for entity in ENTITIES:
+        feed.send(entity, [stream_record(1, 500, {entity.key: 1})])
+    wait_for(start(feed))
+    feed.send(PIN, [stream_record(2, 100, {"index": 1, "poster_name": "ann", "category": "art"})])
+    with pytest.raises(LateRecords, match="6:30:00 more disorder"):
+        wait_for(start(feed))
+
+
+def test_enough_disorder_keeps_such_a_record(feed):
+    job = replace(feed.job, disorder="7 hours")
+    for number, minute in enumerate((500, 100)):
+        feed.send(PIN, [stream_record(number, minute, {"poster_name": "ann"})])
+        if number:
+            job.heartbeat(END_OF_STREAM)
+        wait_for(windows.start_sessions(feed[PIN], job))
+    assert job.table(windows.SESSIONS).count() == 2
+
+
+def test_arrival_gaps_foretell_what_the_join_matches(spark, data_folders):
+    gaps = stream_arrival_gaps(spark, data_folders["medium"]).where("partner = 'geo'").collect()
+    beyond_the_hour = sum(row.pin_records for row in gaps if (row.within_minutes or 61) > 60)
+    assert beyond_the_hour == queries.stream_unmatched_pins(spark, data_folders["medium"]).count()
+
+
+def test_the_latest_record_wins_although_another_partition_has_higher_offsets(feed):
+    layout = "partition int, offset bigint, timestamp timestamp, value string"
+    sent = [
+        (0, 900, STREAM_START, '{"index": 1, "title": "old"}'),
+        (1, 5, STREAM_START + timedelta(seconds=1), '{"index": 1, "title": "newer"}'),
+        (1, 6, STREAM_START + timedelta(seconds=1), '{"index": 1, "title": "newest"}'),
+    ]
+    feed.spark.createDataFrame(sent, layout).write.parquet(f"{feed.folder}/topic")
+    records = read_records(feed.spark, Endpoint("parquet", f"{feed.folder}/topic", schema=layout))
+    wait_for(replays.start_upsert(records, feed.job))
+    assert rows_of(replays.latest_pins(feed.job).select("title")) == [("newest",)]
+
+
+def test_a_run_removes_only_its_own_superseded_reports(feed):
+    job = replace(feed.job, kept_versions=1)
+    one_by_one = Endpoint("parquet", f"{feed.folder}/pin", {"maxFilesPerTrigger": "1"}, STREAM_RECORD_SCHEMA)
+    for instalments in ([0], [1, 2]):
+        for number in instalments:
+            feed.send_instalment(number)
+        wait_for(live.start_leaderboard(read_records(feed.spark, one_by_one), job))
+    board = job.generations(live.LEADERBOARD)
+    assert board.numbers() == [0, 2]
+    assert_matches_sql(board.latest(), sql.STREAM_TOP_POSTERS_BY_CATEGORY, feed.data_dir)
 
 
 @pytest.fixture
