@@ -132,6 +132,15 @@ def row_keys(batch: pa.RecordBatch, rows: np.ndarray) -> Records:
     return {name: batch[name].to_numpy()[rows] for name in ROW_LAYOUT}
 
 
+def without_repeats(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    """Each batch with one row per row key, so that a row which is repeated very often does not flood its bucket."""
+    for batch in batches:
+        keys = [batch[name].to_numpy() for name in ROW_LAYOUT]
+        order = np.lexsort(keys)
+        heads, _ = arrays.runs(*(key[order] for key in keys))
+        yield batch if len(heads) == len(batch) else batch.take(order[heads])
+
+
 def by_row(records: Records) -> tuple[np.ndarray, Records]:
     """Records addressed so that those of one document meet."""
     return arrays.mix(records["doc"] ^ records["version"].astype(np.int64) << 32), records

@@ -192,7 +192,8 @@ def _sum_per_document(texts: DataFrame, words: DataFrame, common_from: float, sa
     common = texts.sparkSession.sparkContext.broadcast(words.where(is_common).select("word", *_SUMS).toArrow())
     sums = ", ".join(f"{name} double" for name in _SUMS)
     schema = f"doc_id bigint, held_out boolean, n_tokens bigint, {sums}, rare array<binary>"
-    partly = save(texts.mapInArrow(partial(_sum_common, common), schema).withColumn("row", F.monotonically_increasing_id()))
+    summed = texts.mapInArrow(partial(_sum_common, common), schema)
+    partly = save(summed.withColumn("row", F.monotonically_increasing_id()))
 
     rare = partly.select("row", F.explode("rare").alias("word")).join(words, "word")
     rest = rare.groupBy("row").agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias("rest"))

@@ -38,6 +38,7 @@ from feedloom.llm.buckets import (
     frequent_keys,
     row_keys,
     take,
+    without_repeats,
 )
 from feedloom.llm.corpus import ROW, ROW_SCHEMA, cut_spans, keyed_texts, stored_steps, total_bytes
 from feedloom.workspace import materialize
@@ -141,7 +142,7 @@ def _fragment_layout(length: int) -> dict[str, str]:
 
 def _runs_of(batches: arrays.Batches, length: int) -> Iterator[_Runs]:
     """The runs within the texts' `spans` if there is such a column, and else within the whole texts."""
-    for batch in arrays.sliced(batches):
+    for batch in arrays.sliced(without_repeats(batches)):
         data, offsets = arrays.flat_bytes(batch["text"])
         if "spans" in batch.schema.names:
             rows, _ = arrays.spread(batch["spans"].value_lengths().to_numpy())

@@ -15,7 +15,7 @@ from feedloom.llm.queries import BPE_RANKS
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import FEW_LARGE_EXAMPLES, assert_same_rows
 
-TRICKY = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "'s", "'LL", "'", "a", "É", "7", "½", "!", "漢"]
+TRICKY = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "'s", "'LL", *"'aÉ7½!漢"]
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,8 @@ from feedloom.llm import chat
 from tests.support import FEW_LARGE_EXAMPLES, final_plan
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
-HOSTILE = st.lists(st.sampled_from(["<s>", "</s>", "<image>", "&", "lt;", "amp;", "#10;", "\n", "\U0001f642"]), max_size=6)
+PIECES = ["<s>", "</s>", "<image>", "&", "lt;", "amp;", "#10;", "\n", "\U0001f642"]
+HOSTILE = st.lists(st.sampled_from(PIECES), max_size=6).map("".join)
 
 
 def formatted(spark, rows, **options):
@@ -25,10 +26,11 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         {"type": "audio", "uri": "purr.wav", "seconds": 1.5},
         {"type": "document", "uri": "cats.pdf", "pages": 2},
     ]
-    answered = [{"text": "Yes"}, None, {"type": "video", "uri": "v"}, {"type": "audio", "seconds": float("nan")}, {"text": "."}]
+    unmeasured = {"type": "audio", "seconds": float("nan")}
+    answered = [{"text": "Yes"}, None, {"type": "video", "uri": "v"}, unmeasured, {"text": "."}]
     part = ", ".join(f"{name}: {kind}" for name, kind in chat.PART_FIELDS.items())
     rows = [(1, 1, "assistant", answered, 0), (1, 0, "user", asked, 0), (1, 2, "user", None, 0)]
-    messages = spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts array<struct<{part}>>, start int")
+    messages = spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts array<struct<{part}>>, uri int")
 
     samples = chat.format_conversations(messages)
     (sample,) = samples.collect()
@@ -50,7 +52,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 
 @settings(FEW_LARGE_EXAMPLES, max_examples=4)
-@given(st.lists(st.tuples(st.just("assistant") | HOSTILE.map("".join), HOSTILE.map("".join)), min_size=60, max_size=60))
+@given(st.lists(st.tuples(st.just("assistant") | HOSTILE, HOSTILE), min_size=60, max_size=60))
 def test_any_turns_are_read_back_exactly(spark, turns):
     (sample,) = formatted(spark, [(1, number, *turn) for number, turn in enumerate(turns)][::-1]).collect()
     assert list(map(tuple, sample.turns)) == turns
@@ -59,7 +61,7 @@ def test_any_turns_are_read_back_exactly(spark, turns):
 
 def test_nulls_ties_repeats_and_a_long_text(spark):
     long = "é<" * 200_000
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), *((1, 5, "user", text) for text in "baa")]
     samples = formatted(spark, [*rows, (None, -1, "assistant", long)]).orderBy("conv_id", F.asc_nulls_last("sample"))
     assert [(row.conv_id, row.n_samples, list(map(tuple, row.turns)), row.loss) for row in samples.collect()] == [
         (None, 1, [("assistant", long)], long),

@@ -50,10 +50,11 @@ def test_what_counts_as_a_leak(spark, benchmark, max_broadcast_bytes):
 
 
 def test_only_the_contaminated_rows_of_an_id_go(spark, benchmark):
-    docs = documents(spark, [(1, RENAMED), (1, RENAMED), (1, "clean"), (None, ORIGINAL), (None, None), (2, "x"), (2, "x")])
+    clean = [(1, "clean"), (None, None), (2, "x"), (2, "x")]
+    docs = documents(spark, [(1, RENAMED), (1, RENAMED), (None, ORIGINAL), *clean])
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), [(1, "clean"), (None, None), (2, "x"), (2, "x")])
+    assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
 def test_empty_tables(spark, benchmark):

@@ -57,7 +57,8 @@ def test_scores_are_sums_over_all_segmentations(spark, common_words):
     model = trained_once(text for doc_id, text in rows if (doc_id or 0) > 0)
     scores = score_documents(documents(spark, rows), Pieces.of(MASSES), F.col("doc_id") < 0, 1, common_words)
     expected = [
-        (doc_id, (doc_id or 0) <= 0, log10_likelihood(text, model), log10_likelihood(text, PRIOR)) for doc_id, text in rows
+        (doc_id, (doc_id or 0) <= 0, log10_likelihood(text, model), log10_likelihood(text, PRIOR))
+        for doc_id, text in rows
     ]
     assert_same_rows(scores.select("doc_id", "held_out", "score", "vocabulary_score"), expected)
 

@@ -23,7 +23,9 @@ def test_a_new_shard_moves_little_between_the_others():
     assert sum(old != new and new != "shard-00050" for old, new in zip(before, after)) < 0.01 * len(before)
 
 
-@pytest.mark.parametrize(("shards", "size"), [({"a": 1}, 100), ({"a": 1}, 2**31 - 1), ({}, 7), ({"a": 0}, 7), ({"a": 8}, 7)])
+@pytest.mark.parametrize(
+    ("shards", "size"), [({"a": 1}, 100), ({"a": 1}, 2**31 - 1), ({}, 7), ({"a": 0}, 7), ({"a": 8}, 7)]
+)
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         fill_table(shards, size)

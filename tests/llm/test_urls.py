@@ -44,7 +44,8 @@ def test_the_classifier_recognises_unseen_hosts_and_paths(spark):
     examples = [example(number, name) for number, name in enumerate(sorted(set(words(900, "hosts"))))]
     training, held_out = examples[:600] + [(None, False), ("http://a.test/", None)], examples[600:]
     classifier = train_classifier(spark.createDataFrame(training, LABELLED), max_examples=400)
-    verdicts = dict(rows_of(judge_urls(pages(spark, [url for url, _ in held_out]), classifier).select("page_id", "verdict")))
+    judged = judge_urls(pages(spark, [url for url, _ in held_out]), classifier)
+    verdicts = dict(rows_of(judged.select("page_id", "verdict")))
     right = [(verdicts[number or None] == "block") == blocked for number, (_, blocked) in enumerate(held_out)]
     assert sum(right) >= 0.98 * len(right)
 
