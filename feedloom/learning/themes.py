@@ -52,7 +52,8 @@ def _weighted_features(terms: DataFrame, total_posts: int, size: int) -> DataFra
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds a sparse vector from columns, but it can read one from JSON."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 

@@ -138,11 +138,11 @@ class CategoryCountsReport:
         return _pairs(load, load.unionByName(earlier)).unionByName(_pairs(earlier, load))
 
     def _before(self, number: int) -> DataFrame:
-        """The tallies of all loads before `number`. A compacted table has the number of the first load that it lacks."""
+        """The tallies of all loads before `number`. A compacted table is numbered after the first that it lacks."""
         newest = self._compacted.numbers()[-1:]
         loose = range(newest[0] if newest else 0, number)
-        parts = [table.read(*numbers) for table, numbers in ((self._compacted, newest), (self._tallies, loose)) if numbers]
-        tallies = reduce(DataFrame.unionByName, parts)
+        parts = {self._compacted: newest, self._tallies: loose}
+        tallies = reduce(DataFrame.unionByName, (table.read(*numbers) for table, numbers in parts.items() if numbers))
         if len(loose) < self._compact_every:
             return tallies
         merged = tallies.groupBy(KEY, "entity", "label").agg(F.sum("copies").alias("copies"))

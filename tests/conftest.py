@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_folders(tmp_path_factory):
     """Two generated folders, and two that the tests build: one of awkward rows and one without any."""
-    generated = os.environ.get("TEST_DATA_DIR") or pytest.exit("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")
+    if not (generated := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return {
         "small": f"{generated}/sf0.001",
         "medium": f"{generated}/sf0.01",
