@@ -24,7 +24,7 @@ from feedloom.llm.corpus import Save
 from feedloom.session import shuffle_partitions
 
 PARCELS = "route int, size int, parcel binary"
-ROW_LAYOUT = {"doc": "i8", "version": "i4"}
+ROW_LAYOUT = {"doc": "i8", "version": "i8"}
 # Most keys that `frequent_keys` broadcasts, at 16 bytes each.
 MAX_FREQUENT_KEYS = 2**21
 
@@ -143,7 +143,7 @@ def without_repeats(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
 
 def by_row(records: Records) -> tuple[np.ndarray, Records]:
     """Records addressed so that those of one document meet."""
-    return arrays.mix(records["doc"] ^ records["version"].astype(np.int64) << 32), records
+    return arrays.mix(records["doc"] ^ records["version"]), records
 
 
 def frequent_keys(

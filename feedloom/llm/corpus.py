@@ -19,7 +19,7 @@ from feedloom.workspace import Scratch, materialize, unique_name
 
 # What a finding is filed under. Ids may be null or repeated, so they alone do not name a row.
 ROW = ["doc", "version"]
-ROW_SCHEMA = "doc bigint, version int"
+ROW_SCHEMA = "doc bigint, version bigint"
 # Most rows of a few fixed-width columns that are broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -46,7 +46,7 @@ def row_key() -> list[Column]:
     """`doc`, the id with nulls placed last, and `version`, which tells apart different texts under one id."""
     return [
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc"),
-        F.hash(text_or_empty()).alias("version"),
+        F.xxhash64(text_or_empty()).alias("version"),
     ]
 
 
@@ -63,6 +63,16 @@ def total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def for_packing(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Keyed texts whose row key is about to be copied into very many records, and their size in bytes.
+
+    Where no id repeats, versions tell nothing. They are then all zero, which compresses to nothing.
+    """
+    per_id = texts.groupBy("doc").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+    most_rows, size = per_id.agg(F.max("rows"), F.sum("bytes")).first()
+    return texts.withColumn("version", F.lit(0).cast("bigint")) if most_rows == 1 else texts, size or 0
+
+
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

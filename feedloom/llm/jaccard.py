@@ -29,10 +29,10 @@ from feedloom.llm.corpus import (
     ROW_SCHEMA,
     Save,
     broadcast_if_small,
+    for_packing,
     keyed_texts,
     map_rows,
     stored_steps,
-    total_bytes,
     with_findings,
     without_rows,
 )
@@ -93,7 +93,8 @@ def keep_one_per_component(docs: DataFrame, **settings: int) -> DataFrame:
 
 def _profiles(texts: DataFrame, percent: int, words: int, crowd: int, save: Save) -> DataFrame:
     """Count every shingle's documents, tell each document the ranks of those it shares, and order its set."""
-    spark, size = texts.sparkSession, total_bytes(texts)
+    spark = texts.sparkSession
+    texts, size = for_packing(texts.withColumn("whole_version", F.col("version")))
     frequent = frequent_keys(texts, partial(_all_shingles, words), save, crowd)
     there = buckets_for(spark, {**ROW_LAYOUT, "place": "u4", "check": "u4"}, size, _TEXT_PER_BUCKET)
     back = buckets_for(spark, {**ROW_LAYOUT, "place": "u4", "rank": "u8"}, size, _TEXT_PER_BUCKET)
@@ -264,7 +265,7 @@ def _describe(percent: int, words: int, frequent: Broadcast, batches: arrays.Bat
     for batch in arrays.sliced(batches):
         shingles, sizes = _shingle_sets(batch["text"], words)
         all_ranks = frequent_ranks[arrays.find(frequent_shingles, shingles)].view(np.int64)
-        columns = batch.select(["places", "ranks", "doc_id", *ROW]).to_pydict().values()
+        columns = batch.select(["places", "ranks", "doc_id", "doc", "whole_version"]).to_pydict().values()
         rows = []
         for (start, stop), places, ranks, *key in zip(pairwise(arrays.offsets_of(sizes).tolist()), *columns):
             own = all_ranks[start:stop]

@@ -40,7 +40,7 @@ from feedloom.llm.buckets import (
     take,
     without_repeats,
 )
-from feedloom.llm.corpus import ROW, ROW_SCHEMA, cut_spans, keyed_texts, stored_steps, total_bytes
+from feedloom.llm.corpus import ROW, ROW_SCHEMA, cut_spans, for_packing, keyed_texts, stored_steps
 from feedloom.workspace import materialize
 
 # Suffixes start in buckets of their first eight bytes, which compare as one integer.
@@ -75,8 +75,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, crowd: int = 2048) -> D
     """
     if not GRAM_BYTES <= min_bytes <= 400:
         raise ValueError(f"min_bytes must lie between {GRAM_BYTES} and 400")
-    spark, texts = docs.sparkSession, keyed_texts(docs)
-    size = total_bytes(texts)
+    spark = docs.sparkSession
+    texts, size = for_packing(keyed_texts(docs))
 
     def spans_from(rows: DataFrame, layout: dict[str, str], send: Callable, judge: Callable) -> DataFrame:
         """Group what `send` makes of `rows`, and gather the spans that `judge` finds in each bucket."""
