@@ -59,7 +59,7 @@ class Facts:
 
     @cached_property
     def _has_crowded_pins(self) -> bool:
-        """Whether some key has more pins than a label has values. That is much cheaper to learn than the tallies."""
+        """Whether any key has enough pins to need spreading. Asking that is much cheaper than measuring tallies."""
         return not tally(self._side(PIN)).where(F.col("copies") > _FEW_PINS).isEmpty()
 
     def _tally(self, entity: Entity, columns: Sequence[str]) -> DataFrame:
