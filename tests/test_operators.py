@@ -18,17 +18,11 @@ from feedloom.operators.ranking import number_rows, top_with_ties
 from feedloom.reports.tags import related_tags, tag_importance
 from feedloom.session import overridden
 from feedloom.workspace import materialize
-from tests.support import assert_same_rows, final_plan, rows_of, utc
+from tests.support import assert_same_rows, final_plan, lose_shuffle_output, rows_of, utc
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def lose_shuffle_output(spark):
-    """Make Spark forget all shuffle output, as it does with that of a lost executor."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 def three_sides(spark):
     """Key 0 is hot with few versions, key 1 is hot in one side only, and some keys are null or unmatched."""
     dice = random.Random(3)
