@@ -11,6 +11,7 @@ most of a family in linear work. Only pairs that still lie in different componen
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import sha256
@@ -48,8 +49,8 @@ _PROFILE = (
     "prefix array<struct<token: bigint, reach: bigint>>, shingles array<bigint>"
 )
 _TEXT_PER_BUCKET = 2**22
-# Pivots are tried again while the full join would compare more pairs than this per prefix token.
-_PAIRS_PER_POSTING = 8
+# Pivots are tried again while the full join could make more pairs than this per set, and each try halves them.
+_PAIRS_PER_SET = 32
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, shingle_words: int = 5, crowd: int = 1024) -> DataFrame:
@@ -108,24 +109,26 @@ def _profiles(texts: DataFrame, percent: int, words: int, crowd: int, save: Save
 def _components(sets: DataFrame, percent: int, save: Save) -> DataFrame:
     """The sets without their shingles, each with a `label` that exactly those of its component share."""
 
-    def merged(members: DataFrame, candidates: DataFrame) -> DataFrame | None:
-        """`members` with the labels of verified candidates made one; None if there are none."""
+    def merged(members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """`members` with the labels of verified candidates made one."""
         links = save(_verified(candidates, sets, percent))
         if links.isEmpty():
-            return None
+            return members
         renamed = connected_components(links).withColumnRenamed("node", "label")
         relabelled = lookup(members, renamed, "label", "left").withColumn("label", F.coalesce("component", "label"))
         return save(relabelled.drop("component"))
 
     members = sets.drop("shingles").withColumn("label", F.col("digest"))
+    affordable, pairs_before = _PAIRS_PER_SET * sets.count(), math.inf
     for attempt in count():
-        joined = merged(members, _pivot_pairs(members, attempt))
-        members = members if joined is None else joined
-        postings, is_cheap = _contested_postings(members, save)
-        if joined is None or is_cheap:
-            break
-    joined = merged(members, _open_pairs(members, postings))
-    return members if joined is None else joined
+        members = merged(members, _pivot_pairs(members, attempt))
+        cells = members.drop("digest").dropDuplicates(["group", "label"])
+        postings = save(cells.select("group", "label", "size", F.inline("prefix")))
+        facing = save(_facing_other_components(postings))
+        pairs = facing.agg(F.sum("partners")).first()[0] or 0
+        if pairs <= affordable or 2 * pairs > pairs_before:
+            return merged(members, _open_pairs(members, postings, facing)) if pairs else members
+        pairs_before = pairs
 
 
 def _member() -> Column:
@@ -153,37 +156,30 @@ def _pivot_pairs(members: DataFrame, attempt: int) -> DataFrame:
     return across.toDF("left", "right").union(within.select("member", "leader"))
 
 
-def _contested_postings(members: DataFrame, save: Save) -> tuple[DataFrame, bool]:
-    """The postings, per group and label, of tokens with several labels; and whether pairing them all is cheap."""
-    cells = members.drop("digest").dropDuplicates(["group", "label"])
-    postings = save(cells.select("group", "label", "size", F.inline("prefix")))
-    number, indexed = F.count("*").cast("double").alias("number"), F.count_if(_is_indexed()).alias("indexed")
-    pairs = F.sum("number") * F.sum("indexed") - F.sum(F.col("number") * F.col("indexed"))
-    camps = postings.groupBy("token", "label").agg(number, indexed)
-    contested = save(camps.groupBy("token").agg(pairs.alias("pairs")).where("pairs > 0"))
-    is_cheap = (contested.agg(F.sum("pairs")).first()[0] or 0) <= _PAIRS_PER_POSTING * postings.count()
-    return save(postings.join(contested, "token", "left_semi")), is_cheap
+def _indexed(postings: DataFrame) -> DataFrame:
+    """The postings that can be the smaller side of a link, which needs a still shorter prefix."""
+    return postings.where("reach >= size").withColumnRenamed("label", "other_label")
 
 
-def _is_indexed() -> Column:
-    """Whether a posting can be the smaller side of a link, which needs a still shorter prefix."""
-    return F.col("reach") >= F.col("size")
+def _can_link_to_smaller() -> Column:
+    return _can_link("other") & (F.col("other.size") <= F.col("size"))
 
 
-def _open_pairs(members: DataFrame, postings: DataFrame) -> DataFrame:
-    """The members of all group pairs that pass the filters and are not yet in one component.
+def _facing_other_components(postings: DataFrame) -> DataFrame:
+    """Each posting with every `other_label` that it may reach under its token, and how many `partners` have it.
 
-    A posting first meets one summary of each other component under its token, and then only the
-    postings of those that it can reach. So it is never compared with the many of its own component.
+    A posting meets just one summary of each component, so it is never compared with the many of its own.
     """
-    indexed = postings.where(_is_indexed()).withColumnRenamed("label", "other_label")
     bounds = F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("other")
-    camps = indexed.groupBy("token", "other_label").agg(bounds)
-    others = indexed.select("token", "other_label", F.struct("group", "size", "reach").alias("other"))
+    summaries = _indexed(postings).groupBy("token", "other_label").agg(bounds, F.count("*").alias("partners"))
+    facing = lookup(postings, summaries, "token").where("label <> other_label")
+    return facing.where(_can_link_to_smaller()).drop("other")
 
-    possible = _can_link("other") & (F.col("other.size") <= F.col("size"))
-    facing = lookup(postings, camps, "token").where((F.col("label") != F.col("other_label")) & possible)
-    met = lookup(facing.drop("other"), others, ["token", "other_label"]).where(possible)
+
+def _open_pairs(members: DataFrame, postings: DataFrame, facing: DataFrame) -> DataFrame:
+    """The members of all group pairs that pass the filters and are not yet in one component."""
+    others = _indexed(postings).select("token", "other_label", F.struct("group", "size", "reach").alias("other"))
+    met = lookup(facing, others, ["token", "other_label"]).where(_can_link_to_smaller())
     pairs = met.select("group", "label", F.col("other.group").alias("other_group"), "other_label").distinct()
     for side, cell in (("left", ["group", "label"]), ("right", ["other_group", "other_label"])):
         pairs = lookup(pairs, members.select("group", "label", _member()).toDF(*cell, side), cell)
@@ -255,8 +251,8 @@ def _ranks_per_document(buckets: Iterable[Records]) -> Iterator[pa.RecordBatch]:
         bucket = take(bucket, arrays.runs(*(bucket[name] for name in ("place", *ROW)))[0])
         heads, sizes = arrays.runs(*(bucket[name] for name in ROW))
         bounds = arrays.offsets_of(sizes)
-        cells = {f"{name}s": arrays.binaries(bucket[name], bounds * bucket[name].itemsize) for name in ("place", "rank")}
-        yield pa.record_batch(take(bucket, heads, ROW) | cells)
+        places, ranks = (arrays.binaries(bucket[name], bounds * bucket[name].itemsize) for name in ("place", "rank"))
+        yield pa.record_batch(take(bucket, heads, ROW) | {"places": places, "ranks": ranks})
 
 
 def _describe(percent: int, words: int, frequent: Broadcast, batches: arrays.Batches) -> Iterator[list[tuple]]:
