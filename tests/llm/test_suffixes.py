@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedloom.llm.suffixes import bucket_pointers, remove_repeats
+from feedloom.session import overridden
 from tests.llm.support import documents, edited, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, lose_shuffle_output
 
 
 def brute_force(rows, length):
@@ -59,5 +60,16 @@ def test_crowded_anchors_give_the_same_result(spark, length):
     assert_like_brute_force(spark, rows + odd_rows()[:-1], length, crowd=4)
 
 
+def test_the_result_is_whole_when_an_executor_is_lost_halfway(spark):
+    rows = [(n, edited(prose(80, n % 5), 3, n)) for n in range(100)]
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, shuffled):
+        result = remove_repeats(documents(spark, rows)).select("doc_id", "kept").rdd
+    early = spark.sparkContext.runJob(result, list, list(range(4)))
+    lose_shuffle_output(spark)
+    late = spark.sparkContext.runJob(result, list, list(range(4, 8)))
+    assert_same_rows(early + late, [(doc_id, kept) for doc_id, _, _, kept in brute_force(rows, 50)])
+
+
 def test_empty_table(spark):
     assert_like_brute_force(spark, [])
