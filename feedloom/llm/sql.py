@@ -2,6 +2,14 @@
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_PLACED_WORDS = "(SELECT row, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts)"
+
+
+def _gram(size: int) -> str:
+    """The word at a place and those after it; fewer than `size` near the end of a text."""
+    following = (f"lead(word, {step}) OVER (PARTITION BY row ORDER BY place)" for step in range(1, size))
+    return f"concat_ws(' ', word, {', '.join(following)})"
+
 
 # All of `lattice_scores` but the scores of the lattices.
 WORD_COUNT_SCORES = f"""
@@ -35,9 +43,7 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS body, regexp_extract_all(body, {_WORD}) AS words
     FROM documents
 ), windows AS (
-    SELECT row, unnest(range(1, len(words) - 1)) AS first,
-           unnest(list_transform(range(1, len(words) - 1), lambda i: array_to_string(words[i:i + 2], ' '))) AS three
-    FROM texts
+    SELECT row, place AS first, {_gram(3)} AS three FROM {_PLACED_WORDS} QUALIFY three LIKE '% % %'
 ), repeats AS (
     SELECT row, count(DISTINCT first + step) AS repeated
     FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY row, three) > 1), range(3) AS steps(step)
@@ -58,11 +64,7 @@ NEAR_DUPLICATES = f"""
 WITH RECURSIVE texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row, doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT row, unnest(
-        list_transform(range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))
-    ) AS shingle
-    FROM texts
-    WHERE len(words) > 0
+    SELECT DISTINCT row, {_gram(5)} AS shingle FROM {_PLACED_WORDS} QUALIFY place = 0 OR shingle LIKE '% % % % %'
 ), sizes AS (
     SELECT row, count(*) AS size FROM shingles GROUP BY row
 ), links AS MATERIALIZED (
