@@ -172,11 +172,14 @@ def all_or_none(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails or gets late records, stop them all and raise that."""
     try:
-        running = list(queries)
+        running, examined = list(queries), {}
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
             for query in queries:
-                _refuse_late_records(query)
+                latest = query.lastProgress
+                if latest and "watermark" in latest.eventTime and examined.get(query.runId) != latest.timestamp:
+                    examined[query.runId] = latest.timestamp
+                    _refuse_late_records(query)
     finally:
         for query in queries:
             query.stop()
