@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.entities import KEY
+from feedloom.session import shuffle_partitions
 from feedloom.workspace import Scratch, materialize
 
 _TERMS_PER_THEME = 8
@@ -46,7 +47,8 @@ def _weighted_features(terms: DataFrame, total_posts: int, size: int) -> DataFra
     present = terms.select(KEY, "feature").distinct()
     rarity = present.groupBy("feature").agg(F.log((total_posts + 1) / F.count("*")).alias("weight"))
     entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
-    weighted = present.join(F.broadcast(rarity), "feature")
+    # A post is few bytes but much work to fit, so Spark must not pack posts together by their size.
+    weighted = present.join(F.broadcast(rarity), "feature").repartition(shuffle_partitions(terms.sparkSession), KEY)
     return weighted.groupBy(KEY).agg(_sparse_vector(size, entries["feature"], entries["weight"]).alias("features"))
 
 
