@@ -37,7 +37,9 @@ def discover_themes(
             return _as_shares(listed.withColumn("mix", F.lit(None).cast("array<double>")), [""] * count)
         # With the whole data in every update, the updates need hardly be damped.
         whole_passes = {"subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.1}
-        model = LDA(k=count, maxIter=passes, seed=seed, **whole_passes).fit(vectors)
+        # Summed over so many features, the default prior would outweigh the posts and let one theme take all.
+        priors = {"topicConcentration": 0.01, "optimizeDocConcentration": False}
+        model = LDA(k=count, maxIter=passes, seed=seed, **whole_passes, **priors).fit(vectors)
         mixed = model.transform(vectors).select(KEY, vector_to_array("topicDistribution").alias("mix"))
         return materialize(_as_shares(listed.join(mixed, KEY, "left"), _names(model, terms)), "themes")
 

@@ -142,11 +142,12 @@ def test_regression_without_a_unique_or_useful_fit(spark, examples, expected):
     assert_same_rows(regression.fit_followers(posts, posts), [expected])
 
 
-def test_themes_are_found_across_categories(spark):
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_themes_are_found_across_categories(spark, seed):
     dice = np.random.default_rng(1)
     words = [[f"{theme}{number}" for number in range(60)] for theme in ("winter", "budget")]
     pins = [(key, f"category {key % 3}", " ".join(dice.choice(words[key % 2], 8)), "the", None) for key in range(600)]
-    mix = rows_of(themes.discover_themes(post_terms(spark.createDataFrame(pins, TEXT_COLUMNS)), count=2))
+    mix = rows_of(themes.discover_themes(post_terms(spark.createDataFrame(pins, TEXT_COLUMNS)), count=2, seed=seed))
 
     main = [(key % 2, terms[:6]) for key, _, _, share, terms in mix if share > 0.8]
     assert len(main) > 570 and set(main) == {(0, "winter"), (1, "budget")}
