@@ -4,8 +4,8 @@ Texts are split into words, and each word becomes one row per token position. A
 those rows to the merge table and contracts every word's leftmost pair of minimum rank, until no word
 has a pair left. Decoding joins ids to the vocabulary and aggregates their bytes in order.
 
-Text repeats its words, so a task sends only the different ones through SQL. Nothing is shuffled. DuckDB
-runs embedded, in memory and on one thread, and a task that is lost is simply run again.
+Text repeats its words, so a worker sends only those through SQL that it does not remember. Nothing is
+shuffled. DuckDB runs embedded, in memory and on one thread, and a lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -66,9 +66,9 @@ GROUP BY word
 ORDER BY word
 """
 
-_SLICE_BYTES = 2**23
-_BYTES_PER_QUERY = 2**18
-_REMEMBERED_WORDS = 1_000_000
+_IDS = pa.list_(pa.int32())
+_BYTES_PER_QUERY = 2**17
+_MEMO_BYTES, _MEMO_SLOTS = 2**24, 2**21
 # Contraction takes time in the square of a word's length, so longer words are encoded in windows.
 _WINDOW = 256
 
@@ -122,23 +122,25 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _in_tasks(rows: DataFrame, vocabulary: Vocabulary, work: Callable, schema: str) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    shared = rows.sparkSession.sparkContext.broadcast((tuple(vocabulary), {}))
     return rows.mapInArrow(partial(_with_codec, shared, work), f"doc_id bigint, {schema}")
 
 
-def _with_codec(vocabulary: Broadcast, work: Callable, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+def _with_codec(shared: Broadcast, work: Callable, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    # A worker keeps its copy of a broadcast from task to task, and so also the memos that it puts there.
+    vocabulary, memos = shared.value
     with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as connection:
-        yield from work(_Codec(connection, Vocabulary(*vocabulary.value)), batches)
+        yield from work(_Codec(connection, Vocabulary(*vocabulary), memos), batches)
 
 
 def _encoded(codec: _Codec, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.sliced(batches, limit=_SLICE_BYTES):
+    for batch in arrays.sliced(batches):
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])})
 
 
 def _decoded(codec: _Codec, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in arrays.portions(batch["ids"].value_lengths().to_numpy(), _SLICE_BYTES // 2):
+        for part in arrays.portions(batch["ids"].value_lengths().to_numpy(), arrays.SLICE_BYTES // 2):
             yield pa.record_batch({"doc_id": batch["doc_id"][part], "decoded": codec.decode(batch["ids"][part])})
 
 
@@ -147,55 +149,78 @@ def _encoded_and_decoded(codec: _Codec, batches: arrays.Batches) -> Iterator[pa.
         yield batch.append_column("decoded", codec.decode(batch["ids"]))
 
 
+class _Memo:
+    """The results of a function for the first keys that it gets, among which are all the common ones."""
+
+    def __init__(self, result: pa.DataType):
+        self._keys, self._results = pa.array([b""]), pa.nulls(1, result)
+        self._entry_of_slot = np.zeros(_MEMO_SLOTS, np.int32)
+
+    def apply(self, function: Callable[[pa.Array], pa.Array], keys: pa.Array) -> pa.Array:
+        """`function` of non-empty `keys`. It is called only for the different ones that are not remembered."""
+        numbered = keys.dictionary_encode()
+        data, offsets = arrays.flat_bytes(numbered.dictionary)
+        slots = (arrays.hash_ranges(data, offsets[:-1], offsets[1:]) % _MEMO_SLOTS).astype(np.intp)
+        entries = self._entry_of_slot[slots]
+        is_new = pc.not_equal(self._keys.take(entries), numbered.dictionary).to_numpy(zero_copy_only=False)
+        new = numbered.dictionary.filter(is_new)
+        computed = function(new)
+        results = _interleaved(is_new, self._results.take(entries[~is_new]), computed)
+
+        if self._keys.nbytes + self._results.nbytes < _MEMO_BYTES:
+            is_free = entries[is_new] == 0
+            self._entry_of_slot[slots[is_new][is_free]] = len(self._keys) + np.arange(is_free.sum())
+            self._keys = pa.concat_arrays([self._keys, new.filter(is_free)])
+            self._results = pa.concat_arrays([self._results, computed.filter(is_free)])
+        return results.take(numbered.indices)
+
+
 class _Codec:
-    """One task's database, and the words that the task has encoded so far."""
+    """One task's database."""
 
-    def __init__(self, connection: duckdb.DuckDBPyConnection, vocabulary: Vocabulary):
+    def __init__(self, connection: duckdb.DuckDBPyConnection, vocabulary: Vocabulary, memos: dict[str, _Memo]):
         connection.from_arrow(vocabulary.tokens).select("token, hex(bytes) AS hex").create("vocabulary")
         connection.from_arrow(vocabulary.merges).create("merges")
         spelled = dict(zip(*vocabulary.tokens.to_pydict().values()))
-        self._connection = connection
-        self._vocabulary = vocabulary
+        self._connection, self._vocabulary = connection, vocabulary
         self._lengths = {token: len(data) for token, data in spelled.items()}
         self._opens_word = np.array([spelled.get(token, b"").startswith(b" ") for token in range(max(spelled) + 1)])
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._forget()
+        self._pieces = memos.setdefault("pieces", _Memo(_IDS))
+        self._words = memos.setdefault("words", _Memo(_IDS))
+        self._spellings = memos.setdefault("spellings", _Memo(pa.binary()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Cut texts before each space that follows printable ASCII, which no match of the pattern looks across."""
         data, offsets = arrays.flat_bytes(texts)
         previous = np.roll(data, 1)
-        pieces, ends = _different_pieces(data, (data == 32) & (previous > 32) & (previous < 127), offsets)
-        spelled = pieces.dictionary.cast(pa.string()).to_pylist()
-        words = pa.array(map(self._split, spelled), pa.list_(pa.binary()), size=len(spelled))
-        ids_of_pieces = _regrouped(self._encode_words(words.values), words.offsets)
-        return _regrouped(ids_of_pieces.take(pieces.indices), ends)
+        pieces, ends = _cut(data, (data == 32) & (previous > 32) & (previous < 127), offsets)
+        return _regrouped(self._pieces.apply(self._encode_pieces, pieces), ends)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         tokens = ids.flatten().fill_null(-1).to_numpy()
         offsets = arrays.offsets_of(ids.value_lengths().to_numpy())
-        words, ends = _different_pieces(tokens, self._opens_word.take(tokens, mode="clip"), offsets)
-        spelled = _in_portions(self._spell, words.dictionary, pa.binary())
-        data, word_offsets = arrays.flat_bytes(spelled.take(words.indices))
+        words, ends = _cut(tokens, self._opens_word.take(tokens, mode="clip"), offsets)
+        spelled = self._spellings.apply(lambda new: _in_portions(self._spell, new, pa.binary()), words)
+        data, word_offsets = arrays.flat_bytes(spelled)
         return arrays.binaries(data, word_offsets[ends])
 
-    def _forget(self) -> None:
-        """Know only the words that are a token themselves, whether or not merges lead there."""
-        ids, self._known_words = (column.combine_chunks() for column in self._vocabulary.tokens)
-        self._known_ids = arrays.lists(np.ones(len(ids), int), ids)
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        split = regex.compile(SPLIT_PATTERN).findall
+        words, offsets = [], [0]
+        for piece in pieces.cast(pa.string()).to_numpy(zero_copy_only=False):
+            words += split(piece)
+            offsets.append(len(words))
+        return _regrouped(self._words.apply(self._encode_words, pa.array(words, pa.binary())), offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        if len(self._known_words) > _REMEMBERED_WORDS or self._known_words.nbytes > 2 * _SLICE_BYTES:
-            self._forget()
-        known = len(self._known_words)
-        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        new = numbered.dictionary[known:]
-        is_long = pc.binary_length(new).to_numpy() > _WINDOW
-        long_ids = pa.array([self._encode_long(word.as_py()) for word in new.filter(is_long)], self._known_ids.type)
-        short_first = pa.concat_arrays([self._contract(new.filter(~is_long)), long_ids])
-        new_ids = short_first.take(np.argsort(np.argsort(is_long, kind="stable"), kind="stable"))
-        self._known_words, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, new_ids])
-        return self._known_ids.take(numbered.indices[known:])
+        """A word that is a token is that token, whether or not merges lead there."""
+        whole = self._vocabulary.tokens["token"].take(pc.index_in(words, self._vocabulary.tokens["bytes"]))
+        needs_merges = whole.is_null().to_numpy()
+        tokens, words = whole.drop_null().combine_chunks(), words.filter(needs_merges)
+        is_long = pc.binary_length(words).to_numpy() > _WINDOW
+        long_ids = pa.array([self._encode_long(word.as_py()) for word in words.filter(is_long)], _IDS)
+        merged = _interleaved(is_long, self._contract(words.filter(~is_long)), long_ids)
+        return _interleaved(needs_merges, arrays.lists(np.ones(len(tokens), int), tokens), merged)
 
     def _encode_long(self, word: bytes) -> list[int]:
         """Encode overlapping windows, and splice each to what precedes it at a token that both have.
@@ -223,7 +248,7 @@ class _Codec:
         return [token for _, token in placed]
 
     def _contract(self, words: pa.Array) -> pa.Array:
-        return _in_portions(self._contract_together, words, pa.list_(pa.int32()))
+        return _in_portions(self._contract_together, words, _IDS)
 
     def _contract_together(self, words: pa.Array) -> pa.Array:
         data, offsets = arrays.flat_bytes(words)
@@ -243,15 +268,21 @@ class _Codec:
         return self._connection.sql(SPELL_WORDS).to_arrow_table()["bytes"].combine_chunks()
 
 
-def _different_pieces(values: np.ndarray, cut_before: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut rows into pieces. Return their bytes, dictionary-encoded, and the offsets of each row's pieces."""
+def _cut(values: np.ndarray, cut_before: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut rows into pieces. Return their bytes, and the offsets of each row's pieces."""
     cuts = np.append(cut_before, True)
     cuts[offsets] = True
     cuts = np.flatnonzero(cuts)
-    return arrays.binaries(values, cuts * values.itemsize).dictionary_encode(), np.searchsorted(cuts, offsets)
+    return arrays.binaries(values, cuts * values.itemsize), np.searchsorted(cuts, offsets)
+
+
+def _interleaved(is_second: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Put the results for two parts of an array back in its order."""
+    place = np.where(is_second, len(first) + np.cumsum(is_second), np.cumsum(~is_second)) - 1
+    return pa.concat_arrays([first, second]).take(place)
 
 
-def _regrouped(lists: pa.Array, offsets: np.ndarray | pa.Array) -> pa.Array:
+def _regrouped(lists: pa.Array, offsets: np.ndarray | list[int]) -> pa.Array:
     """Concatenate the lists between each two `offsets`."""
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
