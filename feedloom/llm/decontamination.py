@@ -54,12 +54,12 @@ def find_leaks(
 
     # A window that is mostly placeholders, such as a row of a table, is evidence only if it is verbatim.
     is_telling = 2 * F.size(F.filter("item_shape", _is_slot)) <= window
+    is_hit = (F.col("shape") == F.col("item_shape")) & (is_telling | ~F.exists(_bindings(), _is_changed))
     hits = (
         _windows(keyed_texts(docs).drop("doc_id"), window)
         .join(wanted, "hash")
-        .where(F.col("shape") == F.col("item_shape"))
-        .withColumn("bindings", _bindings())
-        .where(is_telling | ~F.exists("bindings", _is_changed))
+        # A filter would move into the join, and every window's tokens would be copied, not just those of matches.
+        .withColumn("bindings", F.explode(F.when(is_hit, F.array(_bindings()))))
         .select(*ROW, "item_id", "reading", "item_tokens", "position", "item_position", "bindings")
         .distinct()
     )
