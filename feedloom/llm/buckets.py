@@ -7,6 +7,7 @@ shuffles the cells like any other rows, and so also recovers them when an execut
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,7 @@ ROW_LAYOUT = {"doc": "i8", "version": "i8"}
 MAX_FREQUENT_KEYS = 2**21
 
 _LOT_BYTES = 2**25
+_BUCKETS_PER_TASK = 32
 _COUNTED_FROM = 4
 
 # Columns of equal length.
@@ -39,12 +41,13 @@ Records = dict[str, np.ndarray]
 class Buckets:
     """A grouping of records, whose columns have the NumPy types of `layout`, into `count` buckets.
 
-    Cells would be tiny if every task wrote to millions of buckets. Beyond `fan_out` buckets, records
-    therefore travel to a range of buckets first, and are packed again there.
+    The buckets are dealt out to `tasks` in turn. Cells would be tiny if every task wrote to millions of
+    buckets, so beyond `fan_out` records travel to a range of buckets first, and are packed again there.
     """
 
     layout: Mapping[str, str]
     count: int
+    tasks: int
     fan_out: int = 4096
 
     def pack(self, chunks: Iterable[tuple[np.ndarray, Records]]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +62,7 @@ class Buckets:
         for width in self._widths()[1:]:
             by_range = parcels.hint("rebalance", "route").sortWithinPartitions("route")
             parcels = by_range.mapInArrow(partial(self._relayed, width), PARCELS)
-        by_bucket = parcels.repartition("route").sortWithinPartitions("route")
+        by_bucket = parcels.repartitionById(self.tasks, "route").sortWithinPartitions("route")
         return by_bucket.mapInArrow(lambda batches: function(self._whole(batches)), schema)
 
     def _widths(self) -> list[int]:
@@ -103,8 +106,10 @@ class Buckets:
 
 
 def buckets_for(spark: SparkSession, layout: Mapping[str, str], size: int, per_bucket: int) -> Buckets:
-    """One bucket for every `per_bucket` of `size` bytes of text, and enough to load all partitions evenly."""
-    return Buckets(layout, max(size // per_bucket, 4 * shuffle_partitions(spark)))
+    """As few buckets as give each at most `per_bucket` of `size` bytes of text, and all tasks equally many."""
+    needed = size // per_bucket + 1
+    tasks = max(shuffle_partitions(spark), needed // _BUCKETS_PER_TASK)
+    return Buckets(layout, tasks * math.ceil(needed / tasks), tasks)
 
 
 def take(records: Records, rows: np.ndarray, names: Iterable[str] | None = None) -> Records:

@@ -20,7 +20,7 @@ def test_ranges_hash_alike_exactly_if_they_are_equal(texts):
 
 @pytest.mark.parametrize("fan_out", [4, 4096], ids=["three shuffles", "one shuffle"])
 def test_every_key_arrives_whole_in_one_bucket(spark, fan_out):
-    grouping = buckets.Buckets({"key": "i8", "value": "i4"}, 50, fan_out)
+    grouping = buckets.Buckets({"key": "i8", "value": "i4"}, 50, 8, fan_out)
 
     def send(batches):
         ids = (batch["id"].to_numpy() for batch in batches)
