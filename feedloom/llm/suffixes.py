@@ -127,8 +127,8 @@ def bucket_pointers(data: np.ndarray, room: np.ndarray, depth: int) -> np.ndarra
 
 
 def _anchor_bytes(length: int) -> int:
-    """About two fifths of a window: rare enough to sift well, and short enough to last for many windows."""
-    return 4 * max(length // 10, 1)
+    """About half a window: rare enough to sift well, and short enough to last for many windows."""
+    return 4 * max(length // 8, 1)
 
 
 def _fragment_bytes(length: int) -> int:
