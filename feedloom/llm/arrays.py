@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text that a task works on at a time. Its working arrays are some tens of times as large.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -46,6 +46,8 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def sliced(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `limit` bytes of `column`; a row is never divided."""
+    # Workers are reused, and Arrow's allocator holds on to what their earlier tasks have freed.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         for part in portions(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[part]

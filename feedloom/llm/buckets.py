@@ -87,6 +87,7 @@ class Buckets:
                 codec.compress(b"".join([column[start:stop].tobytes() for column in lot.values()]), asbytes=True)
                 for start, stop in zip(heads.tolist(), (heads + sizes).tolist())
             ]
+            lot.clear()
             yield pa.record_batch({"route": routes[heads].astype("i4"), "size": sizes.astype("i4"), "parcel": cells})
 
     def _opened(self, batches: arrays.Batches) -> Iterator[tuple[int, Records]]:
@@ -117,7 +118,8 @@ def take(records: Records, rows: np.ndarray, names: Iterable[str] | None = None)
 
 
 def concatenate(parts: list[Records]) -> Records:
-    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    """All records together. `parts` are emptied column by column, so that they are never held twice."""
+    return {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
 
 
 def lots(chunks: Iterable[Records]) -> Iterator[Records]:
