@@ -29,6 +29,10 @@ MAX_BROADCAST_BYTES = 2**20
 # A number with its separators, a name of up to four capitalised words, or any other word.
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,3}}|[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++){{0,8}}"
+# Eight or more words in a row, within one line, that all begin with a capital.
+_IN_WORD = r"[\p{L}\p{M}'’]"
+_TITLE_WORD = rf"\p{{Lu}}(?<!{_IN_WORD}.){_IN_WORD}*+"
+_TITLE_CASE = rf"{_TITLE_WORD}(?:[^\p{{L}}\n]++\p{{Lu}}{_IN_WORD}*+){{7,}}+"
 
 
 def find_leaks(
@@ -43,6 +47,7 @@ def find_leaks(
     A row has the document's row key, `item_id`, the token `position` in the document, `matched_tokens`,
     `item_tokens` and `changed_slots`. Consistent windows must cover `min_tokens` of the item, or all of
     a shorter one. Texts that are null or shorter than one `window` match nothing, on either side.
+    Capitals mark no names in a long stretch of title case, so a copy set that way must keep its names.
     """
     items = benchmark.select("item_id", text_or_empty().alias("text"))
     # A copy in one case throughout shows no names, so each item is also listed without them.
@@ -110,10 +115,18 @@ def template(values: Column) -> Column:
     return F.transform(values, canonical)
 
 
+def _without_title_case(text: Column) -> Column:
+    """`text` with its stretches of title case in lower case. They would otherwise be read as a row of names."""
+    between, stretches = F.split(text, _TITLE_CASE), F.regexp_extract_all(text, F.lit(_TITLE_CASE), 0)
+    pieces = F.zip_with(between, stretches, lambda plain, stretch: F.concat_ws("", plain, F.lower(stretch)))
+    return F.when(text.rlike(_TITLE_CASE), F.array_join(pieces, "")).otherwise(text)
+
+
 def _windows(texts: DataFrame, window: int) -> DataFrame:
     """Every window of each `text`: its `position`, `values`, template (`shape`) and `hash`, and the text's `tokens`."""
     others = texts.drop("text").columns
-    tokenised = texts.select(*others, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("values"))
+    values = F.regexp_extract_all(_without_title_case(F.col("text")), F.lit(_TOKEN), 0)
+    tokenised = texts.select(*others, values.alias("values"))
     shaped = tokenised.withColumns({"shape": template(F.col("values")), "tokens": F.size("values")})
     positions = F.when(F.col("tokens") >= window, F.sequence(F.lit(0), F.col("tokens") - window))
     position = F.col("position")

@@ -16,6 +16,11 @@ TABLE = "totals " + " ".join(map(str, range(20)))
 CASES = {
     "verbatim": (ORIGINAL, True, False),
     "in capitals": (ORIGINAL.upper(), True, False),
+    "in title case": (ORIGINAL.title(), True, False),
+    "in title case with other numbers": (ORIGINAL.replace("3", "40").title(), True, True),
+    "under a long heading": (f"{prose(12, 'heading').title()}\n{RENAMED}", True, True),
+    "other words in title case": (prose(20_000, "title").title(), False, False),
+    "one endless word in capitals": ("A'B" * 100_000, False, False),
     "in lower case and laid out anew": (ORIGINAL.lower().replace(" ", " |\n"), True, False),
     "other names, numbers and units": (RENAMED, True, True),
     "two different renamings": (f"{RENAMED} {RENAMED.replace('Émile', 'Kim')}", True, True),
