@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.entities import ENTITIES, GEO, KEY, PIN, USER, Entity
-from feedloom.operators.joins import HotKeys, fanout_join, find_hot_keys, keyed, product_of_counts, tally, versions
+from feedloom.operators.joins import (
+    HotKeys,
+    fanout_join,
+    find_hot_keys,
+    keyed,
+    lookup,
+    product_of_counts,
+    tally,
+    versions,
+)
 from feedloom.operators.ranking import top_with_ties
 from feedloom.session import run_together
 
@@ -42,20 +51,27 @@ class Facts:
 
     def most_followed(self) -> DataFrame:
         """The posters who share the highest follower count among each country's complete posts."""
-        # A pin that is not the best of its own key cannot be the best of any of that key's countries.
-        best = top_with_ties(versions(self._side(PIN), "poster_name", "follower_count"), [KEY], "follower_count")
-        return top_with_ties(self._in_countries(best), ["country"], "follower_count")
+        return top_with_ties(self.contenders(), ["country"], "follower_count")
+
+    def contenders(self) -> DataFrame:
+        """The most followed posters of each key, once for each of its countries. No other can lead a country."""
+        posters = versions(self._side(PIN), "poster_name", "follower_count")
+        if not self._has_crowded_pins:
+            return self._in_countries(top_with_ties(posters, [KEY], "follower_count"))
+        best = lookup(posters, self._highest_per_key(), [KEY, "follower_count"])
+        return self._in_countries(best.select(*posters.columns), spread=True)
 
     def highest_followers(self) -> DataFrame:
         """Rows of `country` and non-null `follower_count` that include each country's highest."""
-        best = keyed(self._side(PIN)).groupBy(KEY).agg(F.max("follower_count").alias("follower_count"))
-        return self._in_countries(best.where(F.isnotnull("follower_count")))
+        return self._in_countries(self._highest_per_key())
+
+    def _highest_per_key(self) -> DataFrame:
+        highest = keyed(self._side(PIN)).groupBy(KEY).agg(F.max("follower_count").alias("follower_count"))
+        return highest.where(F.isnotnull("follower_count"))
 
     def _joined(self, entities: Sequence[Entity], columns: Sequence[str]) -> DataFrame:
-        tallies = [self._tally(entity, columns) for entity in entities]
-        if _UNBOUNDED_COLUMNS.intersection(columns) and self._has_crowded_pins:
-            return fanout_join(tallies, find_hot_keys(tallies, _TALLIES_PER_TASK))
-        return fanout_join(tallies, HotKeys())
+        spread = not _UNBOUNDED_COLUMNS.isdisjoint(columns) and self._has_crowded_pins
+        return _join([self._tally(entity, columns) for entity in entities], spread)
 
     @cached_property
     def _has_crowded_pins(self) -> bool:
@@ -66,9 +82,8 @@ class Facts:
         side = self._side(entity)
         return tally(side, *(name for name in side.columns if name in columns), name=f"{entity.name}_rows")
 
-    def _in_countries(self, pins: DataFrame) -> DataFrame:
-        placed = versions(self._side(GEO), "country").join(pins, KEY)
-        return placed.join(versions(self._side(USER)), KEY).drop(KEY)
+    def _in_countries(self, pins: DataFrame, spread: bool = False) -> DataFrame:
+        return _join([versions(self._side(GEO), "country"), pins, versions(self._side(USER))], spread).drop(KEY)
 
 
 class SummarisedFacts(Facts):
@@ -103,5 +118,9 @@ class SummarisedFacts(Facts):
         return self.most_followed().drop("poster_name")
 
 
+def _join(sides: Sequence[DataFrame], spread: bool) -> DataFrame:
+    return fanout_join(sides, find_hot_keys(sides, _TALLIES_PER_TASK) if spread else HotKeys())
+
+
 def _summed(weighted: DataFrame) -> DataFrame:
     return weighted.groupBy(*weighted.columns[:-1]).agg(F.sum("weight").alias("weight"))

@@ -138,12 +138,34 @@ def hot_key(tmp_path_factory, data_folders):
 
 @pytest.mark.parametrize(
     "name",
-    ["post_counts_cube", "poster_follower_history", "poster_profiles", "related_tags", "sql_view_category_ranks"],
+    [
+        "post_counts_cube",
+        "poster_follower_history",
+        "poster_profiles",
+        "related_tags",
+        "sql_view_category_ranks",
+        "top_posters_by_country",
+    ],
 )
 def test_reports_stay_exact_when_one_key_holds_a_third_of_the_rows(spark, hot_key, name):
     assert_matches_sql(getattr(queries, name)(spark, hot_key), getattr(sql, name.upper()), hot_key)
 
 
+def test_the_tied_posters_of_one_key_are_spread_over_the_tasks(spark):
+    sides = {
+        PIN: spark.range(30_000).selectExpr("0L AS ind", "string(id) AS poster_name", "int(id % 2) AS follower_count"),
+        GEO: spark.range(40).selectExpr("0L AS ind", "string(nullif(id, 0)) AS country"),
+        USER: spark.range(2).selectExpr("0L AS ind"),
+    }
+    facts = Facts(sides.get)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = [rows for _, rows in rows_of(facts.contenders().groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 15_000 * 40
+    assert max(per_task) < sum(per_task) / 3
+    assert facts.most_followed().columns == ["country", "poster_name", "follower_count"]
+    assert rows_of(facts.most_followed().groupBy("follower_count").count()) == [(1, 15_000 * 40)]
+
+
 def test_exported_files_keep_the_order_of_the_list(spark, data_folders, tmp_path):
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         posters.export_by_followers(Posts.in_folder(spark, data_folders["medium"]).pin, f"{tmp_path}/list")
