@@ -4,6 +4,7 @@ Both sides are reduced to templates: their words in lower case, without punctuat
 placeholder for each number, name and unit. Every window of a document's template is hash-joined to the
 benchmark's windows. The slots of a match are then checked: a re-parameterised question replaces each
 value by the same new one throughout, whereas text that merely has the same shape does not.
+An item too short for a window has too little shape to go by, and is looked for whole, word for word.
 
 Everything is expressed with Spark's own functions. While the benchmark is small enough to broadcast,
 documents are only scanned, and nothing but the matching windows is shuffled.
@@ -33,6 +34,9 @@ _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,3}}|[\p{{L}}\p{{M}}]++|[0-9]++(
 _IN_WORD = r"[\p{L}\p{M}'’]"
 _TITLE_WORD = rf"\p{{Lu}}(?<!{_IN_WORD}.){_IN_WORD}*+"
 _TITLE_CASE = rf"{_TITLE_WORD}(?:[^\p{{L}}\n]++\p{{Lu}}{_IN_WORD}*+){{7,}}+"
+# A number or a word, whatever its case. In a script without spaces, each character counts as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[\p{{L}}\p{{M}}]|\p{{N}}++(?:[.,]\p{{N}}++){{0,8}}"
 
 
 def find_leaks(
@@ -46,7 +50,8 @@ def find_leaks(
 
     A row has the document's row key, `item_id`, the token `position` in the document, `matched_tokens`,
     `item_tokens` and `changed_slots`. Consistent windows must cover `min_tokens` of the item, or all of
-    a shorter one. Texts that are null or shorter than one `window` match nothing, on either side.
+    a shorter one. An item shorter than one `window` must be there word for word, whatever the case and
+    punctuation, and its rows count words instead of tokens. Texts without words match nothing.
     Capitals mark no names in a long stretch of title case, so a copy set that way must keep its names.
     """
     items = benchmark.select("item_id", text_or_empty().alias("text"))
@@ -55,21 +60,26 @@ def find_leaks(
     wanted = _windows(readings.withColumn("reading", F.xxhash64("text")), window).withColumnsRenamed(
         {"position": "item_position", "values": "item_values", "shape": "item_shape", "tokens": "item_tokens"}
     )
-    wanted = F.broadcast(wanted) if total_bytes(items) <= max_broadcast_bytes else wanted.hint("shuffle_hash")
+    strategy = "broadcast" if total_bytes(items) <= max_broadcast_bytes else "shuffle_hash"
+    texts = keyed_texts(docs).drop("doc_id")
 
     # A window that is mostly placeholders, such as a row of a table, is evidence only if it is verbatim.
     is_telling = 2 * F.size(F.filter("item_shape", _is_slot)) <= window
     is_hit = (F.col("shape") == F.col("item_shape")) & (is_telling | ~F.exists(_bindings(), _is_changed))
     hits = (
-        _windows(keyed_texts(docs).drop("doc_id"), window)
-        .join(wanted, "hash")
+        _windows(texts, window)
+        .join(wanted.hint(strategy), "hash")
         # A filter would move into the join, and every window's tokens would be copied, not just those of matches.
         .withColumn("bindings", F.explode(F.when(is_hit, F.array(_bindings()))))
         .select(*ROW, "item_id", "reading", "item_tokens", "position", "item_position", "bindings")
         .distinct()
     )
     checked = _check_slots(_occurrences(hits, window), window)
-    return checked.where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item_tokens"))
+    leaks = checked.where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item_tokens"))
+
+    short = items.where(F.size(_tokens()) < window).select("item_id", _words().alias("phrase")).distinct()
+    lengths = sorted(length for (length,) in short.select(F.size("phrase")).distinct().collect() if length)
+    return leaks.unionByName(_whole_copies(texts, short.hint(strategy), lengths)) if lengths else leaks
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
@@ -122,11 +132,33 @@ def _without_title_case(text: Column) -> Column:
     return F.when(text.rlike(_TITLE_CASE), F.array_join(pieces, "")).otherwise(text)
 
 
+def _tokens() -> Column:
+    return F.regexp_extract_all(_without_title_case(F.col("text")), F.lit(_TOKEN), 0)
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
+
+def _whole_copies(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """The leaks of `items` whose `phrase`, of one of these `lengths`, stands in a text word for word."""
+    position, length, count = F.col("position"), F.col("length"), F.size("words")
+    return (
+        texts.select(*ROW, _words().alias("words"))
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .withColumn("position", F.explode(F.when(count >= length, F.sequence(F.lit(0), count - length))))
+        .select(*ROW, "position", "length", F.slice("words", position + 1, length).alias("phrase"))
+        .join(items, "phrase")
+        .select(*ROW, "item_id", "position", length.alias("matched_tokens"), length.alias("item_tokens"))
+        .withColumn("changed_slots", F.lit(0))
+        .distinct()
+    )
+
+
 def _windows(texts: DataFrame, window: int) -> DataFrame:
     """Every window of each `text`: its `position`, `values`, template (`shape`) and `hash`, and the text's `tokens`."""
     others = texts.drop("text").columns
-    values = F.regexp_extract_all(_without_title_case(F.col("text")), F.lit(_TOKEN), 0)
-    tokenised = texts.select(*others, values.alias("values"))
+    tokenised = texts.select(*others, _tokens().alias("values"))
     shaped = tokenised.withColumns({"shape": template(F.col("values")), "tokens": F.size("values")})
     positions = F.when(F.col("tokens") >= window, F.sequence(F.lit(0), F.col("tokens") - window))
     position = F.col("position")

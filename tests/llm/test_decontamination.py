@@ -28,7 +28,8 @@ CASES = {
     "inconsistent slots": (QUESTION.format("Cy", 3, "km", "Di", 2, "hours", "Ed", "Flo", "Gus"), False, False),
     "only the beginning": (" ".join(ORIGINAL.split()[:12]), False, False),
     "all of a short item": (SHORT, True, False),
-    "an item shorter than a window": ("what is 2 plus 2", False, False),
+    "an item shorter than a window": ("what is 2 plus 2", True, False),
+    "such an item with other numbers": ("what is 3 plus 3", False, False),
     "the same table": (TABLE, True, False),
     "another table of numbers": ("totals " + " ".join(map(str, range(50, 70))), False, False),
 }
@@ -54,6 +55,17 @@ def test_what_counts_as_a_leak(spark, benchmark, max_broadcast_bytes):
     assert_same_rows([(r.doc_id, r.contaminated, r.n_items, r.reparameterised) for r in flagged.collect()], expected)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
+def test_items_shorter_than_a_window_are_found_whole(spark, max_broadcast_bytes):
+    named, unspaced = "When did Mary Lou Smith win the Garden Prize?", "哪一条河最长？"
+    items = spark.createDataFrame([(1, named), (2, unspaced), (3, "?!")], "item_id bigint, text string")
+    leaks = [named, f"Quiz {named[:-1]} Nobody knows", named.upper(), unspaced, "请问哪一条河最长呢"]
+    clean = [named.replace("Smith", "Jones"), named.replace("Prize", "Prizes"), "哪一条河最短？", "?!", None]
+    docs = documents(spark, list(enumerate(leaks + clean)))
+    flagged = flag_contaminated(docs, items, max_broadcast_bytes=max_broadcast_bytes).orderBy("doc_id").collect()
+    assert [row.n_items for row in flagged] == [1] * len(leaks) + [0] * len(clean)
+
+
 def test_only_the_contaminated_rows_of_an_id_go(spark, benchmark):
     clean = [(1, "clean"), (None, None), (2, "x"), (2, "x")]
     docs = documents(spark, [(1, RENAMED), (1, RENAMED), (None, ORIGINAL), *clean])
