@@ -8,15 +8,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.entities import KEY
 from feedloom.learning.holdout import held_out, report_score
 from feedloom.learning.text import post_terms, term_uses
-from feedloom.operators.joins import lookup
+from feedloom.operators.joins import lookup, tally
 from feedloom.workspace import Scratch, store
 
+# Bytes of the most used terms' weights that are broadcast. All other terms are joined through a shuffle.
+_BROADCAST_BYTES = 2**25
+_BYTES_PER_TERM, _BYTES_PER_WEIGHT = 128, 8
+
 
 @dataclass(frozen=True)
 class Model:
@@ -80,11 +84,8 @@ def predict(model: Model, posts: DataFrame) -> DataFrame:
     if not categories:
         return listed.withColumn("predicted_category", F.lit(None).cast("string"))
 
-    likelihoods = [
-        F.sum(F.col("uses") * (F.coalesce(F.try_element_at("gains", F.lit(row.category)), F.lit(0.0)) + row.unseen))
-        for row in categories
-    ]
-    evidence = lookup(term_uses(posts, KEY), model.terms, "term").groupBy(KEY).agg(F.array(*likelihoods).alias("fit"))
+    likelihoods = [F.sum(F.col("uses") * F.col("weights")[place]) for place in range(len(categories))]
+    evidence = _weighed_uses(model.terms, categories, posts).groupBy(KEY).agg(F.array(*likelihoods).alias("fit"))
     priors = F.lit([row.posts for row in categories])
     scores = F.zip_with(priors, F.coalesce("fit", F.array()), lambda posts, fit: F.log(posts) + F.zeroifnull(fit))
     best = F.array_position("scores", F.array_max("scores")).cast("int")
@@ -97,3 +98,30 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     right = (F.col("predicted_category") == F.col("category")).cast("double")
     tested = predictions.where(F.col("split") == "test")
     return tested.agg(F.count("*").alias("test_posts"), F.avg(right).alias("accuracy"))
+
+
+def _weighed_uses(terms: DataFrame, categories: list[Row], posts: DataFrame) -> DataFrame:
+    """The posts' `uses` of known terms, with each term's log probability in every category as `weights`.
+
+    A post's rows stay together, so that they are summed before any weight is shuffled.
+    """
+    gains = [F.coalesce(F.try_element_at("gains", F.lit(row.category)), F.lit(0.0)) for row in categories]
+    weights = F.array(*(gain + row.unseen for gain, row in zip(gains, categories))).alias("weights")
+    common, rare = _most_used(terms, _BROADCAST_BYTES // (_BYTES_PER_TERM + _BYTES_PER_WEIGHT * len(categories)))
+    used = posts.select(KEY, F.explode("terms").alias("term"))
+    in_place = used.join(F.broadcast(common.select("term", weights)), "term").withColumn("uses", F.lit(1))
+    others = tally(used.join(F.broadcast(common.select("term")), "term", "left_anti"), "term", name="uses")
+    gathered = lookup(others, rare.hint("merge"), "term").select(KEY, "uses", "gains").hint("rebalance", KEY)
+    return in_place.select(KEY, "uses", "weights").union(gathered.select(KEY, "uses", weights))
+
+
+def _most_used(terms: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The terms that training met most often, `limit` at most, and all the others."""
+    uses = F.aggregate(F.map_values("gains"), F.lit(0.0), lambda total, gain: total + F.expm1(gain))
+    level = F.ceil(4 * F.log1p(uses))
+    lowest, taken = 0, 0
+    for own_level, count in sorted(terms.groupBy(level).count().collect(), reverse=True):
+        if (taken := taken + count) > limit:
+            lowest = own_level + 1
+            break
+    return terms.where(level >= lowest), terms.where(level < lowest)

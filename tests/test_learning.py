@@ -9,6 +9,7 @@ import pytest
 from feedloom.learning import classifier, clusters, queries, recommender, regression, themes
 from feedloom.learning.text import post_terms
 from feedloom.operators.sql import CLEAN_PIN, CLEAN_USER
+from feedloom.session import overridden
 from feedloom.workspace import checkpoint
 from tests.support import assert_same_rows, duckdb_over, rows_of, utc
 
@@ -54,6 +55,19 @@ def test_the_rarest_terms_of_a_large_vocabulary_count(spark):
     assert classifier.accuracy(classifier.predict(classifier.train(posts), posts)).first().accuracy == 1
 
 
+@pytest.mark.parametrize("room", [0, 400, 2**25], ids=["no term", "the commonest term", "all terms"])
+def test_common_terms_are_weighed_in_place_and_all_others_still_count(spark, monkeypatch, capsys, room):
+    monkeypatch.setattr(classifier, "_BROADCAST_BYTES", room)
+    pins = [(1, "tea", "green " * 9, "leaf", None), (2, "art", "oil", None, None), (3, "art", "ink", None, None)]
+    pins += [(5, None, "green", None, None), (10, None, "green", "oil oil", None), (15, None, "unseen", None, None)]
+    posts = classifier.with_split(post_terms(spark.createDataFrame(pins, TEXT_COLUMNS)))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        predicted = classifier.predict(classifier.train(posts), posts).select("ind", "predicted_category")
+        predicted.explain()
+        assert dict(rows_of(predicted)) == {1: "tea", 2: "art", 3: "art", 5: "tea", 10: "art", 15: "art"}
+    assert "BroadcastHashJoin [term" in capsys.readouterr().out
+
+
 def test_nothing_is_predicted_without_training_posts(spark):
     posts = classifier.with_split(post_terms(spark.createDataFrame([(5, "tea", "a", "b", "c")], TEXT_COLUMNS)))
     assert rows_of(classifier.predict(classifier.train(posts), posts)) == [(5, "tea", "test", None)]
