@@ -33,6 +33,7 @@ from feedloom.llm.corpus import (
     for_packing,
     keyed_texts,
     map_rows,
+    measured_broadcasts,
     stored_steps,
     with_findings,
     without_rows,
@@ -65,7 +66,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, shingle_words: int = 5
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
-    with stored_steps(docs.sparkSession) as save:
+    with measured_broadcasts(docs.sparkSession), stored_steps(docs.sparkSession) as save:
         profiles = save(_profiles(keyed_texts(docs), percent, shingle_words, crowd, save))
         linkable = profiles.where("digest IS NOT NULL")
         sets = save(linkable.drop("doc_id", *ROW).dropDuplicates(["digest"]))

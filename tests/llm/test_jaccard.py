@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from feedloom.llm import jaccard
+from feedloom.workspace import Scratch
 from tests.llm.support import documents, edited, lowered_words, odd_rows, prose, words
 from tests.support import assert_same_rows
 
@@ -60,6 +61,20 @@ def test_a_large_family_is_not_verified_pair_by_pair(spark):
     assert sum(verified) < 2 * len(rows)
 
 
+def test_no_step_is_broadcast_because_its_files_are_small(spark, capsys):
+    original, threshold = Scratch.save, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def explaining(scratch, frame):
+        frame.explain()
+        return original(scratch, frame)
+
+    with patch.object(Scratch, "save", explaining):
+        assert_like_brute_force(spark, [(n, edited(prose(200, "family"), n, n)) for n in range(3)])
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "BroadcastExchange" not in plans
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
 def test_one_document_of_each_component_stays(spark):
     text, other = prose(100, 1), prose(100, 2)
     docs = documents(spark, [(3, text), (3, text), (4, edited(text, 1, 1)), (None, other), (6, None), (7, None)])
