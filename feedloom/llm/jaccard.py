@@ -6,7 +6,8 @@ by size and position, then expanded into their members, and those are verified o
 
 The result is exact, up to collisions of 64-bit shingle hashes, yet a family of a million near copies is
 never expanded into its pairs. Members are first verified against one central *pivot* each, which joins
-most of a family in linear work. Only pairs that still lie in different components are joined in full.
+most of a family in linear work. Only pairs that still lie in different components are joined in full,
+and their bitmaps (Sandes et al., 2020) rule out most of those before any whole set is fetched.
 """
 
 from __future__ import annotations
@@ -44,11 +45,14 @@ from feedloom.workspace import materialize
 
 # A set's `digest` names it, and its `group` names its size and prefix. Each `token` of the prefix comes with
 # its `reach`: the size of the largest partner that is still possible if that token is the first in common.
-# `shingles` are those that some other document has too. All four are null if too few are for any link.
+# `shingles` are those that some other document has too, and `sketch` sums them up.
+# All five are null if too few are for any link.
 _PROFILE = (
     f"doc_id bigint, {ROW_SCHEMA}, size bigint, digest binary, group binary, "
-    "prefix array<struct<token: bigint, reach: bigint>>, shingles array<bigint>"
+    "prefix array<struct<token: bigint, reach: bigint>>, shingles array<bigint>, "
+    "sketch struct<slack: bigint, bits: array<bigint>>"
 )
+_SKETCH_WORDS = 16
 _TEXT_PER_BUCKET = 2**22
 # Pivots are tried again while the full join could make more pairs than this per set, and each try halves them.
 _PAIRS_PER_SET = 32
@@ -128,7 +132,7 @@ def _components(sets: DataFrame, percent: int, save: Save) -> DataFrame:
         facing = save(_facing_other_components(postings))
         pairs = facing.agg(F.sum("partners")).first()[0] or 0
         if pairs <= affordable or 2 * pairs > pairs_before:
-            return merged(members, _open_pairs(members, postings, facing)) if pairs else members
+            return merged(members, _open_pairs(members, postings, facing, percent)) if pairs else members
         pairs_before = pairs
 
 
@@ -177,14 +181,17 @@ def _facing_other_components(postings: DataFrame) -> DataFrame:
     return facing.where(_can_link_to_smaller()).drop("other")
 
 
-def _open_pairs(members: DataFrame, postings: DataFrame, facing: DataFrame) -> DataFrame:
+def _open_pairs(members: DataFrame, postings: DataFrame, facing: DataFrame, percent: int) -> DataFrame:
     """The members of all group pairs that pass the filters and are not yet in one component."""
     others = _indexed(postings).select("token", "other_label", F.struct("group", "size", "reach").alias("other"))
     met = lookup(facing, others, ["token", "other_label"]).where(_can_link_to_smaller())
     pairs = met.select("group", "label", F.col("other.group").alias("other_group"), "other_label").distinct()
     for side, cell in (("left", ["group", "label"]), ("right", ["other_group", "other_label"])):
-        pairs = lookup(pairs, members.select("group", "label", _member()).toDF(*cell, side), cell)
-    return pairs.select("left", "right")
+        sketched = members.select("group", "label", _member(), "sketch").toDF(*cell, side, f"{side}_sketch")
+        pairs = lookup(pairs, sketched, cell)
+    left, right = F.col("left_sketch"), F.col("right_sketch")
+    differing = sum(F.bit_count(left["bits"][at].bitwiseXOR(right["bits"][at])) for at in range(_SKETCH_WORDS))
+    return pairs.where((100 + percent) * differing <= left["slack"] + right["slack"]).select("left", "right")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -269,7 +276,7 @@ def _describe(percent: int, words: int, frequent: Broadcast, batches: arrays.Bat
             if places:
                 own[np.frombuffer(places, np.uint32)] = np.frombuffer(ranks, np.int64)
             can_link = stop > start and 100 * np.count_nonzero(own) >= percent * len(own)
-            profile = _profile(shingles[start:stop].view(np.int64), own, percent) if can_link else [None] * 4
+            profile = _profile(shingles[start:stop].view(np.int64), own, percent) if can_link else [None] * 5
             rows.append((*key, stop - start, *profile))
         yield rows
 
@@ -281,4 +288,15 @@ def _profile(shingles: np.ndarray, ranks: np.ndarray, percent: int) -> tuple:
     reaches = ((100 + percent) * (size - firsts) - percent * size) // percent
     tokens = [(token, reach) for token, reach in zip(ranks[prefix[firsts]].tolist(), reaches.tolist()) if token]
     digest, group = (sha256(part).digest()[:16] for part in (shingles, np.append(shingles[prefix], size)))
-    return digest, group, tokens, shingles[ranks > 0]
+    shared = shingles[ranks > 0]
+    return digest, group, tokens, shared, _sketch(shared, size, percent)
+
+
+def _sketch(shared: np.ndarray, size: int, percent: int) -> tuple[int, np.ndarray]:
+    """A set's slack, and a bitmap in which each of its `shared` shingles flips one bit.
+
+    Two bitmaps differ in no more bits than there are such shingles in just one of the two sets. For a link,
+    that number times `100 + percent` must not exceed the sum of their slacks.
+    """
+    flips = np.bincount(shared % (64 * _SKETCH_WORDS), minlength=64 * _SKETCH_WORDS)
+    return (100 + percent) * len(shared) - 2 * percent * size, np.packbits(flips & 1).view(np.int64)

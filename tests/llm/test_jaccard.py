@@ -61,6 +61,25 @@ def test_a_large_family_is_not_verified_pair_by_pair(spark):
     assert sum(verified) < 2 * len(rows)
 
 
+def test_near_misses_of_a_family_are_not_verified_against_all_its_members(spark):
+    """Nine and three edits at different places leave a pair just short of the threshold."""
+
+    def variant(number, places):
+        return number, " ".join(f"own{number}" if at in places else f"word{at}" for at in range(400))
+
+    members = [variant(n, places) for n, places in enumerate(combinations(range(10, 110, 10), 3))]
+    misses = [variant(500 + n, places) for n, places in enumerate(combinations(range(200, 300, 10), 9))]
+    verified, original = [], jaccard._verified
+
+    def counting(candidates, *others):
+        verified.append(candidates.where("left.label <> right.label").count())
+        return original(candidates, *others)
+
+    with patch.object(jaccard, "_verified", counting):
+        assert_like_brute_force(spark, members + misses)
+    assert sum(verified) < 2 * len(members + misses)
+
+
 def test_no_step_is_broadcast_because_its_files_are_small(spark, capsys):
     original, threshold = Scratch.save, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
 
