@@ -3,22 +3,37 @@
 The model never sees a category, and there are far fewer themes than categories, so each theme
 gathers the vocabulary that several categories have in common. Every pass reads every post, and every
 term counts: terms are hashed into a fixed number of features, and filler merely weighs little.
+
+It is fitted by variational Bayes (Hoffman, Blei and Bach, 2010). In each pass the tasks infer the mixes of
+many posts at once, and Spark sums by feature what they assign to each theme.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedloom.entities import KEY
 from feedloom.session import shuffle_partitions
 from feedloom.workspace import Scratch, materialize
 
 _TERMS_PER_THEME = 8
+# Summed over so many features, a larger prior would outweigh the posts and let one theme take all.
+_FEATURE_PRIOR = 0.01
+# With the whole data in every update, the updates need hardly be damped.
+_LEARNING_OFFSET, _LEARNING_DECAY = 1.0, 0.1
+# A post's mix is settled once a step changes it by no more than this on average.
+_SETTLED = 1e-3
+# Up to so many features in a post, single precision resolves such a change.
+_SHORT_POST = 64
+# Features of posts that a task holds at a time, and those that it iterates on at once, within the processor's cache.
+_LOT_FEATURES, _CACHED_FEATURES = 2**20, 2**15
 
 
 def discover_themes(
@@ -32,38 +47,140 @@ def discover_themes(
     terms = posts.select(KEY, F.explode("terms").alias("term"))
     terms = terms.withColumn("feature", F.pmod(F.hash("term"), F.lit(features)))
     with Scratch(posts.sparkSession) as scratch:
-        vectors = scratch.save(_weighted_features(terms, listed.count(), features))
+        vectors = scratch.save(_features(terms))
         if vectors.isEmpty():
             return _as_shares(listed.withColumn("mix", F.lit(None).cast("array<double>")), [""] * count)
-        # With the whole data in every update, the updates need hardly be damped.
-        whole_passes = {"subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.1}
-        # Summed over so many features, the default prior would outweigh the posts and let one theme take all.
-        priors = {"topicConcentration": 0.01, "optimizeDocConcentration": False}
-        model = LDA(k=count, maxIter=passes, seed=seed, **whole_passes, **priors).fit(vectors)
-        mixed = model.transform(vectors).select(KEY, vector_to_array("topicDistribution").alias("mix"))
-        return materialize(_as_shares(listed.join(mixed, KEY, "left"), _names(model, terms)), "themes")
-
-
-def _weighted_features(terms: DataFrame, total_posts: int, size: int) -> DataFrame:
-    """Each post's features, weighted by their rarity. However many rows a post has, it has at most `size`."""
-    present = terms.select(KEY, "feature").distinct()
-    rarity = present.groupBy("feature").agg(F.log((total_posts + 1) / F.count("*")).alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
-    # A post is few bytes but much work to fit, so Spark must not pack posts together by their size.
-    weighted = present.join(F.broadcast(rarity), "feature").repartition(shuffle_partitions(terms.sparkSession), KEY)
-    return weighted.groupBy(KEY).agg(_sparse_vector(size, entries["feature"], entries["weight"]).alias("features"))
-
+        rarity = _rarity(vectors, listed.count(), features)
+        model = _fit(vectors, rarity, count, passes, seed)
+        shared = posts.sparkSession.sparkContext.broadcast((_affinities(model), rarity))
+        mix_schema = vectors.select(KEY, F.lit(None).cast("array<double>").alias("mix")).schema
+        mixed = listed.join(vectors.mapInArrow(partial(_mixes, shared), mix_schema), KEY, "left")
+        return _as_shares(materialize(mixed, "themes"), _names(model, terms))
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark has no function that builds a sparse vector from columns, but it can read one from JSON."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
-
-def _names(model: LDAModel, terms: DataFrame) -> list[str]:
+def _features(terms: DataFrame) -> DataFrame:
+    """Each post's different `features`, so however many rows a post has, it has no more than there are."""
+    vectors = terms.groupBy(KEY).agg(F.sort_array(F.collect_set("feature")).alias("features"))
+    # A post is few bytes but much work to fit, so Spark must not pack posts together by their size.
+    return vectors.repartition(shuffle_partitions(terms.sparkSession))
+
+
+def _rarity(vectors: DataFrame, total_posts: int, size: int) -> np.ndarray:
+    """The weight of every feature, which is higher the fewer posts have it."""
+    counts = vectors.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()
+    weights = np.zeros(size)
+    weights[counts["feature"].to_numpy()] = np.log((total_posts + 1) / counts["count"].to_numpy())
+    return weights
+
+
+def _fit(vectors: DataFrame, rarity: np.ndarray, count: int, passes: int, seed: int) -> np.ndarray:
+    """The Dirichlet parameters of every theme over the features."""
+    model = np.random.default_rng(seed % 2**64).gamma(100, 1 / 100, (count, len(rarity)))
+    themes = [f"theme_{theme}" for theme in range(count)]
+    schema = ", ".join(["feature bigint", *(f"{theme} double" for theme in themes)])
+    for number in range(1, passes + 1):
+        shared = vectors.sparkSession.sparkContext.broadcast((_affinities(model), rarity))
+        assigned = vectors.mapInArrow(partial(_assigned, shared, themes), schema).groupBy("feature").sum(*themes)
+        features, *sums = (column.to_numpy() for column in assigned.toArrow())
+        shared.unpersist()
+        rate = (_LEARNING_OFFSET + number) ** -_LEARNING_DECAY
+        model = (1 - rate) * model + rate * _FEATURE_PRIOR
+        model[:, features] += rate * np.array(sums)
+    return model
+
+
+def _affinities(model: np.ndarray) -> np.ndarray:
+    """How likely each theme makes each feature, relative to the likeliest theme and kept clear of underflow."""
+    expected = _digamma(model) - _digamma(model.sum(axis=1, keepdims=True))
+    return np.maximum(np.exp(expected - expected.max(axis=0)), 1e-20)
+
+
+def _digamma(values: np.ndarray) -> np.ndarray:
+    """The digamma function to seven decimals, by its recurrence and asymptotic series."""
+    shifted = values + 4
+    square = 1 / (shifted * shifted)
+    series = np.log(shifted) - 0.5 / shifted - square * (1 / 12 - square * (1 / 120 - square / 252))
+    outer = values * (values + 3)
+    return series - (2 * values + 3) * (1 / outer + 1 / (outer + 2))
+
+
+def _assigned(shared: Broadcast, themes: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How much of each feature's weight in a task's posts goes to each theme."""
+    totals = np.zeros_like(shared.value[0])
+    for _, features, affinities, weights in _blocks(*shared.value, batches):
+        pull = np.exp(_digamma(_infer(affinities, weights)))
+        ratios = weights / np.einsum("tfp,tp->fp", affinities, pull)
+        for total, own_affinities, own_pull in zip(totals, affinities, pull):
+            total += np.bincount(features.ravel(), (own_affinities * own_pull * ratios).ravel(), len(total))
+    used = np.flatnonzero(totals.any(axis=0))
+    yield pa.record_batch({"feature": used, **dict(zip(themes, totals[:, used]))})
+
+
+def _mixes(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, _, affinities, weights in _blocks(*shared.value, batches):
+        mixes = _infer(affinities, weights).astype(np.float64)
+        shares = pa.FixedSizeListArray.from_arrays((mixes / mixes.sum(axis=0)).T.ravel(), len(mixes))
+        yield pa.record_batch({KEY: keys, "mix": shares.cast(pa.list_(pa.float64()))})
+
+
+def _lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch["features"].flatten())
+        if size >= _LOT_FEATURES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.concat_batches(held)
+
+
+def _blocks(affinities: np.ndarray, rarity: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Posts of similar length: their keys, and their features, affinities and weights with one column per post.
+
+    Shorter posts are filled up with features of no weight.
+    """
+    double = affinities, rarity
+    single = [table.astype(np.float32) for table in double]
+    for lot in _lots(batches):
+        lengths, listed = lot["features"].value_lengths().to_numpy(), lot["features"].flatten().to_numpy()
+        starts, classes = np.cumsum(lengths) - lengths, np.ceil(np.log2(lengths))
+        for length_class in np.unique(classes):
+            rows = np.flatnonzero(classes == length_class)
+            places = np.arange(lengths[rows].max())[:, None]
+            features = listed.take(starts[rows] + places, mode="clip")
+            by_theme, weights = single if len(places) <= _SHORT_POST else double
+            weights = weights[features] * (places < lengths[rows])
+            yield lot[KEY].take(rows), features, by_theme.take(features, axis=1), weights
+
+
+def _infer(affinities: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The Dirichlet parameters of each post's mix, by theme and post. Every post is iterated until it has settled."""
+    count, width, posts = affinities.shape
+    mixes, pending = np.ones((count, posts), affinities.dtype), np.ones(posts, bool)
+    while len(columns := np.flatnonzero(pending)):
+        for part in np.array_split(columns, len(columns) * width // _CACHED_FEATURES + 1):
+            own = (table.take(part, axis=-1) for table in (affinities, weights, mixes))
+            mixes[:, part], pending[part] = _advance(*own)
+    return mixes
+
+
+def _advance(affinities: np.ndarray, weights: np.ndarray, mixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Improve the mixes until half of them have settled, and tell which are still moving."""
+    count, posts = mixes.shape
+    is_moving = np.ones(posts, bool)
+    while 2 * np.count_nonzero(is_moving) > posts:
+        pull = np.exp(_digamma(mixes))
+        ratios = weights / np.einsum("tfp,tp->fp", affinities, pull)
+        change = (1 / count + pull * np.einsum("tfp,fp->tp", affinities, ratios) - mixes) * is_moving
+        mixes += change
+        is_moving = np.abs(change).sum(axis=0) > count * _SETTLED
+    return mixes, is_moving
+
+
+def _names(model: np.ndarray, terms: DataFrame) -> list[str]:
     """Each theme's heaviest features, spelled as the most used term of each."""
-    themes = [theme.termIndices for theme in sorted(model.describeTopics(_TERMS_PER_THEME).collect())]
+    themes = np.argsort(-model, axis=1)[:, :_TERMS_PER_THEME].tolist()
     uses = terms.where(F.col("feature").isin(sum(themes, []))).groupBy("feature", "term").count()
     spelling = dict(uses.groupBy("feature").agg(F.max(F.struct("count", "term"))["term"]).collect())
     return [", ".join(spelling[feature] for feature in theme if feature in spelling) for theme in themes]

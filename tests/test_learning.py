@@ -172,3 +172,27 @@ def test_every_post_has_a_whole_mix_of_themes(spark, data_folders, folder):
     totals = queries.post_topic_discovery(spark, data_folders[folder]).groupBy("ind").sum("share")
     keys = duckdb_over(data_folders[folder]).sql('SELECT DISTINCT "index" FROM raw_pin WHERE "index" IS NOT NULL')
     assert_same_rows(totals, [(key, 1.0) for (key,) in keys.fetchall()])
+
+
+def test_themes_do_not_depend_on_how_posts_are_divided_among_tasks(spark):
+    dice = np.random.default_rng(1)
+    rows = [(key, None, [f"{key % 2} {word}" for word in dice.integers(200, size=5 + key)]) for key in range(120)]
+    posts = spark.createDataFrame(rows, "ind bigint, category string, terms array<string>")
+
+    def shares(tasks):
+        with overridden(spark, {"spark.sql.shuffle.partitions": tasks}):
+            return [row.share for row in themes.discover_themes(posts, count=2).sort("ind", "theme").collect()]
+
+    assert shares("1") == pytest.approx(shares("3"), abs=1e-5)
+
+
+def test_posts_that_are_inferred_together_get_the_mixes_that_they_get_alone():
+    dice = np.random.default_rng(1)
+    affinities, weights = dice.random((3, 6, 40)), 5 * dice.random((6, 40))
+    assert themes._digamma(np.array([0.5, 1, 10])) == pytest.approx([-1.963510026, -0.577215665, 2.251752589])
+    for own, weight, together in zip(affinities.T, weights.T, themes._infer(affinities, weights).T):
+        before, mix = np.zeros(3), np.ones(3)
+        while np.abs(mix - before).mean() > 1e-3:
+            pull = np.exp(themes._digamma(mix))
+            before, mix = mix, 1 / 3 + pull * (weight / (own @ pull) @ own)
+        assert together == pytest.approx(mix)
