@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -24,12 +24,12 @@ END_OF_STREAM = datetime(9999, 1, 1, tzinfo=UTC)
 
 _ARRIVALS = "arrivals"
 _ONE_START_AT_A_TIME = threading.Lock()
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Used wherever the session does not say otherwise.
 _STATE_SETTINGS = {
     # State lives on disk, not on the heap, and each batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A busy poster's records are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -84,16 +84,30 @@ class StreamJob:
         write = _once_into(table, lambda batch, number: table.commit(number, transform(batch)))
         return self.each_batch(rows, name, write, cache)
 
-    def keep_report(self, rows: DataFrame, name: str, combine: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    def keep_report(
+        self,
+        rows: DataFrame,
+        name: str,
+        combine: Callable[[DataFrame], DataFrame],
+        tuning: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
         """Keep `generations(name).latest()` equal to what `combine` makes of all rows so far."""
         report = self.generations(name)
         write = _once_into(report, lambda batch, number: report.fold(number, batch, combine))
-        return self.each_batch(rows, name, write)
-
-    def each_batch(self, rows: DataFrame, name: str, write: BatchWriter, cache: bool = False) -> StreamingQuery:
+        return self.each_batch(rows, name, write, tuning=tuning)
+
+    def each_batch(
+        self,
+        rows: DataFrame,
+        name: str,
+        write: BatchWriter,
+        cache: bool = False,
+        tuning: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
         """Hand each batch and its number to `write`, which fills the table `name`.
 
         After a stop it may get the last batch again. `cache` is for a `write` that reads its batch more than once.
+        `tuning` holds settings for this query's state in RocksDB. The session's own settings come first.
         """
 
         def write_cached(batch: DataFrame, number: int) -> None:
@@ -102,7 +116,7 @@ class StreamJob:
             finally:
                 batch.unpersist()
 
-        with self._starting():
+        with self._starting(tuning=tuning):
             return self._writer(rows, name).foreachBatch(write_cached if cache else write).start()
 
     def table(self, name: str) -> DataFrame:
@@ -145,13 +159,15 @@ class StreamJob:
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
     @contextmanager
-    def _starting(self, waits_for_clock: bool = True) -> Iterator[None]:
+    def _starting(self, waits_for_clock: bool = True, tuning: Mapping[str, str] | None = None) -> Iterator[None]:
         """A query copies the session's settings as it starts, so they are changed only for that moment."""
         with _ONE_START_AT_A_TIME:
             partitions = shuffle_partitions(self.spark)
             if is_local(self.spark):
                 partitions = min(partitions, self.spark.sparkContext.defaultParallelism)
             settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+            if tuning and settings[_PROVIDER] == _ROCKSDB:
+                settings |= {name: self.spark.conf.get(name, value) for name, value in tuning.items()}
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions or partitions)
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(waits_for_clock).lower()
             with overridden(self.spark, settings):

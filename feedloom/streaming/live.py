@@ -27,6 +27,10 @@ PUNCTUALITY, MISTIMED_LOCATIONS = "punctuality", "mistimed_locations"
 ON_TIME_WITHIN = timedelta(hours=1)
 
 _TIMINGS = ("on_time", "late", "future")
+_CATEGORY_COUNTS_TUNING = {
+    # Each of the many stores would reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def start_category_counts(pins: DataFrame, locations: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -43,7 +47,8 @@ def start_category_counts(pins: DataFrame, locations: DataFrame, job: StreamJob)
         return rows.groupBy("country", "category").agg(F.sum("post_count").alias("post_count"))
 
     matches = news(pins, PIN, "category").join(news(locations, GEO, "country"), KEY)
-    return job.keep_report(matches.select("country", "category", F.lit(1).alias("post_count")), CATEGORY_COUNTS, totals)
+    posts = matches.select("country", "category", F.lit(1).alias("post_count"))
+    return job.keep_report(posts, CATEGORY_COUNTS, totals, _CATEGORY_COUNTS_TUNING)
 
 
 def start_leaderboard(pins: DataFrame, job: StreamJob, size: int = 10) -> StreamingQuery:

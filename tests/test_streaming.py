@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from glob import glob
 from pathlib import Path
 from unittest.mock import patch
 
@@ -247,6 +248,34 @@ def test_state_is_released_as_time_passes(feed, name):
     assert state_rows_per_batch()[-1] < first / 3
 
 
+def test_the_category_counts_cope_with_nulls_replays_and_broken_payloads(feed):
+    # These records, the broken ones too, are made up for the test.
+    pins = [{"index": 1, "category": "art"}, {"index": 1, "category": ""}, {"index": 2}, {"category": "art"}, b"{"]
+    locations = [{"ind": 2, "country": "User Info Error"}, {"ind": 1, "country": "A"}, {"ind": None}, {"ind": "1"}, b""]
+    for turn, (entity, payloads) in enumerate([(PIN, pins * 2), (GEO, locations * 2), (PIN, pins)]):
+        feed.send(entity, [stream_record(100 * turn + number, 0, each) for number, each in enumerate(payloads)])
+        wait_for(live.start_category_counts(feed[PIN], feed[GEO], feed.job))
+    expected = [("A", "art", 1), ("A", "", 1), (None, None, 1)]
+    assert_same_rows(feed.job.generations(live.CATEGORY_COUNTS).latest(), expected)
+
+
+def test_the_stores_of_the_category_counts_reserve_no_disk(feed):
+    folders = [Path(folder).parent for folder in feed.spark._jsc.sc().env().blockManager().getLocalDiskDirs()]
+
+    def manifests():
+        return {Path(path) for folder in folders for path in glob(f"{folder}/spark-*/StateStoreId*/*/MANIFEST-*")}
+
+    before = manifests()
+    feed.send_instalment(0)
+    query = live.start_category_counts(feed[PIN], feed[GEO], replace(feed.job, interval="1 second"))
+    try:
+        query.processAllAvailable()
+        allocated = [path.stat().st_blocks * 512 for path in manifests() - before]
+    finally:
+        query.stop()
+    assert allocated and max(allocated) < 2**20
+
+
 def test_a_failing_query_stops_its_companions(feed):
     def fail(batch, number):
         raise ValueError("broken sink")
