@@ -30,6 +30,10 @@ _TIMINGS = ("on_time", "late", "future")
 _CATEGORY_COUNTS_TUNING = {
     # Each of the many stores would reserve megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # The join keeps one store per partition instead of four. An older checkpoint keeps its own layout.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Counting the state's rows for progress reports costs a lookup before every write, and nearly every record writes.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

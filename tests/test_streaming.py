@@ -15,6 +15,7 @@ from feedloom import files
 from feedloom.entities import ENTITIES, GEO, PIN, USER
 from feedloom.operators.cleaning import clean_pin
 from feedloom.quality.queries import stream_arrival_gaps
+from feedloom.session import overridden
 from feedloom.sources import dataset
 from feedloom.sources.dataset import STREAM_RECORD_SCHEMA, raw_records
 from feedloom.sources.endpoints import Endpoint
@@ -259,6 +260,32 @@ def test_the_category_counts_cope_with_nulls_replays_and_broken_payloads(feed):
     assert_same_rows(feed.job.generations(live.CATEGORY_COUNTS).latest(), expected)
 
 
+def test_the_category_counts_keep_one_store_per_step_and_do_not_count_its_rows(feed):
+    feed.send_instalment(0)
+    query = live.start_category_counts(feed[PIN], feed[GEO], feed.job)
+    wait_for(query)
+    steps = query.lastProgress.stateOperators
+    assert {step.numStateStoreInstances for step in steps} == {feed.job.state_partitions}
+    assert all(step.numRowsUpdated > 0 >= step.numRowsTotal for step in steps)
+
+
+@pytest.mark.parametrize(
+    ("setting", "value"),
+    [
+        ("join.stateFormatVersion", "2"),
+        ("stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"),
+    ],
+    ids=["four stores", "on the heap"],
+)
+def test_the_category_counts_carry_on_from_a_checkpoint_of_another_layout(feed, setting, value):
+    start, result, statement = COMMITTING_JOBS["category counts"]
+    for number, settings in enumerate([{f"spark.sql.streaming.{setting}": value}, {}]):
+        feed.send_instalment(number, instalments=2)
+        with overridden(feed.spark, settings):
+            wait_for(start(feed))
+    assert_matches_sql(result(feed.job), statement, feed.data_dir)
+
+
 def test_the_stores_of_the_category_counts_reserve_no_disk(feed):
     folders = [Path(folder).parent for folder in feed.spark._jsc.sc().env().blockManager().getLocalDiskDirs()]
 
