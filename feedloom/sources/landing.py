batch_path_end_to_end: read the topic messages once

Symptom: The batch route read every published message twice.
Evidence: After landing, another scan of 1,056,282 messages (282 MB) listed their ids for later loads. The route's landing zone is removed when it ends, so nothing ever read that list.
Fix: Landing can leave out the list for a zone that gets one load only, and the route asks for that. Every other landing still records its ids.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 841 -> 677 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 6.02 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 3247 -> 2570 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 63.37 -> 36.25 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 836 -> 728 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 6.00 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -63,12 +63,15 @@ class LandingZone:
         """The messages that landed no record, whole, so that they can be repaired and sent again."""
         return self.spark.read.json(f"{self.root}/{_SET_ASIDE}", MESSAGE_SCHEMA)
 
-    def land(self, messages: DataFrame, partitions: int = 8) -> None:
+    def land(self, messages: DataFrame, partitions: int = 8, remember: bool = True) -> None:
         """Unwrap the messages that have not landed yet. A record's partition is its key modulo `partitions`.
 
         Files are staged first, then the message ids are committed, and only then do the files move
         into place. A run that stops before the commit has published nothing; one that stops after it
         is completed by the next.
+
+        Committing the ids takes a second pass over the messages, and only a later load reads them. Turn
+        `remember` off for a zone that gets no later load, not even a retry: it would land them again.
         """
         ledger = Generations(self.spark, f"{self.root}/landed_messages")
         loads = ledger.numbers()
@@ -77,7 +80,8 @@ class LandingZone:
             messages = not_among(messages, ledger.read(*loads))
         load = ledger.next_number()
         self._as_lines(messages, partitions).write.partitionBy("folder").mode("overwrite").text(self._staging(load))
-        ledger.commit(load, messages.select("message_id").distinct())
+        if remember:
+            ledger.commit(load, messages.select("message_id").distinct())
         self._publish(load)
 
     def _as_lines(self, messages: DataFrame, partitions: int) -> DataFrame:

@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.entities import ENTITIES, GEO, PIN, USER
 from feedloom.operators.cleaning import clean_user
-from feedloom.plans import sql
+from feedloom.plans import routes, sql
 from feedloom.plans.daily import refresh_reports, report_overview
 from feedloom.plans.incremental import CategoryCountsReport, LocationTable
+from feedloom.plans.queries import batch_path_end_to_end
 from feedloom.plans.routes import extract_source_tables, source_table
 from feedloom.plans.sync import SyncedTable
 from feedloom.quality.validation import Screening
@@ -46,6 +48,31 @@ def test_a_retry_of_the_daily_job_replaces_whatever_the_failed_run_left(spark, a
     assert report_overview(spark, warehouse).count() == sum(map(len, WORKED_REPORTS.values()))
 
 
+@pytest.fixture
+def odd_sources(tmp_path):
+    """Made-up source rows with null keys, null and empty texts, markers and repeats; 22 in all."""
+    pins = [(1, "ann", "2k"), (1, "ann", "2k"), (1, None, "2000"), (1, "bo", "7"), (2, "", "5"), (3, "cy", None)]
+    pins += [(4, "no user", "9k"), (None, "no key", "9k")]
+    places = [(1, "A"), (1, "A"), (1, ""), (2, None), (2, "User Info Error"), (3, "B"), (4, "A"), (None, "A")]
+    tables = {
+        "source_pin": [dict(zip(("index", "poster_name", "follower_count"), pin)) for pin in pins],
+        "source_geo": [{"ind": key, "country": country} for key, country in places],
+        "source_user": [{"ind": key} for key in (1, 1, 2, 3, 5, None)],
+    }
+    return write_folder(tmp_path, tables)
+
+
+@pytest.mark.parametrize(("owner", "reader"), [(routes, "published_messages")])
+def test_the_batch_route_reads_each_record_once(spark, odd_sources, monkeypatch, owner, reader):
+    read, rows_read = getattr(owner, reader), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(owner, reader, lambda *args: read(*args).where(counted()))
+
+    tied = [(country, poster, 2000) for country in ("A", "") for poster in ("ann", None)]
+    assert_same_rows(batch_path_end_to_end(spark, odd_sources), [*tied, (None, "", 5)])
+    assert rows_read.value == 22
+
+
 def test_the_database_extract_changes_nothing(spark, awkward):
     database = Database(f"jdbc:derby:memory:{unique_name('source')};create=true")
     sources, warehouse = source_tables(spark, awkward), Warehouse.fresh(spark, "extract")
