@@ -15,10 +15,13 @@ from feedloom.plans.routes import extract_source_tables, source_table
 from feedloom.plans.sync import SyncedTable
 from feedloom.quality.validation import Screening
 from feedloom.reports import sql as report_sql
+from feedloom.reports.facts import Facts
+from feedloom.reports.posts import Posts
 from feedloom.reports.standard import STANDARD_REPORTS
 from feedloom.sources.database import Database
 from feedloom.sources.dataset import MESSAGE_SCHEMA, raw_records, raw_tables, source_rows, source_tables, topic_messages
 from feedloom.sources.generations import Generations
+from feedloom.sources.landing import LandingZone
 from feedloom.sources.tables import Warehouse
 from feedloom.workspace import unique_name
 from tests.samples import WORKED_REPORTS, message, worked_tables, write_folder
@@ -62,7 +65,7 @@ def odd_sources(tmp_path):
     return write_folder(tmp_path, tables)
 
 
-@pytest.mark.parametrize(("owner", "reader"), [(routes, "published_messages")])
+@pytest.mark.parametrize(("owner", "reader"), [(routes, "published_messages"), (LandingZone, "load")])
 def test_the_batch_route_reads_each_record_once(spark, odd_sources, monkeypatch, owner, reader):
     read, rows_read = getattr(owner, reader), spark.sparkContext.accumulator(0)
     counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
@@ -73,6 +76,15 @@ def test_the_batch_route_reads_each_record_once(spark, odd_sources, monkeypatch,
     assert rows_read.value == 22
 
 
+@pytest.mark.parametrize("report", ["category_counts_by_country", "median_followers_by_age_group"])
+def test_the_batch_route_gives_other_reports_too_and_leaves_nothing_cached(spark, awkward, report):
+    sources, warehouse = source_tables(spark, awkward), Warehouse.fresh(spark, "reports")
+    cached = set(spark._jsc.getPersistentRDDs())
+    routes.run_batch_route(spark, sources, warehouse, report)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+    assert_same_rows(warehouse.read(spark, report), STANDARD_REPORTS[report](Facts(Posts(sources.get).facts)))
+
+
 def test_the_database_extract_changes_nothing(spark, awkward):
     database = Database(f"jdbc:derby:memory:{unique_name('source')};create=true")
     sources, warehouse = source_tables(spark, awkward), Warehouse.fresh(spark, "extract")
