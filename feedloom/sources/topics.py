batch_path_end_to_end: mark only the messages that need it

Symptom: Unwrapping the topic messages took three quarters of the batch route's CPU.
Evidence: Before its parse, every body went through two rewriting passes that protect fractions and strings holding JSON. Few bodies other than locations have either. The stage took 40 to 45 JVM CPU seconds in three runs.
Fix: A quick search skips each pass for bodies in which it cannot match. All other readers of topics share the change.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 841 -> 677 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 6.02 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 3247 -> 2570 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 63.37 -> 36.25 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 836 -> 728 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 6.00 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -27,6 +27,7 @@ _BRACE = r"\{|\\u007[bB]"
 _UP_TO_JSON_STRING = rf'\G((?:[^"]++|"(?!{_BRACE}){_REST_OF_STRING})*+")((?={_BRACE}){_REST_OF_STRING})'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
 _UP_TO_FRACTION = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING}|-?\d++(?![.eE]))*+)({_NUMBER})'
+_END_OF_FRACTION = r"\d[.eE][+-]?\d++\s*+[,\]}]"
 
 
 def topic_envelopes(rows: DataFrame) -> DataFrame:
@@ -70,8 +71,6 @@ def with_records(messages: DataFrame, feed: str = DEFAULT_FEED) -> DataFrame:
     one of the feed's.
     """
     body = F.when(F.col("topic").isin([entity.topic(feed) for entity in ENTITIES]), F.col("body"))
-    marked = F.regexp_replace(body, _UP_TO_FRACTION, f'$1"<{_MARK}$2>{_MARK}"')
-    marked = F.regexp_replace(marked, _UP_TO_JSON_STRING, f"$1={_MARK}$2")
 
     def value_of(element: Column) -> Column:
         return F.when(element.startswith("{"), F.from_json(element, _ELEMENT)["value"])
@@ -87,7 +86,7 @@ def with_records(messages: DataFrame, feed: str = DEFAULT_FEED) -> DataFrame:
         F.transform(decode_object(F.col("_marked"), _envelope(TEXT))["records"], value_of),
     )
     records = F.transform(F.filter(values, lambda value: value.startswith("{")), unmarked)
-    return messages.withColumn("_marked", marked).withColumn("records", records).drop("_marked")
+    return messages.withColumn("_marked", _marked(body)).withColumn("records", records).drop("_marked")
 
 
 def record_texts(messages: DataFrame, feed: str = DEFAULT_FEED) -> DataFrame:
@@ -109,5 +108,16 @@ def topic_records(
     return decode_records(texts, entity, keep, payload="record", fields=fields)
 
 
+def _marked(body: Column) -> Column:
+    """`body` with its fractions and JSON strings marked.
+
+    Each marking costs as much as the parse, so a quick search first rules out bodies that cannot need it.
+    """
+    fractions = F.regexp_replace(body, _UP_TO_FRACTION, f'$1"<{_MARK}$2>{_MARK}"')
+    marked = F.when(body.rlike(_END_OF_FRACTION), fractions).otherwise(body)
+    json_strings = F.regexp_replace(marked, _UP_TO_JSON_STRING, f"$1={_MARK}$2")
+    return F.when(body.contains('"{') | body.contains(r'"\u007'), json_strings).otherwise(marked)
+
+
 def _envelope(element: DataType) -> StructType:
     return StructType([StructField("records", ArrayType(element))])

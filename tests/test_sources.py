@@ -150,6 +150,32 @@ def test_only_objects_land_and_numbers_keep_their_digits(spark):
     assert_same_rows(record_texts(sent).select("message_id", "record"), expected)
 
 
+def test_bodies_with_nothing_to_mark_skip_the_marking(spark, monkeypatch):
+    # A pattern without groups fails on any body that reaches it.
+    for pattern in ("_UP_TO_FRACTION", "_UP_TO_JSON_STRING"):
+        monkeypatch.setattr(f"feedloom.sources.topics.{pattern}", "records")
+    record = {"index": 1, "unique_id": "3e41-77e2", "follower_count": "1.5k"}
+    sent = spark.createDataFrame([message(1, 0, "feed.pin", [record])], MESSAGE_SCHEMA)
+    assert with_canonical_json(record_texts(sent).select("record")) == [(canonical(record),)]
+
+
+def test_a_lone_fraction_or_json_string_is_noticed_and_odd_bodies_do_no_harm(spark):
+    def body(value):
+        return b'{"records":[{"value":' + value + b"}]}"
+
+    bodies = {None: [], b"": [], body(b'"{}"'): [], body(rb'"\u007B}"'): [], body(rb'"\u007b}"'): []}
+    bodies[body(b'{"a":"\xff \xe2\x82"}')] = ['{"a":"\ufffd \ufffd"}']
+    for number in ("0.10", "-1E2", "1e+2", "1.50e-02"):
+        for record in ('{"a":#}', '{"a":[#]}', '{"a":#,"b":1}'):
+            for space in ("", " \t\r\n"):
+                bodies[body(record.replace("#", number + space).encode())] = [record.replace("#", number)]
+
+    sent = spark.createDataFrame(enumerate(bodies), "message_id bigint, body binary")
+    sent = sent.withColumns({"topic": F.lit("feed.geo"), "body": F.col("body").cast("string")})
+    expected = [(number, record) for number, records in enumerate(bodies.values()) for record in records]
+    assert_same_rows(record_texts(sent).select("message_id", "record"), expected)
+
+
 def test_a_number_beyond_any_double_is_still_a_number(spark):
     sent = spark.createDataFrame([message(1, 0, "feed.geo", '{"records":[{"value":{"a":1e400}}]}')], MESSAGE_SCHEMA)
     assert rows_of(schema_drift(sent).select("field_name", "json_type")) == [("a", "number")]
